@@ -1,0 +1,86 @@
+"""The four feeds, and the headers under which their columns are known to arrive."""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Role:
+    """A column that the jobs need, named after its first alias.
+
+    The first alias present wins. An alias like 'boro+block+lot' needs all of its parts. If none
+    is present, the leftmost header in which the regex `fallback` is found plays the role.
+    """
+
+    aliases: tuple[str, ...]
+    fallback: str | None = None
+
+    @property
+    def name(self) -> str:
+        return self.aliases[0]
+
+    @property
+    def choices(self) -> list[list[str]]:
+        return [alias.split("+") for alias in self.aliases]
+
+    def resolve(self, headers: Sequence[str]) -> list[str]:
+        """The normalized headers that play this role; empty if none does."""
+        guesses = [[header] for header in headers if self.fallback and re.search(self.fallback, header)]
+        return next((parts for parts in self.choices + guesses if set(parts) <= set(headers)), [])
+
+
+# Accepted headers, in order of preference.
+LOT_KEY = Role(("bbl", "borough_block_lot", "boro_block_lot"))
+LOT_KEY_PIECES = Role(("boro+block+lot", "borough+block+lot"))
+ZIPCODE = Role(("zipcode", "zip", "zip_code"))
+UNITS = Role(("unitsres", "units_res", "residential_units"), fallback="(?s)units.*res|res.*units")
+YEAR_BUILT = Role(("yearbuilt", "year_built"))
+LAND_USE = Role(("landuse", "land_use"))
+REGISTRATION_ID = Role(("registrationid", "registration_id"))
+AGENT = Role(
+    (
+        "managing_agent", "managingagent", "agent_name", "agentname", "contact_name", "ownername",
+        "owner_name", "ownercorpname", "corporateownername", "registrant_name", "business_name",
+        "company_name", "name", "entity_name",
+    ),
+    fallback="name|owner|agent|entity|company",
+)
+ADDRESS = Role(
+    (
+        "mailing_address", "mailingaddress", "businessaddress", "business_address", "address",
+        "contact_address", "streetaddress", "street_address",
+    )
+)
+PHONE = Role(
+    ("phone", "phone1", "businessphone", "business_phone", "contact_phone", "phonenumber", "phone_number")
+)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """One input: its table and file name, its row cap on landing, and the roles it must or may have.
+
+    `LOT_KEY` is also met by `LOT_KEY_PIECES`, which are preferred where both are present.
+    """
+
+    table: str
+    file_name: str
+    row_cap: int
+    required_roles: tuple[Role, ...] = ()
+    optional_roles: tuple[Role, ...] = ()
+    required: bool = True
+
+    @property
+    def roles(self) -> tuple[Role, ...]:
+        return self.required_roles + self.optional_roles
+
+
+CONTACTS = Feed("contacts", "hpd_contacts.csv", 800_000, (REGISTRATION_ID, AGENT), (ADDRESS, PHONE))
+REGISTRATIONS = Feed("registrations", "hpd_registrations.csv", 300_000, (REGISTRATION_ID, LOT_KEY))
+LOTS = Feed("tax_lots", "pluto.csv", 1_200_000, (LOT_KEY, ZIPCODE, UNITS), (YEAR_BUILT, LAND_USE))
+VIOLATIONS = Feed("violations", "hpd_violations.csv", 1_200_000, optional_roles=(LOT_KEY,), required=False)
+
+FEEDS = (CONTACTS, REGISTRATIONS, LOTS, VIOLATIONS)
+FILE_NAMES = [feed.file_name for feed in FEEDS]
+REQUIRED_FILE_NAMES = [feed.file_name for feed in FEEDS if feed.required]
