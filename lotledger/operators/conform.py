@@ -45,16 +45,16 @@ def headers_for(role: Role, headers: list[str]) -> list[str]:
     return pieces or role.resolve(headers)
 
 
-def role_value(rows: DataFrame, role: Role, default: str | None = None) -> Column:
-    """The raw text of a role in a table with normalized headers, or `default` if it has none."""
+def role_value(rows: DataFrame, role: Role) -> Column:
+    """The raw text of a role in a table with normalized headers."""
     sources = [column(header) for header in headers_for(role, rows.columns)]
     if not sources:
-        return F.lit(default).cast("string")
+        return F.lit(role.default).cast("string")
     texts = [source.cast("string") for source in sources]
     return texts[0] if len(texts) == 1 else join_key_pieces(*texts)
 
 
-def assign_roles(raw: DataFrame, feed: Feed, default: str | None = None) -> DataFrame:
+def assign_roles(raw: DataFrame, feed: Feed) -> DataFrame:
     """Give every role of a feed a column under its own name, values still raw."""
     rows = normalize_headers(raw)
     sources = {role: headers_for(role, rows.columns) for role in feed.roles}
@@ -62,7 +62,7 @@ def assign_roles(raw: DataFrame, feed: Feed, default: str | None = None) -> Data
     if missing:
         raise MissingColumnError(f"{feed.file_name} has no column for {missing}; it has {rows.columns}")
     renamed = rows.withColumnsRenamed({found[0]: role.name for role, found in sources.items() if len(found) == 1})
-    return renamed.withColumns({role.name: role_value(renamed, role, default) for role in feed.roles})
+    return renamed.withColumns({role.name: role_value(renamed, role) for role in feed.roles})
 
 
 def keep_valid_keys(rows: DataFrame) -> DataFrame:
@@ -92,8 +92,7 @@ def prepare_registrations(raw: DataFrame) -> DataFrame:
 def prepare_contacts(raw: DataFrame) -> DataFrame:
     """All contacts, with `managing_agent`, `mailing_address` and `phone` trimmed and never null."""
     texts = (layouts.AGENT.name, layouts.ADDRESS.name, layouts.PHONE.name)
-    rows = assign_roles(raw, layouts.CONTACTS, default="")
-    return rows.withColumns({name: clean_text(name) for name in texts})
+    return assign_roles(raw, layouts.CONTACTS).withColumns({name: clean_text(name) for name in texts})
 
 
 def prepare_violations(raw: DataFrame) -> DataFrame:

@@ -37,10 +37,11 @@ def _positions(role: Role, headers: Column) -> Column:
 
 def _role_value(role: Role) -> Column:
     places = F.col("roles")[role.name]
-    values = [csv_text.value_at("fields", F.get(places, part)) for part in range(3 if role == layouts.LOT_KEY else 1)]
-    if len(values) == 1:
-        return values[0]
-    return F.when(F.array_size(places) == 3, join_key_pieces(*values)).otherwise(values[0])
+    value = F.when(places.isNull(), role.default)
+    if role == layouts.LOT_KEY:
+        pieces = (csv_text.value_at("fields", F.get(places, part)) for part in range(3))
+        value = value.when(F.array_size(places) == 3, join_key_pieces(*pieces))
+    return value.otherwise(csv_text.value_at("fields", F.get(places, 0)))
 
 
 def missing_files(file_names: Column) -> Column:

@@ -115,7 +115,7 @@ def holdings_from_portfolios(manager_lots: DataFrame, policy: Policy = DEFAULT_P
 
 
 def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per market and manager: `MANAGER_COLUMNS`, `building_rows` and the largest `zip_buildings`.
+    """One row per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`.
 
     Lots are counted per manager, but for density per spelling and ZIP. Grouping sets give both
     counts in one pass, and each step aggregates before it shuffles, so a huge portfolio is no burden.
@@ -136,20 +136,20 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
         F.sort_array(F.collect_set("neighborhood")).alias("neighborhoods"),
         F.sort_array(F.collect_set("zipcode")).alias("zips"),
     )
-    described = totals.withColumns(
+    described = totals.withColumn("mean_units", F.col("total_units") / F.col("building_rows")).withColumns(
         {
             "mailing_address": F.coalesce("first_address.value", F.lit("")),
             "phone": F.coalesce("first_phone.value", F.lit("")),
             "neighborhoods": F.array_join("neighborhoods", ", "),
             "zip_codes": F.array_join("zips", ", "),
-            "avg_units": round_to_tenth(F.col("total_units") / F.col("building_rows")),
+            "avg_units": round_to_tenth(F.col("mean_units")),
             "density_flag": rules.is_dense(F.col("zip_buildings"), policy),
             "portfolio_flag": F.col("building_count") >= policy.portfolio_buildings,
             "multi_zip_flag": F.size("zips") >= 2,
             "notes": F.lit(METHOD_NOTE.format(policy)),
         }
     )
-    return described.select(*by, *MANAGER_COLUMNS, "building_rows", "zip_buildings")
+    return described.select(*by, *MANAGER_COLUMNS, "building_rows", "mean_units", "zip_buildings")
 
 
 def portfolio_order() -> list[Column]:

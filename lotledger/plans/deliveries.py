@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.operators import scoring
 from lotledger.operators.buildings import LOT_COLUMNS
 from lotledger.operators.deliveries import Deliveries, fingerprints
+from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.layouts import LOTS
 from lotledger.sources.reports import replace_table
@@ -18,25 +19,21 @@ LOT_SCHEMA = f"bbl string, zipcode string, unitsres double, yearbuilt double, la
 UNUSABLE_SCHEMA = f"{_FILE}, problem string, missing_roles array<string>"
 
 
-def _archive(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries(read_table(spark, data_dir, "feed_files"))
-
-
 def csv_string_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all readable CSV files as text. The others are listed in `unreadable_files`."""
-    archive = _archive(spark, data_dir)
+    archive = Housing(spark, data_dir).deliveries
     replace_table(archive.unreadable_files(), f"{job_dir(spark, 'scan', output_dir)}/unreadable_files")
     return archive.records()
 
 
 def resolve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header of each delivered file plays each role."""
-    return _archive(spark, data_dir).role_headers()
+    return Housing(spark, data_dir).deliveries.role_headers()
 
 
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the report job would accept each delivery, and if not, why."""
-    return _archive(spark, data_dir).verdicts()
+    return Housing(spark, data_dir).deliveries.verdicts()
 
 
 def input_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def backfill_delivery_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rank the managers of every valid delivery into `scores`, and list the rest in `failed_deliveries`."""
-    archive, folder = _archive(spark, data_dir), job_dir(spark, "backfill", output_dir)
+    archive, folder = Housing(spark, data_dir).deliveries, job_dir(spark, "backfill", output_dir)
     failed = replace_table(archive.verdicts().where(F.col("verdict") != "ok"), f"{folder}/failed_deliveries")
     managers = archive.managers(failed.select("delivery_id"), policy)
     ranked = scoring.rank_markets(managers, ["delivery_id"], policy, details=["mailing_address", "phone", "zip_codes"])

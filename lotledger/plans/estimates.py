@@ -28,8 +28,7 @@ def approx_market_size(
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lot keys each pair of feeds shares, as an early warning of a format mismatch."""
-    data = Housing(spark, data_dir)
-    return sketches.key_overlap({"registrations": data.registrations, "tax_lots": data.lots, "violations": data.violations})
+    return sketches.key_overlap(Housing(spark, data_dir).keyed_feeds)
 
 
 def frequent_violation_lots(spark: SparkSession, data_dir: str) -> DataFrame:

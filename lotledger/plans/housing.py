@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.operators import buildings, conform, portfolios, rollup, scoring, violations
+from lotledger.operators.deliveries import Deliveries
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.tables import read_table
 
 
 class Housing:
-    """Lazy views of one data folder under one policy. Only `scored` runs anything by itself."""
+    """Lazy views of one data folder under one policy. Only `buildings` and `scored` run anything by themselves."""
 
     def __init__(self, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.data_dir, self.policy = spark, data_dir, policy
@@ -39,6 +40,11 @@ class Housing:
     def violations(self) -> DataFrame:
         return conform.prepare_violations(self.raw("violations"))
 
+    @property
+    def keyed_feeds(self) -> dict[str, DataFrame]:
+        """The prepared feeds that have a lot key, by table name."""
+        return {"registrations": self.registrations, "tax_lots": self.lots, "violations": self.violations}
+
     @cached_property
     def targets(self) -> DataFrame:
         return buildings.target_lots(self.lots, self.policy)
@@ -52,6 +58,10 @@ class Housing:
         counts = portfolios.violations_per_lot(self.violations)
         return counts.select("bbl", F.col("distinct_violations").alias("violation_count"))
 
+    @cached_property
+    def buildings(self) -> DataFrame:
+        return buildings.building_table(self.contacts, self.registrations, self.lots, self.violation_counts, self.policy)
+
     def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
         """`holdings_from_feeds` for these tables, or with some of its inputs replaced by name."""
         inputs = ("contacts", "registrations", "targets", "violation_counts")
@@ -89,3 +99,7 @@ class Housing:
     @cached_property
     def target_portfolios(self) -> DataFrame:
         return self.portfolios.where("is_target")
+
+    @cached_property
+    def deliveries(self) -> Deliveries:
+        return Deliveries(self.raw("feed_files"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.rules import is_dense
 from lotledger.functions.text import address_key
-from lotledger.graph import networks, partners, proximity, similarity
+from lotledger.graph import communities, networks, partners, proximity, similarity
 from lotledger.operators import portfolios, scoring
 from lotledger.operators.relational import join_on
 from lotledger.plans.housing import Housing
@@ -80,6 +80,11 @@ def referral_hops(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_P
     return partners.nearest_sources(members, scored.where(F.col("tier") == "A"))
 
 
+def manager_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circles of owners and agents that mostly work with each other."""
+    return communities.find_communities(partners.memberships(Housing(spark, data_dir).portfolios))
+
+
 def walking_density(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, radius_feet: int = QUARTER_MILE_FEET
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import audit, conform, portfolios, quality
+from lotledger.operators import addresses, audit, conform, portfolios, quality
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources import layouts
@@ -77,3 +77,8 @@ def unmanaged_target_lots(spark: SparkSession, data_dir: str, policy: Policy = D
 def manager_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a manager's name, mapped to the one used most."""
     return portfolios.name_variants(Housing(spark, data_dir).named_contacts)
+
+
+def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact's mailing address as house number, street and unit in one postal form."""
+    return addresses.standardize(Housing(spark, data_dir).contacts)

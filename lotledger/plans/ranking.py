@@ -29,8 +29,7 @@ def prepare_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def building_table(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each contact on each target building, with violation count, mixed-use flag and density flag."""
-    data = Housing(spark, data_dir, policy)
-    return buildings.building_table(data.contacts, data.registrations, data.lots, data.violation_counts, policy)
+    return Housing(spark, data_dir, policy).buildings
 
 
 def manager_rollup(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -37,19 +37,9 @@ def data_notes(
     return method.unionByName(fingerprint_inputs(spark, data_dir, names))
 
 
-def manager_reports(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    policy: Policy = DEFAULT_POLICY,
-    input_format: str = "csv",
-    output_format: str = "parquet",
-) -> DataFrame:
-    """Write the unscored and the scored report for a folder of feeds, and return the scored managers.
-
-    Nothing is written unless all inputs pass: a missing file raises `FileNotFoundError`, a broken one
-    `UnreadableFileError`, a missing column `MissingColumnError`, and an empty join `KeyMismatchError`.
-    """
+def _write_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None, policy: Policy, input_format: str, output_format: str
+) -> dict[str, DataFrame]:
     raw = feeds.read_feeds(spark, data_dir, input_format)
     prepared = (
         conform.prepare_contacts(raw[layouts.CONTACTS].rows),
@@ -77,5 +67,35 @@ def manager_reports(
 
     notes_table, log_table, data_tables = run_together(spark, [notes, run_log, rankings])
     tables = reports.report_tables(notes_table, log_table, *data_tables)
-    written = reports.replace_tables(tables, job_dir(spark, "reports", output_dir), output_format)
+    return reports.replace_tables(tables, job_dir(spark, "reports", output_dir), output_format)
+
+
+def manager_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    input_format: str = "csv",
+    output_format: str = "parquet",
+) -> DataFrame:
+    """Write the unscored and the scored report for a folder of feeds, and return the scored managers.
+
+    Nothing is written unless all inputs pass: a missing file raises `FileNotFoundError`, a broken one
+    `UnreadableFileError`, a missing column `MissingColumnError`, and an empty join `KeyMismatchError`.
+    """
+    written = _write_reports(spark, data_dir, output_dir, policy, input_format, output_format)
     return written[reports.SCORED_MANAGERS].toDF(*reports.MANAGER_HEADERS)
+
+
+def unscored_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Write both reports as CSV from landed Parquet feeds, and return the unscored ranking under its headers."""
+    return _write_reports(spark, data_dir, output_dir, policy, "parquet", "csv")[reports.RANKED_MANAGERS]
+
+
+def scored_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Write both reports as CSV from landed Parquet feeds, and return the scored ranking under its headers."""
+    return _write_reports(spark, data_dir, output_dir, policy, "parquet", "csv")[reports.SCORED_MANAGERS]

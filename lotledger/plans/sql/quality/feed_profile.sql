@@ -9,9 +9,7 @@ WITH cells AS (
         value FOR column_name IN (bbl, violation_class, description, violation_status))
 )
 SELECT feed, column_name, count(*) AS row_count, count(*) - count(value) AS null_rows,
-    count(*) FILTER (value IN (
-        '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
-        '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')) AS token_rows,
+    count(*) FILTER (list_contains($missing_tokens, value)) AS token_rows,
     count(*) FILTER (value <> trim(value, $spaces)) AS untrimmed_rows,
     count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_length
 FROM cells

@@ -1,10 +1,2 @@
-WITH cleaned AS (
-    SELECT *, list_transform(
-        [boro, block, lot], lambda piece: trim(regexp_replace(coalesce(piece, 'nan'), '\.0\n?\z', ''), $spaces)) AS p
-    FROM registrations
-), padded AS (
-    SELECT *, repeat('0', 1 - length(p[1])) || p[1] || repeat('0', 5 - length(p[2])) || p[2]
-        || repeat('0', 4 - length(p[3])) || p[3] AS raw_key
-    FROM cleaned
-)
-SELECT row_no, registration_id AS registrationid, $lot_key AS bbl, registered_on, expires_on FROM padded
+SELECT row_no, registration_id AS registrationid, $lot_key AS bbl, registered_on, expires_on
+FROM (SELECT *, $joined_pieces AS raw_key FROM (SELECT *, [boro, block, lot] AS pieces FROM registrations))

@@ -1,6 +1,8 @@
 """What counts as a target building and how its manager earns points."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any, Self
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,15 @@ class Policy:
         if not 0 <= self.violation_quantile <= 1:
             raise ValueError(f"violation_quantile must lie within 0 to 1: {self.violation_quantile}")
 
+    @classmethod
+    def from_dict(cls, settings: Mapping[str, Any]) -> Self:
+        """The defaults with some settings changed. `neighborhoods` maps each name to its list of ZIPs."""
+        changed = dict(settings)
+        if "neighborhoods" in changed:
+            areas = dict(changed["neighborhoods"])
+            changed["neighborhoods"] = tuple(Neighborhood(name, tuple(zips)) for name, zips in areas.items())
+        return cls(**changed)
+
     @property
     def zips(self) -> list[str]:
         """Every target ZIP, once."""

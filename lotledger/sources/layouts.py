@@ -10,11 +10,13 @@ class Role:
     """A column that the jobs need, named after its first alias.
 
     The first alias present wins. An alias like 'boro+block+lot' needs all of its parts. If none
-    is present, the leftmost header in which the regex `fallback` is found plays the role.
+    is present, the leftmost header in which the regex `fallback` is found plays the role. If there
+    is none of those either, every row has the value `default`.
     """
 
     aliases: tuple[str, ...]
     fallback: str | None = None
+    default: str | None = None
 
     @property
     def name(self) -> str:
@@ -50,10 +52,12 @@ ADDRESS = Role(
     (
         "mailing_address", "mailingaddress", "businessaddress", "business_address", "address",
         "contact_address", "streetaddress", "street_address",
-    )
+    ),
+    default="",
 )
 PHONE = Role(
-    ("phone", "phone1", "businessphone", "business_phone", "contact_phone", "phonenumber", "phone_number")
+    ("phone", "phone1", "businessphone", "business_phone", "contact_phone", "phonenumber", "phone_number"),
+    default="",
 )
 
 

@@ -13,6 +13,7 @@ from lotledger.workspace import run_together
 
 UNSCORED_REPORT = "unscored"
 SCORED_REPORT = "scored"
+RANKED_MANAGERS = f"{UNSCORED_REPORT}/Ranked_Managers"
 SCORED_MANAGERS = f"{SCORED_REPORT}/Ranked_Managers_Scored"
 
 # The headers that readers of the reports see, in column order.
@@ -71,7 +72,7 @@ def report_tables(
     return {
         f"{UNSCORED_REPORT}/Data_Notes": notes,
         f"{UNSCORED_REPORT}/Run_Log": run_log,
-        f"{UNSCORED_REPORT}/Ranked_Managers": _manager_table(ranked),
+        RANKED_MANAGERS: _manager_table(ranked),
         f"{UNSCORED_REPORT}/Raw_Buildings": buildings,
         f"{SCORED_REPORT}/Data_Notes": notes,
         f"{SCORED_REPORT}/Run_Log": run_log,
