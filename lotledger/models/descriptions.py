@@ -3,7 +3,6 @@
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +60,13 @@ def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
     return Predictions(rows, quality.first().asDict())
 
 
+def _topic_names(centers: list[np.ndarray], vocabulary: list[str]) -> list[str]:
+    """The leading words of each center. One that only adds words to another's takes that one's name."""
+    leading = [{vocabulary[index]: center[index] for index in np.flatnonzero(center > center.max() / 3)} for center in centers]
+    plainest = (min((other for other in leading if other.keys() <= words.keys()), key=len) for words in leading)
+    return [", ".join(sorted(words, key=lambda word: (-words[word], word))[:WORDS_PER_TOPIC]) for words in plainest]
+
+
 def assign_topics(current: DataFrame, topics: int = 32, max_word_share: float = 0.08) -> DataFrame:
     """Each violation's `bbl` and `topic`: the leading words of its cluster of descriptions, by spherical k-means.
 
@@ -76,11 +82,8 @@ def assign_topics(current: DataFrame, topics: int = 32, max_word_share: float =
 
     encoder = PipelineModel([_vectorizer(vocabulary, "present"), Normalizer(inputCol="present", outputCol="features")])
     has_topic = F.exists("words", lambda word: word.isin(vocabulary))
-    model = KMeans(k=topics, weightCol="count", maxIter=10, seed=0).fit(encoder.transform(texts.where(has_topic)))
-    names = [
-        ", ".join(vocabulary[index] for index in np.argsort(-center, kind="stable")[:WORDS_PER_TOPIC] if center[index] > center.max() / 3)
-        for center in model.clusterCenters()
-    ]
+    model = training.fit_clusters(encoder.transform(texts.where(has_topic)), topics, weight=F.col("count"))
+    names = _topic_names(model.clusterCenters(), vocabulary)
     topic = F.when(has_topic, F.get(F.lit(names), F.col("prediction"))).otherwise(NO_TOPIC)
     return model.transform(encoder.transform(described)).select("violationid", "bbl", topic.alias("topic"))
 

@@ -59,6 +59,22 @@ def _candidates(listings: DataFrame) -> DataFrame:
     return typos.select("mention_a", "a", "mention_b", "b").union(in_blocks.select("mention", "profile", "mention_b", "b"))
 
 
+def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFrame:
+    """Edges `a`, `b` from each mention to the best-established one that it matches, if that outranks it.
+
+    One edge per mention keeps a vague name from bridging two companies that it both resembles.
+    """
+    a, b = F.col("a"), F.col("b")
+    # Judged pairs hold few look-alike names of different companies, so the matcher would not keep those apart.
+    elsewhere = F.coalesce((a["address"] != b["address"]) & (a["phone"] != b["phone"]), F.lit(False))
+    pairs = _candidates(listings).where(~elsewhere).select("mention_a", "mention_b", pair_features().alias("features"))
+    matches = materialize(pairs).where(is_match)
+    standings = mentions.select("mention", F.struct("located", "rows", "mention"))
+    for side in "ab":
+        matches = join_on(matches, standings.toDF(f"mention_{side}", side), [f"mention_{side}"])
+    return matches.groupBy(F.least(a, b)["mention"].alias("a")).agg(F.max(F.greatest(a, b))["mention"].alias("b"))
+
+
 def _inherit(groups: DataFrame, known: DataFrame) -> DataFrame:
     """The `manager_id` that each `component` keeps. Of a split identity, the larger part keeps it."""
     claims = groups.join(known.select("mention", "manager_id"), "mention").groupBy("component", "manager_id").agg(
@@ -72,15 +88,15 @@ def resolve(contacts: DataFrame, match_probability: Column, table: KeyedTable, t
     """Every contact's `row_no` with its `manager_id` and that manager's commonest spelling; recorded in `table`."""
     rows = _mentions(contacts)
     listings = materialize(rows.groupBy("mention", "profile").count())
-    a, b = F.col("a"), F.col("b")
-    # Judged pairs hold few look-alike names of different companies, so the matcher alone would chain those up.
-    elsewhere = F.coalesce((a["address"] != b["address"]) & (a["phone"] != b["phone"]), F.lit(False))
-    scored = materialize(_candidates(listings).where(~elsewhere).select("mention_a", "mention_b", pair_features().alias("features")))
-    links = scored.where(match_probability >= threshold).select("mention_a", "mention_b").toDF("a", "b")
-
-    mentions = rows.groupBy("mention", "spelling").count().groupBy("mention").agg(
-        F.sum("count").alias("rows"), F.max(F.when(F.isnotnull("spelling"), F.struct("count", "spelling"))).alias("usual")
+    spellings = rows.groupBy("mention", "spelling").agg(F.count("*").alias("rows"), F.count(_office()).alias("located"))
+    mentions = materialize(
+        spellings.groupBy("mention").agg(
+            F.sum("rows").alias("rows"),
+            F.bool_or(F.isnotnull("spelling") & (F.col("located") > 0)).alias("located"),
+            F.max(F.when(F.isnotnull("spelling"), F.struct("rows", "spelling"))).alias("usual"),
+        )
     )
+    links = _links(listings, mentions, match_probability >= threshold)
     groups = mentions.join(connected_components(links).toDF("mention", "component"), "mention", "left")
     groups = materialize(groups.withColumn("component", F.coalesce("component", "mention")))
 

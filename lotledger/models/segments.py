@@ -1,11 +1,11 @@
 """Segments of similar managers, as a view that the data suggests beside the fixed tiers."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.rules import violation_rate
+from lotledger.models.training import fit_clusters
 from lotledger.operators.relational import attach
 from lotledger.workspace import materialize
 
@@ -28,7 +28,7 @@ def segment_managers(managers: DataFrame, segments: int = 5) -> DataFrame:
     placed = scaled.withColumn("segment", F.lit(1))
     if not logs.isEmpty():
         points = scaled.withColumn("features", array_to_vector(F.array(*measures)))
-        model = KMeans(k=segments, maxIter=40, tol=1e-3, seed=0).fit(points)
+        model = fit_clusters(points, segments, weight=F.lit(1))
         placed = model.transform(points).withColumn("segment", F.col("prediction") + 1)
     centers = placed.groupBy("segment").agg(*(F.avg(name).alias(f"{name}_center") for name in measures))
     distance = F.sqrt(sum(F.pow(F.col(name) - F.col(f"{name}_center"), 2) for name in measures))

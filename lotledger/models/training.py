@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,13 @@ def fit_probability(rows: DataFrame, label: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def fit_clusters(points: DataFrame, clusters: int, weight: Column) -> KMeansModel:
+    """K-means over the `features` vectors. It finds fewer clusters if there are fewer distinct points."""
+    # The block solver, which Spark may otherwise choose, fails in just that case.
+    k_means = KMeans(k=clusters, weightCol="weight", solver="row", maxIter=30, tol=1e-2, seed=0)
+    return k_means.fit(points.select("features", weight.alias("weight")))
+
+
 def probability_quality(rows: DataFrame, label: Column) -> dict[str, float | None]:
     """How well `probability` ranks the test rows, and how well it matches their share of true labels."""
     steps = rows_for(rows, TEST).groupBy(F.round(F.col("probability") * ROC_STEPS)).agg(

@@ -18,7 +18,8 @@ STREET_TYPES = {
 DIRECTIONS = {"NORTH": "N", "EAST": "E", "SOUTH": "S", "WEST": "W"}
 UNIT_TYPES = {"APARTMENT": "APT", "FLOOR": "FL", "PENTHOUSE": "PH", "ROOM": "RM", "SUITE": "STE", "UNIT": "UNIT", "#": "#"}
 
-_UNIT = r"\A(.*?) (#|\p{L}++) ?#? ?([0-9][\w-]*+|\b[A-Z][0-9]*+)\z"
+_UNIT = r"\A(.*) (#|\p{L}{2,}+) ?([0-9][\w-]*+|\b[A-Z][0-9]*+)\z"
+_SIGN_AFTER_UNIT_TYPE = rf"\b({'|'.join(chain(*UNIT_TYPES.items()))}) #"
 _STREET = r"\A([0-9]++(?:-[0-9]++)?(?:[A-Z]\b| 1/2)?) ?(.*\p{L}.*)\z"
 
 
@@ -53,7 +54,8 @@ def parse(addresses: DataFrame) -> DataFrame:
     """Each `mailing_address` as `house_number`, `street`, `unit` and the `remark` after a semicolon or line break."""
     text = F.col("mailing_address")
     spaced = F.replace(F.translate(F.regexp_extract(text, r"\A[^;\r\n]*+", 0), ",.", " "), F.lit("#"), F.lit(" #"))
-    lines = addresses.where(~is_blank(text)).withColumn("line", F.upper(normalize_name(spaced)))
+    line = F.regexp_replace(F.upper(normalize_name(spaced)), f"{_SIGN_AFTER_UNIT_TYPE} ?", "$1 ")
+    lines = addresses.where(~is_blank(text)).withColumn("line", line)
     units = lines.withColumn("unit", F.concat(_unit_type(_part("line", _UNIT, 2)), F.lit(" "), _part("line", _UNIT, 3)))
     streets = units.withColumn("line", F.when(F.isnull("unit"), F.col("line")).otherwise(_part("line", _UNIT, 1)))
     return streets.select(

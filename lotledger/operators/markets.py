@@ -164,6 +164,10 @@ def stock_totals(
         F.count("registered").alias("registered_lots"),
         F.sum(F.coalesce("cited", F.lit(0))).alias("violation_rows"),
     )
+    # A rollup of no lots has no rows, but the overall row is always wanted.
+    measures = totals.columns[len(levels) :]
+    overall = current.sparkSession.range(1).select(*(F.lit(0).alias(name) for name in measures))
+    totals = union_all([totals, overall]).groupBy(*levels).agg(*(F.sum(name).alias(name) for name in measures))
     depth = F.array_size(F.array_compact(F.array(*levels)))
     return totals.select(depth.alias("depth"), "*").fillna(TOTAL, levels)
 

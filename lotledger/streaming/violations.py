@@ -85,7 +85,8 @@ def _follow_lots(
     seen = StoredTable(prepared.sparkSession, f"{state_dir}/sightings", SIGHTING_SCHEMA)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        seen.append(batch, batch_no)
+        # A replayed batch is not written again, but must still be computed for the stream's state to advance.
+        seen.append(materialize(batch), batch_no)
         new = seen.read(since=batch_no)
         touched = new.select("bbl").distinct()
         earlier = join_on(seen.read(before=batch_no), touched, ["bbl"], "left_semi")

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotledger.plans import sql
 from lotledger.sources.tables import SCHEMAS
 
 SQL_TYPES = {
@@ -24,6 +27,15 @@ SQL_TYPES = {
     "VARCHAR[]": "array<string>",
 }
 
+# Makes small inputs behave like large ones: nothing is broadcast or merged, and uneven joins are split.
+MANY_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
+}
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -52,6 +64,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str | Path, text: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder, in which `$name` stands for one of the library's statements."""
+    with connect(folder) as connection:
+        return connection.sql(sql.expand(text)).fetchall()
+
+
 def _plain(value):
     if isinstance(value, float):
         return float(f"{value:.10g}") + 0.0 if math.isfinite(value) else str(value)
@@ -67,11 +85,19 @@ def bag(rows) -> list[tuple]:
     return sorted(map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
 
 
-def assert_matches_sql(result: DataFrame, query: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, text: str, folder: str | Path) -> None:
     """Require the same column names, types and rows."""
     with connect(folder) as connection:
-        expected = connection.sql(query)
+        expected = connection.sql(sql.expand(text))
         assert result.columns == expected.columns
         for (name, found), wanted in zip(result.dtypes, map(str, expected.types)):
             assert wanted.startswith("STRUCT") or found == SQL_TYPES[wanted], name
         assert bag(result) == bag(expected.fetchall())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
