@@ -1,7 +1,7 @@
 """The CSV dialect of the feeds, for text whose columns are not known in advance.
 
-`from_csv` needs one schema for all rows and cannot tell a cut-off file from a whole one. Every
-quantifier in these patterns is possessive, so matching takes linear time and constant stack.
+`from_csv` needs one schema for all rows and cannot tell a cut-off file from a whole one. These
+patterns never backtrack, so matching takes linear time and constant stack.
 """
 
 from pyspark.sql import Column
@@ -15,14 +15,18 @@ MISSING_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
+_QUOTED_BODY = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 # A quote is special only at the start of a field. One that never closes runs to the end of the text.
-_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\r\n]*+'
+_FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+(?>[^,\r\n]*)'
 _NEXT_RECORD = rf"\G(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
 
 
-def without_byte_order_mark(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def first_record(text: Column | str) -> Column:
+    return F.nullif(F.regexp_extract(text, _NEXT_RECORD, 1), F.lit(""))
 
 
 def split_records(text: Column | str) -> Column:
@@ -30,37 +34,46 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
+def split_fields(record: Column) -> Column:
+    """The fields of one record, still quoted: `value_at` unquotes just those that are used."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
 def _unquote(field: Column) -> Column:
     pattern = rf'(?s)\A"({_QUOTED_BODY})"?+(.*)'
     body = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(body, F.regexp_extract(field, pattern, 2))).otherwise(field)
 
 
-def split_fields(record: Column) -> Column:
-    """The values of one record, unquoted and untrimmed."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
-
-
 def ends_in_quotes(text: Column) -> Column:
     """Whether a text that begins at the start of a field ends inside a quoted one."""
     return text.contains('"') & text.rlike(rf'\A(?:{_FIELD}[,\r\n])*+"{_QUOTED_BODY}\z')
 
 
 def header_names(fields: Column | str) -> Column:
-    return F.transform(fields, lambda field: trim(F.lower(field)))
+    return F.transform(fields, lambda field: trim(F.lower(_unquote(field))))
+
+
+def missing_as_null(value: Column) -> Column:
+    return F.when(~value.isin(*MISSING_TOKENS), value)
 
 
 def value_at(fields: Column | str, index: Column | int) -> Column:
     """The value at a zero-based index; null if the record is too short or holds a missing token."""
-    value = F.get(fields, index)
-    return F.when(~value.isin(*MISSING_TOKENS), value)
+    return missing_as_null(_unquote(F.get(fields, index)))
+
+
+def is_regular(record: Column, width: int) -> Column:
+    """Whether a record has at most `width` fields and quotes only as RFC 4180 allows, so any parser agrees on it."""
+    field = rf'(?>"{_QUOTED_BODY}"|[^,"]*)'
+    return record.rlike(rf"\A{field}(?:,{field}){{0,{width - 1}}}+\z")
 
 
-def read_problem(headers: Column, widest: Column, unclosed: Column) -> Column:
+def read_problem(header_width: Column, widest: Column, unclosed: Column) -> Column:
     """Why a file cannot be read, or null if it can."""
     return (
-        F.when(headers.isNull(), "no header")
+        F.when(header_width.isNull(), "no header")
         .when(unclosed, "unclosed quote")
-        .when(widest > F.array_size(headers), "record wider than header")
+        .when(widest > header_width, "record wider than header")
     )

@@ -50,9 +50,12 @@ def lot_key(raw: Column | str) -> Column:
     Everything that is not a digit is deleted rather than parsed, so dashes are harmless, but
     '.00' or an exponent add digits.
     """
+    # Most values are ten digits, perhaps with '.0'. Telling that by a cast is far cheaper than the regex.
+    start, rest = F.substring(raw, 1, KEY_WIDTH), F.substr(raw, F.lit(KEY_WIDTH + 1))
+    is_plain = rest.isin("", ".0") & (start.try_cast("bigint") >= 10 ** (KEY_WIDTH - 1))
     digits = F.regexp_replace(raw, rf"\.0{SPACE}*+\z|\P{{Nd}}", "")
     padded = F.lpad(digits, KEY_WIDTH, "0")
-    return F.when((F.length(digits) <= KEY_WIDTH) & (padded != "0" * KEY_WIDTH), padded)
+    return F.when(is_plain, start).when((F.length(digits) <= KEY_WIDTH) & (padded != "0" * KEY_WIDTH), padded)
 
 
 def join_key_pieces(borough: Column | str, block: Column | str, lot: Column | str) -> Column:

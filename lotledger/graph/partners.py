@@ -12,11 +12,12 @@ from lotledger.workspace import materialize, materialize_as_table
 
 # Up to this many managers on a lot are paired directly, which costs at most that many rows each.
 SMALL_CROWD = 32
+ITERATIONS_PER_CHECKPOINT = 5
 
 
 def memberships(portfolios: DataFrame) -> DataFrame:
-    """`manager`, `bbl` and `is_target`, with the lot's number of managers as its `crowd`."""
-    pairs = materialize(portfolios.select("manager", "bbl", "is_target"))
+    """One row per `manager` and `bbl`, with the lot's number of managers as its `crowd`."""
+    pairs = portfolios.drop("roles")
     return materialize_as_table(join_on(pairs, pairs.groupBy("bbl").agg(F.count("*").alias("crowd")), ["bbl"]))
 
 
@@ -105,24 +106,27 @@ def count_partners(members: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFr
     return union_all(counts).groupBy("manager").agg(F.sum("partners").alias("partners"))
 
 
-def influence(members: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def influence(members: DataFrame, iterations: int = 10, base: float = 0.15) -> DataFrame:
     """Every manager's `influence`: PageRank among partners, weighted by shared lots and starting from 1.
 
-    Each manager puts an equal share on each of its lots, and takes from each what the others put there.
+    Each manager puts an equal share into the pot of each of its lots and takes out the whole pot. It
+    gives its own shares back through a private pot, whose weight is minus its number of lots. So an
+    iteration reads the one before just once, and several run in one query that shuffles the links once.
     """
-    links = members.where(F.col("crowd") > 1).select("manager", "bbl")
-    ranks = strengths(members).withColumn("influence", F.lit(1.0))
-    for _ in range(iterations):
-        share = F.coalesce(F.try_divide("influence", "strength"), F.lit(0.0))
-        shares = materialize(ranks.select("manager", "shared_lots", "strength", share.alias("share")))
-        pots = join_on(links, shares, ["manager"]).groupBy("bbl").agg(F.sum("share").alias("received"))
-        own = shares.withColumn("received", -F.col("shared_lots") * F.col("share"))
-        ranks = union_all([join_on(links, pots, ["bbl"]), own]).groupBy("manager").agg(
-            F.max("shared_lots").alias("shared_lots"),
-            F.max("strength").alias("strength"),
-            (round(1 - damping, 12) + damping * F.sum("received")).alias("influence"),
-        )
-    return ranks.select("manager", "influence")
+    managers, strength = strengths(members), F.col("strength")
+    shared = join_on(members.where(F.col("crowd") > 1), managers, ["manager"])
+    private = managers.select("manager", strength, F.concat(F.lit("own:"), "manager"), -F.col("shared_lots"))
+    links = materialize_as_table(
+        shared.select("manager", strength, F.col("bbl").alias("pot"), F.lit(1).alias("weight")).union(private)
+    )
+    ranks = managers.select("manager", F.lit(1.0).alias("influence"))
+    for remaining in reversed(range(iterations)):
+        pots = join_on(links, ranks, ["manager"]).groupBy("pot").agg(F.sum(F.try_divide("influence", strength)).alias("held"))
+        received = F.coalesce(F.sum(F.col("weight") * F.col("held")), F.lit(0.0))
+        ranks = join_on(links, pots, ["pot"]).groupBy("manager").agg((base + (1 - base) * received).alias("influence"))
+        if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+            ranks = materialize(ranks)
+    return ranks
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -138,7 +142,9 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     layers = [materialize_as_table(start)]
     while not layers[-1].isEmpty():
         lots = join_on(links, layers[-1], ["manager"]).groupBy("bbl").agg(smallest)
-        reached = join_on(links, lots, ["bbl"]).groupBy("manager").agg(smallest)
-        layers.append(materialize_as_table(reached.join(union_all(layers[-2:]), "manager", "left_anti")))
+        known = (layer.withColumn("known", F.lit(True)) for layer in layers[-2:])
+        reached = union_all([join_on(links, lots, ["bbl"]), *known]).groupBy("manager")
+        new = reached.agg(smallest, F.max("known").alias("known")).where(F.isnull("known"))
+        layers.append(materialize_as_table(new.drop("known")))
     found = union_all([layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers)])
     return managers.join(found, "manager", "left").select("manager", "hops", "nearest_source")

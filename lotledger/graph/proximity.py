@@ -41,7 +41,7 @@ def boxes_in_reach(points: DataFrame, radius: int, by: Sequence[str] = ()) -> Da
     taken whole and one wholly out of reach is dropped. Only boxes on the rim are cut up further, so
     a crowd of points costs each of them a bounded number of boxes instead of one row per neighbor.
     """
-    points = materialize(points.withColumns({axis: F.col(axis).cast("bigint") for axis in AXES}))
+    points = points.withColumns({axis: F.col(axis).cast("bigint") for axis in AXES})
     sizes = [_cell_size(radius)]
     while sizes[-1] > 1:
         sizes.append(max(sizes[-1] // BOX_SPLIT, 1))

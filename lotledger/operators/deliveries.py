@@ -4,6 +4,7 @@ All deliveries are handled in one pass. A file's records are spread over the clu
 are split into fields, and its headers are matched to roles by column expressions.
 """
 
+import json
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -24,24 +25,33 @@ from lotledger.workspace import materialize
 FILE_COLUMNS = ("file_id", "delivery_id", "file_name", "received_at")
 
 
-def _positions(role: Role, headers: Column) -> Column:
+def _roles_of(file_name: Column) -> Column:
+    """The roles of a file by name, as a map of their `choices`, `fallback` and whether they are `required`."""
+
+    def describe(role: Role, feed: Feed) -> dict:
+        pieces = layouts.LOT_KEY_PIECES.choices if role == layouts.LOT_KEY else []
+        return {"choices": pieces + role.choices, "fallback": role.fallback, "required": role in feed.required_roles}
+
+    layout = {feed.file_name: {role.name: describe(role, feed) for role in feed.roles} for feed in FEEDS}
+    schema = "map<string, map<string, struct<choices: array<array<string>>, fallback: string, required: boolean>>>"
+    return F.from_json(F.lit(json.dumps(layout)), schema)[file_name]
+
+
+def _positions(role: Column, headers: Column) -> Column:
     """The zero-based positions of the headers that play a role, or null: `conform.headers_for` per row."""
-    choices = layouts.LOT_KEY_PIECES.aliases + role.aliases if role == layouts.LOT_KEY else role.aliases
-    candidates = F.transform(F.lit(list(choices)), lambda alias: F.split(alias, r"\+"))
-    if role.fallback:
-        guesses = F.filter(headers, lambda header: header.rlike(role.fallback))
-        candidates = F.concat(candidates, F.transform(guesses, lambda header: F.array(header)))
-    found = F.transform(candidates, lambda parts: F.transform(parts, lambda part: F.array_position(headers, part) - 1))
-    return F.get(F.filter(found, lambda places: F.array_min(places) >= 0), 0).cast("array<int>")
+    guesses = F.filter(headers, lambda header: F.rlike(header, role["fallback"]))
+    candidates = F.concat(role["choices"], F.transform(guesses, lambda header: F.array(header)))
+    present = F.filter(candidates, lambda parts: F.array_size(F.array_except(parts, headers)) == 0)
+    return F.transform(F.get(present, 0), lambda part: F.array_position(headers, part).cast("int") - 1)
 
 
 def _role_value(role: Role) -> Column:
-    places = F.col("roles")[role.name]
-    value = F.when(places.isNull(), role.default)
+    """A role's raw text, from the map `values` of the one or three values that a record has for each role."""
+    values = F.col("values")[role.name]
+    value = F.when(values.isNull(), role.default)
     if role == layouts.LOT_KEY:
-        pieces = (csv_text.value_at("fields", F.get(places, part)) for part in range(3))
-        value = value.when(F.array_size(places) == 3, join_key_pieces(*pieces))
-    return value.otherwise(csv_text.value_at("fields", F.get(places, 0)))
+        value = value.when(F.array_size(values) == 3, join_key_pieces(values[0], values[1], values[2]))
+    return value.otherwise(values[0])
 
 
 def missing_files(file_names: Column) -> Column:
@@ -58,7 +68,7 @@ class Deliveries:
     @cached_property
     def _records(self) -> DataFrame:
         """Every record, the header as number 0. A file without any has one row of nulls."""
-        texts = csv_text.split_records(csv_text.without_byte_order_mark("file_text"))
+        texts = csv_text.split_records(csv_text.without_byte_order_mark(F.col("file_text")))
         csv_files = self.feed_files.where(F.col("file_name").endswith(".csv"))
         records = csv_files.select(*FILE_COLUMNS, F.posexplode_outer(texts).alias("record_no", "record"))
         record = F.col("record")
@@ -73,19 +83,12 @@ class Deliveries:
         header = F.max(F.when(F.col("record_no") == 0, F.col("fields")))
         shapes = self._records.groupBy(*FILE_COLUMNS).agg(
             csv_text.header_names(header).alias("headers"),
-            csv_text.read_problem(header, F.max(F.array_size("fields")), F.max("unclosed")).alias("problem"),
-        )
-        name, headers = F.col("file_name"), F.col("headers")
-        roles, required = [], []
-        for feed in FEEDS:
-            names = F.lit([role.name for role in feed.roles])
-            places = F.array(*(_positions(role, headers) for role in feed.roles))
-            roles.append(F.when(name == feed.file_name, F.map_from_arrays(names, places)))
-            required.append(F.when(name == feed.file_name, F.slice(names, 1, len(feed.required_roles))))
-        resolved = materialize(shapes.withColumn("roles", F.coalesce(*roles)))
-        return resolved.withColumn(
-            "missing_roles", F.filter(F.coalesce(*required), lambda role: F.col("roles")[role].isNull())
+            csv_text.read_problem(F.array_size(header), F.max(F.array_size("fields")), F.max("unclosed")).alias("problem"),
         )
+        layout = _roles_of(F.col("file_name"))
+        roles = F.transform_values(layout, lambda _, role: _positions(role, F.col("headers")))
+        missing = F.map_filter(layout, lambda name, role: role["required"] & F.col("roles")[name].isNull())
+        return materialize(shapes.withColumn("roles", roles).withColumn("missing_roles", F.map_keys(missing)))
 
     @property
     def readable_files(self) -> DataFrame:
@@ -114,13 +117,21 @@ class Deliveries:
         header = F.array_join(F.transform("places", lambda place: F.get("headers", place)), "+")
         return roles.select("file_id", "role", header.alias("header"))
 
+    @cached_property
+    def _role_records(self) -> DataFrame:
+        usable = self.readable_files.where(F.array_size("missing_roles") == 0)
+        values = F.transform_values(
+            "roles", lambda _, places: F.transform(places, lambda place: csv_text.value_at("fields", place))
+        )
+        rows = self._records_of(usable.select("file_id", "roles")).withColumn("values", values)
+        roles = dict.fromkeys(role for feed in FEEDS for role in feed.roles)
+        columns = (_role_value(role).alias(role.name) for role in roles)
+        return materialize(rows.select(*FILE_COLUMNS, F.col("record_no").cast("bigint").alias("row_no"), *columns))
+
     def raw_feed(self, feed: Feed) -> DataFrame:
         """The records of one feed's usable files, with a column per role and `row_no` as their order."""
-        is_feed = F.col("file_name") == feed.file_name
-        usable = self.readable_files.where(is_feed & (F.array_size("missing_roles") == 0))
-        rows = self._records_of(usable.select("file_id", "roles")).where(is_feed)
-        values = (_role_value(role).alias(role.name) for role in feed.roles)
-        return rows.select(*FILE_COLUMNS, F.col("record_no").cast("bigint").alias("row_no"), *values)
+        rows = self._role_records.where(F.col("file_name") == feed.file_name)
+        return rows.select(*FILE_COLUMNS, "row_no", *(role.name for role in feed.roles))
 
     @cached_property
     def contacts(self) -> DataFrame:

@@ -49,10 +49,8 @@ def with_role(contacts: DataFrame) -> DataFrame:
 
 def range_targets(lots: DataFrame, ranges: Sequence[tuple[int, int]], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The lot rows in the target ZIPs, once for each unit range that they fall into."""
-    zipcode = F.col("zipcode")
     bounds = F.array(*(F.struct(F.lit(low).alias("unit_min"), F.lit(high).alias("unit_max")) for low, high in ranges))
-    located = lots.where(rules.in_target_zips(zipcode, policy))
-    copies = located.withColumn("neighborhood", rules.neighborhood_of(zipcode, policy)).select("*", F.inline(bounds))
+    copies = lots.where(rules.in_target_zips(F.col("zipcode"), policy)).select("*", F.inline(bounds))
     return copies.where(F.col("unitsres").between(F.col("unit_min"), F.col("unit_max")))
 
 

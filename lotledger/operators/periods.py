@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import contact_role, name_key
-from lotledger.operators.portfolios import AGENT_ROLE
+from lotledger.functions.text import name_key
 from lotledger.operators.relational import join_on, union_all
 from lotledger.workspace import materialize
 
@@ -79,13 +78,13 @@ def coverage_gaps(registrations: DataFrame, as_of: date) -> DataFrame:
     return gaps.where(F.col("gap_days") > 0)
 
 
-def agent_turnover(named: DataFrame, registrations: DataFrame) -> DataFrame:
+def agent_turnover(named_agents: DataFrame, registrations: DataFrame) -> DataFrame:
     """The registration dates on which a lot's agents differ from those before, with the `gained` and `lost`.
 
     Each agent counts +1 on its own date and -1 on the lot's next. Those who stay cancel out, so
     only the changes are ever gathered into lists.
     """
-    agents = named.where((contact_role("contact_type") == AGENT_ROLE) & F.col("registrationid").isNotNull())
+    agents = named_agents.where(F.col("registrationid").isNotNull())
     listed = agents.select("registrationid", name_key("manager").alias("agent")).distinct()
     dated = registrations.where(F.col("registered_on").isNotNull()).select("registrationid", "bbl", "registered_on")
     serving = materialize(join_on(listed, dated.distinct(), ["registrationid"]).drop("registrationid").distinct())

@@ -12,7 +12,6 @@ LOT_FACTS = (
     "zipcode", "unitsres", "yearbuilt", "landuse", "address",
     "numfloors", "bldgarea", "comarea", "assesstot", "xcoord", "ycoord",
 )
-AGENT_ROLE = "agent"
 
 
 def current_lots(lots: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -67,20 +66,17 @@ def registered_lots(registrations: DataFrame) -> DataFrame:
     return registrations.where(F.col("registrationid").isNotNull()).select("registrationid", "bbl").distinct()
 
 
-def manager_lots(named: DataFrame, registered: DataFrame, current: DataFrame) -> DataFrame:
-    """Each named manager once per known lot, with the lot's facts and the `roles` it has there."""
-    role = contact_role("contact_type")
-    listings = named.select("registrationid", "manager", "contact_type").distinct()
-    pairs = join_on(listings, registered, ["registrationid"]).groupBy("manager", "bbl").agg(
-        F.sort_array(F.collect_set(F.when(~is_blank(role), role))).alias("roles")
-    )
-    facts = ("zipcode", "unitsres", "mixed_use_flag", "is_target")
-    return join_on(pairs, current.select("bbl", *facts), ["bbl"]).select("manager", "bbl", *facts, "roles")
+def agents(contacts: DataFrame) -> DataFrame:
+    """The contacts, or contact updates, of managing agents."""
+    return contacts.where(contact_role("contact_type") == "agent")
 
 
-def as_agent(portfolios: DataFrame) -> DataFrame:
-    """The rows of `manager_lots` in which the manager is the lot's managing agent."""
-    return portfolios.where(F.array_contains("roles", AGENT_ROLE))
+def manager_lots(contacts: DataFrame, registered: DataFrame, lots: DataFrame) -> DataFrame:
+    """Each named manager once per lot, with all columns of `lots` (one row each) and the `roles` it has there."""
+    role = contact_role("contact_type")
+    listings = contacts.select("registrationid", "managing_agent", "contact_type")
+    held = named_contacts(join_on(listings, join_on(registered, lots, ["bbl"]), ["registrationid"]))
+    return held.groupBy("manager", *lots.columns).agg(F.sort_array(F.collect_set(F.when(~is_blank(role), role))).alias("roles"))
 
 
 def portfolio_sizes(portfolios: DataFrame) -> DataFrame:

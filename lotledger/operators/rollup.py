@@ -1,8 +1,8 @@
 """From buildings to one row per manager.
 
 The roll-up reads *holdings*: rows that each stand for `building_rows` rows of the building table
-with one name, lot and ZIP, and hold their sums. Repeated contacts, registrations and lots multiply
-in the building table; in holdings only their weights do.
+with one contact, lot and ZIP, and hold their sums. Repeated registrations and lots multiply the
+rows of the building table; in holdings they only raise the weights.
 """
 
 from collections.abc import Sequence
@@ -30,9 +30,12 @@ METHOD_NOTE = (
 )
 
 
-def _in_file_order(name: str, row_no: str) -> Column:
-    """A real value with its row number, so that `min` finds the first; null for a placeholder."""
-    return F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
+def _contact_details(row_no: str) -> dict[str, Column]:
+    """Address and phone with their row number, so that `min` finds the first of each; null for a placeholder."""
+    return {
+        f"first_{name}": F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
+        for name in ("mailing_address", "phone")
+    }
 
 
 def holdings_from_feeds(
@@ -52,32 +55,29 @@ def holdings_from_feeds(
     def markets(*tables: DataFrame) -> list[str]:
         return [name for name in by if all(name in table.columns for table in tables)]
 
-    names = contacts.groupBy(*markets(contacts), "registrationid", "managing_agent").agg(
-        F.count("*").alias("contact_rows"),
-        F.min(_in_file_order("mailing_address", "row_no")).alias("first_address"),
-        F.min(_in_file_order("phone", "row_no")).alias("first_phone"),
-    )
     links = registrations.groupBy(*markets(registrations), "registrationid", "bbl").agg(
         F.count("*").alias("registration_rows")
     )
-    lots = targets.groupBy(*markets(targets), "bbl", "zipcode", "neighborhood").agg(
+    lots = targets.groupBy(*markets(targets), "bbl", "zipcode").agg(
         F.count("*").alias("lot_rows"),
         F.sum("unitsres").alias("units"),
         F.max("unitsres").alias("most_units"),
         F.count_if(rules.is_mixed_use("landuse", policy)).alias("mixed_use_rows"),
     )
-    registered = join_on(links, lots, [*markets(links, lots), "bbl"])
-    registered = with_violation_count(registered, violation_counts, markets(violation_counts))
-    copies = F.col("contact_rows") * F.col("registration_rows")
-    return join_on(names, registered, [*markets(names, registered), "registrationid"]).select(
-        *by,
-        normalize_name("managing_agent").alias("manager"),
-        *("managing_agent", "bbl", "zipcode", "neighborhood", "first_address", "first_phone", "most_units"),
+    matched = join_on(links, lots, [*markets(links, lots), "bbl"])
+    copies = F.col("registration_rows")
+    registered = with_violation_count(matched, violation_counts, markets(violation_counts)).select(
+        *markets(matched),
+        *("registrationid", "bbl", "zipcode", "most_units"),
         (copies * F.col("lot_rows")).alias("building_rows"),
         (copies * F.col("units")).alias("total_units"),
         (copies * F.col("lot_rows") * F.col("violation_count")).alias("violation_total"),
         (copies * F.col("mixed_use_rows")).alias("mixed_use_count"),
     )
+    details = _contact_details("row_no")
+    names = contacts.withColumns(details).select(*markets(contacts), "registrationid", "managing_agent", *details)
+    held = join_on(names, registered, [*markets(names, registered), "registrationid"])
+    return held.drop("registrationid").withColumn("manager", normalize_name("managing_agent"))
 
 
 def _single_row_measures() -> dict[str, Column]:
@@ -91,27 +91,14 @@ def _single_row_measures() -> dict[str, Column]:
 
 def holdings_from_buildings(buildings: DataFrame) -> DataFrame:
     """Holdings for a building table that exists already."""
-    return buildings.withColumns(
-        {
-            "first_address": _in_file_order("mailing_address", "contact_row_no"),
-            "first_phone": _in_file_order("phone", "contact_row_no"),
-            **_single_row_measures(),
-        }
-    )
+    return buildings.withColumns({**_contact_details("contact_row_no"), **_single_row_measures()})
 
 
-def holdings_from_portfolios(manager_lots: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def holdings_from_portfolios(manager_lots: DataFrame) -> DataFrame:
     """Holdings that count each lot once per manager. They carry no contact details."""
     nothing = F.lit(None).cast("struct<row_no: bigint, value: string>")
-    return manager_lots.withColumns(
-        {
-            "managing_agent": F.col("manager"),
-            "neighborhood": rules.neighborhood_of(F.col("zipcode"), policy),
-            "first_address": nothing,
-            "first_phone": nothing,
-            **_single_row_measures(),
-        }
-    )
+    contact = {"managing_agent": F.col("manager"), "first_mailing_address": nothing, "first_phone": nothing}
+    return manager_lots.withColumns({**contact, **_single_row_measures()})
 
 
 def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -121,9 +108,9 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
     counts in one pass, and each step aggregates before it shuffles, so a huge portfolio is no burden.
     """
     sums = ("building_rows", "total_units", "violation_total", "mixed_use_count")
-    firsts = [F.min(name).alias(name) for name in ("first_address", "first_phone")]
+    firsts = [F.min(name).alias(name) for name in ("first_mailing_address", "first_phone")]
     partials = [*(F.sum(name).alias(name) for name in sums), *firsts]
-    manager, place = [*by, "manager"], ["managing_agent", "zipcode", "neighborhood"]
+    manager, place = [*by, "manager"], ["managing_agent", "zipcode"]
 
     per_lot = holdings.groupingSets([[*manager, "bbl"], [*manager, *place, "bbl"]], *manager, *place, "bbl")
     per_place = per_lot.agg(*partials).groupBy(*manager, *place).agg(F.count("*").alias("lots"), *partials)
@@ -133,14 +120,14 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
         *firsts,
         F.max(F.when(overall, F.col("lots"))).alias("building_count"),
         F.max(F.when(~overall, F.col("lots"))).alias("zip_buildings"),
-        F.sort_array(F.collect_set("neighborhood")).alias("neighborhoods"),
         F.sort_array(F.collect_set("zipcode")).alias("zips"),
     )
+    neighborhoods = F.transform("zips", lambda zipcode: rules.neighborhood_of(zipcode, policy))
     described = totals.withColumn("mean_units", F.col("total_units") / F.col("building_rows")).withColumns(
         {
-            "mailing_address": F.coalesce("first_address.value", F.lit("")),
+            "mailing_address": F.coalesce("first_mailing_address.value", F.lit("")),
             "phone": F.coalesce("first_phone.value", F.lit("")),
-            "neighborhoods": F.array_join("neighborhoods", ", "),
+            "neighborhoods": F.array_join(F.sort_array(F.array_distinct(neighborhoods)), ", "),
             "zip_codes": F.array_join("zips", ", "),
             "avg_units": round_to_tenth(F.col("mean_units")),
             "density_flag": rules.is_dense(F.col("zip_buildings"), policy),

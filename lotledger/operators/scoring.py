@@ -16,6 +16,8 @@ MEASURE_COLUMNS = ("building_count", "total_units", "avg_units", "violation_tota
 SCORE_COLUMNS = ("violation_score", "revenue_score", "density_score", "priority_score", "tier")
 # All that scoring reads. Selecting just these spares the roll-up its addresses, phones and lists.
 SCORING_INPUTS = ("manager", *MEASURE_COLUMNS, "mixed_use_count", "zip_buildings")
+# What `score_portfolios` needs to know about a lot.
+SCORED_FACTS = ("zipcode", "unitsres", "mixed_use_flag")
 
 
 def violation_cutoff(managers: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -55,7 +57,7 @@ def rank_markets(
 
 def score_portfolios(portfolios: DataFrame, violation_counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measures and scores from one row per manager and lot, so that nothing is counted twice."""
-    holdings = holdings_from_portfolios(with_violation_count(portfolios, violation_counts), policy)
+    holdings = holdings_from_portfolios(with_violation_count(portfolios, violation_counts))
     scored = score(roll_up(holdings, policy=policy).select(*SCORING_INPUTS), policy=policy)
     return scored.select("manager", *MEASURE_COLUMNS, *SCORE_COLUMNS)
 

@@ -21,8 +21,8 @@ def approx_market_size(
 ) -> DataFrame:
     """Store `zip_sketches` of mid-size buildings and their managers, and size every neighborhood from them."""
     data = Housing(spark, data_dir, policy)
-    per_zip = sketches.zip_sketches(data.portfolios.where(in_unit_range(F.col("unitsres"), policy)))
-    stored = replace_table(per_zip, f"{job_dir(spark, 'market-size', output_dir)}/zip_sketches")
+    mid_size = data.portfolios("zipcode", "unitsres").where(in_unit_range(F.col("unitsres"), policy))
+    stored = replace_table(sketches.zip_sketches(mid_size), f"{job_dir(spark, 'market-size', output_dir)}/zip_sketches")
     return sketches.market_sizes(data.raw("neighborhoods"), stored)
 
 

@@ -41,19 +41,19 @@ def refresh_manager_scores(
 def manager_open_violations(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each target manager's backlog of open violations, by severity."""
     data = Housing(spark, data_dir, policy)
-    return violations.open_backlog(data.target_portfolios, data.current_violations)
+    return violations.open_backlog(data.target_portfolios("unitsres"), data.current_violations)
 
 
 def manager_violation_trend(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """New violations per target manager and quarter, beside earlier quarters."""
     data = Housing(spark, data_dir, policy)
-    return violations.quarterly_trend(data.target_portfolios, data.current_violations)
+    return violations.quarterly_trend(data.target_portfolios(), data.current_violations)
 
 
 def violation_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each managing agent gets violations closed, by severity."""
     data = Housing(spark, data_dir)
-    return violations.closing_times(portfolios.as_agent(data.portfolios), data.current_violations)
+    return violations.closing_times(data.agent_portfolios(), data.current_violations)
 
 
 def violations_by_registration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def violations_by_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings that changed their managing agent, and who won and lost them."""
     data = Housing(spark, data_dir)
-    return periods.agent_turnover(data.named_contacts, data.registrations)
+    return periods.agent_turnover(portfolios.agents(data.named_contacts), data.registrations)
 
 
 def registration_gaps(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:

@@ -92,13 +92,16 @@ class Housing:
     def registered_lots(self) -> DataFrame:
         return portfolios.registered_lots(self.registrations)
 
-    @cached_property
-    def portfolios(self) -> DataFrame:
-        return portfolios.manager_lots(self.named_contacts, self.registered_lots, self.current_lots)
+    def portfolios(self, *facts: str) -> DataFrame:
+        """Each named manager once per lot, citywide, with the given columns of `current_lots`."""
+        return portfolios.manager_lots(self.contacts, self.registered_lots, self.current_lots.select("bbl", *facts))
 
-    @cached_property
-    def target_portfolios(self) -> DataFrame:
-        return self.portfolios.where("is_target")
+    def target_portfolios(self, *facts: str) -> DataFrame:
+        return self.portfolios(*facts, "is_target").where("is_target").drop("is_target", "roles")
+
+    def agent_portfolios(self, *facts: str) -> DataFrame:
+        agents = portfolios.agents(self.contacts)
+        return portfolios.manager_lots(agents, self.registered_lots, self.current_lots.select("bbl", *facts))
 
     @cached_property
     def deliveries(self) -> Deliveries:

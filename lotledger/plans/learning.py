@@ -72,7 +72,7 @@ def violation_topics(spark: SparkSession, data_dir: str, policy: Policy = DEFAUL
     """The kinds of trouble in each target manager's buildings, and how much commoner they are there than citywide."""
     data = Housing(spark, data_dir, policy)
     assigned = descriptions.assign_topics(current_states(data.raw("violations")))
-    return descriptions.topic_profiles(data.target_portfolios, assigned)
+    return descriptions.topic_profiles(data.target_portfolios(), assigned)
 
 
 def resolve_managers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.keys import is_usable_zip
-from lotledger.operators import markets, outreach, portfolios, rollup, scoring
+from lotledger.operators import markets, outreach, rollup, scoring
 from lotledger.operators.buildings import with_violation_count
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
@@ -37,7 +37,7 @@ def manager_lots(
     Malformed ZIPs share the folder 'other'. With `only`, just the folders of those ZIPs are replaced.
     """
     data, zipcode = Housing(spark, data_dir, policy), F.col("zipcode")
-    rows = with_violation_count(data.portfolios, data.violation_counts)
+    rows = with_violation_count(data.portfolios(*scoring.SCORED_FACTS, "is_target"), data.violation_counts)
     rows = rows.withColumn("zip_folder", F.when(is_usable_zip(zipcode), zipcode).otherwise("other"))
     folder = job_dir(spark, "portfolios", output_dir)
     stored = replace_partitions(rows.hint("rebalance", "zip_folder"), f"{folder}/manager_lots", "zip_folder", only)
@@ -47,10 +47,11 @@ def manager_lots(
 def manager_scores_deduplicated(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scores with each lot and violation counted once and nameless contacts left out, beside the reported ones."""
     data = Housing(spark, data_dir, policy)
+    held = data.target_portfolios(*scoring.SCORED_FACTS)
     fair, reported = run_together(
         spark,
         [
-            lambda: scoring.score_portfolios(data.target_portfolios, data.distinct_violation_counts, policy),
+            lambda: scoring.score_portfolios(held, data.distinct_violation_counts, policy),
             lambda: data.scored.select("manager", F.col("priority_score").alias("reported_score")),
         ],
     )
@@ -65,15 +66,14 @@ def neighborhood_manager_scores(
     only: Sequence[int] | None = None,
 ) -> DataFrame:
     """Write one ranked report for each row of the neighborhoods table, or just for the ids in `only`."""
-    data, by = Housing(spark, data_dir, policy), ["neighborhood_id"]
-    neighborhoods = data.raw("neighborhoods")
-    lookup = markets.zip_lookup(neighborhoods)
+    data, by = Housing(spark, data_dir, policy), ["neighborhood_id", "neighborhood"]
+    lookup = markets.zip_lookup(data.raw("neighborhoods"))
     if only is not None:
         lookup = lookup.where(F.col("neighborhood_id").isin(list(only)))
     managers = data.managers(by, targets=markets.neighborhood_targets(lookup, data.lots, policy))
-    ranked = scoring.rank_markets(managers.withColumnRenamed("neighborhoods", "neighborhood"), [*by, "neighborhood"], policy)
+    ranked = scoring.rank_markets(managers, by, policy).orderBy("neighborhood_id", "rank_no")
     folder = job_dir(spark, "neighborhoods", output_dir)
-    return replace_partitions(ranked.orderBy(*by, "rank_no"), f"{folder}/reports", "neighborhood_id", only)
+    return replace_partitions(ranked, f"{folder}/reports", "neighborhood_id", only)
 
 
 def manager_scores_by_role(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -131,7 +131,7 @@ def manager_dossiers(
 
 def zip_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a few managing agents dominate each ZIP or its market is fragmented."""
-    return markets.concentration(portfolios.as_agent(Housing(spark, data_dir).portfolios))
+    return markets.concentration(Housing(spark, data_dir).agent_portfolios("zipcode"))
 
 
 def housing_stock_totals(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -142,7 +142,7 @@ def housing_stock_totals(spark: SparkSession, data_dir: str, policy: Policy = DE
 
 def outreach_cover(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Twenty managers to call, each adding the most target units that the ones before do not reach."""
-    return outreach.greedy_cover(Housing(spark, data_dir, policy).target_portfolios)
+    return outreach.greedy_cover(Housing(spark, data_dir, policy).target_portfolios("unitsres"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

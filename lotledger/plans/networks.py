@@ -45,7 +45,7 @@ def network_scores(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
         spark,
         [
             lambda: materialize(networks.manager_networks(data.named_contacts).drop("members")),
-            lambda: materialize(data.target_portfolios.drop("roles")),
+            lambda: materialize(data.target_portfolios(*scoring.SCORED_FACTS)),
             lambda: materialize(data.distinct_violation_counts),
         ],
     )
@@ -63,26 +63,29 @@ def network_scores(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
 
 def shared_lot_pairs(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Pairs of managers that appear together on at least two buildings."""
-    return partners.frequent_pairs(partners.memberships(Housing(spark, data_dir, policy).portfolios))
+    return partners.frequent_pairs(partners.memberships(Housing(spark, data_dir, policy).portfolios("is_target")))
 
 
 def manager_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each manager is among those it shares buildings with."""
-    members = partners.memberships(Housing(spark, data_dir).portfolios)
-    ranked = partners.influence(members).join(partners.count_partners(members), "manager", "left")
+    members = partners.memberships(Housing(spark, data_dir).portfolios())
+    ranks, counts = run_together(
+        spark, [lambda: partners.influence(members), lambda: materialize(partners.count_partners(members))]
+    )
+    ranked = ranks.join(counts, "manager", "left")
     return ranked.select("manager", F.coalesce("partners", F.lit(0)).alias("partners"), "influence")
 
 
 def referral_hops(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For every manager, the nearest tier A manager who could introduce them through shared buildings."""
     data = Housing(spark, data_dir, policy)
-    members, scored = run_together(spark, [lambda: partners.memberships(data.portfolios), lambda: data.scored])
+    members, scored = run_together(spark, [lambda: partners.memberships(data.portfolios()), lambda: data.scored])
     return partners.nearest_sources(members, scored.where(F.col("tier") == "A"))
 
 
 def manager_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of owners and agents that mostly work with each other."""
-    return communities.find_communities(partners.memberships(Housing(spark, data_dir).portfolios))
+    return communities.find_communities(partners.memberships(Housing(spark, data_dir).portfolios()))
 
 
 def walking_density(
@@ -90,10 +93,14 @@ def walking_density(
 ) -> DataFrame:
     """Whether each manager's target buildings are dense by walking distance, beside the same-ZIP flag."""
     data = Housing(spark, data_dir, policy)
-    positions = data.current_lots.where("is_target").select("bbl", *proximity.AXES)
-    spots = proximity.densest_spots(join_on(data.target_portfolios, positions, ["bbl"]), radius_feet)
-    flagged = spots.withColumn("walking_flag", is_dense(F.col("most_nearby"), policy))
-    return flagged.join(data.managers().select("manager", "density_flag"), "manager")
+    spots, reported = run_together(
+        spark,
+        [
+            lambda: materialize(proximity.densest_spots(data.target_portfolios(*proximity.AXES), radius_feet)),
+            lambda: materialize(data.managers().select("manager", "density_flag")),
+        ],
+    )
+    return spots.withColumn("walking_flag", is_dense(F.col("most_nearby"), policy)).join(reported, "manager")
 
 
 def building_clusters(

@@ -3,6 +3,7 @@
 Spark's CSV source is not enough here. To honor line breaks inside quotes it reads each file in a
 single task, however large, and it accepts a cut-off file without a word. So files are read as text:
 small pieces whole, large ones in parallel splits whose lines are then put together into records.
+Spark's parser takes over from there, unless a record has stray quotes that it would read differently.
 """
 
 from typing import NamedTuple
@@ -38,44 +39,44 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
     """
     largest = max((piece.size for piece in list_pieces(spark, path)), default=0)
     chunks = _whole_pieces(spark, path) if largest <= whole_piece_bytes else _split_pieces(spark, path)
-    records = chunks.select("*", F.posexplode(csv_text.split_records("text")).alias("part", "record")).withColumns(
-        {"fields": csv_text.split_fields(F.col("record")), "is_header": F.col("is_first") & (F.col("part") == 0)}
-    )
-    headers, row_count = _check(records, path)
+    headers = _read_header(chunks, path)
+    parts = chunks.select("*", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
+    records = parts.where(~F.col("is_first") | (F.col("part") > 0))
+    row_count, all_regular = _check(records, len(headers), path)
+
+    places = range(len(headers))
+    if all_regular:
+        fields = F.from_csv("record", ", ".join(f"c{place} string" for place in places), {"escape": '"'})
+        values = [csv_text.missing_as_null(F.col(f"fields.c{place}")) for place in places]
+    else:
+        fields = csv_text.split_fields(F.col("record"))
+        values = [csv_text.value_at("fields", place) for place in places]
 
     columns = {"row_no": F.struct("piece", "split", "line", "part")}
-    for index, name in enumerate(unique_names(headers)):
-        value = csv_text.value_at("fields", index)
+    for name, value in zip(unique_names(headers), values):
         columns[name] = value.try_cast("bigint") if name == "row_no" else value
-    rows = records.where(~F.col("is_header")).select(*(value.alias(name) for name, value in columns.items()))
+    rows = records.withColumn("fields", fields).select(*(value.alias(name) for name, value in columns.items()))
     return CountedRows(rows, row_count)
 
 
-def _check(records: DataFrame, path: str) -> tuple[list[str], int]:
-    """The header and the number of records after it, or else an `UnreadableFileError`."""
-    shapes = records.select(
-        "piece",
-        F.when(F.col("is_header"), csv_text.header_names("fields")).alias("headers"),
-        F.array_size("fields").alias("width"),
-        csv_text.ends_in_quotes(F.col("record")).alias("unclosed"),
-    )
-    pieces = shapes.groupBy(*shapes.columns).count().groupBy("piece").agg(
-        F.max("headers").alias("headers"),
-        csv_text.read_problem(F.max("headers"), F.max("width"), F.max("unclosed")).alias("problem"),
-        (F.sum("count") - 1).alias("records"),
-    )
-    found = pieces.agg(
-        F.min("headers").alias("headers"),
-        F.sum("records").alias("records"),
-        F.coalesce(
-            F.min(F.concat("problem", F.lit(" in "), "piece")),
-            F.when(F.count("*") == 0, "no header"),
-            F.when(F.min("headers") != F.max("headers"), "its pieces have different headers"),
-        ).alias("problem"),
-    ).first()
-    if found.problem:
-        raise UnreadableFileError(path, found.problem)
-    return found.headers, found.records
+def _read_header(chunks: DataFrame, path: str) -> list[str]:
+    firsts = chunks.where("is_first").select(csv_text.first_record("text").alias("record"))
+    headers = csv_text.header_names(csv_text.split_fields(F.col("record")))
+    one, other = firsts.agg(F.min(headers), F.max(headers)).first()
+    if one is None or one != other:
+        raise UnreadableFileError(path, "its pieces have different headers" if one else "no header")
+    return one
+
+
+def _check(records: DataFrame, width: int, path: str) -> tuple[int, bool]:
+    """The number of records and whether all are regular, or else an `UnreadableFileError`."""
+    record = F.col("record")
+    problem = csv_text.read_problem(F.lit(width), F.array_size(csv_text.split_fields(record)), csv_text.ends_in_quotes(record))
+    finding = F.when(~csv_text.is_regular(record, width), F.coalesce(F.concat(problem, F.lit(" in "), "piece"), F.lit("")))
+    row_count, worst = records.agg(F.count("*"), F.max(finding)).first()
+    if worst:
+        raise UnreadableFileError(path, worst)
+    return row_count, worst is None
 
 
 def _located(texts: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _located(texts: DataFrame) -> DataFrame:
 
 def _whole_pieces(spark: SparkSession, path: str) -> DataFrame:
     pieces = _located(spark.read.text(path, wholetext=True))
-    return pieces.withColumns({"text": csv_text.without_byte_order_mark("text"), "is_first": F.lit(True)})
+    return pieces.withColumns({"text": csv_text.without_byte_order_mark(F.col("text")), "is_first": F.lit(True)})
 
 
 def _ends_in_quotes(rows_so_far: WindowSpec, starts_in_quotes: Column) -> Column:
@@ -168,7 +169,7 @@ def _split_pieces(spark: SparkSession, path: str) -> DataFrame:
     return parts.where(~crosses_splits).unionByName(_join_parts(parts.where(crosses_splits), "piece"))
 
 
-def write_csv(rows: DataFrame, path: str, records_per_piece: int = 100_000) -> None:
+def write_csv(rows: DataFrame, path: str, records_per_piece: int = 50_000) -> None:
     """Replace `path` with a folder of header CSV pieces, keeping white space, quotes and line breaks."""
     rows.write.option("maxRecordsPerFile", records_per_piece).csv(
         path,

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import contact_role
 from lotledger.operators import changes, portfolios, scoring
 from lotledger.operators.buildings import count_violations
 from lotledger.operators.conform import prepare_contacts, prepare_violations
@@ -63,11 +62,10 @@ def keep_portfolios_current(
     contacts = ContactStore(spark, f"{state_dir}/contacts")
     contacts.load(raw_contacts)
     registered = materialize(registered_lots)
-    lots = materialize(current_lots.select("bbl", "zipcode", "unitsres", "mixed_use_flag", "is_target"))
+    lots = materialize(current_lots.select("bbl", "unitsres", "is_target"))
 
     def sizes(raw: DataFrame) -> DataFrame:
-        named = portfolios.named_contacts(prepare_contacts(raw))
-        return portfolios.portfolio_sizes(portfolios.manager_lots(named, registered, lots))
+        return portfolios.portfolio_sizes(portfolios.manager_lots(prepare_contacts(raw), registered, lots))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         contacts.merge(batch, batch_no)
@@ -104,9 +102,8 @@ def match_violations_to_changes(
     spark = update_stream.sparkSession
     changes_dir, matches_dir = f"{state_dir}/changes", f"{state_dir}/matches"
 
-    is_agent = contact_role("contact_type") == portfolios.AGENT_ROLE
-    upserts = update_stream.where(changes.is_valid_update() & (F.col("change_kind") == changes.UPSERT) & is_agent)
-    on_lots = join_on(upserts, registered_lots, ["registrationid"]).select(
+    upserts = update_stream.where(changes.is_valid_update() & (F.col("change_kind") == changes.UPSERT))
+    on_lots = join_on(portfolios.agents(upserts), registered_lots, ["registrationid"]).select(
         "update_id", "contact_id", "bbl", F.col("changed_at").cast("date").alias("changed_on")
     )
     locating = start(
