@@ -113,20 +113,21 @@ def influence(members: DataFrame, iterations: int = 10, base: float = 0.15) -> D
     gives its own shares back through a private pot, whose weight is minus its number of lots. So an
     iteration reads the one before just once, and several run in one query that shuffles the links once.
     """
-    managers, strength = strengths(members), F.col("strength")
+    managers = materialize(strengths(members).withColumn("id", F.monotonically_increasing_id()))
     shared = join_on(members.where(F.col("crowd") > 1), managers, ["manager"])
-    private = managers.select("manager", strength, F.concat(F.lit("own:"), "manager"), -F.col("shared_lots"))
+    private = managers.select("id", "strength", F.concat(F.lit("#"), "id"), -F.col("shared_lots"))
     links = materialize_as_table(
-        shared.select("manager", strength, F.col("bbl").alias("pot"), F.lit(1).alias("weight")).union(private)
+        shared.select("id", "strength", F.col("bbl").alias("pot"), F.lit(1).alias("weight")).union(private)
     )
-    ranks = managers.select("manager", F.lit(1.0).alias("influence"))
+    held = F.sum(F.try_divide("influence", "strength")).alias("held")
+    received = F.coalesce(F.sum(F.col("weight") * F.col("held")), F.lit(0.0))
+    ranks = managers.select("id", F.lit(1.0).alias("influence"))
     for remaining in reversed(range(iterations)):
-        pots = join_on(links, ranks, ["manager"]).groupBy("pot").agg(F.sum(F.try_divide("influence", strength)).alias("held"))
-        received = F.coalesce(F.sum(F.col("weight") * F.col("held")), F.lit(0.0))
-        ranks = join_on(links, pots, ["pot"]).groupBy("manager").agg((base + (1 - base) * received).alias("influence"))
+        pots = join_on(links, ranks, ["id"]).groupBy("pot").agg(held)
+        ranks = join_on(links, pots, ["pot"]).groupBy("id").agg((base + (1 - base) * received).alias("influence"))
         if remaining % ITERATIONS_PER_CHECKPOINT == 0:
             ranks = materialize(ranks)
-    return ranks
+    return managers.join(ranks, "id").select("manager", "influence")
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Lots that stand close together, found by comparing points with boxes rather than with each other."""
+"""Lots that stand close together, found by comparing boxes and outlines rather than all points."""
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,21 +84,43 @@ def densest_spots(located: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _cell(size: int) -> Column:
+    return F.struct(*(_grid(F.col(axis), size).alias(axis) for axis in AXES))
+
+
+def _adjacent_cells(located: DataFrame, radius: int, size: int) -> DataFrame:
+    """The pairs of cells `a`, `b` in which some two points are within `radius`.
+
+    The nearest points of two cells are each outermost in their row or column. So a cell is reduced
+    to that outline, at most 4 * `size` points however crowded it is, and one hit settles a pair.
+    """
+    x, y = AXES
+    lines = located.withColumn("cell", _cell(size)).groupingSets([["cell", x], ["cell", y]], "cell", x, y)
+    ends = lines.agg(F.array(*(F.struct(*(end(axis).alias(axis) for axis in AXES)) for end in (F.min, F.max))).alias("ends"))
+    outlines = ends.select("cell", F.explode("ends").alias("point")).groupBy("cell").agg(F.collect_set("point").alias("outline"))
+
+    def within_radius(one: Column, other: Column) -> Column:
+        return sum(F.pow(one[axis] - other[axis], 2) for axis in AXES) <= radius**2
+
+    reach = math.ceil(radius / size)
+    ahead = (step for step in product(range(-reach, reach + 1), repeat=2) if step > (0, 0))
+    steps = F.explode(F.expr(f"array({', '.join(f'array{step}' for step in ahead)})"))
+    neighbor = F.struct(*((F.col("cell")[axis] + F.col("step")[index]).alias(axis) for index, axis in enumerate(AXES)))
+    pairs = outlines.withColumn("step", steps).withColumn("b", neighbor).join(outlines.toDF("b", "facing"), "b")
+    touch = F.exists("outline", lambda one: F.exists("facing", lambda other: within_radius(one, other)))
+    return pairs.where(touch).select(F.col("cell").cast("string").alias("a"), F.col("b").cast("string"))
+
+
 def cluster_lots(lots: DataFrame, radius: int) -> DataFrame:
     """Each lot with the smallest `bbl`, the lots and the units of the cluster that steps of `radius` link it to.
 
     The lots of one cell are all within reach of each other, so only cells need to be connected.
     """
-
-    def cell(x: str, y: str) -> Column:
-        return F.concat(*(F.concat(F.lit("/"), _grid(F.col(name), _cell_size(radius))) for name in (x, y)))
-
-    lots = materialize(lots.select("bbl", "unitsres", *AXES))
-    points = lots.dropna(subset=list(AXES)).groupBy(*AXES).agg(F.count("*").alias("weight"))
-    edges = boxes_in_reach(points, radius).select(
-        cell(*AXES).alias("a"), cell(*(f"reached.{axis}.low" for axis in AXES)).alias("b")
-    )
-    placed = join_on(lots.withColumn("node", F.coalesce(cell(*AXES), "bbl")), connected_components(edges), ["node"], "left")
+    lots, size = materialize(lots.select("bbl", "unitsres", *AXES)), _cell_size(radius)
+    is_located = F.isnotnull(AXES[0]) & F.isnotnull(AXES[1])
+    components = connected_components(_adjacent_cells(lots.where(is_located), radius, size))
+    node = F.when(is_located, _cell(size).cast("string")).otherwise(F.col("bbl"))
+    placed = join_on(lots.withColumn("node", node), components, ["node"], "left")
     placed = placed.select("bbl", "unitsres", F.coalesce("component", "node").alias("component"))
     clusters = placed.groupBy("component").agg(
         F.min("bbl").alias("cluster_bbl"), F.count("*").alias("cluster_lots"), F.sum("unitsres").alias("cluster_units")

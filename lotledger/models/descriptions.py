@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.models import training
 from lotledger.models.training import Predictions
-from lotledger.operators.relational import attach, join_on
+from lotledger.operators.relational import attach, fan_out, join_on
 from lotledger.operators.violations import CLASSES
 from lotledger.workspace import materialize
 
@@ -92,7 +92,7 @@ def topic_profiles(portfolios: DataFrame, assigned: DataFrame) -> DataFrame:
     """Per manager and topic: its `violations`, their `share` of the manager's, and the `lift` over the city's share."""
     per_lot = materialize(assigned.groupBy("bbl", "topic").count())
     city = attach(per_lot.groupBy("topic").agg(F.sum("count").alias("in_city")), per_lot.agg(F.sum("count").alias("total")))
-    counts = join_on(portfolios, per_lot, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
+    counts = fan_out(portfolios, per_lot, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
     own = Window.partitionBy("manager")
     share = F.col("violations") / F.sum("violations").over(own)
     return join_on(counts, city, ["topic"]).select(

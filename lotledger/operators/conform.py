@@ -65,12 +65,15 @@ def assign_roles(raw: DataFrame, feed: Feed) -> DataFrame:
     return renamed.withColumns({role.name: role_value(renamed, role) for role in feed.roles})
 
 
+def clean_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the raw lot keys in a column by clean ones, null where they are invalid."""
+    # Filters cannot pass the explode. Without it, each filter on the key, written or implied by a
+    # join, would get its own copy of the cleaning expression and run it again.
+    return rows.withColumn(name, lot_key(name)).withColumn(name, F.explode(F.array(name)))
+
+
 def keep_valid_keys(rows: DataFrame) -> DataFrame:
-    """Clean the raw lot key in `bbl` and drop the rows in which it is invalid."""
-    # Filters cannot pass the explode. Without it, this one and those that joins imply would each
-    # get a copy of the cleaning expression and run it again.
-    cleaned = rows.withColumn("bbl", lot_key("bbl")).withColumn("bbl", F.explode(F.array("bbl")))
-    return cleaned.where(F.col("bbl").isNotNull())
+    return clean_keys(rows, "bbl").where(F.col("bbl").isNotNull())
 
 
 def prepare_lots(raw: DataFrame) -> DataFrame:

@@ -102,9 +102,10 @@ def call_lists(holdings: DataFrame, scored: DataFrame, length: int = 10) -> Data
     )
 
 
-def summarize_tiers(holdings: DataFrame, scored: DataFrame) -> DataFrame:
+def summarize_tiers(holdings: DataFrame, scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Distinct managers, lots and units by neighborhood and tier, with subtotals that count afresh."""
-    rows = join_on(holdings, scored.select("manager", "tier", "priority_score"), ["manager"])
+    located = holdings.withColumn("neighborhood", rules.neighborhood_of(F.col("zipcode"), policy))
+    rows = join_on(located, scored.select("manager", "tier", "priority_score"), ["manager"])
     cells = (["neighborhood", "tier"], ["neighborhood"], ["tier"], [])
     members = rows.groupingSets(
         [[*cell, member] for cell in cells for member in ("manager", "bbl")], "neighborhood", "tier", "manager", "bbl"

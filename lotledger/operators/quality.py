@@ -56,12 +56,13 @@ def keyed_rows(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
         rows = conform.normalize_headers(raw)
         headers = conform.headers_for(LOT_KEY, rows.columns)
         values = F.array(*(conform.column(header).cast("string") for header in headers))
+        keyed = conform.clean_keys(rows.withColumn("_key", conform.role_value(rows, LOT_KEY)), "_key")
         parts.append(
-            rows.select(
+            keyed.select(
                 F.lit(feed).alias("feed"),
                 F.map_from_arrays(F.lit(headers), values).alias("raw_key"),
-                keys.lot_key(conform.role_value(rows, LOT_KEY)).alias("bbl"),
-                F.to_json(F.struct("*")).alias("raw_row"),
+                F.col("_key").alias("bbl"),
+                F.to_json(F.struct(*map(conform.column, rows.columns))).alias("raw_row"),
             )
         )
     return union_all(parts)

@@ -26,6 +26,25 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
+    """Inner join for keys with many rows on both sides, where each row of `left` becomes many.
+
+    Adaptive execution judges skew by what goes into a join, and so misses this. Here a key's rows
+    in `left`, which must be distinct, are salted into slices, and only hot keys' rows in `right` are copied.
+    """
+    left = materialize(left)
+    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    hot = materialize(counts.where(F.col("_slices") > 1))
+    if hot.isEmpty():
+        return join_on(left, right, keys)
+    slices, salted_keys = F.coalesce("_slices", F.lit(1)), [*keys, "_salt"]
+    sliced = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), slices))
+    copied = join_on(right, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # An explicit number of partitions keeps the slices, which are small, from being merged again.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartition(partitions, *salted_keys).hint("merge").join(copied, salted_keys).drop("_slices", "_salt")
+
+
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put on every row the summary of its group. Without `by`, `summary` is one row for all."""
     if by:

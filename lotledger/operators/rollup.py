@@ -22,6 +22,9 @@ MANAGER_COLUMNS = (
     "avg_units", "violation_total", "mixed_use_count", "density_flag", "portfolio_flag", "multi_zip_flag", "notes",
 )
 
+# Holdings may do without these columns. The roll-up then has no addresses and phones, and is cheaper.
+CONTACT_DETAILS = {"first_address": "mailing_address", "first_phone": "phone"}
+
 # The method note on every row of the manager reports.
 METHOD_NOTE = (
     "UnitsRes filtered {0.unit_min}-{0.unit_max}; "
@@ -33,8 +36,8 @@ METHOD_NOTE = (
 def _contact_details(row_no: str) -> dict[str, Column]:
     """Address and phone with their row number, so that `min` finds the first of each; null for a placeholder."""
     return {
-        f"first_{name}": F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
-        for name in ("mailing_address", "phone")
+        first: F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
+        for first, name in CONTACT_DETAILS.items()
     }
 
 
@@ -95,10 +98,8 @@ def holdings_from_buildings(buildings: DataFrame) -> DataFrame:
 
 
 def holdings_from_portfolios(manager_lots: DataFrame) -> DataFrame:
-    """Holdings that count each lot once per manager. They carry no contact details."""
-    nothing = F.lit(None).cast("struct<row_no: bigint, value: string>")
-    contact = {"managing_agent": F.col("manager"), "first_mailing_address": nothing, "first_phone": nothing}
-    return manager_lots.withColumns({**contact, **_single_row_measures()})
+    """Holdings that count each lot once per manager."""
+    return manager_lots.withColumns({"managing_agent": F.col("manager"), **_single_row_measures()})
 
 
 def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -108,7 +109,8 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
     counts in one pass, and each step aggregates before it shuffles, so a huge portfolio is no burden.
     """
     sums = ("building_rows", "total_units", "violation_total", "mixed_use_count")
-    firsts = [F.min(name).alias(name) for name in ("first_mailing_address", "first_phone")]
+    details = {first: name for first, name in CONTACT_DETAILS.items() if first in holdings.columns}
+    firsts = [F.min(first).alias(first) for first in details]
     partials = [*(F.sum(name).alias(name) for name in sums), *firsts]
     manager, place = [*by, "manager"], ["managing_agent", "zipcode"]
 
@@ -125,8 +127,7 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
     neighborhoods = F.transform("zips", lambda zipcode: rules.neighborhood_of(zipcode, policy))
     described = totals.withColumn("mean_units", F.col("total_units") / F.col("building_rows")).withColumns(
         {
-            "mailing_address": F.coalesce("first_mailing_address.value", F.lit("")),
-            "phone": F.coalesce("first_phone.value", F.lit("")),
+            **{name: F.coalesce(f"{first}.value", F.lit("")) for first, name in details.items()},
             "neighborhoods": F.array_join(F.sort_array(F.array_distinct(neighborhoods)), ", "),
             "zip_codes": F.array_join("zips", ", "),
             "avg_units": round_to_tenth(F.col("mean_units")),
@@ -136,7 +137,7 @@ def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAUL
             "notes": F.lit(METHOD_NOTE.format(policy)),
         }
     )
-    return described.select(*by, *MANAGER_COLUMNS, "building_rows", "mean_units", "zip_buildings")
+    return described.drop("zips", *details)
 
 
 def portfolio_order() -> list[Column]:

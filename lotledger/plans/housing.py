@@ -100,8 +100,8 @@ class Housing:
         return self.portfolios(*facts, "is_target").where("is_target").drop("is_target", "roles")
 
     def agent_portfolios(self, *facts: str) -> DataFrame:
-        agents = portfolios.agents(self.contacts)
-        return portfolios.manager_lots(agents, self.registered_lots, self.current_lots.select("bbl", *facts))
+        lots = self.current_lots.select("bbl", *facts)
+        return portfolios.manager_lots(portfolios.agents(self.contacts), self.registered_lots, lots).drop("roles")
 
     @cached_property
     def deliveries(self) -> Deliveries:

@@ -100,24 +100,28 @@ def unit_range_sweep(
 ) -> DataFrame:
     """The size of the market, the cutoff and the tiers under each of several unit ranges."""
     data, by = Housing(spark, data_dir, policy), markets.RANGE_COLUMNS
-    holdings = materialize(data.holdings(by, targets=markets.range_targets(data.lots, ranges, policy)))
+    holdings = data.holdings(by, targets=markets.range_targets(data.lots, ranges, policy))
+    holdings = materialize(holdings.drop(*rollup.CONTACT_DETAILS))
     managers = rollup.roll_up(holdings, by, policy).select(*by, *scoring.SCORING_INPUTS)
     return markets.summarize_ranges(holdings, scoring.score(managers, by, policy), ranges)
 
 
-def _holdings_and_scores(data: Housing, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    holdings = materialize(data.holdings(by))
-    return holdings, scoring.score(rollup.roll_up(holdings, policy=data.policy), policy=data.policy)
+def _holdings_and_scores(holdings: DataFrame, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:
+    """Holdings, computed once, and their scored managers with just the contact `details` that are asked for."""
+    holdings = materialize(holdings.drop(*(first for first, name in rollup.CONTACT_DETAILS.items() if name not in details)))
+    managers = rollup.roll_up(holdings, policy=policy).select(*details, *scoring.SCORING_INPUTS)
+    return holdings, scoring.score(managers, policy=policy)
 
 
 def top_managers_per_zip(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A call list of the ten best reachable managers in each target ZIP."""
-    return markets.call_lists(*_holdings_and_scores(Housing(spark, data_dir, policy)))
+    holdings = Housing(spark, data_dir, policy).holdings()
+    return markets.call_lists(*_holdings_and_scores(holdings, policy, "mailing_address", "phone"))
 
 
 def tier_summary(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Managers, buildings and units by neighborhood and tier, with subtotals."""
-    return markets.summarize_tiers(*_holdings_and_scores(Housing(spark, data_dir, policy)))
+    return markets.summarize_tiers(*_holdings_and_scores(Housing(spark, data_dir, policy).holdings(), policy), policy)
 
 
 def manager_dossiers(
@@ -125,7 +129,8 @@ def manager_dossiers(
 ) -> DataFrame:
     """Export tier A and B managers with their phones and buildings as JSON lines, one folder per tier."""
     data = Housing(spark, data_dir, policy)
-    records = markets.dossiers(*_holdings_and_scores(data, ["phone"]), data.targets, data.violation_counts, policy)
+    holdings, scored = _holdings_and_scores(data.holdings(["phone"]), policy, "mailing_address")
+    records = markets.dossiers(holdings, scored, data.targets, data.violation_counts, policy)
     return replace_partitions(records, f"{job_dir(spark, 'export', output_dir)}/dossiers", "tier", file_format="json")
 
 

@@ -59,7 +59,7 @@ def _write_reports(
         return literal_table(spark, inputs + stages, "metric string, row_count bigint")
 
     def rankings() -> list[DataFrame]:
-        table = buildings.building_table(contacts, registrations, lots, counts, policy)
+        table = materialize(buildings.building_table(contacts, registrations, lots, counts, policy))
         scored = scoring.score(rollup.roll_up(rollup.holdings_from_buildings(table), policy=policy), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
         ranked = run_together(spark, [lambda: rollup.rank_by_portfolio(unscored), lambda: scoring.rank_by_score(scored)])

@@ -95,9 +95,13 @@ def assert_matches_sql(result: DataFrame, text: str, folder: str | Path) -> None
         assert bag(result) == bag(expected.fetchall())
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return plan_of(rows)

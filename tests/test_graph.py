@@ -252,6 +252,19 @@ def test_building_clusters(spark, folder):
     assert bag(networks.building_clusters(spark, folder)) == bag(expected)
 
 
+@pytest.mark.parametrize("shift", [0, -1_000_003])
+def test_clusters_of_crowded_cells_wherever_they_lie(spark, shift):
+    chance = random.Random(0)
+    centers = [(chance.randrange(3000), chance.randrange(3000)) for _ in range(45)]
+    spots = [(x + chance.randrange(90), y + chance.randrange(90)) for x, y in centers for _ in range(10)]
+    spots += [(9000, 0), (9180, 240), (9481, 240)]
+    lots = {f"{number:04}": (x + shift, y + shift) for number, (x, y) in enumerate(spots)}
+    groups = groups_of(lots, ((a, b) for a, b in combinations(lots, 2) if math.dist(lots[a], lots[b]) <= 300))
+    rows = [(bbl, 1.0, *spot) for bbl, spot in lots.items()]
+    found = proximity.cluster_lots(literal_table(spark, rows, "bbl string, unitsres double, xcoord int, ycoord int"), 300)
+    assert bag(found.drop("cluster_units")) == bag((bbl, min(group), len(group)) for bbl, group in groups.items())
+
+
 def greedy(held: list[tuple]) -> list[tuple]:
     picks, covered = [], 0.0
     while held and len(picks) < 20:

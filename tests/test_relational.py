@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import exact_percentile, join_on, keep_latest, with_rank
+from lotledger.operators.relational import exact_percentile, fan_out, join_on, keep_latest, with_rank
 from lotledger.sources.tables import literal_table
 from tests.support import MANY_PARTITIONS, bag, final_plan
 
@@ -52,3 +52,13 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     counts = rows.groupBy("key").count()
     assert "skew=true" in final_plan(join_on(rows, counts, ["key"]))
     assert "skew=true" not in final_plan(rows.join(counts, "key"))
+
+
+@pytest.mark.parametrize("slice_rows", [100, 10_000])
+def test_a_fan_out_keeps_every_pair_and_spreads_a_hot_key(spark, skewed_rows, slice_rows):
+    left = literal_table(spark, skewed_rows, "market string, value double, id int")
+    right = literal_table(spark, [(name, day) for name in ("hot", "pair", "unknown") for day in range(3)], "market string, day int")
+    joined = fan_out(left, right, ["market"], slice_rows)
+    assert bag(joined) == bag(left.join(right, "market"))
+    if slice_rows == 100:
+        assert joined.select("market", F.spark_partition_id()).where("market = 'hot'").distinct().count() > 4

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lotledger.plans import deliveries, history, markets, sql
+from lotledger.plans import deliveries, history, markets, quality, sql
 from lotledger.plans.housing import Housing
 from lotledger.policy import Policy
 from lotledger.sources.tables import SCHEMAS, literal_table, read_table
@@ -117,6 +117,16 @@ def test_a_backfill_can_be_rerun_and_sets_failures_aside(spark, dirty_dir, tmp_p
     assert failed.select("verdict").distinct().count() == 4
 
 
+def test_rejected_keys_are_quarantined_with_their_raw_values(spark, dirty_dir, tmp_path):
+    quality.lot_key_audit(spark, dirty_dir, str(tmp_path))
+    rejected = """
+        SELECT 'tax_lots' AS feed, [raw_key] AS raw FROM $keyed_lots WHERE bbl IS NULL
+        UNION ALL SELECT 'violations', [raw_key] FROM $keyed_violations WHERE bbl IS NULL
+        UNION ALL SELECT 'registrations', [boro, block, lot] FROM $keys_from_pieces WHERE bbl IS NULL"""
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_matches_sql(quarantine.select("feed", F.map_values("raw_key").alias("raw")), rejected, dirty_dir)
+
+
 def files_in(folder) -> set:
     return set(folder.rglob("part-*"))
 
