@@ -40,6 +40,10 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def count_fields(record: Column) -> Column:
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+
+
 def _unquote(field: Column) -> Column:
     pattern = rf'(?s)\A"({_QUOTED_BODY})"?+(.*)'
     body = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))

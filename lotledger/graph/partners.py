@@ -98,9 +98,10 @@ def count_partners(members: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFr
     for known in (on_largest, beyond):
         near = join_on(near, known, known.columns, "left_anti")
 
+    beyond_counts = beyond.groupBy("circle").agg(F.count("*").alias("partners"))
     counts = [
         circles.select("manager", "partners"),
-        join_on(circles, beyond.groupBy("circle").count(), ["circle"]).select("manager", F.col("count").alias("partners")),
+        join_on(circles.select("manager", "circle"), beyond_counts, ["circle"]),
         near.select("manager", F.lit(1).alias("partners")),
     ]
     return union_all(counts).groupBy("manager").agg(F.sum("partners").alias("partners"))

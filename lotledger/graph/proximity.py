@@ -96,8 +96,9 @@ def _adjacent_cells(located: DataFrame, radius: int, size: int) -> DataFrame:
     """
     x, y = AXES
     lines = located.withColumn("cell", _cell(size)).groupingSets([["cell", x], ["cell", y]], "cell", x, y)
-    ends = lines.agg(F.array(*(F.struct(*(end(axis).alias(axis) for axis in AXES)) for end in (F.min, F.max))).alias("ends"))
-    outlines = ends.select("cell", F.explode("ends").alias("point")).groupBy("cell").agg(F.collect_set("point").alias("outline"))
+    outermost = (F.struct(end(x).alias(x), end(y).alias(y)) for end in (F.min, F.max))
+    ends = lines.agg(F.array(*outermost).alias("ends")).select("cell", F.explode("ends").alias("point"))
+    outlines = ends.groupBy("cell").agg(F.collect_set("point").alias("outline"))
 
     def within_radius(one: Column, other: Column) -> Column:
         return sum(F.pow(one[axis] - other[axis], 2) for axis in AXES) <= radius**2

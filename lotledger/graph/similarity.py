@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import jaccard, trigrams
-from lotledger.operators.relational import join_on, union_all
+from lotledger.operators.relational import join_on, spread, union_all
 from lotledger.workspace import materialize, materialize_as_table
 
 MAX_EDITS = 2
@@ -37,18 +37,19 @@ def _cut(items: DataFrame, stored_only: bool = False) -> DataFrame:
         return F.substring(text, start + 1, end - start)
 
     first, second = F.col("first"), F.col("second")
+    head_end, middle_start = border(first), border(first + 1) + shift
+    middle_end, tail_start = border(second) + shift, border(second + 1) + extra
+    remains = between(0, head_end), between(middle_start, middle_end), between(tail_start, size + extra)
+    taken_out = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
+
     cuts = items.withColumn("extra", F.length(text) - size).select("*", F.inline(F.expr(f"array({', '.join(ways)})")))
-    cuts = cuts.where(F.abs(shift) + F.abs(extra - shift) <= MAX_EDITS).withColumns(
-        {"p": border(first), "q": border(first + 1) + shift, "r": border(second) + shift, "s": border(second + 1) + extra}
-    )
-    p, q, r, s = map(F.col, "pqrs")
-    remains = between(0, p), between(q, r), between(s, size + extra)
-    return cuts.where((p <= q) & (r <= s)).select(
+    within_edits = F.abs(shift) + F.abs(extra - shift) <= MAX_EDITS
+    return cuts.where(within_edits & (head_end <= middle_start) & (middle_end <= tail_start)).select(
         "key",
         (F.col("is_stored") & (shift == 0)).alias("is_stored"),
         F.xxhash64("bucket", size, first, second, *remains).alias("bucket"),
-        F.concat(between(p, q), between(r, s)).alias("text"),
-        (q - p + s - r - extra).alias("size"),
+        taken_out.alias("text"),
+        (middle_start - head_end + tail_start - middle_end - extra).alias("size"),
     )
 
 
@@ -61,10 +62,9 @@ def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     step is repeated on them, halving their length, until every bucket is small.
     """
     key = F.col("key")
-    items = materialize(keys.select(key).repartition(key)).select(
-        key, key.alias("text"), F.lit(0).alias("bucket"),
-        F.explode(F.sequence(F.greatest(F.length(key) - MAX_EDITS, F.lit(0)), F.length(key))).alias("size"),
-    ).withColumn("is_stored", F.col("size") == F.length(key))
+    sizes = F.sequence(F.greatest(F.length(key) - MAX_EDITS, F.lit(0)), F.length(key))
+    items = materialize(spread(keys.select(key), "key")).withColumn("size", F.explode(sizes))
+    items = items.withColumns({"text": key, "bucket": F.lit(0), "is_stored": F.col("size") == F.length(key)})
 
     candidates = []
     while True:
@@ -73,7 +73,8 @@ def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
         counts = stored.where(F.col("size") > MAX_EDITS).groupBy("bucket").count()
         crowded = materialize_as_table(counts.where(F.col("count") > bucket_size).select("bucket"))
         settled = join_on(stored.select("bucket", key.alias("other")), crowded, ["bucket"], "left_anti")
-        candidates.append(join_on(probes, settled, ["bucket"]).select(key, "other"))
+        # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
+        candidates.append(join_on(probes, settled.hint("merge"), ["bucket"]).select(key, "other"))
         if crowded.isEmpty():
             break
         items = materialize(join_on(probes, crowded, ["bucket"], "left_semi").distinct())
@@ -132,9 +133,11 @@ def near_copies(
     is found with probability 1 - (1 - s ** rows_per_band) ** bands: by default 98% at 0.7, more above.
     """
     hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    usable = texts.where(F.length("text") >= 3).withColumn("buckets", _band_buckets(hashes, bands, rows_per_band))
-    entries = materialize(usable).select("text", F.explode("buckets").alias("bucket"))
-    shared = materialize(join_on(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"]))
+    usable = spread(texts.where(F.length("text") >= 3), "text")
+    hashed = materialize(usable.withColumn("buckets", _band_buckets(hashes, bands, rows_per_band)))
+    entries = hashed.select("text", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    shared = materialize_as_table(join_on(entries, sizes.hint("merge"), ["bucket"]))
 
     small, crowded = shared.where(F.col("count") <= bucket_size), shared.where(F.col("count") > bucket_size)
     met = small.join(small.select("bucket", F.col("text").alias("other")), "bucket").where("text < other")

@@ -56,13 +56,17 @@ def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
         )
     rows = materialize(predicted.select("violationid", "label", "used_for", "predicted_class"))
     is_right = (F.col("predicted_class") == F.col("label")).cast("double")
-    quality = training.rows_for(rows, training.TEST).agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
+    quality = training.rows_for(rows, training.TEST).agg(
+        F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
+    )
     return Predictions(rows, quality.first().asDict())
 
 
 def _topic_names(centers: list[np.ndarray], vocabulary: list[str]) -> list[str]:
     """The leading words of each center. One that only adds words to another's takes that one's name."""
-    leading = [{vocabulary[index]: center[index] for index in np.flatnonzero(center > center.max() / 3)} for center in centers]
+    leading = [
+        {vocabulary[index]: center[index] for index in np.flatnonzero(center > center.max() / 3)} for center in centers
+    ]
     plainest = (min((other for other in leading if other.keys() <= words.keys()), key=len) for words in leading)
     return [", ".join(sorted(words, key=lambda word: (-words[word], word))[:WORDS_PER_TOPIC]) for words in plainest]
 
@@ -74,7 +78,8 @@ def assign_topics(current: DataFrame, topics: int = 32, max_word_share: float =
     'in the kitchen') rather than as a kind of trouble. A description with no other word has `NO_TOPIC`.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    described = materialize(current.select("violationid", "bbl", F.array_except(_words("description"), stop_words).alias("words")))
+    words = F.array_except(_words("description"), stop_words)
+    described = materialize(current.select("violationid", "bbl", words.alias("words")))
     texts = materialize(described.groupBy("words").count())
     vocabulary = _vocabulary(texts, max_word_share * described.count())
     if not vocabulary:
@@ -91,7 +96,8 @@ def assign_topics(current: DataFrame, topics: int = 32, max_word_share: float =
 def topic_profiles(portfolios: DataFrame, assigned: DataFrame) -> DataFrame:
     """Per manager and topic: its `violations`, their `share` of the manager's, and the `lift` over the city's share."""
     per_lot = materialize(assigned.groupBy("bbl", "topic").count())
-    city = attach(per_lot.groupBy("topic").agg(F.sum("count").alias("in_city")), per_lot.agg(F.sum("count").alias("total")))
+    total = per_lot.agg(F.sum("count").alias("total"))
+    city = attach(per_lot.groupBy("topic").agg(F.sum("count").alias("in_city")), total)
     counts = fan_out(portfolios, per_lot, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
     own = Window.partitionBy("manager")
     share = F.col("violations") / F.sum("violations").over(own)

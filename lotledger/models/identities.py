@@ -27,8 +27,8 @@ def _office() -> Column:
 
 def _mentions(contacts: DataFrame) -> DataFrame:
     """Each row with its `profile`, `spelling` and `mention`. Without name or office, a contact stands alone."""
-    anchors = {"name": F.col("profile.name"), "office": _office(), "contact": F.col("contact_id"), "row": F.col("row_no")}
-    mention = F.coalesce(*(F.concat(F.lit(f"{kind}:"), value.cast("string")) for kind, value in anchors.items()))
+    anchors = {"name": "profile.name", "office": _office(), "contact": "contact_id", "row": "row_no"}
+    mention = F.coalesce(*(F.concat(F.lit(f"{kind}:"), value) for kind, value in anchors.items()))
     spelling = F.when(F.isnotnull("profile.name"), normalize_name("managing_agent"))
     rows = materialize(contacts.select("row_no", "contact_id", "managing_agent", profile().alias("profile")))
     return rows.select("row_no", "profile", spelling.alias("spelling"), mention.alias("mention"))
@@ -51,12 +51,14 @@ def _candidates(listings: DataFrame) -> DataFrame:
     leaders = keep_latest(blocked.where(named), ["block"], ["count", "profile"]).select("block", "mention", "profile")
     in_blocks = join_on(blocked, leaders.toDF("block", "mention_b", "b"), ["block"]).where("mention != mention_b")
 
-    usual = keep_latest(listings.where(named).withColumn("located", _office().isNotNull()), ["mention"], ["located", "count", "profile"])
+    located = listings.where(named).withColumn("located", _office().isNotNull())
+    usual = keep_latest(located, ["mention"], ["located", "count", "profile"])
     names = materialize(usual.select(F.col("profile.name").alias("key"), "mention", "profile"))
     typos = typo_pairs(names.where(F.length("key") >= MIN_TYPO_LENGTH))
     for side in "ab":
         typos = join_on(typos, names.toDF(f"key_{side}", f"mention_{side}", side), [f"key_{side}"])
-    return typos.select("mention_a", "a", "mention_b", "b").union(in_blocks.select("mention", "profile", "mention_b", "b"))
+    sides = ["mention_a", "a", "mention_b", "b"]
+    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b"))
 
 
 def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFrame:
@@ -103,5 +105,6 @@ def resolve(contacts: DataFrame, match_probability: Column, table: KeyedTable, t
     new_id = F.substring(F.sha2(F.concat(F.lit(f"{table.next_commit()}:"), F.min("mention")), 256), 1, 24)
     identities = groups.groupBy("component").agg(new_id.alias("new_id"), F.max("usual")["spelling"].alias("manager"))
     identities = identities.join(_inherit(groups, table.read()), "component", "left")
-    table.upsert(join_on(groups, identities, ["component"]).withColumn("manager_id", F.coalesce("manager_id", "new_id")))
+    identities = identities.withColumn("manager_id", F.coalesce("manager_id", "new_id"))
+    table.upsert(join_on(groups, identities, ["component"]))
     return join_on(rows, table.read(), ["mention"]).select("row_no", "manager_id", "manager")

@@ -51,7 +51,8 @@ def estimate_units(current: DataFrame, policy: Policy = DEFAULT_POLICY) -> Predi
         *(F.when(no_area, stand_in) for stand_in in stand_ins),
     ]
     use = training.used_for(_known_units().isNotNull(), _is_held_out()).alias("used_for")
-    examples = materialize(current.select("bbl", "zipcode", "unitsres", use, training.feature_array(features).alias("features")))
+    inputs = training.feature_array(features).alias("features")
+    examples = materialize(current.select("bbl", "zipcode", "unitsres", use, inputs))
 
     estimate = F.expm1(training.fit_amount(examples, _log("unitsres")))
     scored = examples.withColumn("estimated_units", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(MAX_UNITS)))
@@ -60,7 +61,8 @@ def estimate_units(current: DataFrame, policy: Policy = DEFAULT_POLICY) -> Predi
         F.avg(F.abs(F.col("estimated_units") - F.col("unitsres"))).alias("mean_absolute_error"),
     )
     likely_target = rules.is_target(F.col("zipcode"), F.col("estimated_units"), policy)
-    return Predictions(scored.withColumn("likely_target", likely_target).drop("zipcode", "features"), quality.first().asDict())
+    rows = scored.withColumn("likely_target", likely_target).drop("zipcode", "features")
+    return Predictions(rows, quality.first().asDict())
 
 
 def predict_mixed_use(current: DataFrame) -> Predictions:
@@ -93,7 +95,8 @@ def violation_risk(current: DataFrame, violations: DataFrame, year: int) -> Pred
     )
     spans = {"last_year": 1, "last_two_years": 2, "ever": year}
     past = each.groupBy("bbl").agg(
-        F.bool_or("label").alias("label"), *(F.count_if(F.col("years_ago") <= years).alias(name) for name, years in spans.items())
+        F.bool_or("label").alias("label"),
+        *(F.count_if(F.col("years_ago") <= years).alias(name) for name, years in spans.items()),
     )
     age = F.when(F.col("yearbuilt").between(1600, year), year - F.col("yearbuilt"))
     features = [

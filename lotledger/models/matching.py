@@ -45,7 +45,8 @@ def labeled_pairs(reviews: DataFrame, contacts: DataFrame) -> DataFrame:
         rows = contacts.select(F.col("row_no").alias(f"row_no_{side}"), "managing_agent", "mailing_address", "phone")
         pairs = join_on(pairs, rows, [f"row_no_{side}"]).select(*pairs.columns, profile().alias(side))
     use = training.used_for(F.isnotnull("same_manager"), F.least("row_no_a", "row_no_b") % 3 == 0)
-    return materialize(pairs.select("review_id", "same_manager", use.alias("used_for"), pair_features().alias("features")))
+    features = pair_features().alias("features")
+    return materialize(pairs.select("review_id", "same_manager", use.alias("used_for"), features))
 
 
 def fit_matcher(pairs: DataFrame) -> Column:

@@ -15,15 +15,19 @@ def segment_managers(managers: DataFrame, segments: int = 5) -> DataFrame:
 
     The features are the standardized logarithms of portfolio size, building size, violation rate and mixed use.
     """
-    measures = {"buildings": "building_count", "size": "avg_units", "rate": violation_rate(), "mixed_use": "mixed_use_count"}
+    measures = {
+        "buildings": F.col("building_count"),
+        "size": F.col("avg_units"),
+        "rate": violation_rate(),
+        "mixed_use": F.col("mixed_use_count"),
+    }
     logs = materialize(managers.select("manager", *(F.log1p(value).alias(name) for name, value in measures.items())))
     moments = logs.agg(
         *(F.avg(name).alias(f"{name}_mean") for name in measures),
         *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_spread") for name in measures),
     )
-    scaled = attach(logs, moments).withColumns(
-        {name: F.coalesce((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread"), F.lit(0.0)) for name in measures}
-    )
+    standardized = {name: (F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread") for name in measures}
+    scaled = attach(logs, moments).withColumns(standardized).fillna(0.0)
 
     placed = scaled.withColumn("segment", F.lit(1))
     if not logs.isEmpty():

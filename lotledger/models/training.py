@@ -36,7 +36,7 @@ def feature_array(features: Sequence[Column]) -> Column:
 
 def _fit_linear(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
     """Fit to the training rows' `features`, and return the linear predictor as a plain expression; 0 without rows."""
-    train = rows_for(rows, TRAIN).select(array_to_vector("features").alias("features"), label.cast("double").alias("label"))
+    train = rows_for(rows, TRAIN).select(array_to_vector("features"), label.cast("double")).toDF("features", "label")
     if train.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(train)

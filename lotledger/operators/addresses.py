@@ -16,7 +16,9 @@ STREET_TYPES = {
     "PLACE": "PL", "PLAZA": "PLZ", "ROAD": "RD", "SQUARE": "SQ", "STREET": "ST", "TERRACE": "TER", "TURNPIKE": "TPKE",
 }
 DIRECTIONS = {"NORTH": "N", "EAST": "E", "SOUTH": "S", "WEST": "W"}
-UNIT_TYPES = {"APARTMENT": "APT", "FLOOR": "FL", "PENTHOUSE": "PH", "ROOM": "RM", "SUITE": "STE", "UNIT": "UNIT", "#": "#"}
+UNIT_TYPES = {
+    "APARTMENT": "APT", "FLOOR": "FL", "PENTHOUSE": "PH", "ROOM": "RM", "SUITE": "STE", "UNIT": "UNIT", "#": "#",
+}
 
 _UNIT = r"\A(.*) (#|\p{L}{2,}+) ?([0-9][\w-]*+|\b[A-Z][0-9]*+)\z"
 _SIGN_AFTER_UNIT_TYPE = rf"\b({'|'.join(chain(*UNIT_TYPES.items()))}) #"
@@ -76,7 +78,8 @@ def standardize(contacts: DataFrame) -> DataFrame:
     parts = ["house_number", "street", "unit"]
     parsed = materialize(parse(contacts.select("mailing_address").distinct()))
     owner = F.when(~is_blank("managing_agent"), name_key("managing_agent")).alias("owner")
-    rows = materialize(join_on(contacts.select("row_no", owner, "mailing_address"), parsed, ["mailing_address"], "left"))
+    written = contacts.select("row_no", owner, "mailing_address")
+    rows = materialize(join_on(written, parsed, ["mailing_address"], "left"))
     uses = rows.dropna(subset=["owner", "street"]).groupBy("owner", *parts).count().where(F.col("count") > 1)
     usual = keep_latest(uses, ["owner"], ["count", *parts]).select("owner", F.struct(*parts).alias("usual"))
 

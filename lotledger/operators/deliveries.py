@@ -81,9 +81,9 @@ class Deliveries:
     def files(self) -> DataFrame:
         """Per CSV file: its `headers`, its read `problem`, the positions of its `roles`, and `missing_roles`."""
         header = F.max(F.when(F.col("record_no") == 0, F.col("fields")))
+        problem = csv_text.read_problem(F.array_size(header), F.max(F.array_size("fields")), F.max("unclosed"))
         shapes = self._records.groupBy(*FILE_COLUMNS).agg(
-            csv_text.header_names(header).alias("headers"),
-            csv_text.read_problem(F.array_size(header), F.max(F.array_size("fields")), F.max("unclosed")).alias("problem"),
+            csv_text.header_names(header).alias("headers"), problem.alias("problem")
         )
         layout = _roles_of(F.col("file_name"))
         roles = F.transform_values(layout, lambda _, role: _positions(role, F.col("headers")))

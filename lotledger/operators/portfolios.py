@@ -76,7 +76,8 @@ def manager_lots(contacts: DataFrame, registered: DataFrame, lots: DataFrame) ->
     role = contact_role("contact_type")
     listings = contacts.select("registrationid", "managing_agent", "contact_type")
     held = named_contacts(join_on(listings, join_on(registered, lots, ["bbl"]), ["registrationid"]))
-    return held.groupBy("manager", *lots.columns).agg(F.sort_array(F.collect_set(F.when(~is_blank(role), role))).alias("roles"))
+    roles = F.sort_array(F.collect_set(F.when(~is_blank(role), role)))
+    return held.groupBy("manager", *lots.columns).agg(roles.alias("roles"))
 
 
 def portfolio_sizes(portfolios: DataFrame) -> DataFrame:

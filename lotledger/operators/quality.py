@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import keys, rules
 from lotledger.functions.csv_text import MISSING_TOKENS
-from lotledger.functions.text import is_blank, trim
+from lotledger.functions.text import is_blank, normalize_name, trim
 from lotledger.operators import conform
 from lotledger.operators.buildings import with_violation_count
 from lotledger.operators.relational import join_on, union_all
@@ -159,3 +159,23 @@ def unmanaged_targets(
     targets = current.where("is_target").join(per_lot, "bbl", "left")
     unmanaged = targets.select("bbl", "zipcode", "unitsres", "address", reason.alias("reason")).dropna(subset="reason")
     return with_violation_count(unmanaged, violation_counts)
+
+
+def with_repaired_keys(raw_registrations: DataFrame) -> DataFrame:
+    """Prepared registrations under the key of `repair_keys`, or their plain key where it finds none."""
+    pieces = ("boro", "block", "lot")
+    key = F.coalesce(keys.strict_key_from_pieces(*pieces), keys.strict_key("bbl"), keys.join_key_pieces(*pieces))
+    return conform.prepare_registrations(raw_registrations.withColumn("bbl", key).drop(*pieces))
+
+
+def with_proposed_zips(lots: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Prepared lot rows, each unusable ZIP for which `propose_zips` has a proposal replaced by it."""
+    rows = join_on(lots, proposals.select("bbl", "zipcode", "proposed_zip"), ["bbl", "zipcode"], "left")
+    return rows.withColumn("zipcode", F.coalesce("proposed_zip", "zipcode")).drop("proposed_zip")
+
+
+def with_preferred_names(contacts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Prepared contacts, each name in the spelling that `name_variants` prefers."""
+    named = contacts.withColumn("manager", normalize_name("managing_agent"))
+    rows = join_on(named, variants.select("manager", "preferred"), ["manager"], "left")
+    return rows.withColumn("managing_agent", F.coalesce("preferred", "managing_agent")).drop("manager", "preferred")

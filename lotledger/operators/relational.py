@@ -26,6 +26,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(other), condition, how).drop(*other.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that are small but about to cause much work, which adaptive execution would merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
     """Inner join for keys with many rows on both sides, where each row of `left` becomes many.
 
@@ -40,9 +45,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows:
     slices, salted_keys = F.coalesce("_slices", F.lit(1)), [*keys, "_salt"]
     sliced = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), slices))
     copied = join_on(right, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    # An explicit number of partitions keeps the slices, which are small, from being merged again.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartition(partitions, *salted_keys).hint("merge").join(copied, salted_keys).drop("_slices", "_salt")
+    return spread(sliced, *salted_keys).hint("merge").join(copied, salted_keys).drop("_slices", "_salt")
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

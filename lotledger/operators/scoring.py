@@ -62,6 +62,11 @@ def score_portfolios(portfolios: DataFrame, violation_counts: DataFrame, policy:
     return scored.select("manager", *MEASURE_COLUMNS, *SCORE_COLUMNS)
 
 
+def with_reported_score(scored: DataFrame, reported: DataFrame) -> DataFrame:
+    """Add each manager's score in another ranking, for comparison; null if it is not in that one."""
+    return scored.join(reported.select("manager", F.col("priority_score").alias("reported_score")), "manager", "left")
+
+
 def explain_scores(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per manager and rule: its measure, threshold and points, and the tier without them."""
     lines = [

@@ -15,7 +15,9 @@ HLL_LOG_SIZE = 14
 THETA_LOG_SIZE = 16
 
 
-def rate_percentiles(managers: DataFrame, percents: Sequence[int] = (50, 75, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def rate_percentiles(
+    managers: DataFrame, percents: Sequence[int] = (50, 75, 90, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Violation rates at some percents, off by at most 1 / `accuracy` in rank, and who is `at_or_above` each."""
     rates = materialize(managers.select(violation_rate().alias("own_rate")))
     fractions = [percent / 100 for percent in percents]
@@ -37,15 +39,17 @@ def zip_sketches(portfolios: DataFrame) -> DataFrame:
 def market_sizes(neighborhoods: DataFrame, sketches: DataFrame) -> DataFrame:
     """The distinct managers and lots of each neighborhood, estimated from `zip_sketches` alone."""
     listed = neighborhoods.select("neighborhood_id", F.explode_outer(F.array_distinct("zips")).alias("zipcode"))
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("managers", "lots"))
     return join_on(listed, sketches, ["zipcode"], "left").groupBy("neighborhood_id").agg(
-        F.count("zipcode").cast("int").alias("zip_count"), *estimates
+        F.count("zipcode").cast("int").alias("zip_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("managers")).alias("managers_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("lots")).alias("lots_estimate"),
     )
 
 
 def key_overlap(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For each pair of named feeds, their distinct and shared lot keys by Theta sketches. No key is shuffled."""
-    sketches = union_all([rows.agg(F.theta_sketch_agg("bbl", THETA_LOG_SIZE).alias(name)) for name, rows in feeds.items()])
+    sketch = F.theta_sketch_agg("bbl", THETA_LOG_SIZE)
+    sketches = union_all([rows.agg(sketch.alias(name)) for name, rows in feeds.items()])
     side_by_side = sketches.agg(*(F.first(name, ignorenulls=True).alias(name) for name in feeds))
     keys = {name: F.theta_sketch_estimate(name) for name in feeds}
     pairs = [

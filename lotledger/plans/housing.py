@@ -60,7 +60,8 @@ class Housing:
 
     @cached_property
     def buildings(self) -> DataFrame:
-        return buildings.building_table(self.contacts, self.registrations, self.lots, self.violation_counts, self.policy)
+        feeds = self.contacts, self.registrations, self.lots
+        return buildings.building_table(*feeds, self.violation_counts, self.policy)
 
     def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
         """`holdings_from_feeds` for these tables, or with some of its inputs replaced by name."""

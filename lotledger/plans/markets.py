@@ -47,15 +47,9 @@ def manager_lots(
 def manager_scores_deduplicated(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Scores with each lot and violation counted once and nameless contacts left out, beside the reported ones."""
     data = Housing(spark, data_dir, policy)
-    held = data.target_portfolios(*scoring.SCORED_FACTS)
-    fair, reported = run_together(
-        spark,
-        [
-            lambda: scoring.score_portfolios(held, data.distinct_violation_counts, policy),
-            lambda: data.scored.select("manager", F.col("priority_score").alias("reported_score")),
-        ],
-    )
-    return fair.join(reported, "manager", "left")
+    held, counts = data.target_portfolios(*scoring.SCORED_FACTS), data.distinct_violation_counts
+    fair, reported = run_together(spark, [lambda: scoring.score_portfolios(held, counts, policy), lambda: data.scored])
+    return scoring.with_reported_score(fair, reported)
 
 
 def neighborhood_manager_scores(
@@ -108,7 +102,8 @@ def unit_range_sweep(
 
 def _holdings_and_scores(holdings: DataFrame, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:
     """Holdings, computed once, and their scored managers with just the contact `details` that are asked for."""
-    holdings = materialize(holdings.drop(*(first for first, name in rollup.CONTACT_DETAILS.items() if name not in details)))
+    unwanted = (first for first, name in rollup.CONTACT_DETAILS.items() if name not in details)
+    holdings = materialize(holdings.drop(*unwanted))
     managers = rollup.roll_up(holdings, policy=policy).select(*details, *scoring.SCORING_INPUTS)
     return holdings, scoring.score(managers, policy=policy)
 

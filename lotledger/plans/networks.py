@@ -1,5 +1,7 @@
 """Jobs about who and what belongs together: names, offices, partners and neighboring buildings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,10 +52,8 @@ def network_scores(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_
         ],
     )
     pooled = join_on(held, network_of, ["manager"]).drop("manager").withColumnRenamed("network", "manager").distinct()
-    together, alone = run_together(
-        spark,
-        [lambda: scoring.score_portfolios(pooled, counts, policy), lambda: scoring.score_portfolios(held, counts, policy)],
-    )
+    rankings = [partial(scoring.score_portfolios, rows, counts, policy) for rows in (pooled, held)]
+    together, alone = run_together(spark, rankings)
     members = alone.join(network_of, "manager").groupBy("network").agg(
         F.count("*").alias("names"), F.max("priority_score").alias("best_member_score")
     )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import addresses, audit, conform, portfolios, quality
+from lotledger.operators import addresses, audit, conform, portfolios, quality, scoring
+from lotledger.operators.buildings import target_lots
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources import layouts
 from lotledger.sources.reports import replace_partitions
-from lotledger.workspace import job_dir
+from lotledger.workspace import job_dir, run_together
 
 
 def _keyed_rows(data: Housing) -> DataFrame:
@@ -82,3 +83,16 @@ def manager_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact's mailing address as house number, street and unit in one postal form."""
     return addresses.standardize(Housing(spark, data_dir).contacts)
+
+
+def manager_scores_repaired(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ranking with lot keys, ZIPs and spellings repaired, beside the reported scores, to show what dirt costs."""
+    data = Housing(spark, data_dir, policy)
+    lots = quality.with_proposed_zips(data.lots, quality.propose_zips(data.current_lots, policy))
+    managers = data.managers(
+        contacts=quality.with_preferred_names(data.contacts, portfolios.name_variants(data.named_contacts)),
+        registrations=quality.with_repaired_keys(data.raw("registrations")),
+        targets=target_lots(lots, policy),
+    )
+    repaired, reported = run_together(spark, [lambda: scoring.rank_markets(managers, [], policy), lambda: data.scored])
+    return scoring.with_reported_score(repaired, reported)

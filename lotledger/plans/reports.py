@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.operators import audit, buildings, conform, rollup, scoring
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources import feeds, layouts, reports
 from lotledger.sources.digests import fingerprint_inputs
+from lotledger.sources.files import is_same_path
 from lotledger.sources.tables import literal_table
 from lotledger.workspace import job_dir, materialize, run_together
 
@@ -22,10 +24,16 @@ def capped_ingest(
 ) -> DataFrame:
     """Land each source table under its row cap, retrying failures, and say how much of it was landed."""
     folder = job_dir(spark, "landed", output_dir)
+    if is_same_path(spark, data_dir, folder):
+        raise ValueError(f"Landing in {folder} would replace the sources themselves")
     landings = (partial(feeds.land_feed, spark, data_dir, folder, feed, output_format) for feed in sources)
     counts = run_together(spark, [partial(feeds.with_retries, landing) for landing in landings])
-    rows = [(feed.table, feed.row_cap, total, landed, total > feed.row_cap) for feed, (total, landed) in zip(sources, counts)]
-    return literal_table(spark, rows, "feed string, row_cap bigint, source_rows bigint, landed_rows bigint, truncated boolean")
+    summary = literal_table(
+        spark,
+        [(feed.table, feed.row_cap, *rows) for feed, rows in zip(sources, counts)],
+        "feed string, row_cap bigint, source_rows bigint, landed_rows bigint",
+    )
+    return summary.withColumn("truncated", F.col("source_rows") > F.col("row_cap"))
 
 
 def data_notes(
@@ -62,8 +70,8 @@ def _write_reports(
         table = materialize(buildings.building_table(contacts, registrations, lots, counts, policy))
         scored = scoring.score(rollup.roll_up(rollup.holdings_from_buildings(table), policy=policy), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
-        ranked = run_together(spark, [lambda: rollup.rank_by_portfolio(unscored), lambda: scoring.rank_by_score(scored)])
-        return [*ranked, table]
+        orders = [partial(rollup.rank_by_portfolio, unscored), partial(scoring.rank_by_score, scored)]
+        return [*run_together(spark, orders), table]
 
     notes_table, log_table, data_tables = run_together(spark, [notes, run_log, rankings])
     tables = reports.report_tables(notes_table, log_table, *data_tables)

@@ -15,7 +15,8 @@ WITH counts AS (
         string_agg(DISTINCT zipcode, ', ' ORDER BY zipcode) AS zip_codes
     FROM market_rows GROUP BY ALL
 )
-SELECT market AS delivery_id, manager, coalesce(address, '') AS mailing_address, coalesce(number, '') AS phone, zip_codes,
+SELECT market AS delivery_id, manager,
+    coalesce(address, '') AS mailing_address, coalesce(number, '') AS phone, zip_codes,
     building_count, total_units, avg_units, violation_total,
     violation_score, revenue_score, density_score, priority_score, tier, rank_no
 FROM $market_scores JOIN details USING (market, manager)

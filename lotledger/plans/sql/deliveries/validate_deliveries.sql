@@ -6,7 +6,8 @@ WITH deliveries AS (SELECT DISTINCT delivery_id FROM feed_files), findings AS (
     SELECT delivery_id, 2, 'unreadable', file_name FROM feed_files ANTI JOIN $readable_records USING (file_id)
     WHERE file_name IN ('hpd_contacts.csv', 'hpd_registrations.csv', 'pluto.csv', 'hpd_violations.csv')
     UNION ALL
-    SELECT delivery_id, 3, 'missing_column', file_name || ':' || role FROM feed_files JOIN $resolve_headers USING (file_id)
+    SELECT delivery_id, 3, 'missing_column', file_name || ':' || role
+    FROM feed_files JOIN $resolve_headers USING (file_id)
     WHERE header IS NULL AND file_name <> 'hpd_violations.csv'
         AND role IN ('bbl', 'zipcode', 'unitsres', 'registrationid', 'managing_agent')
     UNION ALL

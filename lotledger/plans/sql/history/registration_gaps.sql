@@ -6,7 +6,8 @@ WITH periods AS (
     SELECT DISTINCT bbl, last_day + 1 AS gap_start
     FROM periods p
     WHERE last_day < DATE '2025-12-31'
-        AND NOT EXISTS (SELECT 1 FROM periods o WHERE o.bbl = p.bbl AND p.last_day + 1 BETWEEN o.first_day AND o.last_day)
+        AND NOT EXISTS (
+            SELECT 1 FROM periods o WHERE o.bbl = p.bbl AND p.last_day + 1 BETWEEN o.first_day AND o.last_day)
 )
 SELECT bbl, gap_start, least(min(first_day - 1) FILTER (first_day > gap_start), DATE '2025-12-31') AS gap_end,
     (gap_end - gap_start + 1)::INT AS gap_days, gap_end = DATE '2025-12-31' AS lapsed

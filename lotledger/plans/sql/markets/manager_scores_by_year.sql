@@ -16,4 +16,5 @@ WITH year_ends AS (
     FROM $market_scores
 )
 SELECT yearly.*, earlier.tier AS previous_tier
-FROM yearly LEFT JOIN yearly earlier ON earlier.manager = yearly.manager AND year(earlier.as_of) = year(yearly.as_of) - 1
+FROM yearly
+LEFT JOIN yearly earlier ON earlier.manager = yearly.manager AND year(earlier.as_of) = year(yearly.as_of) - 1

@@ -9,6 +9,7 @@ WITH ranges AS (
     GROUP BY ALL
 )
 SELECT unit_min, unit_max, building_rows, lots, count(manager) AS managers, coalesce(max(cutoff), 0) AS cutoff,
-    count(*) FILTER (tier = 'A') AS tier_a, count(*) FILTER (tier = 'B') AS tier_b, count(*) FILTER (tier = 'C') AS tier_c
+    count(*) FILTER (tier = 'A') AS tier_a, count(*) FILTER (tier = 'B') AS tier_b,
+    count(*) FILTER (tier = 'C') AS tier_c
 FROM sizes LEFT JOIN $market_scores USING (market)
 GROUP BY ALL

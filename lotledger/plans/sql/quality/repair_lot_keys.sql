@@ -3,7 +3,8 @@ WITH cleaned AS (
         list_transform([boro, block, lot, bbl], lambda piece: regexp_replace(trim(piece, $spaces), '\.0+\z', '')) AS p
     FROM registrations
 ), numbered AS (
-    SELECT *, list_transform(p, lambda piece: if(regexp_full_match(piece, '[0-9]+'), try_cast(piece AS BIGINT), NULL)) AS n,
+    SELECT *,
+        list_transform(p, lambda piece: if(regexp_full_match(piece, '[0-9]+'), try_cast(piece AS BIGINT), NULL)) AS n,
         coalesce(n[1], list_position(['MN', 'BX', 'BK', 'QN', 'SI'], upper(p[1]))) AS borough
     FROM cleaned
 ), candidates AS (

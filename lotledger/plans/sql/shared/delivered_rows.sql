@@ -2,7 +2,8 @@
 WITH roles AS (
     SELECT file_id, map(list(role), list(header)) AS header_of FROM $resolve_headers GROUP BY file_id
 ), valued AS (
-    SELECT *, list_transform(string_split(header_of['bbl'], '+'), lambda part: fields[list_position(headers, part)]) AS pieces
+    SELECT *, list_transform(
+        string_split(header_of['bbl'], '+'), lambda part: fields[list_position(headers, part)]) AS pieces
     FROM $csv_string_scan JOIN roles USING (file_id) JOIN feed_files USING (file_id)
 )
 SELECT [delivery_id, file_id, record_no] AS row_no, file_id, delivery_id, file_name, received_at, record_no, header_of,

@@ -200,7 +200,8 @@ def lots_with_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buildings_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building row with the number of distinct lots that its name has in its ZIP."""
-    return Housing(spark, data_dir).buildings.select(*buildings.ROW_NUMBERS, "managing_agent", "zipcode", "zip_buildings")
+    rows = Housing(spark, data_dir).buildings
+    return rows.select(*buildings.ROW_NUMBERS, "managing_agent", "zipcode", "zip_buildings")
 
 
 def density_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark drops a checkpoint of this application once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -39,10 +39,9 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
     """
     largest = max((piece.size for piece in list_pieces(spark, path)), default=0)
     chunks = _whole_pieces(spark, path) if largest <= whole_piece_bytes else _split_pieces(spark, path)
-    headers = _read_header(chunks, path)
-    parts = chunks.select("*", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
-    records = parts.where(~F.col("is_first") | (F.col("part") > 0))
-    row_count, all_regular = _check(records, len(headers), path)
+    records = chunks.select("*", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
+    records = records.withColumn("is_header", F.col("is_first") & (F.col("part") == 0))
+    headers, row_count, all_regular = _check(records, _header_width(chunks, path), path)
 
     places = range(len(headers))
     if all_regular:
@@ -55,28 +54,38 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
     columns = {"row_no": F.struct("piece", "split", "line", "part")}
     for name, value in zip(unique_names(headers), values):
         columns[name] = value.try_cast("bigint") if name == "row_no" else value
-    rows = records.withColumn("fields", fields).select(*(value.alias(name) for name, value in columns.items()))
-    return CountedRows(rows, row_count)
+    body = records.where(~F.col("is_header")).withColumn("fields", fields)
+    return CountedRows(body.select(*(value.alias(name) for name, value in columns.items())), row_count)
 
 
-def _read_header(chunks: DataFrame, path: str) -> list[str]:
-    firsts = chunks.where("is_first").select(csv_text.first_record("text").alias("record"))
-    headers = csv_text.header_names(csv_text.split_fields(F.col("record")))
-    one, other = firsts.agg(F.min(headers), F.max(headers)).first()
-    if one is None or one != other:
-        raise UnreadableFileError(path, "its pieces have different headers" if one else "no header")
-    return one
+def _header_width(chunks: DataFrame, path: str) -> int:
+    widths = chunks.where("is_first").select(csv_text.count_fields(csv_text.first_record("text")).alias("width"))
+    found = widths.dropna().first()
+    if found is None:
+        raise UnreadableFileError(path, "no header")
+    return found.width
 
 
-def _check(records: DataFrame, width: int, path: str) -> tuple[int, bool]:
-    """The number of records and whether all are regular, or else an `UnreadableFileError`."""
+def _check(records: DataFrame, width: int, path: str) -> tuple[list[str], int, bool]:
+    """In one pass: the headers, the number of other records and whether all are regular; or else an error."""
     record = F.col("record")
-    problem = csv_text.read_problem(F.lit(width), F.array_size(csv_text.split_fields(record)), csv_text.ends_in_quotes(record))
-    finding = F.when(~csv_text.is_regular(record, width), F.coalesce(F.concat(problem, F.lit(" in "), "piece"), F.lit("")))
-    row_count, worst = records.agg(F.count("*"), F.max(finding)).first()
-    if worst:
-        raise UnreadableFileError(path, worst)
-    return row_count, worst is None
+    problem = csv_text.read_problem(F.lit(width), csv_text.count_fields(record), csv_text.ends_in_quotes(record))
+    kinds = records.groupBy(
+        F.when(F.col("is_header"), record).alias("header"),
+        F.when(~csv_text.is_regular(record, width), F.struct(problem.alias("problem"), "piece")).alias("irregular"),
+    ).count()
+    headers = csv_text.header_names(csv_text.split_fields(F.col("header")))
+    found = kinds.agg(
+        F.min(headers).alias("headers"),
+        F.sum(F.when(F.isnull("header"), F.col("count")).otherwise(0)).alias("row_count"),
+        (F.count("irregular") == 0).alias("all_regular"),
+        F.when(F.min(headers) != F.max(headers), "its pieces have different headers")
+        .otherwise(F.min(F.concat("irregular.problem", F.lit(" in "), "irregular.piece")))
+        .alias("problem"),
+    ).first()
+    if found.problem:
+        raise UnreadableFileError(path, found.problem)
+    return found.headers, found.row_count, found.all_regular
 
 
 def _located(texts: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
+    places = (_locate(spark, path) for path in (one, other))
+    return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """What a folder holds, by name and without hidden entries. A file lists itself, a missing path nothing."""
     file_system, location = _locate(spark, path)

@@ -107,6 +107,8 @@ def replace_partitions(
     With `only`, just the folders of those values are replaced. That includes values which no longer
     have any rows, whose old folders a dynamic partition overwrite would leave in place.
     """
+    if not all(str(value).removeprefix("-").isalnum() for value in only or ()):
+        raise ValueError(f"Not plain values of {column}: {only}")
     if only is None:
         rows.write.format(file_format).mode("overwrite").partitionBy(column).save(path)
     for value in only or ():

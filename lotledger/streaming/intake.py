@@ -35,7 +35,8 @@ def _mark_copies(deliveries: DataFrame) -> DataFrame:
     originals = deliveries.where(F.col("content").isNotNull()).groupBy("content").agg(
         F.min_by("delivery_id", F.struct("ready_at", "delivery_id")).alias("original")
     )
-    return join_on(deliveries, originals, ["content"], "left").withColumn("copy_of", F.nullif("original", "delivery_id"))
+    marked = join_on(deliveries, originals, ["content"], "left")
+    return marked.withColumn("copy_of", F.nullif("original", "delivery_id"))
 
 
 def track_deliveries(file_stream: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:

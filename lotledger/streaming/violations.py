@@ -28,7 +28,8 @@ ROW_IDENTITY = ["violationid", "received_at"]
 
 def keep_current_states(stream: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
     """Upsert each batch into a table with the newest state of every violation."""
-    table = KeyedTable(stream.sparkSession, f"{state_dir}/states", STATE_SCHEMA, ["violationid"], violations.STATE_ORDER)
+    path = f"{state_dir}/states"
+    table = KeyedTable(stream.sparkSession, path, STATE_SCHEMA, ["violationid"], newest=violations.STATE_ORDER)
     for_each_batch(violations.clean_states(stream.drop("description")), table.upsert, state_dir, every)
     return table.read()
 

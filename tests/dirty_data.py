@@ -16,10 +16,13 @@ ZIPS = ["10021", "10021", "10028", "11209", "11375", "13700"]
 ODD_ZIPS = [None, "", "NONE", "N/A", "-1", "501", "10021-1234", "10021.0", " 11209 ", "10021.0 ", "11375.0\n", "é/%"]
 UNITS = ["24", "25", "40", "40.5", "60", "100", "120", "121"]
 ODD_UNITS = [None, "", "NaN", "inf", "-Infinity", "1e999", "40d", "1,200", " 40 ", "4.000e+01", "-1", "0x1p6", "+.9e2"]
-NAMES = [f"{first} {last}" for first in ("Alder", "Birch", "Cedar", "Émile") for last in ("Realty", "Mgmt LLC", "Stone")]
+NAMES = [
+    f"{first} {last}" for first in ("Alder", "Birch", "Cedar", "Émile") for last in ("Realty", "Mgmt LLC", "Stone")
+]
 ODD_NAMES = [
-    None, "", " ", "nan", "NONE", "N/A", "null", "---", "ALDER REALTY", "Alder  Realty", "Alder, Realty.", "Alder Realtz",
-    f"{EM_SPACE}Birch{NO_BREAK_SPACE}Stone\x1c", 'The "Best" \\ Co', "Two\r\nLines", "𝒜 Holdings", "ｚ Holdings", "X" * 1200,
+    None, "", " ", "nan", "NONE", "N/A", "null", "---",
+    "ALDER REALTY", "Alder  Realty", "Alder, Realty.", "Alder Realtz", f"{EM_SPACE}Birch{NO_BREAK_SPACE}Stone\x1c",
+    'The "Best" \\ Co', "Two\r\nLines", "𝒜 Holdings", "ｚ Holdings", "X" * 1200,
 ]
 ADDRESSES = ["1 Elm St", "1 ELM  ST", "2 Oak Ave, Suite 4", "3 Ash Rd\nRear entrance", "4 Fir Ct\rBell 2"]
 PHONES = ["212-555-0101", "(212) 555-0101", "212-555-0102", "555-0103", "000-000-0000"]
@@ -55,7 +58,10 @@ class _Maker(random.Random):
             "yearbuilt": self.dirty("1930", [None, "0", "c. 1930", "1931.0", "inf"]),
             "landuse": self.choice(["04", "03", "02", " 04 ", "4", "", None]),
             "address": self.dirty(f"{row_no} Elm St", [None]),
-            **{name: self.dirty(self.randrange(9000), [None, 0, -5]) for name in ("numfloors", "bldgarea", "comarea", "assesstot")},
+            **{
+                name: self.dirty(self.randrange(9000), [None, 0, -5])
+                for name in ("numfloors", "bldgarea", "comarea", "assesstot")
+            },
             **{axis: self.dirty(self.randrange(-12, 12) * 60, [None, 2**31 - 1], 0.1) for axis in ("xcoord", "ycoord")},
         }
 
@@ -74,7 +80,9 @@ class _Maker(random.Random):
             "lot": self.dirty(number, [None, "0", f"{number}{NO_BREAK_SPACE}", f"0000{number}"], 0.1),
             "bbl": self.raw_key(self.dirty(lot, [1])),
             "registered_on": registered_on,
-            "expires_on": self.dirty((registered_on or date(2022, 1, 1)) + timedelta(self.choice([-3, 0, 98, 99, 350])), [None], 0.1),
+            "expires_on": self.dirty(
+                (registered_on or date(2022, 1, 1)) + timedelta(self.choice([-3, 0, 98, 99, 350])), [None], 0.1
+            ),
         }
 
     def contact_fields(self) -> dict:
@@ -94,7 +102,9 @@ class _Maker(random.Random):
             "violation_class": self.dirty(grade, [None, "", " c ", "I"]),
             "description": self.dirty(f"Found {TROUBLES[grade]}", [None, "", 'Said "cold",\nagain', "drip " * 900]),
             "inspected_on": self.day(),
-            "violation_status": self.dirty(self.choice(["OPEN", "CLOSED", "DISMISSED"]), [None, "", " open", "Closed\t"]),
+            "violation_status": self.dirty(
+                self.choice(["OPEN", "CLOSED", "DISMISSED"]), [None, "", " open", "Closed\t"]
+            ),
             "status_on": self.day(date(2025, 3, 1), 200),
             "received_at": datetime(2021, 6, 1) + timedelta(days=number * 2, microseconds=number),
         }
@@ -126,7 +136,9 @@ class _Maker(random.Random):
 
 def _feed_files(make: _Maker, tables: dict[str, list[dict]]) -> list[dict]:
     def texts() -> dict[str, str]:
-        key = make.choice([{"bbl": ["bbl", "boro_block_lot"]}, {"boro": ["boro", "borough"], "block": ["block"], "lot": ["lot"]}])
+        key = make.choice(
+            [{"bbl": ["bbl", "boro_block_lot"]}, {"boro": ["boro", "borough"], "block": ["block"], "lot": ["lot"]}]
+        )
         contact = {
             "registrationid": ["registrationid", "registration_id"],
             "agent_name": ["agent_name", "name", "entity_name", "landlord (owner)", "ownername", "who"],
@@ -143,9 +155,13 @@ def _feed_files(make: _Maker, tables: dict[str, list[dict]]) -> list[dict]:
         }
         files = {
             "hpd_contacts.csv": make.csv_text(tables["contacts"], contact),
-            "hpd_registrations.csv": make.csv_text(tables["registrations"], {"registration_id": ["registrationid"], **key}),
+            "hpd_registrations.csv": make.csv_text(
+                tables["registrations"], {"registration_id": ["registrationid"], **key}
+            ),
             "pluto.csv": make.csv_text(tables["tax_lots"], lot),
-            "hpd_violations.csv": make.csv_text(tables["violations"], {"violationid": ["id"], "bbl": ["bbl", "bbl", "site"]}),
+            "hpd_violations.csv": make.csv_text(
+                tables["violations"], {"violationid": ["id"], "bbl": ["bbl", "bbl", "site"]}
+            ),
         }
         return {make.dirty(name, [name.upper(), f"old_{name}"], 0.05): text for name, text in files.items()}
 
@@ -156,7 +172,9 @@ def _feed_files(make: _Maker, tables: dict[str, list[dict]]) -> list[dict]:
     }
     deliveries = [texts() for _ in range(24)]
     deliveries += [*deliveries[:4], deliveries[0], unmatched, unmatched, {"note.txt": "nothing yet"}]
-    files = [(delivery_id, name, text) for delivery_id, folder in enumerate(deliveries) for name, text in folder.items()]
+    files = [
+        (delivery_id, name, text) for delivery_id, folder in enumerate(deliveries) for name, text in folder.items()
+    ]
     return [
         {
             "file_id": file_id,

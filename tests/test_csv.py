@@ -19,7 +19,9 @@ from lotledger.sources.tables import SCHEMAS, literal_table
 from tests.support import bag, sample_dir, table_rows
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_piece_bytes", [WHOLE_PIECE_BYTES, 0], ids=["whole", "split"])
-AWKWARD_VALUES = ["plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0"]
+AWKWARD_VALUES = [
+    "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0"
+]
 
 
 def parse(text: str) -> list[list[str | None]] | None:
@@ -38,7 +40,9 @@ def parse(text: str) -> list[list[str | None]] | None:
 
 
 def jumble(chance: random.Random, length: int) -> str:
-    return "".join(chance.choices(['"', '"', '""', ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "NA", "\\", "é"], k=length))
+    return "".join(
+        chance.choices(['"', '"', '""', ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "NA", "\\", "é"], k=length)
+    )
 
 
 def archive_of(spark, texts: list[str]) -> Deliveries:
@@ -124,7 +128,9 @@ def test_unreadable_files_fail(spark, tmp_path, pieces, problem, whole_piece_byt
 @WHOLE_OR_SPLIT
 def test_written_feeds_keep_their_values(spark, tmp_path, whole_piece_bytes):
     rows = [(value, -number, value) for number, value in enumerate([*AWKWARD_VALUES, None])]
-    write_csv(literal_table(spark, rows, "first string, row_no bigint, last string"), str(tmp_path), records_per_piece=5)
+    write_csv(
+        literal_table(spark, rows, "first string, row_no bigint, last string"), str(tmp_path), records_per_piece=5
+    )
     assert bag(read_csv(spark, str(tmp_path), whole_piece_bytes).rows.select("first", "row_no", "last")) == bag(rows)
 
 

@@ -11,7 +11,9 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ != steps.__name__ and name not in GUARDED])
+@pytest.mark.parametrize(
+    "name", [name for name, job in JOBS.items() if job.__module__ != steps.__name__ and name not in GUARDED]
+)
 def test_jobs_run_on_empty_tables(spark, empty_dir, name):
     # The longest of no values is null by definition.
     rows = JOBS[name](spark, empty_dir).drop("max_length").collect()

@@ -42,10 +42,14 @@ def test_market_sizes(spark, folder):
 
 
 def test_key_overlap(spark, folder):
-    statements = {"registrations": "prepare_registrations", "tax_lots": "prepare_lots", "violations": "prepare_violations"}
+    statements = {
+        "registrations": "prepare_registrations", "tax_lots": "prepare_lots", "violations": "prepare_violations"
+    }
     keys = {feed: set(query(folder, f"SELECT bbl FROM ${name}")) for feed, name in statements.items()}
     rows = estimates.approx_key_overlap(spark, folder).collect()
-    assert [row[:2] for row in rows] == [("registrations", "tax_lots"), ("registrations", "violations"), ("tax_lots", "violations")]
+    assert [row[:2] for row in rows] == [
+        ("registrations", "tax_lots"), ("registrations", "violations"), ("tax_lots", "violations")
+    ]
     for a, b, *estimated in rows:
         assert estimated == pytest.approx([len(keys[a]), len(keys[b]), len(keys[a] & keys[b])], rel=0.03)
 
@@ -53,13 +57,18 @@ def test_key_overlap(spark, folder):
 def test_sketches_of_a_million_keys(spark):
     number = F.col("id")
     rows = spark.range(1_000_000).withColumns(
-        {"bbl": number.cast("string"), "manager": (number % 300_001).cast("string"), "zipcode": (number % 4).cast("string")}
+        {
+            "bbl": number.cast("string"),
+            "manager": (number % 300_001).cast("string"),
+            "zipcode": (number % 4).cast("string"),
+        }
     )
     overlap = sketches.key_overlap({"a": rows.where(number < 600_000), "b": rows.where(number >= 200_000)}).first()
     assert overlap[2:] == pytest.approx((600_000, 800_000, 400_000), rel=0.03)
 
     area = literal_table(spark, [(1, ["0", "1", "2"])], "neighborhood_id bigint, zips array<string>")
-    assert sketches.market_sizes(area, sketches.zip_sketches(rows)).first()[2:] == pytest.approx((300_001, 750_000), rel=0.05)
+    size = sketches.market_sizes(area, sketches.zip_sketches(rows)).first()
+    assert size[2:] == pytest.approx((300_001, 750_000), rel=0.05)
 
     managers = rows.select(number.alias("violation_total"), F.lit(4).alias("building_count"))
     assert_close_in_rank(sketches.rate_percentiles(managers).collect(), [total / 4 for total in range(1_000_000)])

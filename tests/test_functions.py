@@ -47,8 +47,14 @@ def evaluate(spark, expression, values, kind="string") -> list:
         ),
         (rules.is_mixed_use, {"04": True, " 04 ": True, "4": False, None: False}),
         (text.clean_text, {None: "nan", " \t": "", "\N{EM SPACE}a  b\x1c": "a  b", "N/A": "N/A"}),
-        (text.name_key, {"Alder, Realty.": "alderrealty", "ÉMILE 7": "émile7", "e\N{COMBINING ACUTE ACCENT}": "e", "--": "--"}),
-        (text.phone_key, {"(212) 555-0101": "2125550101", "555-0101": None, "000-000-0000": None, "212-555-0101 x2": None}),
+        (
+            text.name_key,
+            {"Alder, Realty.": "alderrealty", "ÉMILE 7": "émile7", "e\N{COMBINING ACUTE ACCENT}": "e", "--": "--"},
+        ),
+        (
+            text.phone_key,
+            {"(212) 555-0101": "2125550101", "555-0101": None, "000-000-0000": None, "212-555-0101 x2": None},
+        ),
         (text.trigrams, {"ab": [], "aaaa": ["aaa"], "a𝒜\nb": ["a𝒜\n", "𝒜\nb"], "𝒜𝒜𝒜b": ["𝒜𝒜𝒜", "𝒜𝒜b"]}),
         (keys.strict_key, {"2-00031/0007.00": "2000310007", "6000310007": None, "200031007": None}),
     ],

@@ -5,7 +5,6 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +34,9 @@ def groups_of(nodes, edges) -> dict:
 def weights_of(held) -> dict[str, Counter]:
     """Per manager of some (manager, bbl) pairs, the lots it shares with each partner."""
     return {
-        manager: Counter(other for own, bbl in held if own == manager for other, lot in held if lot == bbl and other != own)
+        manager: Counter(
+            other for own, bbl in held if own == manager for other, lot in held if lot == bbl and other != own
+        )
         for manager in {manager for manager, _ in held}
     }
 
@@ -51,25 +52,34 @@ def modularity(weights: dict[str, Counter], community: dict[str, str]) -> float:
 def crowded_lots() -> list[tuple[str, str]]:
     chance = random.Random(0)
     sizes = [60, 45, 30, 30, *(chance.randint(1, 6) for _ in range(50))]
-    return [(f"m{manager}", f"lot{lot}") for lot, size in enumerate(sizes) for manager in chance.sample(range(120), size)]
+    return [
+        (f"m{manager}", f"lot{lot}") for lot, size in enumerate(sizes) for manager in chance.sample(range(120), size)
+    ]
 
 
 def members_of(spark, held):
-    return partners.memberships(literal_table(spark, held, "manager string, bbl string").withColumn("is_target", F.lit(True)))
+    return partners.memberships(
+        literal_table(spark, held, "manager string, bbl string").withColumn("is_target", F.lit(True))
+    )
 
 
 def test_components_of_long_chains_and_hubs_seen_in_small_chunks(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 8})
     chance = random.Random(0)
-    edges = [*pairwise(f"chain{step}" for step in range(300)), *(("hub", f"leaf{leaf}") for leaf in range(200)), ("é", "é")]
+    edges = [
+        *pairwise(f"chain{step}" for step in range(300)), *(("hub", f"leaf{leaf}") for leaf in range(200)), ("é", "é")
+    ]
     edges += [(str(chance.randrange(150)), str(chance.randrange(150))) for _ in range(90)]
-    labels = dict(connected_components(literal_table(spark, edges * 2, "a string, b string"), batches_per_chunk=2).collect())
+    labels = dict(
+        connected_components(literal_table(spark, edges * 2, "a string, b string"), batches_per_chunk=2).collect()
+    )
     found = {node: {other for other in labels if labels[other] == label} for node, label in labels.items()}
     assert found == groups_of({node for edge in edges for node in edge}, edges)
 
 
 def expected_networks(folder) -> list[tuple]:
-    rows = query(folder, "SELECT manager, name_key, mailing_address, phone FROM $named_contacts JOIN $manager_name_variants USING (manager)")
+    named = "$named_contacts JOIN $manager_name_variants USING (manager)"
+    rows = query(folder, f"SELECT manager, name_key, mailing_address, phone FROM {named}")
     sharing = defaultdict(list)
     for manager, name_key, address, phone in rows:
         sharing[name_key].append(manager)
@@ -121,7 +131,9 @@ def test_referral_hops(spark, folder):
             ways = [(reached[other][0] + 1, reached[other][1]) for other in shared if other in reached]
             if ways:
                 reached[manager] = min(ways + [reached.get(manager, ways[0])])
-    assert bag(networks.referral_hops(spark, folder)) == bag((name, *reached.get(name, (None, None))) for name in weights)
+    assert bag(networks.referral_hops(spark, folder)) == bag(
+        (name, *reached.get(name, (None, None))) for name in weights
+    )
 
 
 @pytest.mark.parametrize("small_crowd", [1, 4, 32])
@@ -133,7 +145,9 @@ def test_partners_are_counted_exactly_on_overlapping_crowded_lots(spark, small_c
 
 def test_pairs_on_overlapping_crowded_lots(spark):
     held = crowded_lots()
-    expected = [(a, b, lots) for a, shared in weights_of(held).items() for b, lots in shared.items() if a < b and lots > 1]
+    expected = [
+        (a, b, lots) for a, shared in weights_of(held).items() for b, lots in shared.items() if a < b and lots > 1
+    ]
     found = partners.frequent_pairs(members_of(spark, held))
     assert bag(found.select("manager_a", "manager_b", "shared_target_lots")) == bag(expected)
 
@@ -161,7 +175,13 @@ def test_communities_on_the_sample(spark):
 
 
 def test_communities_split_two_circles_however_the_rows_are_partitioned(spark, configure):
-    held = [(f"{side}{manager}", f"{side}{lot}") for side in "ab" for lot in range(4) for manager in range(5) if manager != lot]
+    held = [
+        (f"{side}{manager}", f"{side}{lot}")
+        for side in "ab"
+        for lot in range(4)
+        for manager in range(5)
+        if manager != lot
+    ]
     held += [("a0", "bridge"), ("b0", "bridge"), ("loner", "own"), ("x", "pair"), ("y", "pair")]
     expected = [(f"{side}{manager}", f"{side}0", 5) for side in "ab" for manager in range(5)]
     expected += [("loner", "loner", 1), ("x", "x", 2), ("y", "x", 2)]
@@ -182,7 +202,9 @@ def edit_distance(a: str, b: str) -> int:
 def close_pairs(keys) -> list[tuple]:
     letters = {key: Counter(key) for key in keys}
     plausible = (
-        (a, b) for a, b in combinations(sorted(keys), 2) if abs(len(a) - len(b)) <= 2 and (letters[a] - letters[b]).total() <= 2
+        (a, b) for a, b in combinations(sorted(keys), 2) if abs(len(a) - len(b)) <= 2 and (
+            letters[a] - letters[b]
+        ).total() <= 2
     )
     return [(a, b, distance) for a, b in plausible if (distance := edit_distance(a, b)) <= 2]
 
@@ -205,7 +227,12 @@ def test_every_typo_pair_is_found(spark, bucket_size):
 
 
 def test_similar_names(spark, folder):
-    rows = dict(query(folder, "SELECT name_key, sum(contact_rows) FROM $manager_name_variants WHERE length(name_key) >= 8 GROUP BY 1"))
+    rows = dict(
+        query(
+            folder,
+            "SELECT name_key, sum(contact_rows) FROM $manager_name_variants WHERE length(name_key) >= 8 GROUP BY 1",
+        )
+    )
     expected = [(a, b, distance, rows[a], rows[b]) for a, b, distance in close_pairs(rows)]
     assert expected and bag(networks.similar_manager_names(spark, folder)) == bag(expected)
 
@@ -221,7 +248,10 @@ def assert_nearly_all_copies(found, texts) -> None:
 def test_crowded_address_buckets_lose_nothing(spark):
     chance = random.Random(0)
     streets = [f"{chance.randrange(999)} {''.join(chance.choices('aeklmnorst', k=9))} ave" for _ in range(120)]
-    addresses = [street + "; leave all post with the porter at the side door" * (number % 2) for number, street in enumerate(streets)]
+    addresses = [
+        street + "; leave all post with the porter at the side door" * (number % 2)
+        for number, street in enumerate(streets)
+    ]
     texts = {mistype(chance, address, edits) for address in addresses for edits in (0, 1, 2)} | {"", "ab"}
     table = literal_table(spark, [(text,) for text in texts], "text string")
     refined = similarity.near_copies(table, bucket_size=1).collect()
@@ -231,23 +261,44 @@ def test_crowded_address_buckets_lose_nothing(spark):
 
 def test_similar_addresses(spark, folder):
     written = query(folder, "SELECT mailing_address FROM $prepare_contacts WHERE lower(mailing_address) NOT IN $blanks")
-    assert_nearly_all_copies(networks.similar_addresses(spark, folder), {" ".join(text.lower().split()) for (text,) in written})
+    assert_nearly_all_copies(
+        networks.similar_addresses(spark, folder), {" ".join(text.lower().split()) for (text,) in written}
+    )
 
 
 @pytest.mark.parametrize("radius", [5, 300])
 def test_neighbors_are_counted_exactly_up_to_the_rim(spark, radius):
     chance = random.Random(radius)
-    spots = {(chance.randint(-radius, radius), chance.randint(-2 * radius, radius)): chance.randint(1, 3) for _ in range(400)}
-    spots.update({(0, 0): 1, (radius, 0): 1, (radius + 1, 0): 1, (-3 * radius // 5, 4 * radius // 5): 1, (2**31 - 1, -(2**31)): 1})
-    points = literal_table(spark, [(*spot, weight) for spot, weight in spots.items()], "xcoord int, ycoord int, weight int")
+    spots = {
+        (chance.randint(-radius, radius), chance.randint(-2 * radius, radius)): chance.randint(1, 3) for _ in range(400)
+    }
+    spots.update(
+        {
+            (0, 0): 1,
+            (radius, 0): 1,
+            (radius + 1, 0): 1,
+            (-3 * radius // 5, 4 * radius // 5): 1,
+            (2**31 - 1, -(2**31)): 1,
+        }
+    )
+    points = literal_table(
+        spark, [(*spot, weight) for spot, weight in spots.items()], "xcoord int, ycoord int, weight int"
+    )
     found = proximity.boxes_in_reach(points, radius).groupBy(*proximity.AXES).agg(F.sum("reached.weight"))
-    assert bag(found) == bag((*a, sum(weight for b, weight in spots.items() if math.dist(a, b) <= radius)) for a in spots)
+    assert bag(found) == bag(
+        (*a, sum(weight for b, weight in spots.items() if math.dist(a, b) <= radius)) for a in spots
+    )
 
 
 def test_building_clusters(spark, folder):
-    lots = {row[0]: row[1:] for row in query(folder, "SELECT bbl, unitsres, xcoord, ycoord FROM $current_lots WHERE is_target")}
+    lots = {
+        row[0]: row[1:]
+        for row in query(folder, "SELECT bbl, unitsres, xcoord, ycoord FROM $current_lots WHERE is_target")
+    }
     located = [bbl for bbl, facts in lots.items() if None not in facts]
-    groups = groups_of(lots, ((a, b) for a, b in combinations(located, 2) if math.dist(lots[a][1:], lots[b][1:]) <= 300))
+    groups = groups_of(
+        lots, ((a, b) for a, b in combinations(located, 2) if math.dist(lots[a][1:], lots[b][1:]) <= 300)
+    )
     expected = [(bbl, min(group), len(group), sum(lots[other][0] for other in group)) for bbl, group in groups.items()]
     assert bag(networks.building_clusters(spark, folder)) == bag(expected)
 
@@ -261,7 +312,9 @@ def test_clusters_of_crowded_cells_wherever_they_lie(spark, shift):
     lots = {f"{number:04}": (x + shift, y + shift) for number, (x, y) in enumerate(spots)}
     groups = groups_of(lots, ((a, b) for a, b in combinations(lots, 2) if math.dist(lots[a], lots[b]) <= 300))
     rows = [(bbl, 1.0, *spot) for bbl, spot in lots.items()]
-    found = proximity.cluster_lots(literal_table(spark, rows, "bbl string, unitsres double, xcoord int, ycoord int"), 300)
+    found = proximity.cluster_lots(
+        literal_table(spark, rows, "bbl string, unitsres double, xcoord int, ycoord int"), 300
+    )
     assert bag(found.drop("cluster_units")) == bag((bbl, min(group), len(group)) for bbl, group in groups.items())
 
 

@@ -60,7 +60,8 @@ def test_severity_is_mostly_right(spark, tmp_path):
 BY_LAST_DIGIT = "WHEN right(bbl, 1) IN ('0', '5') THEN 'test' ELSE 'train' END"
 LABELS_AND_SPLITS = {
     learning.estimate_units: f"""
-        SELECT bbl, unitsres, CASE WHEN unitsres IS NULL OR unitsres < 0 OR isinf(unitsres) THEN 'unlabeled' {BY_LAST_DIGIT}
+        SELECT bbl, unitsres,
+            CASE WHEN unitsres IS NULL OR unitsres < 0 OR isinf(unitsres) THEN 'unlabeled' {BY_LAST_DIGIT}
         FROM $current_lots""",
     learning.predict_mixed_use: f"""
         SELECT bbl, if(regexp_full_match(trim(landuse, $spaces), '[0-9][0-9]'), mixed_use_flag, NULL) AS label,
@@ -71,7 +72,8 @@ LABELS_AND_SPLITS = {
         FROM $current_lots""",
     learning.learned_contact_match: """
         SELECT review_id, same_manager,
-            CASE WHEN same_manager IS NULL THEN 'unlabeled' WHEN least(row_no_a, row_no_b) % 3 = 0 THEN 'test' ELSE 'train' END
+            CASE WHEN same_manager IS NULL THEN 'unlabeled'
+                WHEN least(row_no_a, row_no_b) % 3 = 0 THEN 'test' ELSE 'train' END
         FROM match_reviews JOIN contacts a ON a.row_no = row_no_a JOIN contacts b ON b.row_no = row_no_b""",
     learning.classify_violations: """
         SELECT violationid, if(violation_class IN ('A', 'B', 'C'), violation_class, NULL) AS label,
@@ -106,9 +108,13 @@ def test_risk_sees_neither_test_labels_nor_rows_that_arrive_later(spark):
     data = Housing(spark, sample_dir("sf0.001"))
     held_out_lots = data.current_lots.where(F.col("bbl").endswith("5"))
     late = held_out_lots.select("bbl", F.explode(F.lit([date(2024, 6, 1), date(2025, 6, 1)])).alias("inspected_on"))
-    late = late.withColumns({"violationid": F.year("inspected_on"), "received_at": F.lit("2025-01-01").cast("timestamp_ntz")})
+    late = late.withColumns(
+        {"violationid": F.year("inspected_on"), "received_at": F.lit("2025-01-01").cast("timestamp_ntz")}
+    )
     more = data.violations.unionByName(late, allowMissingColumns=True)
-    before, after = (probabilities(lots.violation_risk(data.current_lots, rows, 2025)) for rows in (data.violations, more))
+    before, after = (
+        probabilities(lots.violation_risk(data.current_lots, rows, 2025)) for rows in (data.violations, more)
+    )
     assert after == pytest.approx(before, abs=1e-6)
 
 
@@ -137,7 +143,9 @@ def test_segments_are_tight(spark, dirty_dir, scale):
     assert sorted(found.index) == sorted(logs.index) and set(found.segment) == {1, 2, 3, 4, 5}
 
     segment = found.segment[logs.index].to_numpy() - 1
-    distances = np.stack([np.linalg.norm(features - features[segment == number].mean(0), axis=1) for number in range(5)])
+    distances = np.stack(
+        [np.linalg.norm(features - features[segment == number].mean(0), axis=1) for number in range(5)]
+    )
     assert found.distance[logs.index].to_numpy() == pytest.approx(np.choose(segment, distances))
     assert (distances.argmin(0) == segment).mean() >= 0.95
     assert (found.distance**2).sum() <= (features**2).sum() / 2
@@ -147,17 +155,16 @@ def test_equal_managers_share_a_segment_when_there_are_few_kinds(spark):
     rows = [(f"m{number}", 1 + number % 2, 40.0, 0, 0) for number in range(9)]
     schema = "manager string, building_count bigint, avg_units double, violation_total bigint, mixed_use_count bigint"
     found = segments.segment_managers(literal_table(spark, rows, schema))
-    assert bag(found.groupBy("segment").agg(F.count("*"), F.round(F.max("distance"), 9)).drop("segment")) == [(4, 0), (5, 0)]
+    sizes = found.groupBy("segment").agg(F.count("*"), F.round(F.max("distance"), 9))
+    assert bag(sizes.drop("segment")) == [(4, 0), (5, 0)]
 
 
 def test_planted_kinds_of_trouble_are_recovered(spark):
     chance = random.Random(0)
     troubles = [f"{letter}ing {letter}board" for letter in "bcdfghjklmnpqrstvwxz"]
     planted = [chance.choice(troubles) for _ in range(2000)]
-    rows = [
-        (number, "1", f"{chance.choice(['Inspector found', 'TENANT SHOWED'])} {trouble} in the {chance.choice(['hall', 'cellar'])}")
-        for number, trouble in enumerate(planted)
-    ]
+    phrasings = ["Inspector found {} in the hall", "TENANT SHOWED {} in the cellar", "Seen again: {}, flat 4B"]
+    rows = [(number, "1", chance.choice(phrasings).format(trouble)) for number, trouble in enumerate(planted)]
     table = literal_table(spark, [*rows, (-1, "1", None)], "violationid bigint, bbl string, description string")
     topic = dict(descriptions.assign_topics(table).select("violationid", "topic").collect())
     assert topic[-1] == descriptions.NO_TOPIC
@@ -168,14 +175,18 @@ def test_planted_kinds_of_trouble_are_recovered(spark):
 def test_topic_profiles_account_for_every_violation(spark, dirty_dir, scale):
     folder = dirty_dir if scale == "dirty" else sample_dir(scale)
     totals = learning.violation_topics(spark, folder).groupBy("manager").agg(F.sum("violations"), F.sum("share"))
-    expected = "SELECT manager, count(*), 1.0::DOUBLE FROM $manager_lots JOIN $current_violations USING (bbl) WHERE is_target GROUP BY 1"
+    expected = """
+        SELECT manager, count(*), 1.0::DOUBLE FROM $manager_lots JOIN $current_violations USING (bbl)
+        WHERE is_target GROUP BY manager"""
     assert bag(totals) == bag(query(folder, expected))
 
 
 def test_identities_agree_with_held_out_judgments(spark):
     folder = sample_dir("sf0.01")
     identity = {row.row_no: row.manager_id for row in learning.resolve_managers(spark, folder).collect()}
-    judged = query(folder, "SELECT row_no_a, row_no_b, same_manager FROM match_reviews WHERE least(row_no_a, row_no_b) % 3 = 0")
+    judged = query(
+        folder, "SELECT row_no_a, row_no_b, same_manager FROM match_reviews WHERE least(row_no_a, row_no_b) % 3 = 0"
+    )
     outcomes = [(identity[a] == identity[b], same) for a, b, same in judged if a in identity and b in identity]
     agreed = outcomes.count((True, True))
     assert agreed / (agreed + outcomes.count((True, False))) >= 0.9

@@ -25,9 +25,9 @@ def test_the_ranking_reads_only_the_columns_it_needs(spark):
 
 
 def test_lots_are_filtered_before_any_shuffle(spark):
-    lines = plan_of(Housing(spark, sample_dir("sf0.001")).managers()).splitlines()
-    scan = next(number for number, line in enumerate(lines) if "FileScan" in line and "zipcode" in line)
-    assert "Filter" in lines[scan - 1] and "11209" in lines[scan - 1]
+    nodes = plan_of(Housing(spark, sample_dir("sf0.001")).managers()).split("+- ")
+    scan = next(number for number, node in enumerate(nodes) if node.startswith("FileScan") and "zipcode" in node)
+    assert nodes[scan - 1].startswith("Filter") and "11209" in nodes[scan - 1]
 
 
 def test_a_hot_registration_is_split_over_several_tasks(spark, configure):
@@ -40,7 +40,13 @@ def test_a_hot_registration_is_split_over_several_tasks(spark, configure):
 
 @pytest.mark.parametrize(
     "name",
-    ["building_table", "manager_scores", "manager_scores_by_year", "top_managers_per_zip", "violations_by_registration"],
+    [
+        "building_table",
+        "manager_scores",
+        "manager_scores_by_year",
+        "top_managers_per_zip",
+        "violations_by_registration",
+    ],
 )
 def test_jobs_stay_distributed_and_right_without_broadcasts(spark, configure, dirty_dir, monkeypatch, name):
     configure(MANY_PARTITIONS)

@@ -42,7 +42,9 @@ def test_percentiles_are_exact_even_from_a_coarse_sketch(spark, skewed_rows, fra
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
-    rows = literal_table(spark, [(1, None, 9, "a"), (1, 5, 1, None), (2, None, 1, "b")], "id int, at int, no int, v string")
+    rows = literal_table(
+        spark, [(1, None, 9, "a"), (1, 5, 1, None), (2, None, 1, "b")], "id int, at int, no int, v string"
+    )
     assert bag(keep_latest(rows, ["id"], ["at", "no"])) == bag([(1, 5, 1, None), (2, None, 1, "b")])
 
 
@@ -57,7 +59,9 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
 @pytest.mark.parametrize("slice_rows", [100, 10_000])
 def test_a_fan_out_keeps_every_pair_and_spreads_a_hot_key(spark, skewed_rows, slice_rows):
     left = literal_table(spark, skewed_rows, "market string, value double, id int")
-    right = literal_table(spark, [(name, day) for name in ("hot", "pair", "unknown") for day in range(3)], "market string, day int")
+    right = literal_table(
+        spark, [(name, day) for name in ("hot", "pair", "unknown") for day in range(3)], "market string, day int"
+    )
     joined = fan_out(left, right, ["market"], slice_rows)
     assert bag(joined) == bag(left.join(right, "market"))
     if slice_rows == 100:

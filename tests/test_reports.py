@@ -75,7 +75,9 @@ VIOLATIONS = """violationid,bbl
 
 def write_feeds(folder: Path, **changed: str | None) -> str:
     folder.mkdir()
-    texts = {"contacts": CONTACTS, "registrations": REGISTRATIONS, "tax_lots": LOTS, "violations": VIOLATIONS, **changed}
+    texts = {
+        "contacts": CONTACTS, "registrations": REGISTRATIONS, "tax_lots": LOTS, "violations": VIOLATIONS, **changed
+    }
     for feed in layouts.FEEDS:
         if texts[feed.table] is not None:
             (folder / feed.file_name).write_text(texts[feed.table])
@@ -134,7 +136,8 @@ def test_each_report_can_be_audited(written, report):
 
 
 def test_both_reports_hold_the_same_buildings(written):
-    unscored, scored = read_report(written, "unscored/Raw_Buildings"), read_report(written, "scored/Raw_Buildings_Scored")
+    unscored = read_report(written, "unscored/Raw_Buildings")
+    scored = read_report(written, "scored/Raw_Buildings_Scored")
     assert len(unscored) == 16 and bag(unscored.values.tolist()) == bag(scored.values.tolist())
     assert list(unscored.columns) == [
         "registrationid", "managing_agent", "mailing_address", "phone", "bbl", "zipcode", "unitsres", "yearbuilt",
@@ -143,7 +146,9 @@ def test_both_reports_hold_the_same_buildings(written):
     ]
 
 
-@pytest.mark.parametrize("violations", [None, "violationid,bbl\n", "id,site\n1,1000010001\n"], ids=["absent", "bare", "keyless"])
+@pytest.mark.parametrize(
+    "violations", [None, "violationid,bbl\n", "id,site\n1,1000010001\n"], ids=["absent", "bare", "keyless"]
+)
 def test_violations_are_optional(spark, tmp_path, violations):
     scored = reports.manager_reports(spark, write_feeds(tmp_path / "in", violations=violations), str(tmp_path))
     assert scored.orderBy("rank_no").select("manager", "violation_total", "priority_score", "tier").take(3) == [
@@ -174,7 +179,8 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path, changed, er
 
 
 def test_missing_ids_match_clashing_columns_survive_and_a_rerun_replaces_all(spark, tmp_path):
-    contacts, registrations = "registrationid,name,bbl,Manager,a.b\n,Zeta,x,y,z\n", "registrationid,bbl\nN/A,1000010001\n"
+    contacts = "registrationid,name,bbl,Manager,a.b\n,Zeta,x,y,z\n"
+    registrations = "registrationid,bbl\nN/A,1000010001\n"
     folder = write_feeds(tmp_path / "first", contacts=contacts, registrations=registrations)
     assert reports.manager_reports(spark, folder, str(tmp_path)).first()[:3] == ("Zeta", "", "")
     building = read_report(tmp_path, "unscored/Raw_Buildings").iloc[0]
@@ -182,7 +188,8 @@ def test_missing_ids_match_clashing_columns_survive_and_a_rerun_replaces_all(spa
 
     elsewhere = write_feeds(tmp_path / "second", tax_lots="bbl,zip,unitsres\n1000010001,99999,60\n")
     assert reports.manager_reports(spark, elsewhere, str(tmp_path)).isEmpty()
-    assert read_report(tmp_path, "unscored/Ranked_Managers").empty and read_report(tmp_path, "unscored/Raw_Buildings").empty
+    assert read_report(tmp_path, "unscored/Ranked_Managers").empty
+    assert read_report(tmp_path, "unscored/Raw_Buildings").empty
 
 
 def test_the_command_line_takes_a_policy_and_writes_csv(spark, tmp_path, capsys):
@@ -192,7 +199,9 @@ def test_the_command_line_takes_a_policy_and_writes_csv(spark, tmp_path, capsys)
     main(["manager_reports", *folders, "--policy", str(policy), "--output-format", "csv"])
 
     table = pd.concat(map(pd.read_csv, sorted((tmp_path / "scored/Ranked_Managers_Scored").glob("*.csv"))))
-    assert table.iloc[:, [0, 3, 17, 18]].values.tolist() == [["Beta LLC", "Shore", 25, "B"], ["Alpha Mgmt", "Shore", 15, "C"]]
+    assert table.iloc[:, [0, 3, 17, 18]].values.tolist() == [
+        ["Beta LLC", "Shore", 25, "B"], ["Alpha Mgmt", "Shore", 15, "C"]
+    ]
     assert "manager_reports: 2 rows" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["run_log", *folders, "--every", "1 minute"])
@@ -220,6 +229,11 @@ def test_landing_keeps_the_first_rows_intact_and_replaces_older_copies(spark, di
         assert bag(table_rows(tmp_path / "new", table)) == bag(table_rows(dirty_dir, table)[:cap])
 
 
+def test_landing_never_replaces_its_own_sources(spark, tmp_path):
+    with pytest.raises(ValueError, match="sources themselves"):
+        reports.capped_ingest(spark, str(tmp_path), f"file:{tmp_path}/")
+
+
 def test_feeds_landed_as_csv_are_ready_for_the_report(spark, dirty_dir, tmp_path):
     summary = reports.capped_ingest(spark, dirty_dir, str(tmp_path), "csv").collect()
     read_back = feeds.read_feeds(spark, str(tmp_path))

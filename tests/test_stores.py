@@ -28,7 +28,9 @@ def shuffled_batches(rows: list[dict], count: int = 3) -> list[list[dict]]:
 def test_a_failed_write_leaves_the_old_table_and_a_replay_adds_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
-    failing = spark.range(2, 10, 1, 4).select(F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(2, 10, 1, 4).select(
+        F.when(F.col("id") < 9, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
     with pytest.raises(PySparkException, match="stop"):
         table.replace(failing, 1)
     assert bag(table.read()) == [(0,), (1,)]
@@ -150,6 +152,7 @@ def test_one_zip_of_the_portfolio_table_can_be_replaced(spark, dirty_dir, tmp_pa
 
 def test_a_new_export_replaces_every_tier(spark, dirty_dir, tmp_path):
     markets.manager_dossiers(spark, dirty_dir, str(tmp_path))
-    assert {(path.parent.name, path.suffix) for path in files_in(tmp_path)} == {("tier=A", ".json"), ("tier=B", ".json")}
+    written = {(path.parent.name, path.suffix) for path in files_in(tmp_path)}
+    assert written == {("tier=A", ".json"), ("tier=B", ".json")}
     markets.manager_dossiers(spark, dirty_dir, str(tmp_path), Policy(tier_a_score=101))
     assert {path.parent.name for path in files_in(tmp_path)} == {"tier=B"}

@@ -74,7 +74,10 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, dirty_dir, tmp_path):
 
 def test_a_late_inspection_joins_two_episodes(spark, tmp_path):
     def episodes_after(*days: date) -> list[tuple]:
-        rows = [{"violationid": day.month, "bbl": "1", "inspected_on": day, "received_at": datetime(2026, 1, 1)} for day in days]
+        rows = [
+            {"violationid": day.month, "bbl": "1", "inspected_on": day, "received_at": datetime(2026, 1, 1)}
+            for day in days
+        ]
         write_table(tmp_path, "violations", rows, str(days[0]))
         return bag(streams.stream_inspection_episodes(spark, str(tmp_path), str(tmp_path / "state")).drop("bbl"))
 
