@@ -54,7 +54,7 @@ def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
         predicted = model.transform(vectorizer.transform(examples)).withColumn(
             "predicted_class", F.get(F.lit(seen), F.col("prediction").cast("int"))
         )
-    rows = materialize(predicted.select("violationid", "label", "used_for", "predicted_class"))
+    rows = predicted.select("violationid", "label", "used_for", "predicted_class")
     is_right = (F.col("predicted_class") == F.col("label")).cast("double")
     quality = training.rows_for(rows, training.TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")

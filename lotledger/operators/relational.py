@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.session import shuffle_partitions
 from lotledger.workspace import materialize
 
 # `monotonically_increasing_id` keeps the row's index within its partition in this many low bits.
@@ -28,7 +29,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are small but about to cause much work, which adaptive execution would merge."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:

@@ -17,9 +17,12 @@ class Housing:
 
     def __init__(self, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.data_dir, self.policy = spark, data_dir, policy
+        self._tables: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
+        if table not in self._tables:
+            self._tables[table] = read_table(self.spark, self.data_dir, table)
+        return self._tables[table]
 
     def raw_tables(self, *tables: str) -> dict[str, DataFrame]:
         return {table: self.raw(table) for table in tables}

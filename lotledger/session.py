@@ -25,6 +25,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. A local session that sets none gets one per core, not 200."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing (memory, shuffle partitions) is left to the cluster."""

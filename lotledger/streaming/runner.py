@@ -14,6 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotledger.session import PARTITIONS_SETTING, shuffle_partitions
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +43,8 @@ def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None) -> StreamingQuery:
     """Start a stream. State settings that the session makes itself are respected."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaults = {**STATE_SETTINGS, PARTITIONS_SETTING: str(shuffle_partitions(spark))}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with _session_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
 

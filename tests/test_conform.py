@@ -1,6 +1,7 @@
 import pytest
 
 from lotledger.operators import conform
+from lotledger.plans import ranking
 from lotledger.sources import layouts
 from lotledger.sources.tables import literal_table
 
@@ -37,6 +38,13 @@ def test_lots_with_odd_headers_and_no_optional_columns(one_row):
     }
 
 
+def test_parquet_feeds_may_use_aliases_too(spark, one_row, tmp_path):
+    one_row("Boro,Block,Lot,ZIP,units_res", "1", "2", "3", "501", "40").selectExpr("7L AS row_no", "*").write.parquet(
+        str(tmp_path / "tax_lots.parquet")
+    )
+    assert ranking.prepare_lots(spark, str(tmp_path)).collect() == [(7, "1000020003", "00501", 40, None, None)]
+
+
 def test_key_pieces_beat_the_key_column_even_where_one_is_missing(one_row):
     pieces = one_row("registration_id,bbl,borough,boro,block,lot", " 7", "3000010001", "4", "2", None, "7")
     assert conform.prepare_registrations(pieces).select("registrationid", "bbl").first() == (" 7", "0002000007")
