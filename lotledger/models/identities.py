@@ -1,8 +1,8 @@
 """One lasting identity for all contact rows of the same manager.
 
-Rows are first reduced to *mentions*: a name apart from case and punctuation, or for nameless rows
-an office. Mentions that the learned matcher accepts as the same are chained together, and each
-chain takes over the identity that most of its rows had in the run before.
+Rows are first reduced to *mentions*: a name apart from case and punctuation, a one-word name at one
+place, or for nameless rows an office. Mentions that the learned matcher accepts as the same are
+linked, and each linked group takes over the identity that most of its rows had in the run before.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,15 @@ def _office() -> Column:
     return F.concat("profile.phone", "profile.address")
 
 
+def _is_full_name() -> Column:
+    return F.array_size("profile.words") > 1
+
+
 def _mentions(contacts: DataFrame) -> DataFrame:
     """Each row with its `profile`, `spelling` and `mention`. Without name or office, a contact stands alone."""
-    anchors = {"name": "profile.name", "office": _office(), "contact": "contact_id", "row": "row_no"}
+    place = F.concat(F.lit("@"), F.coalesce("profile.address", "profile.phone", F.lit("")))
+    name = F.concat("profile.name", F.when(_is_full_name(), "").otherwise(place))
+    anchors = {"name": name, "office": _office(), "contact": "contact_id", "row": "row_no"}
     mention = F.coalesce(*(F.concat(F.lit(f"{kind}:"), value) for kind, value in anchors.items()))
     spelling = F.when(F.isnotnull("profile.name"), normalize_name("managing_agent"))
     rows = materialize(contacts.select("row_no", "contact_id", "managing_agent", profile().alias("profile")))
@@ -37,21 +43,21 @@ def _mentions(contacts: DataFrame) -> DataFrame:
 def _candidates(listings: DataFrame) -> DataFrame:
     """Pairs worth scoring, as `mention_a`, `a`, `mention_b` and `b`.
 
-    Listings fall into blocks by their words, by office, and by office and any one word. Each is
+    Listings fall into blocks by their words, by office, and by address and any one word. Each is
     paired only with its block's commonest listing, so a large block costs one pair per member.
     Names within two typing errors are paired too, each under its commonest listing.
     """
     words = F.col("profile.words")
     blocks = F.concat(
         F.array(F.nullif(F.array_join(words, " "), F.lit("")), _office()),
-        F.transform(F.coalesce(words, F.array()), lambda word: F.concat(_office(), F.lit(":"), word)),
+        F.transform(F.coalesce(words, F.array()), lambda word: F.concat("profile.address", F.lit(":"), word)),
     )
     blocked = listings.withColumn("block", F.explode(F.array_compact(blocks)))
-    named = F.isnotnull("profile.name")
-    leaders = keep_latest(blocked.where(named), ["block"], ["count", "profile"]).select("block", "mention", "profile")
+    named = blocked.where(F.isnotnull("profile.name"))
+    leaders = keep_latest(named, ["block"], ["count", "profile"]).select("block", "mention", "profile")
     in_blocks = join_on(blocked, leaders.toDF("block", "mention_b", "b"), ["block"]).where("mention != mention_b")
 
-    located = listings.where(named).withColumn("located", _office().isNotNull())
+    located = listings.where(_is_full_name()).withColumn("located", _office().isNotNull())
     usual = keep_latest(located, ["mention"], ["located", "count", "profile"])
     names = materialize(usual.select(F.col("profile.name").alias("key"), "mention", "profile"))
     typos = typo_pairs(names.where(F.length("key") >= MIN_TYPO_LENGTH))

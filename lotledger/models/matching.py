@@ -34,7 +34,9 @@ def pair_features() -> Column:
     office = [address_likeness, 1 - address_likeness, same_phone, ~same_phone]
     nameless = a["name"].isNull() | b["name"].isNull()
     numbers = [F.regexp_replace(side["name"], "[^0-9]+", "") for side in (a, b)]
-    names = [name_likeness, jaccard(a["words"], b["words"]), a["name"] == b["name"], numbers[0] != numbers[1]]
+    words = a["words"], b["words"]
+    shortened = F.array_size(F.array_intersect(*words)) == F.nullifzero(F.least(*map(F.array_size, words)))
+    names = [name_likeness, jaccard(*words), shortened, a["name"] == b["name"], numbers[0] != numbers[1]]
     return training.feature_array([*names, nameless, *office, *(F.when(nameless, sign) for sign in office)])
 
 

@@ -85,19 +85,29 @@ def sightings(violations: DataFrame) -> DataFrame:
     return violations.where(F.col("inspected_on").isNotNull()).select("bbl", "inspected_on", "violationid").distinct()
 
 
-def episodes(seen: DataFrame, max_gap_days: int = 30) -> DataFrame:
-    """Group each lot's `sightings` into runs of inspection days that are at most `max_gap_days` apart.
+def _daily(seen: DataFrame) -> DataFrame:
+    """The `count` of `sightings` per lot, day, and the day on which the same violation is `seen_again`, if any.
 
-    The window sees a lot's distinct days only, however many violations it has.
+    The distinct violations of any period are its sightings that are not seen again within it. So
+    they can be summed from these rows, of which the calendar allows a lot only so many.
     """
+    seen_again = F.lead("inspected_on").over(Window.partitionBy("bbl", "violationid").orderBy("inspected_on"))
+    return seen.withColumn("seen_again", seen_again).groupBy("bbl", "inspected_on", "seen_again").count()
+
+
+def episodes(seen: DataFrame, max_gap_days: int = 30) -> DataFrame:
+    """Group each lot's `sightings` into runs of inspection days that are at most `max_gap_days` apart."""
     day, by_day = F.col("inspected_on"), Window.partitionBy("bbl").orderBy("inspected_on")
     continues = F.datediff(day, F.lag(day).over(by_day)) <= max_gap_days
-    starts = seen.select("bbl", day).distinct().withColumn("first_day", F.when(continues, None).otherwise(day))
-    days = starts.withColumn("first_day", F.max("first_day").over(by_day))
-    return join_on(seen, days, ["bbl", "inspected_on"]).groupBy("bbl", "first_day").agg(
-        F.max(day).alias("last_day"),
+    days = (
+        _daily(seen)
+        .withColumn("first_day", F.when(continues, None).otherwise(day))
+        .withColumn("first_day", F.max("first_day").over(by_day))
+        .withColumn("last_day", F.max(day).over(Window.partitionBy("bbl", "first_day")))
+    )
+    return days.groupBy("bbl", "first_day", "last_day").agg(
         F.count_distinct(day).alias("inspection_days"),
-        F.count_distinct("violationid").alias("violation_count"),
+        F.sum(F.when(F.col("seen_again") <= F.col("last_day"), 0).otherwise(F.col("count"))).alias("violation_count"),
     )
 
 
@@ -107,10 +117,8 @@ def trailing_counts(seen: DataFrame, window_days: int = 30) -> DataFrame:
     A sighting counts from its day until the window has passed or the same violation is seen again.
     A running sum over those starts and ends avoids pairing each day with all that came before it.
     """
-    day = F.col("inspected_on")
-    seen_again = F.lead(day).over(Window.partitionBy("bbl", "violationid").orderBy(day))
-    spans = seen.withColumn("ends_on", F.least(F.date_add(day, window_days), seen_again))
-    steps = spans.select("bbl", F.stack(F.lit(2), day, F.lit(1), F.col("ends_on"), F.lit(-1)).alias("day", "step"))
-    daily = steps.groupBy("bbl", "day").agg(F.sum("step").alias("change"), (F.max("step") > 0).alias("inspected"))
-    running = daily.withColumn("violations", F.sum("change").over(Window.partitionBy("bbl").orderBy("day")))
-    return running.where("inspected").select("bbl", F.col("day").alias("inspected_on"), "violations")
+    day, count = F.col("inspected_on"), F.col("count")
+    ends_on = F.least(F.date_add(day, window_days), "seen_again")
+    steps = _daily(seen).select("bbl", F.stack(F.lit(2), day, count, ends_on, -count).alias("day", "step"))
+    running = steps.withColumn("violations", F.sum("step").over(Window.partitionBy("bbl").orderBy("day")))
+    return running.where(F.col("step") > 0).select("bbl", F.col("day").alias("inspected_on"), "violations").distinct()

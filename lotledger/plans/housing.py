@@ -6,8 +6,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import buildings, conform, portfolios, rollup, scoring, violations
+from lotledger.operators import conform, rollup, scoring
+from lotledger.operators.buildings import building_table, count_violations, target_lots
 from lotledger.operators.deliveries import Deliveries
+from lotledger.operators.portfolios import (
+    agents,
+    current_lots,
+    manager_lots,
+    named_contacts,
+    registered_lots,
+    violations_per_lot,
+)
+from lotledger.operators.violations import current_states
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.tables import read_table
 
@@ -50,21 +60,21 @@ class Housing:
 
     @cached_property
     def targets(self) -> DataFrame:
-        return buildings.target_lots(self.lots, self.policy)
+        return target_lots(self.lots, self.policy)
 
     @cached_property
     def violation_counts(self) -> DataFrame:
-        return buildings.count_violations(self.violations)
+        return count_violations(self.violations)
 
     @cached_property
     def distinct_violation_counts(self) -> DataFrame:
-        counts = portfolios.violations_per_lot(self.violations)
+        counts = violations_per_lot(self.violations)
         return counts.select("bbl", F.col("distinct_violations").alias("violation_count"))
 
     @cached_property
     def buildings(self) -> DataFrame:
         feeds = self.contacts, self.registrations, self.lots
-        return buildings.building_table(*feeds, self.violation_counts, self.policy)
+        return building_table(*feeds, self.violation_counts, self.policy)
 
     def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
         """`holdings_from_feeds` for these tables, or with some of its inputs replaced by name."""
@@ -82,30 +92,30 @@ class Housing:
 
     @cached_property
     def current_lots(self) -> DataFrame:
-        return portfolios.current_lots(self.lots, self.policy)
+        return current_lots(self.lots, self.policy)
 
     @cached_property
     def current_violations(self) -> DataFrame:
-        return violations.current_states(self.raw("violations").drop("description"))
+        return current_states(self.raw("violations").drop("description"))
 
     @cached_property
     def named_contacts(self) -> DataFrame:
-        return portfolios.named_contacts(self.contacts)
+        return named_contacts(self.contacts)
 
     @cached_property
     def registered_lots(self) -> DataFrame:
-        return portfolios.registered_lots(self.registrations)
+        return registered_lots(self.registrations)
 
     def portfolios(self, *facts: str) -> DataFrame:
         """Each named manager once per lot, citywide, with the given columns of `current_lots`."""
-        return portfolios.manager_lots(self.contacts, self.registered_lots, self.current_lots.select("bbl", *facts))
+        return manager_lots(self.contacts, self.registered_lots, self.current_lots.select("bbl", *facts))
 
     def target_portfolios(self, *facts: str) -> DataFrame:
         return self.portfolios(*facts, "is_target").where("is_target").drop("is_target", "roles")
 
     def agent_portfolios(self, *facts: str) -> DataFrame:
         lots = self.current_lots.select("bbl", *facts)
-        return portfolios.manager_lots(portfolios.agents(self.contacts), self.registered_lots, lots).drop("roles")
+        return manager_lots(agents(self.contacts), self.registered_lots, lots).drop("roles")
 
     @cached_property
     def deliveries(self) -> Deliveries:
