@@ -7,7 +7,7 @@ works on *memberships*, one row per manager and lot, and passes sums or minima t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import join_on, union_all
+from lotledger.operators.relational import join_on, set_digest, union_all
 from lotledger.workspace import materialize, materialize_as_table
 
 # Up to this many managers on a lot are paired directly, which costs at most that many rows each.
@@ -83,7 +83,7 @@ def count_partners(members: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFr
 
     circles = materialize(
         large.groupBy("manager").agg(
-            F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "bbl")) for seed in (1, 2))).alias("circle"),
+            set_digest("bbl").alias("circle"),
             F.max_by("bbl", F.struct(crowd, "bbl")).alias("largest"),
             (F.max(crowd) - 1).alias("partners"),
         )

@@ -98,7 +98,7 @@ def topic_profiles(portfolios: DataFrame, assigned: DataFrame) -> DataFrame:
     per_lot = materialize(assigned.groupBy("bbl", "topic").count())
     total = per_lot.agg(F.sum("count").alias("total"))
     city = attach(per_lot.groupBy("topic").agg(F.sum("count").alias("in_city")), total)
-    counts = fan_out(portfolios, per_lot, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
+    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
     own = Window.partitionBy("manager")
     share = F.col("violations") / F.sum("violations").over(own)
     return join_on(counts, city, ["topic"]).select(

@@ -9,7 +9,7 @@ from lotledger.functions import rules
 from lotledger.functions.text import normalize_name
 from lotledger.operators.audit import require_matches
 from lotledger.operators.conform import column
-from lotledger.operators.relational import join_on
+from lotledger.operators.relational import fan_out, join_on
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.workspace import materialize
 
@@ -32,17 +32,15 @@ def count_violations(violations: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return violations.groupBy(*by, "bbl").agg(F.count("*").alias("violation_count"))
 
 
-def with_violation_count(rows: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return join_on(rows, counts, [*by, "bbl"], "left").withColumn(
-        "violation_count", F.coalesce("violation_count", F.lit(0))
-    )
+def with_violation_count(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    return join_on(rows, counts, ["bbl"], "left").fillna({"violation_count": 0})
 
 
 def match_registrations(contacts: DataFrame, registrations: DataFrame, how: str = "inner") -> DataFrame:
     """Join on the untouched `registrationid`. Missing ids match each other and repeats multiply."""
     reserved = {*ROW_NUMBERS, *ADDED_COLUMNS, *registrations.columns} - {"registrationid", "row_no"}
     renames = {name: f"contact_{name}" for name in contacts.columns if name in reserved}
-    return join_on(
+    return fan_out(
         contacts.withColumnsRenamed({**renames, "row_no": "contact_row_no"}),
         registrations.withColumnRenamed("row_no", "registration_row_no"),
         ["registrationid"],

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import csv_text
 from lotledger.functions.keys import join_key_pieces
-from lotledger.operators import conform
+from lotledger.operators import conform, holdings
 from lotledger.operators.buildings import count_violations, target_lots
 from lotledger.operators.relational import join_on
-from lotledger.operators.rollup import holdings_from_feeds, roll_up
+from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources import layouts
 from lotledger.sources.digests import ABSENT, DIGEST_PREFIX
@@ -183,8 +183,10 @@ class Deliveries:
         """The manager roll-up of every delivery but the excluded, each from its own files alone."""
         by = ["delivery_id"]
         targets = join_on(target_lots(self.lots, policy), excluded_ids, by, "left_anti")
-        counts = count_violations(self.violations, by)
-        return roll_up(holdings_from_feeds(self.contacts, self.registrations, targets, counts, by, policy), by, policy)
+        weights = holdings.weigh_registrations(
+            self.registrations, targets, count_violations(self.violations, by), by, policy
+        )
+        return roll_up(holdings.pooled(self.contacts, weights, by), by, policy)
 
 
 def file_digests(feed_files: DataFrame) -> DataFrame:

@@ -68,11 +68,14 @@ def summarize_ranges(holdings: DataFrame, scored: DataFrame, ranges: Sequence[tu
     return every_range.join(buildings.join(managers, RANGE_COLUMNS), RANGE_COLUMNS, "left").fillna(0)
 
 
+def on_each(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Every row once for each of the days, `as_of`."""
+    return rows.withColumn("as_of", F.explode(F.lit(list(days))))
+
+
 def registrations_in_force(registrations: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each registration row once for every one of the days, `as_of`, on which it was in force."""
     as_of = F.col("as_of")
-    dated = registrations.withColumn("as_of", F.explode(F.lit(list(days))))
-    return dated.where(as_of.between(F.col("registered_on"), F.coalesce("expires_on", as_of)))
+    return on_each(registrations, days).where(as_of.between(F.col("registered_on"), F.coalesce("expires_on", as_of)))
 
 
 def violations_known(violations: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.session import shuffle_partitions
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_as_table
 
 # `monotonically_increasing_id` keeps the row's index within its partition in this many low bits.
 _INDEX_BITS = 33
@@ -32,21 +32,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int = 500) -> DataFrame:
-    """Inner join for keys with many rows on both sides, where each row of `left` becomes many.
+def fan_out(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = 500
+) -> DataFrame:
+    """`join_on`, inner or left, for keys that may have many distinct rows on both sides.
 
-    Adaptive execution judges skew by what goes into a join, and so misses this. Here a key's rows
-    in `left`, which must be distinct, are salted into slices, and only hot keys' rows in `right` are copied.
+    Adaptive execution judges skew by what goes into a join, and so misses a key that is small there
+    but multiplies. So the keys with many rows in `right`, the smaller side, are salted: both sides
+    are cut into slices, and each pair of slices is joined on its own. Other keys are joined as usual.
     """
-    left = materialize(left)
-    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    hot = materialize(counts.where(F.col("_slices") > 1))
+    right, slices = materialize_as_table(right), F.ceil(F.count("*") / slice_rows)
+    hot = right.groupBy(*keys).agg(slices.alias("_right")).where(F.col("_right") > 1)
     if hot.isEmpty():
-        return join_on(left, right, keys)
-    slices, salted_keys = F.coalesce("_slices", F.lit(1)), [*keys, "_salt"]
-    sliced = join_on(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), slices))
-    copied = join_on(right, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread(sliced, *salted_keys).hint("merge").join(copied, salted_keys).drop("_slices", "_salt")
+        return join_on(left, right, keys, how)
+    left = materialize(left)
+    hot = materialize_as_table(join_on(left, hot, keys).groupBy(*keys, "_right").agg(slices.alias("_left")))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sliced = join_on(rows, hot, keys).withColumn(own, F.pmod(F.xxhash64("*"), own))
+        copied = sliced.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        pair = F.to_json(F.struct(*keys, "_left", "_right"))
+        return spread(copied.withColumn("_pair", pair).drop(own, other), "_pair")
+
+    pairs = salted(left, "_left", "_right").hint("merge").join(salted(right, "_right", "_left").drop(*keys), "_pair")
+    return join_on(join_on(left, hot, keys, "left_anti"), right, keys, how).unionByName(pairs.drop("_pair"))
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +73,12 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def set_digest(*names: str) -> Column:
+    """Aggregate: a 128-bit hash of a group's rows, which must be distinct, in whatever order they come."""
+    row = F.to_json(F.struct(*names))
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), row)) for seed in (1, 2)))
+
+
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the last in `order`, null counting as earliest.
 

@@ -1,9 +1,4 @@
-"""From buildings to one row per manager.
-
-The roll-up reads *holdings*: rows that each stand for `building_rows` rows of the building table
-with one contact, lot and ZIP, and hold their sums. Repeated registrations and lots multiply the
-rows of the building table; in holdings they only raise the weights.
-"""
+"""From holdings to one row per manager."""
 
 from collections.abc import Sequence
 
@@ -12,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import rules
 from lotledger.functions.numbers import round_to_tenth
-from lotledger.functions.text import is_placeholder, normalize_name
-from lotledger.operators.buildings import with_violation_count
-from lotledger.operators.relational import join_on, with_rank
+from lotledger.operators.holdings import CONTACT_DETAILS, SUMS
+from lotledger.operators.relational import with_rank
 from lotledger.policy import DEFAULT_POLICY, Policy
 
 MANAGER_COLUMNS = (
@@ -22,9 +16,6 @@ MANAGER_COLUMNS = (
     "avg_units", "violation_total", "mixed_use_count", "density_flag", "portfolio_flag", "multi_zip_flag", "notes",
 )
 
-# Holdings may do without these columns. The roll-up then has no addresses and phones, and is cheaper.
-CONTACT_DETAILS = {"first_address": "mailing_address", "first_phone": "phone"}
-
 # The method note on every row of the manager reports.
 METHOD_NOTE = (
     "UnitsRes filtered {0.unit_min}-{0.unit_max}; "
@@ -33,92 +24,32 @@ METHOD_NOTE = (
 )
 
 
-def _contact_details(row_no: str) -> dict[str, Column]:
-    """Address and phone with their row number, so that `min` finds the first of each; null for a placeholder."""
-    return {
-        first: F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
-        for first, name in CONTACT_DETAILS.items()
-    }
-
+def _count_lots(holdings: DataFrame, manager: list[str], partials: list[Column]) -> DataFrame:
+    """The distinct `lots` and the `partials` of each manager, overall and per spelling and ZIP.
 
-def holdings_from_feeds(
-    contacts: DataFrame,
-    registrations: DataFrame,
-    targets: DataFrame,
-    violation_counts: DataFrame,
-    by: Sequence[str] = (),
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
-    """Holdings straight from prepared feeds and target lots, without building the building table.
-
-    The columns `by` split the data into markets. Any input may hold any of them, and two inputs
-    that both hold one match only where they agree in it.
+    Grouping sets give both counts in one pass. Each step aggregates before it shuffles, so a huge
+    portfolio is no burden.
     """
+    place = [*manager, "managing_agent", "zipcode"]
+    if "pool" not in holdings.columns:
+        per_lot = holdings.groupingSets([[*manager, "bbl"], [*place, "bbl"]], *place, "bbl").agg(*partials)
+        return per_lot.groupBy(*place).agg(F.count("*").alias("lots"), *partials)
 
-    def markets(*tables: DataFrame) -> list[str]:
-        return [name for name in by if all(name in table.columns for table in tables)]
-
-    links = registrations.groupBy(*markets(registrations), "registrationid", "bbl").agg(
-        F.count("*").alias("registration_rows")
-    )
-    lots = targets.groupBy(*markets(targets), "bbl", "zipcode").agg(
-        F.count("*").alias("lot_rows"),
-        F.sum("unitsres").alias("units"),
-        F.max("unitsres").alias("most_units"),
-        F.count_if(rules.is_mixed_use("landuse", policy)).alias("mixed_use_rows"),
-    )
-    matched = join_on(links, lots, [*markets(links, lots), "bbl"])
-    copies = F.col("registration_rows")
-    registered = with_violation_count(matched, violation_counts, markets(violation_counts)).select(
-        *markets(matched),
-        *("registrationid", "bbl", "zipcode", "most_units"),
-        (copies * F.col("lot_rows")).alias("building_rows"),
-        (copies * F.col("units")).alias("total_units"),
-        (copies * F.col("lot_rows") * F.col("violation_count")).alias("violation_total"),
-        (copies * F.col("mixed_use_rows")).alias("mixed_use_count"),
-    )
-    details = _contact_details("row_no")
-    names = contacts.withColumns(details).select(*markets(contacts), "registrationid", "managing_agent", *details)
-    held = join_on(names, registered, [*markets(names, registered), "registrationid"])
-    return held.drop("registrationid").withColumn("manager", normalize_name("managing_agent"))
-
-
-def _single_row_measures() -> dict[str, Column]:
-    return {
-        "building_rows": F.lit(1),
-        "total_units": F.col("unitsres"),
-        "violation_total": F.col("violation_count"),
-        "mixed_use_count": F.col("mixed_use_flag").cast("int"),
-    }
-
-
-def holdings_from_buildings(buildings: DataFrame) -> DataFrame:
-    """Holdings for a building table that exists already."""
-    return buildings.withColumns({**_contact_details("contact_row_no"), **_single_row_measures()})
-
-
-def holdings_from_portfolios(manager_lots: DataFrame) -> DataFrame:
-    """Holdings that count each lot once per manager."""
-    return manager_lots.withColumns({"managing_agent": F.col("manager"), **_single_row_measures()})
+    lot, whole_pool = ["pool", "bbl"], F.max("pool_lots")
+    per_lot = holdings.groupingSets([manager + lot, place + lot], *place, *lot)
+    per_pool = per_lot.agg(whole_pool.alias("pool_lots"), *partials).groupBy(*place, "pool")
+    counted = per_pool.agg(F.coalesce(whole_pool, F.count("*")).alias("lots"), *partials)
+    return counted.groupBy(*place).agg(F.sum("lots").alias("lots"), *partials)
 
 
 def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`.
-
-    Lots are counted per manager, but for density per spelling and ZIP. Grouping sets give both
-    counts in one pass, and each step aggregates before it shuffles, so a huge portfolio is no burden.
-    """
-    sums = ("building_rows", "total_units", "violation_total", "mixed_use_count")
+    """Per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`."""
     details = {first: name for first, name in CONTACT_DETAILS.items() if first in holdings.columns}
     firsts = [F.min(first).alias(first) for first in details]
-    partials = [*(F.sum(name).alias(name) for name in sums), *firsts]
-    manager, place = [*by, "manager"], ["managing_agent", "zipcode"]
-
-    per_lot = holdings.groupingSets([[*manager, "bbl"], [*manager, *place, "bbl"]], *manager, *place, "bbl")
-    per_place = per_lot.agg(*partials).groupBy(*manager, *place).agg(F.count("*").alias("lots"), *partials)
-    overall = F.col("managing_agent").isNull()
-    totals = per_place.groupBy(*manager).agg(
-        *(F.sum(F.when(overall, F.col(name))).alias(name) for name in sums),
+    manager, overall = [*by, "manager"], F.col("managing_agent").isNull()
+    counts = _count_lots(holdings, manager, [*(F.sum(name).alias(name) for name in SUMS), *firsts])
+    totals = counts.groupBy(*manager).agg(
+        *(F.sum(F.when(overall, F.col(name))).alias(name) for name in SUMS),
         *firsts,
         F.max(F.when(overall, F.col("lots"))).alias("building_count"),
         F.max(F.when(~overall, F.col("lots"))).alias("zip_buildings"),

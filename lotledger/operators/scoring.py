@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.rules import score_rules, tier_of, violation_rate
+from lotledger.operators import holdings
 from lotledger.operators.buildings import with_violation_count
 from lotledger.operators.relational import attach, exact_percentile, with_rank
-from lotledger.operators.rollup import holdings_from_portfolios, portfolio_order, roll_up
+from lotledger.operators.rollup import portfolio_order, roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.workspace import materialize
 
@@ -57,8 +58,8 @@ def rank_markets(
 
 def score_portfolios(portfolios: DataFrame, violation_counts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Measures and scores from one row per manager and lot, so that nothing is counted twice."""
-    holdings = holdings_from_portfolios(with_violation_count(portfolios, violation_counts))
-    scored = score(roll_up(holdings, policy=policy).select(*SCORING_INPUTS), policy=policy)
+    held = holdings.from_portfolios(with_violation_count(portfolios, violation_counts))
+    scored = score(roll_up(held, policy=policy).select(*SCORING_INPUTS), policy=policy)
     return scored.select("manager", *MEASURE_COLUMNS, *SCORE_COLUMNS)
 
 

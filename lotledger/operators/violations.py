@@ -49,7 +49,7 @@ def quarterly_trend(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     """Per manager and quarter with new violations, their number beside that of earlier quarters."""
     dated = current.where(F.col("inspected_on").isNotNull())
     per_lot = dated.groupBy("bbl", F.trunc("inspected_on", "quarter").alias("quarter_start")).count()
-    counts = fan_out(portfolios, per_lot, ["bbl"]).groupBy("manager", "quarter_start").agg(
+    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "quarter_start").agg(
         F.sum("count").alias("new_violations")
     )
     quarters = Window.partitionBy("manager").orderBy(F.year("quarter_start") * 4 + F.quarter("quarter_start"))
@@ -72,7 +72,7 @@ def closing_times(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     graded = current.where(F.col("violation_class").isin(*CLASSES))
     per_lot = graded.groupBy("bbl", "violation_class", duration.alias("days")).count()
     percentiles = F.percentile("days", [0.5, 0.9], F.col("count"))
-    return fan_out(portfolios, per_lot, ["bbl"]).groupBy("manager", "violation_class").agg(
+    return fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "violation_class").agg(
         F.sum("count").alias("violation_count"),
         F.sum(F.when(F.col("days").isNotNull(), F.col("count")).otherwise(0)).alias("timed_count"),
         percentiles[0].alias("median_days"),

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import conform, rollup, scoring
+from lotledger.operators import conform, holdings, rollup, scoring
 from lotledger.operators.buildings import building_table, count_violations, target_lots
 from lotledger.operators.deliveries import Deliveries
 from lotledger.operators.portfolios import (
@@ -19,11 +19,11 @@ from lotledger.operators.portfolios import (
 )
 from lotledger.operators.violations import current_states
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.tables import read_table
+from lotledger.sources.tables import literal_table, read_table
 
 
 class Housing:
-    """Lazy views of one data folder under one policy. Only `buildings` and `scored` run anything by themselves."""
+    """One data folder under one policy. A table is planned when it is first asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.data_dir, self.policy = spark, data_dir, policy
@@ -66,6 +66,10 @@ class Housing:
     def violation_counts(self) -> DataFrame:
         return count_violations(self.violations)
 
+    @property
+    def no_violation_counts(self) -> DataFrame:
+        return literal_table(self.spark, [], "bbl string, violation_count bigint")
+
     @cached_property
     def distinct_violation_counts(self) -> DataFrame:
         counts = violations_per_lot(self.violations)
@@ -76,14 +80,19 @@ class Housing:
         feeds = self.contacts, self.registrations, self.lots
         return building_table(*feeds, self.violation_counts, self.policy)
 
-    def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
-        """`holdings_from_feeds` for these tables, or with some of its inputs replaced by name."""
-        inputs = ("contacts", "registrations", "targets", "violation_counts")
+    def weights(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
+        """`weigh_registrations` for these tables, or with some of its inputs replaced by name."""
+        inputs = ("registrations", "targets", "violation_counts")
         own = {name: getattr(self, name) for name in inputs if name not in replaced}
-        return rollup.holdings_from_feeds(**own, **replaced, by=by, policy=self.policy)
+        return holdings.weigh_registrations(**own, **replaced, by=by, policy=self.policy)
+
+    def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
+        return holdings.from_contacts(self.contacts, self.weights(by, **replaced), by)
 
-    def managers(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
-        return rollup.roll_up(self.holdings(by, **replaced), by, self.policy)
+    def managers(self, by: Sequence[str] = (), contacts: DataFrame | None = None, **replaced: DataFrame) -> DataFrame:
+        """The roll-up per market `by`, if wanted of other prepared `contacts` or with inputs of `weights` replaced."""
+        held = holdings.pooled(self.contacts if contacts is None else contacts, self.weights(by, **replaced), by)
+        return rollup.roll_up(held, by, self.policy)
 
     @cached_property
     def scored(self) -> DataFrame:

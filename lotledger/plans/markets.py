@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.keys import is_usable_zip
 from lotledger.operators import markets, outreach, rollup, scoring
 from lotledger.operators.buildings import with_violation_count
+from lotledger.operators.holdings import CONTACT_DETAILS
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.reports import replace_partitions
@@ -84,6 +85,7 @@ def manager_scores_by_year(
     managers = data.managers(
         ["as_of"],
         registrations=markets.registrations_in_force(data.registrations, year_ends),
+        targets=markets.on_each(data.targets, year_ends),
         violation_counts=markets.violations_known(data.violations, year_ends),
     )
     return markets.with_previous_tier(scoring.rank_markets(managers, ["as_of"], policy))
@@ -95,14 +97,14 @@ def unit_range_sweep(
     """The size of the market, the cutoff and the tiers under each of several unit ranges."""
     data, by = Housing(spark, data_dir, policy), markets.RANGE_COLUMNS
     holdings = data.holdings(by, targets=markets.range_targets(data.lots, ranges, policy))
-    holdings = materialize(holdings.drop(*rollup.CONTACT_DETAILS))
+    holdings = materialize(holdings.drop(*CONTACT_DETAILS))
     managers = rollup.roll_up(holdings, by, policy).select(*by, *scoring.SCORING_INPUTS)
     return markets.summarize_ranges(holdings, scoring.score(managers, by, policy), ranges)
 
 
 def _holdings_and_scores(holdings: DataFrame, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:
     """Holdings, computed once, and their scored managers with just the contact `details` that are asked for."""
-    unwanted = (first for first, name in rollup.CONTACT_DETAILS.items() if name not in details)
+    unwanted = (first for first, name in CONTACT_DETAILS.items() if name not in details)
     holdings = materialize(holdings.drop(*unwanted))
     managers = rollup.roll_up(holdings, policy=policy).select(*details, *scoring.SCORING_INPUTS)
     return holdings, scoring.score(managers, policy=policy)

@@ -93,13 +93,14 @@ def walking_density(
 ) -> DataFrame:
     """Whether each manager's target buildings are dense by walking distance, beside the same-ZIP flag."""
     data = Housing(spark, data_dir, policy)
-    spots, reported = run_together(
-        spark,
-        [
-            lambda: materialize(proximity.densest_spots(data.target_portfolios(*proximity.AXES), radius_feet)),
-            lambda: materialize(data.managers().select("manager", "density_flag")),
-        ],
-    )
+
+    def walkable() -> DataFrame:
+        return materialize(proximity.densest_spots(data.target_portfolios(*proximity.AXES), radius_feet))
+
+    def same_zip() -> DataFrame:
+        return materialize(data.managers(violation_counts=data.no_violation_counts).select("manager", "density_flag"))
+
+    spots, reported = run_together(spark, [walkable, same_zip])
     return spots.withColumn("walking_flag", is_dense(F.col("most_nearby"), policy)).join(reported, "manager")
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators import audit, buildings, conform, rollup, scoring
+from lotledger.operators import audit, buildings, conform, holdings, rollup, scoring
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources import feeds, layouts, reports
 from lotledger.sources.digests import fingerprint_inputs
@@ -68,7 +68,7 @@ def _write_reports(
 
     def rankings() -> list[DataFrame]:
         table = materialize(buildings.building_table(contacts, registrations, lots, counts, policy))
-        scored = scoring.score(rollup.roll_up(rollup.holdings_from_buildings(table), policy=policy), policy=policy)
+        scored = scoring.score(rollup.roll_up(holdings.from_buildings(table), policy=policy), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
         orders = [partial(rollup.rank_by_portfolio, unscored), partial(scoring.rank_by_score, scored)]
         return [*run_together(spark, orders), table]

@@ -176,7 +176,8 @@ def mixed_use_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def contacts_with_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact with the lot key of each of its registration rows, or once with none."""
     data = Housing(spark, data_dir)
-    joined = buildings.match_registrations(data.contacts, data.registrations, "left")
+    keyed = data.registrations.select("row_no", "registrationid", "bbl")
+    joined = buildings.match_registrations(data.contacts, keyed, "left")
     return joined.select("contact_row_no", "registrationid", "registration_row_no", "bbl")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.tables import literal_table, stream_table
+from lotledger.sources.tables import stream_table
 from lotledger.streaming import intake, managers, violations
 from lotledger.workspace import job_dir
 
@@ -77,8 +77,8 @@ def stream_manager_scores(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every manager's violation total, score and tier, kept current as violations arrive."""
-    none_yet = literal_table(spark, [], "bbl string, violation_count bigint")
-    holdings = Housing(spark, data_dir, policy).holdings(violation_counts=none_yet)
+    data = Housing(spark, data_dir, policy)
+    holdings = data.holdings(violation_counts=data.no_violation_counts)
     stream = stream_table(spark, data_dir, "violations")
     scores = managers.keep_scores_current(stream, holdings, job_dir(spark, "scores", output_dir), every, policy)
     return scores.select("manager", "violation_total", "cutoff", "violation_score", "priority_score", "tier")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.operators import changes, portfolios, scoring
 from lotledger.operators.buildings import count_violations
 from lotledger.operators.conform import prepare_contacts, prepare_violations
+from lotledger.operators.holdings import CONTACT_DETAILS
 from lotledger.operators.relational import join_on
 from lotledger.operators.rollup import roll_up
 from lotledger.operators.violations import sightings
@@ -31,7 +32,7 @@ def keep_scores_current(
     Earlier violations are never read again: the stored table itself carries the totals.
     """
     table = StoredTable(violation_stream.sparkSession, f"{state_dir}/scores", SCORES_SCHEMA)
-    holdings = materialize(holdings)
+    holdings = materialize(holdings.drop(*CONTACT_DETAILS))
     start_measures = roll_up(holdings, policy=policy).select(*scoring.SCORING_INPUTS)
 
     def rescore(batch: DataFrame, batch_no: int) -> None:

@@ -15,17 +15,18 @@ from tests.support import MANY_PARTITIONS, assert_matches_sql, final_plan, plan_
 
 
 def test_the_ranking_reads_only_the_columns_it_needs(spark):
-    plan = plan_of(Housing(spark, sample_dir("sf0.001")).managers().select("manager", "violation_total"), "formatted")
-    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
-        "bbl:string",
-        "bbl:string,zipcode:string,unitsres:string",
+    data = Housing(spark, sample_dir("sf0.001"))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(data.weights(), "formatted")) == [
         "registration_id:string,boro:string,block:string,lot:string",
-        "registrationid:string,agent_name:string",
+        "bbl:string,zipcode:string,unitsres:string,landuse:string",
+        "bbl:string",
     ]
+    totals = data.managers().select("manager", "violation_total")
+    assert "ReadSchema: struct<registrationid:string,agent_name:string>" in plan_of(totals, "formatted")
 
 
 def test_lots_are_filtered_before_any_shuffle(spark):
-    nodes = plan_of(Housing(spark, sample_dir("sf0.001")).managers()).split("+- ")
+    nodes = plan_of(Housing(spark, sample_dir("sf0.001")).weights()).split("+- ")
     scan = next(number for number, node in enumerate(nodes) if node.startswith("FileScan") and "zipcode" in node)
     assert nodes[scan - 1].startswith("Filter") and "11209" in nodes[scan - 1]
 

@@ -56,13 +56,12 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, configu
     assert "skew=true" not in final_plan(rows.join(counts, "key"))
 
 
-@pytest.mark.parametrize("slice_rows", [100, 10_000])
-def test_a_fan_out_keeps_every_pair_and_spreads_a_hot_key(spark, skewed_rows, slice_rows):
-    left = literal_table(spark, skewed_rows, "market string, value double, id int")
-    right = literal_table(
-        spark, [(name, day) for name in ("hot", "pair", "unknown") for day in range(3)], "market string, day int"
-    )
-    joined = fan_out(left, right, ["market"], slice_rows)
-    assert bag(joined) == bag(left.join(right, "market"))
-    if slice_rows == 100:
+@pytest.mark.parametrize(("how", "slice_rows"), [("inner", 10_000), ("inner", 20), ("left", 20)])
+def test_a_fan_out_keeps_every_pair_and_spreads_a_hot_key(spark, skewed_rows, how, slice_rows):
+    days = [(name, day) for name in ("hot", None, "pair", "unknown") for day in range(25)]
+    left = literal_table(spark, days, "market string, day int")
+    right = literal_table(spark, skewed_rows[-600:], "market string, value double, id int")
+    joined = fan_out(left, right, ["market"], how, slice_rows)
+    assert bag(joined) == bag(join_on(left, right, ["market"], how))
+    if slice_rows == 20:
         assert joined.select("market", F.spark_partition_id()).where("market = 'hot'").distinct().count() > 4
