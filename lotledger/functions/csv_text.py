@@ -68,10 +68,15 @@ def value_at(fields: Column | str, index: Column | int) -> Column:
     return missing_as_null(_unquote(F.get(fields, index)))
 
 
-def is_regular(record: Column, width: int) -> Column:
-    """Whether a record has at most `width` fields and quotes only as RFC 4180 allows, so any parser agrees on it."""
-    field = rf'(?>"{_QUOTED_BODY}"|[^,"]*)'
-    return record.rlike(rf"\A{field}(?:,{field}){{0,{width - 1}}}+\z")
+def is_regular(text: Column, width: int, line_breaks: bool) -> Column:
+    """Whether all parsers agree on a text, whose values may or may not have `line_breaks`.
+
+    Its records must have at most `width` fields, quotes only where RFC 4180 allows them, and more than white space.
+    """
+    inside = '(?>[^"]*)' if line_breaks else r'(?>[^"\r\n]*)'
+    field = rf'(?>"{inside}(?:""{inside})*+"|[^,"\r\n]*)'
+    record = rf"(?![\x00- &&[^\r\n]]++(?:[\r\n]|\z)){field}(?:,{field}){{0,{width - 1}}}+"
+    return text.rlike(rf"\A{record}(?:[\r\n]{record})*+\z")
 
 
 def read_problem(header_width: Column, widest: Column, unclosed: Column) -> Column:

@@ -45,26 +45,28 @@ def data_notes(
     return method.unionByName(fingerprint_inputs(spark, data_dir, names))
 
 
+def _few_lines(rows: DataFrame) -> DataFrame:
+    """A table with a fixed handful of rows, computed once and kept in order."""
+    return literal_table(rows.sparkSession, rows.collect(), rows.schema.toDDL())
+
+
 def _write_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None, policy: Policy, input_format: str, output_format: str
 ) -> dict[str, DataFrame]:
     raw = feeds.read_feeds(spark, data_dir, input_format)
     prepared = (
-        conform.prepare_contacts(raw[layouts.CONTACTS].rows),
-        conform.prepare_registrations(raw[layouts.REGISTRATIONS].rows).select("row_no", "registrationid", "bbl"),
-        conform.prepare_lots(raw[layouts.LOTS].rows).select("row_no", *buildings.LOT_COLUMNS),
-        buildings.count_violations(conform.prepare_violations(raw[layouts.VIOLATIONS].rows)),
+        conform.prepare_contacts(raw["contacts"]),
+        conform.prepare_registrations(raw["registrations"]).select("row_no", "registrationid", "bbl"),
+        conform.prepare_lots(raw["tax_lots"]).select("row_no", *buildings.LOT_COLUMNS),
+        buildings.count_violations(conform.prepare_violations(raw["violations"])),
     )
     contacts, registrations, lots, counts = run_together(spark, [partial(materialize, rows) for rows in prepared])
 
     def notes() -> DataFrame:
-        lines = data_notes(spark, data_dir, policy, input_format)
-        return literal_table(spark, lines.collect(), lines.schema.toDDL())
+        return _few_lines(data_notes(spark, data_dir, policy, input_format))
 
     def run_log() -> DataFrame:
-        inputs = [(audit.INPUT_METRICS[feed.table], table.row_count) for feed, table in raw.items()]
-        stages = audit.stage_counts(contacts, registrations, lots, policy).collect()
-        return literal_table(spark, inputs + stages, "metric string, row_count bigint")
+        return _few_lines(audit.input_counts(raw).union(audit.stage_counts(contacts, registrations, lots, policy)))
 
     def rankings() -> list[DataFrame]:
         table = materialize(buildings.building_table(contacts, registrations, lots, counts, policy))

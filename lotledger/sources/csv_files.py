@@ -1,22 +1,26 @@
 """Header CSV on disk, read with every value as text and by the same rules as delivered files.
 
-Spark's CSV source is not enough here. To honor line breaks inside quotes it reads each file in a
-single task, however large, and it accepts a cut-off file without a word. So files are read as text:
-small pieces whole, large ones in parallel splits whose lines are then put together into records.
-Spark's parser takes over from there, unless a record has stray quotes that it would read differently.
+Spark's CSV reader accepts a cut-off file or an over-wide record without a word, has rules of its own
+for stray quotes, and needs a single task per file to honor line breaks in values. So a file is first
+checked as text, in parallel chunks. Spark's reader takes it if it would read it rightly; otherwise
+the records come from those chunks.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions import csv_text
 from lotledger.operators.conform import unique_names
 from lotledger.sources.files import list_pieces
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_as_table
 
-WHOLE_PIECE_BYTES = 32 * 2**20
+# The largest piece that is left to a single task.
+WHOLE_PIECE_BYTES = 16 * 2**20
 
 
 class UnreadableFileError(ValueError):
@@ -26,165 +30,159 @@ class UnreadableFileError(ValueError):
         super().__init__(f"Cannot read {path}: {problem}")
 
 
-class CountedRows(NamedTuple):
-    rows: DataFrame
-    row_count: int
+class _Findings(NamedTuple):
+    headers: list[str]
+    is_regular: bool
+    has_line_breaks: bool
+    has_carriage_returns: bool
 
 
-def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIECE_BYTES) -> CountedRows:
+def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIECE_BYTES) -> DataFrame:
     """Check and read a file, or a folder of pieces that each start with the same header.
 
     Headers are normalized and missing tokens become null. `row_no` sorts in file order: it is the
     file's own column of that name if there is one, and else the record's position.
     """
-    largest = max((piece.size for piece in list_pieces(spark, path)), default=0)
-    chunks = _whole_pieces(spark, path) if largest <= whole_piece_bytes else _split_pieces(spark, path)
-    records = chunks.select("*", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
-    records = records.withColumn("is_header", F.col("is_first") & (F.col("part") == 0))
-    headers, row_count, all_regular = _check(records, _header_width(chunks, path), path)
-
-    places = range(len(headers))
-    if all_regular:
-        fields = F.from_csv("record", ", ".join(f"c{place} string" for place in places), {"escape": '"'})
-        values = [csv_text.missing_as_null(F.col(f"fields.c{place}")) for place in places]
+    is_small = all(piece.size <= whole_piece_bytes for piece in list_pieces(spark, path))
+    chunks = _whole_pieces(spark, path) if is_small else _split_pieces(spark, path)
+    found = _check(chunks, path)
+    places = range(len(found.headers))
+
+    # Where values have line breaks, Spark's reader also knows only one kind of line ending.
+    can_span_lines = is_small and not found.has_carriage_returns
+    if found.is_regular and (can_span_lines or not found.has_line_breaks):
+        schema = ", ".join(f"c{place} string" for place in places)
+        records = _positioned(spark.read.csv(path, schema, header=True, escape='"', multiLine=found.has_line_breaks))
+        values = [csv_text.missing_as_null(F.col(f"c{place}")) for place in places]
     else:
-        fields = csv_text.split_fields(F.col("record"))
+        records = _records(chunks)
         values = [csv_text.value_at("fields", place) for place in places]
 
-    columns = {"row_no": F.struct("piece", "split", "line", "part")}
-    for name, value in zip(unique_names(headers), values):
+    columns = {"row_no": F.col("position")}
+    for name, value in zip(unique_names(found.headers), values):
         columns[name] = value.try_cast("bigint") if name == "row_no" else value
-    body = records.where(~F.col("is_header")).withColumn("fields", fields)
-    return CountedRows(body.select(*(value.alias(name) for name, value in columns.items())), row_count)
+    return records.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _header_width(chunks: DataFrame, path: str) -> int:
-    widths = chunks.where("is_first").select(csv_text.count_fields(csv_text.first_record("text")).alias("width"))
-    found = widths.dropna().first()
-    if found is None:
-        raise UnreadableFileError(path, "no header")
-    return found.width
+def write_csv(rows: DataFrame, path: str, records_per_piece: int = 50_000) -> None:
+    """Replace `path` with a folder of header CSV pieces, keeping white space, quotes and line breaks."""
+    rows.write.option("maxRecordsPerFile", records_per_piece).csv(
+        path,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
 
 
-def _check(records: DataFrame, width: int, path: str) -> tuple[list[str], int, bool]:
-    """In one pass: the headers, the number of other records and whether all are regular; or else an error."""
-    record = F.col("record")
-    problem = csv_text.read_problem(F.lit(width), csv_text.count_fields(record), csv_text.ends_in_quotes(record))
-    kinds = records.groupBy(
-        F.when(F.col("is_header"), record).alias("header"),
-        F.when(~csv_text.is_regular(record, width), F.struct(problem.alias("problem"), "piece")).alias("irregular"),
-    ).count()
+def _records(chunks: DataFrame) -> DataFrame:
+    parts = chunks.select("position", "is_first", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
+    return parts.where(~F.col("is_first") | (F.col("part") > 0)).select(
+        F.col("position").withField("part", F.col("part")).alias("position"),
+        "record",
+        csv_text.split_fields(F.col("record")).alias("fields"),
+    )
+
+
+def _check(chunks: DataFrame, path: str) -> _Findings:
+    """What decides how a file is read, or else an `UnreadableFileError`."""
+    text, header = F.col("text"), F.when(F.col("is_first"), csv_text.first_record("text"))
+    first = chunks.select(csv_text.count_fields(header).alias("width")).dropna().first()
+    if first is None:
+        raise UnreadableFileError(path, "no header")
+
+    form = F.when(csv_text.is_regular(text, first.width, line_breaks=False), "lines")
+    form = form.when(csv_text.is_regular(text, first.width, line_breaks=True), "records")
+    kinds = chunks.select(header.alias("header"), form.alias("form"), text.contains("\r").alias("returns")).distinct()
     headers = csv_text.header_names(csv_text.split_fields(F.col("header")))
-    found = kinds.agg(
-        F.min(headers).alias("headers"),
-        F.sum(F.when(F.isnull("header"), F.col("count")).otherwise(0)).alias("row_count"),
-        (F.count("irregular") == 0).alias("all_regular"),
-        F.when(F.min(headers) != F.max(headers), "its pieces have different headers")
-        .otherwise(F.min(F.concat("irregular.problem", F.lit(" in "), "irregular.piece")))
-        .alias("problem"),
+    differ, *findings = kinds.agg(
+        F.min(headers) != F.max(headers),
+        F.min(headers),
+        F.bool_and(F.isnotnull("form")),
+        F.bool_or(F.col("form") == "records"),
+        F.bool_or("returns"),
     ).first()
-    if found.problem:
-        raise UnreadableFileError(path, found.problem)
-    return found.headers, found.row_count, found.all_regular
-
-
-def _located(texts: DataFrame) -> DataFrame:
-    """Texts with the `piece`, `split` and `line` that put them in file order."""
-    return texts.select(
-        F.col("_metadata.file_name").alias("piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
+    if differ:
+        raise UnreadableFileError(path, "its pieces have different headers")
+
+    found = _Findings(*findings)
+    if not found.is_regular:
+        unclosed = csv_text.ends_in_quotes(F.col("record"))
+        problem = csv_text.read_problem(F.lit(first.width), F.array_size("fields"), unclosed)
+        if fault := _records(chunks).agg(F.min(F.concat(problem, F.lit(" in "), "position.piece"))).first()[0]:
+            raise UnreadableFileError(path, fault)
+    return found
+
+
+def _positioned(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a file scan the `position` that puts them in file order."""
+    piece, split = F.col("_metadata.file_name").alias("piece"), F.col("_metadata.file_block_start").alias("split")
+    return scan.withColumn("position", F.struct(piece, split, F.monotonically_increasing_id().alias("line")))
 
 
 def _whole_pieces(spark: SparkSession, path: str) -> DataFrame:
-    pieces = _located(spark.read.text(path, wholetext=True))
-    return pieces.withColumns({"text": csv_text.without_byte_order_mark(F.col("text")), "is_first": F.lit(True)})
+    """Chunks: each a `text` of whole records with its `position`, and `is_first` if it has its piece's header."""
+    text = csv_text.without_byte_order_mark(F.col("value")).alias("text")
+    return _positioned(spark.read.text(path, wholetext=True)).select("position", F.lit(True).alias("is_first"), text)
 
 
-def _ends_in_quotes(rows_so_far: WindowSpec, starts_in_quotes: Column) -> Column:
-    """Whether a quoted field is open after each row, given how the row ends from either start.
+def _blocks_of_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A file's text in blocks of some thousand lines, read in parallel and without a shuffle."""
 
-    A row that ends the same way from outside and from inside quotes settles the state. Any other
-    keeps or flips it. So the state is the last settled one, changed by the flips since.
-    """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    odd_flips = F.count_if(from_outside & ~from_inside).over(rows_so_far) % 2 == 1
-    settled = F.last(F.when(from_outside == from_inside, from_outside != odd_flips), ignorenulls=True)
-    return F.coalesce(settled.over(rows_so_far), starts_in_quotes) != odd_flips
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_split = pa.table(batch).group_by(["piece", "split"], use_threads=False)
+            blocks = by_split.aggregate([("line", "min"), ("value", "list")])
+            columns = [blocks["piece"], blocks["split"], blocks["line_min"], pc.binary_join(blocks["value_list"], "\n")]
+            yield from pa.table(columns, batch.schema.names).to_batches()
 
+    lines = _positioned(spark.read.text(path, lineSep="\n")).select("position.*", "value")
+    blocks = lines.mapInArrow(join_lines, "piece string, split bigint, line bigint, value string")
+    return blocks.select(F.struct("piece", "split", "line").alias("position"), F.col("value").alias("text"))
 
-def _describe_splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it starts and ends inside quotes, and the line of the header if it has that."""
-    in_split = Window.partitionBy("piece", "split").orderBy("line")
-    in_piece = Window.partitionBy("piece").orderBy("split")
-    traced = lines.withColumn("is_filled", F.col("text").rlike(r"[^ \t\r]")).withColumns(
-        {"if_outside": _ends_in_quotes(in_split, F.lit(False)), "if_inside": _ends_in_quotes(in_split, F.lit(True))}
-    )
-    splits = traced.groupBy("piece", "split").agg(
-        F.max_by("if_outside", "line").alias("from_outside"),
-        F.max_by("if_inside", "line").alias("from_inside"),
-        F.max("if_outside").alias("has_line_break"),
-        F.min(F.when(F.col("is_filled"), F.col("line"))).alias("first_filled"),
-    )
-    return splits.withColumn("ends_open", _ends_in_quotes(in_piece, F.lit(False))).select(
-        *("piece", "split", "has_line_break"),
-        F.lag("ends_open", 1, False).over(in_piece).alias("starts_open"),
-        (F.col("ends_open") & F.lead("split").over(in_piece).isNull()).alias("unclosed"),
-        F.when(F.count("first_filled").over(in_piece) == 1, F.col("first_filled")).alias("header_line"),
-    )
 
+def _ends_in_quotes(blocks_so_far: WindowSpec) -> Column:
+    """Whether a quoted field is open after each block, given how the block ends from either start.
 
-def _join_parts(parts: DataFrame, *scope: str) -> DataFrame:
-    """Within `scope`, append every part that `starts_open` to the one before it."""
-    record = F.count_if(~F.col("starts_open")).over(Window.partitionBy(*scope).orderBy("split", "line"))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "is_first", "starts_open", "ends_open", "text")))
-    joined = parts.withColumn("record", record).groupBy(*scope, "record").agg(in_order.alias("parts"))
-    return joined.select(
-        "piece",
-        *(F.col("parts")[0][name].alias(name) for name in ("split", "line", "is_first", "starts_open")),
-        F.element_at("parts.ends_open", -1).alias("ends_open"),
-        F.array_join("parts.text", "\n").alias("text"),
-    )
+    A block that ends the same way from outside and from inside quotes settles the state. Any other
+    keeps or flips it. So the state is the last settled one, changed by the flips since.
+    """
+    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    odd_flips = F.count_if(from_outside & ~from_inside).over(blocks_so_far) % 2 == 1
+    settled = F.last(F.when(from_outside == from_inside, from_outside != odd_flips), ignorenulls=True)
+    return F.coalesce(settled.over(blocks_so_far), F.lit(False)) != odd_flips
 
 
 def _split_pieces(spark: SparkSession, path: str) -> DataFrame:
-    """Texts that each hold whole records. Lines are shuffled only if some value has a line break."""
-    text = F.col("text")
+    """Chunks of large files: blocks of lines, of which those that meet inside a quoted value are put together."""
     # Where Spark cuts a file depends on the executors it has at the time, so the cuts are pinned.
-    lines = materialize(_located(spark.read.text(path, lineSep="\n"))).withColumns(
-        {
-            "from_outside": csv_text.ends_in_quotes(text),
-            "from_inside": csv_text.ends_in_quotes(F.concat(F.lit('"'), text)),
-        }
+    blocks, text, position = materialize(_blocks_of_lines(spark, path)), F.col("text"), F.col("position")
+    in_piece = Window.partitionBy("position.piece").orderBy(position)
+    outline = blocks.select(
+        position,
+        csv_text.ends_in_quotes(text).alias("from_outside"),
+        csv_text.ends_in_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
+        text.rlike(r"[^ \t\r\n]").alias("is_filled"),
     )
-    splits = materialize(_describe_splits(lines))
-    has_line_break, cut_off = splits.agg(
-        F.max("has_line_break"), F.min(F.when(F.col("unclosed"), F.col("piece")))
-    ).first()
-    if cut_off:
-        raise UnreadableFileError(path, f"unclosed quote in {cut_off}")
-
-    lines = lines.join(splits, ["piece", "split"]).withColumn("is_first", F.equal_null("line", "header_line"))
-    if not has_line_break:
-        return lines
-    in_split = Window.partitionBy("piece", "split").orderBy("line")
-    traced = lines.withColumn("ends_open", _ends_in_quotes(in_split, F.col("starts_open"))).withColumn(
-        "starts_open", F.coalesce(F.lag("ends_open").over(in_split), "starts_open")
+    traced = outline.withColumn("ends_open", _ends_in_quotes(in_piece))
+    states = materialize_as_table(
+        traced.withColumn("starts_open", F.lag("ends_open", 1, False).over(in_piece)).select(
+            position,
+            (F.col("is_filled") & (F.count_if("is_filled").over(in_piece) == 1)).alias("is_first"),
+            (F.col("starts_open") | F.col("ends_open")).alias("is_part"),
+            F.count_if(~F.col("starts_open")).over(in_piece).alias("chunk"),
+            (F.col("ends_open") & F.lead(position).over(in_piece).isNull()).alias("unclosed"),
+        )
     )
-    parts = materialize(_join_parts(traced, "piece", "split"))
-    crosses_splits = F.col("starts_open") | F.col("ends_open")
-    return parts.where(~crosses_splits).unionByName(_join_parts(parts.where(crosses_splits), "piece"))
-
-
-def write_csv(rows: DataFrame, path: str, records_per_piece: int = 50_000) -> None:
-    """Replace `path` with a folder of header CSV pieces, keeping white space, quotes and line breaks."""
-    rows.write.option("maxRecordsPerFile", records_per_piece).csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    if cut_off := states.where("unclosed").first():
+        raise UnreadableFileError(path, f"unclosed quote in {cut_off.position.piece}")
+
+    placed = blocks.join(states, "position")
+    joined = placed.where("is_part").groupBy("position.piece", "chunk").agg(
+        F.min(position).alias("position"),
+        F.bool_or("is_first").alias("is_first"),
+        F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))["text"], "\n").alias("text"),
     )
+    columns = ["position", "is_first", "text"]
+    return placed.where(~F.col("is_part")).select(*columns).union(materialize(joined.select(*columns)))

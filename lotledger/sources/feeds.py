@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.sources.csv_files import CountedRows, read_csv, write_csv
+from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.files import exists
 from lotledger.sources.layouts import FEEDS, Feed
 from lotledger.sources.tables import literal_table
@@ -27,27 +27,26 @@ def feed_name(feed: Feed, file_format: str) -> str:
     return {"csv": feed.file_name, "parquet": f"{feed.table}.parquet"}[file_format]
 
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed, file_format: str = "csv") -> CountedRows:
+def read_feed(spark: SparkSession, folder: str, feed: Feed, file_format: str = "csv") -> DataFrame:
     """One raw feed. An optional feed that is absent has no rows."""
     path = f"{folder}/{feed_name(feed, file_format)}"
     if not feed.required and not exists(spark, path):
-        return CountedRows(literal_table(spark, [], "row_no bigint"), 0)
+        return literal_table(spark, [], "row_no bigint")
     if file_format == "csv":
         return read_csv(spark, path)
     rows = spark.read.parquet(path)
-    if "row_no" not in rows.columns:
-        rows = rows.withColumn("row_no", F.struct("_metadata.file_name", "_metadata.row_index"))
-    return CountedRows(rows, rows.count())
+    position = F.struct("_metadata.file_name", "_metadata.row_index")
+    return rows if "row_no" in rows.columns else rows.withColumn("row_no", position)
 
 
-def read_feeds(spark: SparkSession, folder: str, file_format: str = "csv") -> dict[Feed, CountedRows]:
-    """All four raw feeds. One `FileNotFoundError` names every required one that is absent."""
+def read_feeds(spark: SparkSession, folder: str, file_format: str = "csv") -> dict[str, DataFrame]:
+    """The four raw feeds by table name. One `FileNotFoundError` names every required one that is absent."""
     required = [feed_name(feed, file_format) for feed in FEEDS if feed.required]
     missing = [name for name in required if not exists(spark, f"{folder}/{name}")]
     if missing:
         raise FileNotFoundError(f"{folder} lacks required inputs: {', '.join(missing)}")
-    readers = [partial(read_feed, spark, folder, feed, file_format) for feed in FEEDS]
-    return dict(zip(FEEDS, run_together(spark, readers)))
+    readers = {feed.table: partial(read_feed, spark, folder, feed, file_format) for feed in FEEDS}
+    return dict(zip(readers, run_together(spark, readers.values())))
 
 
 def first_rows(source: DataFrame, limit: int) -> DataFrame:
@@ -90,7 +89,7 @@ def land_feed(
     else:
         kept.write.parquet(path, mode="overwrite")
 
-    landed_rows = read_feed(spark, folder, feed, file_format).row_count
+    landed_rows = read_feed(spark, folder, feed, file_format).count()
     if landed_rows != min(source_rows, feed.row_cap):
         raise OSError(f"{path} holds {landed_rows} rows of {source_rows}, under a cap of {feed.row_cap}")
     return source_rows, landed_rows

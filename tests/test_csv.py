@@ -8,6 +8,8 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.functions.csv_text import MISSING_TOKENS
 from lotledger.operators.deliveries import Deliveries
@@ -16,7 +18,7 @@ from lotledger.sources.csv_files import WHOLE_PIECE_BYTES, UnreadableFileError,
 from lotledger.sources.digests import WHOLE_FILE_BYTES, fingerprint_inputs
 from lotledger.sources.reports import replace_table
 from lotledger.sources.tables import SCHEMAS, literal_table
-from tests.support import bag, sample_dir, table_rows
+from tests.support import bag, plan_of, sample_dir, table_rows
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_piece_bytes", [WHOLE_PIECE_BYTES, 0], ids=["whole", "split"])
 AWKWARD_VALUES = [
@@ -39,6 +41,10 @@ def parse(text: str) -> list[list[str | None]] | None:
     return [header, *([None if value in MISSING_TOKENS else value for value in row] for row in padded)]
 
 
+def as_parsed(rows: DataFrame) -> list[list[str | None]]:
+    return [rows.columns[1:], *(list(row)[1:] for row in rows.orderBy("row_no").collect())]
+
+
 def jumble(chance: random.Random, length: int) -> str:
     return "".join(
         chance.choices(['"', '"', '""', ",", "\n", "\n", "\r", "\r\n", " ", "\t", "a", "NA", "\\", "é"], k=length)
@@ -91,11 +97,56 @@ def test_a_file_cut_into_splits_reads_like_the_whole(spark, configure, tmp_path,
     parts = (jumble(chance, 30) + "\n" for _ in range(120))
     text = header + "".join(part for part in parts if parse(header + part)) + '"' + "long\n" * 60 + '",end'
     (tmp_path / "feed.csv").write_bytes(text.encode())
-    configure({"spark.sql.files.maxPartitionBytes": 50 + seed})
+    configure({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 1 + seed})
+    assert as_parsed(read_csv(spark, str(tmp_path / "feed.csv"), whole_piece_bytes=0)) == parse(text)
+
+
+@WHOLE_OR_SPLIT
+@pytest.mark.parametrize(
+    ("text", "by_spark"),
+    [
+        ('\N{BYTE ORDER MARK}\r\n"a",b\r\n1\r\r"x,""",\\\n#,NA', "always"),
+        ('a\n""\n\n""', "always"),
+        ('\N{BYTE ORDER MARK}\n\n"a\nb",c\n"1\n\n \n", \n\n,\n"\\"\n', "if small"),
+        ('a\n""\n"\n"\n\n""', "if small"),
+        ('a,b\r\n"1\r\n2",3\n', "never"),
+        ("a,b\n \t\n\x1c\n", "never"),
+        ('a,b\n5" pipe,"x"y\n', "never"),
+    ],
+)
+def test_spark_reads_just_the_files_that_it_reads_rightly(spark, tmp_path, text, by_spark, whole_piece_bytes):
+    (tmp_path / "feed.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path / "feed.csv"), whole_piece_bytes)
+    assert as_parsed(rows) == parse(text)
+    expected = {"always": True, "if small": whole_piece_bytes > 0, "never": False}[by_spark]
+    assert ("FileScan csv" in plan_of(rows)) == expected
+
+
+@pytest.mark.parametrize(("in_values", "endings"), [("", ["\n", "\r", "\r\n"]), ("\n", ["\n", "\n\n"])])
+def test_regular_jumbles_read_the_same_through_spark(spark, tmp_path, in_values, endings):
+    chance, expected = random.Random(0), [["a", "b", "c"]]
+
+    def field() -> str:
+        value = "".join(chance.choices(f'"",, \t#\\\0é{in_values}', k=chance.randrange(5)))
+        is_plain = value.strip(" \t\0") and not set(value) & set('",\n') and chance.random() < 0.8
+        return value if is_plain else '"' + value.replace('"', '""') + '"'
+
+    for number in range(100):
+        records = [",".join(field() for _ in range(chance.randint(1, 3))) for _ in range(20)]
+        text = "a,b,c" + "".join(chance.choice(endings) + record for record in records)
+        (tmp_path / f"{number:03}.csv").write_bytes(text.encode())
+        expected += parse(text)[1:]
+    rows = read_csv(spark, str(tmp_path))
+    assert "FileScan csv" in plan_of(rows) and as_parsed(rows) == expected
+
 
-    rows, row_count = read_csv(spark, str(tmp_path / "feed.csv"), whole_piece_bytes=0)
-    assert [rows.columns[1:], *(list(row)[1:] for row in rows.orderBy("row_no").collect())] == parse(text)
-    assert row_count == len(parse(text)) - 1
+def test_a_huge_file_with_line_breaks_is_not_left_to_one_task(spark, configure, tmp_path):
+    text = "a,b\n" + "".join(f'{number},"two\nlines"\n' for number in range(300))
+    (tmp_path / "feed.csv").write_text(text)
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    rows = read_csv(spark, str(tmp_path), whole_piece_bytes=0)
+    assert as_parsed(rows) == parse(text)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
 
 
 @WHOLE_OR_SPLIT
@@ -103,7 +154,7 @@ def test_pieces_are_read_in_name_order(spark, configure, tmp_path, whole_piece_b
     (tmp_path / "a.csv").write_text("n\n0\nn\n")
     (tmp_path / "b.csv").write_text(" N\r\n" + "".join(f"{number}\r\n" for number in range(1, 99)))
     configure({"spark.sql.files.maxPartitionBytes": 64})
-    rows = read_csv(spark, str(tmp_path), whole_piece_bytes).rows
+    rows = read_csv(spark, str(tmp_path), whole_piece_bytes)
     assert [row.n for row in rows.repartition(3).orderBy("row_no").collect()] == ["0", "n", *map(str, range(1, 99))]
 
 
@@ -131,7 +182,7 @@ def test_written_feeds_keep_their_values(spark, tmp_path, whole_piece_bytes):
     write_csv(
         literal_table(spark, rows, "first string, row_no bigint, last string"), str(tmp_path), records_per_piece=5
     )
-    assert bag(read_csv(spark, str(tmp_path), whole_piece_bytes).rows.select("first", "row_no", "last")) == bag(rows)
+    assert bag(read_csv(spark, str(tmp_path), whole_piece_bytes).select("first", "row_no", "last")) == bag(rows)
 
 
 def test_csv_reports_keep_their_values(spark, tmp_path):

@@ -237,7 +237,7 @@ def test_landing_never_replaces_its_own_sources(spark, tmp_path):
 def test_feeds_landed_as_csv_are_ready_for_the_report(spark, dirty_dir, tmp_path):
     summary = reports.capped_ingest(spark, dirty_dir, str(tmp_path), "csv").collect()
     read_back = feeds.read_feeds(spark, str(tmp_path))
-    assert [row.source_rows for row in summary] == [table.rows.count() for table in read_back.values()]
+    assert [row.source_rows for row in summary] == [table.count() for table in read_back.values()]
 
 
 @pytest.mark.parametrize(("failures", "succeeds"), [(0, True), (8, True), (9, False)])
