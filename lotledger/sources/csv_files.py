@@ -21,6 +21,8 @@ from lotledger.workspace import materialize, materialize_as_table
 
 # The largest piece that is left to a single task.
 WHOLE_PIECE_BYTES = 16 * 2**20
+# Quotes in a value are doubled. Without the second option, Spark's reader drops a NUL that follows one.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 class UnreadableFileError(ValueError):
@@ -52,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
     can_span_lines = is_small and not found.has_carriage_returns
     if found.is_regular and (can_span_lines or not found.has_line_breaks):
         schema = ", ".join(f"c{place} string" for place in places)
-        records = _positioned(spark.read.csv(path, schema, header=True, escape='"', multiLine=found.has_line_breaks))
+        records = _positioned(spark.read.csv(path, schema, header=True, multiLine=found.has_line_breaks, **QUOTING))
         values = [csv_text.missing_as_null(F.col(f"c{place}")) for place in places]
     else:
         records = _records(chunks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.buildings import ROW_NUMBERS
 from lotledger.policy import Policy
-from lotledger.sources.csv_files import write_csv
+from lotledger.sources.csv_files import QUOTING, write_csv
 from lotledger.workspace import run_together
 
 UNSCORED_REPORT = "unscored"
@@ -86,7 +86,7 @@ def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> D
     reader = rows.sparkSession.read.schema(rows.schema)
     if file_format == "csv":
         write_csv(rows, path)
-        texts = reader.csv(path, header=True, escape='"', multiLine=True, lineSep="\n")
+        texts = reader.csv(path, header=True, multiLine=True, lineSep="\n", **QUOTING)
         return texts.fillna("")
     rows.write.format(file_format).mode("overwrite").save(path)
     return reader.format(file_format).load(path)

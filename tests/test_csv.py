@@ -22,7 +22,7 @@ from tests.support import bag, plan_of, sample_dir, table_rows
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_piece_bytes", [WHOLE_PIECE_BYTES, 0], ids=["whole", "split"])
 AWKWARD_VALUES = [
-    "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0"
+    "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0", '"\0'
 ]
 
 
@@ -111,6 +111,7 @@ def test_a_file_cut_into_splits_reads_like_the_whole(spark, configure, tmp_path,
         ('a\n""\n"\n"\n\n""', "if small"),
         ('a,b\r\n"1\r\n2",3\n', "never"),
         ("a,b\n \t\n\x1c\n", "never"),
+        ('a,b\n"é""\0",\0\n', "always"),
         ('a,b\n5" pipe,"x"y\n', "never"),
     ],
 )
