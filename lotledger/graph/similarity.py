@@ -1,6 +1,4 @@
-"""Pairs of similar texts. Texts meet only in small buckets; a crowded bucket is refined, never cut off."""
-
-from itertools import combinations
+"""Texts that are near copies of each other, by MinHash. A crowded bucket is refined, never cut off."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,82 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import jaccard, trigrams
-from lotledger.operators.relational import join_on, spread, union_all
+from lotledger.operators.relational import join_on, spread
 from lotledger.workspace import materialize, materialize_as_table
 
-MAX_EDITS = 2
-SEGMENTS = 4
-BUCKET_SIZE = 16
-
-
-def _cut(items: DataFrame, stored_only: bool = False) -> DataFrame:
-    """Take each possible pair of segments out of each `text`, and refine its `bucket` by what remains.
-
-    `size` is the length of the texts stored in the bucket, which fixes where segments lie. An item
-    that is longer, or whose middle is shifted by an insertion or deletion, only probes its bucket.
-    The two segments become the item's new text.
-    """
-    ways = [
-        f"named_struct('first', {first}, 'second', {second}, 'shift', {shift})"
-        for first, second in combinations(range(SEGMENTS), 2)
-        for shift in ((0,) if stored_only or second == first + 1 else range(-1, MAX_EDITS + 1))
-    ]
-    text, size, shift, extra = F.col("text"), F.col("size"), F.col("shift"), F.col("extra")
-
-    def border(segment: Column) -> Column:
-        return (size * segment / SEGMENTS).cast("int")
-
-    def between(start: Column | int, end: Column) -> Column:
-        return F.substring(text, start + 1, end - start)
-
-    first, second = F.col("first"), F.col("second")
-    head_end, middle_start = border(first), border(first + 1) + shift
-    middle_end, tail_start = border(second) + shift, border(second + 1) + extra
-    remains = between(0, head_end), between(middle_start, middle_end), between(tail_start, size + extra)
-    taken_out = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
-
-    cuts = items.withColumn("extra", F.length(text) - size).select("*", F.inline(F.expr(f"array({', '.join(ways)})")))
-    within_edits = F.abs(shift) + F.abs(extra - shift) <= MAX_EDITS
-    return cuts.where(within_edits & (head_end <= middle_start) & (middle_end <= tail_start)).select(
-        "key",
-        (F.col("is_stored") & (shift == 0)).alias("is_stored"),
-        F.xxhash64("bucket", size, first, second, *remains).alias("bucket"),
-        taken_out.alias("text"),
-        (middle_start - head_end + tail_start - middle_end - extra).alias("size"),
-    )
-
-
-def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Every pair `key_a` < `key_b` of distinct `key` values within an edit `distance` of two. Exact.
-
-    Two edits touch at most two of a text's four segments, so such a pair agrees in the other two
-    (after Li, Deng, Wang and Feng, PassJoin, 2011). Common endings like 'managementllc' still crowd
-    their buckets. There the segments taken out must be within two edits themselves, so the same
-    step is repeated on them, halving their length, until every bucket is small.
-    """
-    key = F.col("key")
-    sizes = F.sequence(F.greatest(F.length(key) - MAX_EDITS, F.lit(0)), F.length(key))
-    items = materialize(spread(keys.select(key), "key")).withColumn("size", F.explode(sizes))
-    items = items.withColumns({"text": key, "bucket": F.lit(0), "is_stored": F.col("size") == F.length(key)})
-
-    candidates = []
-    while True:
-        probes, stored = _cut(items), _cut(items.where("is_stored"), stored_only=True)
-        # Stored texts this short are all within two edits of each other, so nothing is left to refine.
-        counts = stored.where(F.col("size") > MAX_EDITS).groupBy("bucket").count()
-        crowded = materialize_as_table(counts.where(F.col("count") > bucket_size).select("bucket"))
-        settled = join_on(stored.select("bucket", key.alias("other")), crowded, ["bucket"], "left_anti")
-        # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
-        candidates.append(join_on(probes, settled.hint("merge"), ["bucket"]).select(key, "other"))
-        if crowded.isEmpty():
-            break
-        items = materialize(join_on(probes, crowded, ["bucket"], "left_semi").distinct())
-
-    pairs = union_all(candidates).where(key != F.col("other")).select(
-        F.least(key, "other").alias("key_a"), F.greatest(key, "other").alias("key_b")
-    )
-    distance = F.levenshtein("key_a", "key_b", MAX_EDITS)
-    return pairs.where(distance > 0).distinct().withColumn("distance", distance)
+# Keeps a pair that lies exactly on a threshold from being lost to floating point.
+ROUNDING_SLACK = 1e-9
 
 
 def _band_buckets(gram_hashes: Column, bands: int, rows_per_band: int) -> Column:
@@ -102,48 +29,71 @@ def _band_buckets(gram_hashes: Column, bands: int, rows_per_band: int) -> Column
     return buckets(gram_hashes)
 
 
-def _rare_gram_pairs(entries: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of one `bucket` that share a rare gram early enough to reach `threshold`; none is lost.
+def _item(gram_hashes: Column) -> Column:
+    """A `text` with its number of grams, and 128 bits of which each gram has flipped one."""
+
+    def word(parity: int) -> Column:
+        own = F.filter(gram_hashes, lambda value: value.bitwiseAND(1) == parity)
+        one = F.lit(1).cast("bigint")
+        bits = F.transform(own, lambda value: F.call_function("shiftleft", one, F.shiftright(value, 58).cast("int")))
+        return F.reduce(bits, one - 1, lambda flipped, bit: flipped.bitwiseXOR(bit))
+
+    return F.struct(F.array_size(gram_hashes).alias("size"), "text", word(0).alias("even"), word(1).alias("odd"))
+
+
+def _plausible(met: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of items `smaller`, `larger` whose bits do not already prove that too many grams differ."""
+    smaller, larger = F.col("smaller"), F.col("larger")
+    differing = sum(F.bit_count(smaller[word].bitwiseXOR(larger[word])) for word in ("even", "odd"))
+    allowed = (smaller["size"] + larger["size"]) * ((1 - threshold) / (1 + threshold)) + ROUNDING_SLACK
+    texts = smaller["text"], larger["text"]
+    kept = met.where((differing <= allowed) & (smaller < larger))
+    return kept.select(F.least(*texts).alias("text_a"), F.greatest(*texts).alias("text_b"))
+
+
+def _meet_on_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
+    """The items of one `bucket` that share a rare gram early enough to reach `threshold`; no pair is lost.
 
     This is the prefix filter of Xiao, Wang, Lin and Yu (PPJoin, 2008). Boilerplate that crowds a
     bucket is common there, and so comes too late in the order to be joined on.
     """
-    grams = entries.select("text").distinct().withColumn("gram", F.explode(trigrams("text")))
+    size, text = F.col("item.size"), F.col("item.text")
+    grams = entries.select(text).distinct().withColumn("gram", F.explode(trigrams("text")))
     by_rarity = join_on(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("text").agg(
         F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
     )
-    size = F.array_size("grams")
+    ordered = materialize(entries.withColumn("text", text).join(by_rarity.hint("merge"), "text"))
 
     def prefixes(overlap_share: float, name: str) -> DataFrame:
-        length = size - F.ceil(size * overlap_share - 1e-9).cast("int") + 1
-        gram = F.explode(F.slice("grams", 1, length)).alias("gram")
-        return entries.join(by_rarity, "text").select("bucket", gram, F.struct(size.alias("size"), "text").alias(name))
+        length = size - F.ceil(size * overlap_share - ROUNDING_SLACK).cast("int") + 1
+        return ordered.select("bucket", F.explode(F.slice("grams", 1, length)).alias("gram"), F.col("item").alias(name))
 
     larger, smaller = prefixes(threshold, "larger"), prefixes(2 * threshold / (1 + threshold), "smaller")
-    met = join_on(larger, smaller, ["bucket", "gram"]).where(F.col("smaller") < F.col("larger"))
-    return met.select("larger.text", F.col("smaller.text").alias("other"))
+    return join_on(larger, smaller.hint("merge"), ["bucket", "gram"])
 
 
 def near_copies(
-    texts: DataFrame, threshold: float = 0.7, bands: int = 32, rows_per_band: int = 6, bucket_size: int = 64
+    texts: DataFrame, threshold: float = 0.7, bands: int = 32, rows_per_band: int = 6, bucket_size: int = 256
 ) -> DataFrame:
     """Pairs `text_a` < `text_b` of distinct `text` values whose trigrams reach a Jaccard `similarity`.
 
     MinHash bands propose the pairs and every one is then measured exactly. A pair with similarity s
     is found with probability 1 - (1 - s ** rows_per_band) ** bands: by default 98% at 0.7, more above.
     """
-    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
     usable = spread(texts.where(F.length("text") >= 3), "text")
-    hashed = materialize(usable.withColumn("buckets", _band_buckets(hashes, bands, rows_per_band)))
-    entries = hashed.select("text", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    shared = materialize_as_table(join_on(entries, sizes.hint("merge"), ["bucket"]))
-
-    small, crowded = shared.where(F.col("count") <= bucket_size), shared.where(F.col("count") > bucket_size)
-    met = small.join(small.select("bucket", F.col("text").alias("other")), "bucket").where("text < other")
-    pairs = met.select("text", "other").union(_rare_gram_pairs(crowded, threshold)).select(
-        F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
-    )
+    hashed = usable.withColumn("hashes", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
+    buckets = _band_buckets(F.col("hashes"), bands, rows_per_band)
+    items = materialize(hashed.select(_item(F.col("hashes")).alias("item"), buckets.alias("buckets")))
+    entries = items.select("item", F.explode("buckets").alias("bucket"))
+    sizes = materialize_as_table(entries.groupBy("bucket").count().where(F.col("count") > 1))
+
+    small = join_on(entries, sizes.where(F.col("count") <= bucket_size), ["bucket"], "left_semi")
+    met = small.toDF("smaller", "bucket").join(small.toDF("larger", "bucket").hint("merge"), "bucket")
+    pairs = _plausible(met, threshold)
+    crowded = sizes.where(F.col("count") > bucket_size)
+    if not crowded.isEmpty():
+        met = _meet_on_rare_grams(join_on(entries, crowded, ["bucket"], "left_semi"), threshold)
+        pairs = pairs.union(_plausible(met, threshold))
     # Without the checkpoint Spark would measure a pair once for every band in which it met.
-    measured = materialize(pairs.distinct()).withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b")))
+    measured = materialize(pairs.distinct().withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b"))))
     return measured.where(F.col("similarity") >= threshold)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import normalize_name
 from lotledger.graph.components import connected_components
-from lotledger.graph.similarity import typo_pairs
+from lotledger.graph.typos import typo_pairs
 from lotledger.models.matching import pair_features, profile
 from lotledger.operators.relational import join_on, keep_latest
 from lotledger.stores.tables import KeyedTable

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.rules import is_dense
 from lotledger.functions.text import address_key
-from lotledger.graph import communities, networks, partners, proximity, similarity
+from lotledger.graph import communities, networks, partners, proximity, similarity, typos
 from lotledger.operators import portfolios, scoring
 from lotledger.operators.relational import join_on
 from lotledger.plans.housing import Housing
@@ -22,7 +22,7 @@ def similar_manager_names(spark: SparkSession, data_dir: str, min_length: int =
     spellings = portfolios.spellings(Housing(spark, data_dir).named_contacts)
     counts = spellings.groupBy(F.col("name_key").alias("key")).agg(F.sum("contact_rows").alias("rows"))
     keys = materialize(counts).where(F.length("key") >= min_length)
-    pairs = similarity.typo_pairs(keys)
+    pairs = typos.typo_pairs(keys)
     for side in "ab":
         pairs = join_on(pairs, keys.toDF(f"key_{side}", f"rows_{side}"), [f"key_{side}"])
     return pairs

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.graph import communities, partners, proximity, similarity
+from lotledger.graph import communities, partners, proximity, similarity, typos
 from lotledger.graph.components import connected_components
 from lotledger.operators.outreach import greedy_cover
 from lotledger.plans import markets, networks, sql
@@ -222,7 +222,7 @@ def test_every_typo_pair_is_found(spark, bucket_size):
     stems = ["".join(chance.choices("abé𝒜", k=length)) for length in (1, 3, 8, 9, 10, 11, 23, 150)]
     stems += ["".join(chance.choices("abc", k=5)) + "managementllc" for _ in range(25)]
     keys = {mistype(chance, stem, edits) for stem in stems for edits in (0, 1, 1, 2, 2, 2, 3)}
-    found = similarity.typo_pairs(literal_table(spark, [(key,) for key in keys], "key string"), bucket_size)
+    found = typos.typo_pairs(literal_table(spark, [(key,) for key in keys], "key string"), bucket_size)
     assert bag(found) == bag(close_pairs(keys))
 
 
