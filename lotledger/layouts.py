@@ -5,6 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 
+def unique_names(headers: list[str]) -> list[str]:
+    """Headers in lower case and trimmed. Of equal ones the leftmost keeps the name."""
+    wanted = [header.lower().strip() or "_" for header in headers]
+    names: list[str] = []
+    for name in wanted:
+        taken = {*names, *wanted} if name in names else ()
+        while name in taken:
+            name += "_"
+        names.append(name)
+    return names
+
+
 @dataclass(frozen=True)
 class Role:
     """A column that the jobs need, named after its first alias.
@@ -88,3 +100,7 @@ VIOLATIONS = Feed("violations", "hpd_violations.csv", 1_200_000, optional_roles=
 FEEDS = (CONTACTS, REGISTRATIONS, LOTS, VIOLATIONS)
 FILE_NAMES = [feed.file_name for feed in FEEDS]
 REQUIRED_FILE_NAMES = [feed.file_name for feed in FEEDS if feed.required]
+
+# How a digest is labeled in the notes of a report, and what stands there for an absent file.
+DIGEST_PREFIX = "sha256:"
+ABSENT = "MISSING (optional)"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import clean_text, normalize_name
 from lotledger.operators.relational import join_on, keep_latest, union_all
-from lotledger.sources.tables import CONTACT_FIELDS
+from lotledger.schemas import CONTACT_FIELDS
+from lotledger.workspace import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 # Of a contact's updates the last in this order wins, whenever it arrived.
@@ -66,30 +67,29 @@ def movements(old: DataFrame, new: DataFrame) -> DataFrame:
 def history(raw_contacts: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of each contact with its period. `events` are valid updates, one per contact and time.
 
-    One window over a contact would put all of its changes into one task. So versions are numbered
-    within each hour, and a second window, over the contact's hours, links those together.
+    One window over a contact would put all of its changes into one task. So the events are cut into
+    even slices by a range sort and numbered within each, and a window over the slices links them.
     """
     originals = keep_latest(raw_contacts.where(F.col("contact_id").isNotNull()), ["contact_id"], ["row_no"])
-    moment = F.col("changed_at")
-    timeline = union_all([originals, events]).select(
-        *("contact_id", "changed_at", *CONTACT_FIELDS),
-        (~F.col("change_kind").eqNullSafe(DELETE)).alias("is_version"),
-        (F.unix_date(moment.cast("date")) * 24 + F.hour(moment)).alias("hour"),
-    )
-    by_hour = Window.partitionBy("contact_id").orderBy("hour")
-    hours = timeline.groupBy("contact_id", "hour").agg(
+    moment, is_version = F.col("changed_at"), ~F.col("change_kind").eqNullSafe(DELETE)
+    rows = union_all([originals, events]).select("contact_id", moment, *CONTACT_FIELDS, is_version.alias("is_version"))
+    timeline = materialize(rows.repartitionByRange("contact_id", moment).withColumn("slice", F.spark_partition_id()))
+
+    by_slice = Window.partitionBy("contact_id").orderBy("slice")
+    slices = timeline.groupBy("contact_id", "slice").agg(
         F.count_if("is_version").alias("versions"), F.min(moment).alias("first_change")
     )
-    links = hours.select(
-        *("contact_id", "hour"),
-        (F.sum("versions").over(by_hour) - F.col("versions")).alias("versions_before"),
-        F.lead("first_change").over(by_hour).alias("next_change"),
-    )
-    in_hour = Window.partitionBy("contact_id", "hour").orderBy(moment)
-    periods = join_on(timeline, links, ["contact_id", "hour"]).withColumns(
+    links = slices.select(
+        *("contact_id", "slice"),
+        F.sum("versions").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("versions_before"),
+        F.lead("first_change").over(by_slice).alias("next_change"),
+    ).dropna(how="all", subset=["versions_before", "next_change"])
+
+    in_slice = Window.partitionBy("contact_id", "slice").orderBy(moment)
+    periods = timeline.join(links, ["contact_id", "slice"], "left").withColumns(
         {
-            "version_no": (F.col("versions_before") + F.count_if("is_version").over(in_hour)).cast("int"),
-            "valid_to": F.coalesce(F.lead(moment).over(in_hour), "next_change"),
+            "version_no": (F.zeroifnull("versions_before") + F.count_if("is_version").over(in_slice)).cast("int"),
+            "valid_to": F.coalesce(F.lead(moment).over(in_slice), "next_change"),
         }
     )
     return periods.where("is_version").select(

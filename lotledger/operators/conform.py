@@ -6,11 +6,11 @@ Columns without a role, such as `row_no`, are carried through unchanged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger import layouts
 from lotledger.functions.keys import join_key_pieces, lot_key, normalize_zip
 from lotledger.functions.numbers import to_number
 from lotledger.functions.text import clean_text
-from lotledger.sources import layouts
-from lotledger.sources.layouts import Feed, Role
+from lotledger.layouts import Feed, Role
 
 
 class MissingColumnError(ValueError):
@@ -22,20 +22,8 @@ def column(header: str) -> Column:
     return F.col(f"`{header.replace('`', '``')}`")
 
 
-def unique_names(headers: list[str]) -> list[str]:
-    """Headers in lower case and trimmed. Of equal ones the leftmost keeps the name."""
-    wanted = [header.lower().strip() or "_" for header in headers]
-    names: list[str] = []
-    for name in wanted:
-        taken = {*names, *wanted} if name in names else ()
-        while name in taken:
-            name += "_"
-        names.append(name)
-    return names
-
-
 def normalize_headers(raw: DataFrame) -> DataFrame:
-    names = unique_names(raw.columns)
+    names = layouts.unique_names(raw.columns)
     return raw if names == raw.columns else raw.toDF(*names)
 
 

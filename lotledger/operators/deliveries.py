@@ -10,16 +10,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger import layouts
 from lotledger.functions import csv_text
 from lotledger.functions.keys import join_key_pieces
+from lotledger.layouts import ABSENT, DIGEST_PREFIX, FEEDS, FILE_NAMES, REQUIRED_FILE_NAMES, Feed, Role
 from lotledger.operators import conform, holdings
 from lotledger.operators.buildings import count_violations, target_lots
 from lotledger.operators.relational import join_on
 from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources import layouts
-from lotledger.sources.digests import ABSENT, DIGEST_PREFIX
-from lotledger.sources.layouts import FEEDS, FILE_NAMES, REQUIRED_FILE_NAMES, Feed, Role
 from lotledger.workspace import materialize
 
 FILE_COLUMNS = ("file_id", "delivery_id", "file_name", "received_at")
@@ -170,14 +169,11 @@ class Deliveries:
             .join(matched.groupBy("delivery_id").agg(F.count("*").alias("matches")), "delivery_id", "left")
             .withColumn("missing_file", missing_files(F.coalesce("present", F.array())))
         )
-        outcome = F.coalesce(
-            *(
-                F.when(F.array_size(fault) > 0, F.struct(F.lit(fault), F.sort_array(fault)))
-                for fault in ("missing_file", "unreadable", "missing_column")
-            ),
-            F.struct(F.when(F.col("matches").isNull(), "empty_join").otherwise("ok"), F.array().cast("array<string>")),
-        )
-        return checks.select("delivery_id", outcome["col1"].alias("verdict"), outcome["col2"].alias("problems"))
+        kinds = ("missing_file", "unreadable", "missing_column")
+        fault = F.coalesce(*(F.when(F.array_size(kind) > 0, kind) for kind in kinds))
+        verdict = F.coalesce(fault, F.when(F.isnull("matches"), "empty_join").otherwise("ok"))
+        problems = F.coalesce(*(F.when(F.array_size(kind) > 0, F.sort_array(kind)) for kind in kinds), F.array())
+        return checks.select("delivery_id", verdict.alias("verdict"), problems.alias("problems"))
 
     def managers(self, excluded_ids: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         """The manager roll-up of every delivery but the excluded, each from its own files alone."""

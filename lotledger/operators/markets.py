@@ -10,9 +10,8 @@ from lotledger.functions import rules
 from lotledger.functions.numbers import is_finite
 from lotledger.functions.text import contact_role, is_blank
 from lotledger.operators.buildings import with_violation_count
-from lotledger.operators.relational import join_on, keep_latest, union_all
+from lotledger.operators.relational import join_on, keep_latest, literal_table, union_all
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.tables import literal_table
 
 # Stands in a subtotal row for the columns that it totals over.
 TOTAL = "ALL"

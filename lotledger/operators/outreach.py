@@ -5,8 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import join_on
-from lotledger.sources.tables import literal_table
+from lotledger.operators.relational import join_on, literal_table
 from lotledger.workspace import materialize
 
 # The overlaps of this many managers fit into 2 ** SHORTLIST rows, however many lots there are.

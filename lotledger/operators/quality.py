@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from lotledger.functions import keys, rules
 from lotledger.functions.csv_text import MISSING_TOKENS
 from lotledger.functions.text import is_blank, normalize_name, trim
+from lotledger.layouts import LOT_KEY
 from lotledger.operators import conform
 from lotledger.operators.buildings import with_violation_count
-from lotledger.operators.relational import join_on, union_all
+from lotledger.operators.relational import join_on, literal_table, union_all
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.layouts import LOT_KEY
-from lotledger.sources.tables import literal_table
 
 KEYED_FEEDS = ("registrations", "tax_lots", "violations")
 

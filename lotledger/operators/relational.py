@@ -1,11 +1,14 @@
 """Joins, picks, ranks and percentiles that stay spread out when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lotledger.session import shuffle_partitions
 from lotledger.workspace import materialize, materialize_as_table
@@ -14,6 +17,13 @@ from lotledger.workspace import materialize, materialize_as_table
 _INDEX_BITS = 33
 
 
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a table. Going through Arrow makes them part of the plan, with a known size."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null matches null, keeping the key columns of `left`.
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.layouts import LOTS
 from lotledger.operators import scoring
 from lotledger.operators.buildings import LOT_COLUMNS
 from lotledger.operators.deliveries import Deliveries, fingerprints
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.layouts import LOTS
 from lotledger.sources.reports import replace_table
 from lotledger.sources.tables import read_table
 from lotledger.stores.tables import KeyedTable

@@ -17,9 +17,10 @@ from lotledger.operators.portfolios import (
     registered_lots,
     violations_per_lot,
 )
+from lotledger.operators.relational import literal_table
 from lotledger.operators.violations import current_states
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources.tables import literal_table, read_table
+from lotledger.sources.tables import read_table
 
 
 class Housing:

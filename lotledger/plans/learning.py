@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import is_blank
 from lotledger.models import descriptions, identities, lots, matching, segments
 from lotledger.models.training import Predictions
+from lotledger.operators.relational import literal_table
 from lotledger.operators.violations import current_states
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.reports import replace_table
-from lotledger.sources.tables import literal_table
 from lotledger.stores.tables import KeyedTable
 from lotledger.workspace import job_dir
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger import layouts
 from lotledger.operators import addresses, audit, conform, portfolios, quality, scoring
 from lotledger.operators.buildings import target_lots
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources import layouts
 from lotledger.sources.reports import replace_partitions
 from lotledger.workspace import job_dir, run_together
 

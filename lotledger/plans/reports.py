@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger import layouts
 from lotledger.operators import audit, buildings, conform, holdings, rollup, scoring
+from lotledger.operators.relational import literal_table
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.sources import feeds, layouts, reports
+from lotledger.sources import feeds, reports
 from lotledger.sources.digests import fingerprint_inputs
 from lotledger.sources.files import is_same_path
-from lotledger.sources.tables import literal_table
 from lotledger.workspace import job_dir, materialize, run_together
 
 

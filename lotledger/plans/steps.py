@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger import layouts
 from lotledger.functions import keys, numbers, rules, text
 from lotledger.operators import audit, buildings, rollup, scoring
 from lotledger.operators.deliveries import missing_files
 from lotledger.operators.relational import join_on, union_all
 from lotledger.plans.housing import Housing
-from lotledger.sources import layouts
 from lotledger.workspace import materialize
 
 # Reading delivered files

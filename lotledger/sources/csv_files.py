@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotledger.functions import csv_text
-from lotledger.operators.conform import unique_names
+from lotledger.layouts import unique_names
 from lotledger.sources.files import list_pieces
 from lotledger.workspace import materialize, materialize_as_table
 

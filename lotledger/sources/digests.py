@@ -7,13 +7,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import union_all
+from lotledger.layouts import ABSENT, DIGEST_PREFIX
+from lotledger.operators.relational import literal_table, union_all
 from lotledger.sources.files import Entry, list_pieces
-from lotledger.sources.tables import literal_table
-
-# How a digest is labeled in the notes of a report, and what stands there for an absent file.
-DIGEST_PREFIX = "sha256:"
-ABSENT = "MISSING (optional)"
 
 WHOLE_FILE_BYTES = 128 * 2**20
 

@@ -9,10 +9,10 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.layouts import FEEDS, Feed
+from lotledger.operators.relational import literal_table
 from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.files import exists
-from lotledger.sources.layouts import FEEDS, Feed
-from lotledger.sources.tables import literal_table
 from lotledger.workspace import run_together
 
 RETRIES = 8

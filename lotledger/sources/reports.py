@@ -68,7 +68,9 @@ def report_tables(
 ) -> dict[str, DataFrame]:
     """The eight tables of the two reports, under their headers, by their paths in the output folder."""
     notes, run_log = notes.toDF("Key", "Value").coalesce(1), run_log.toDF("Metric", "Value").coalesce(1)
-    buildings = buildings.drop(*ROW_NUMBERS).withColumnsRenamed(BUILDING_HEADERS)
+    # A feed's own row numbers are worth reporting, positions within its files are not.
+    positions = [name for name, kind in buildings.dtypes if name in ROW_NUMBERS and kind.startswith("struct")]
+    buildings = buildings.drop(*positions).withColumnsRenamed(BUILDING_HEADERS)
     return {
         f"{UNSCORED_REPORT}/Data_Notes": notes,
         f"{UNSCORED_REPORT}/Run_Log": run_log,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import changes
 from lotledger.operators.relational import join_on
-from lotledger.sources.tables import CONTACT_FIELDS_SCHEMA, SCHEMAS
+from lotledger.schemas import CONTACT_FIELDS_SCHEMA, SCHEMAS
 from lotledger.stores.tables import KeyedTable, StoredTable
 from lotledger.workspace import run_together
 

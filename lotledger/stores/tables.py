@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.relational import join_on, keep_latest, union_all
+from lotledger.operators.relational import join_on, keep_latest, literal_table, union_all
 from lotledger.sources.files import exists, list_entries
-from lotledger.sources.tables import literal_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 

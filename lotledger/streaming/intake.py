@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.layouts import FILE_NAMES, REQUIRED_FILE_NAMES, VIOLATIONS
 from lotledger.operators.deliveries import file_digests, latest_of_file, missing_files
 from lotledger.operators.relational import join_on
-from lotledger.sources.layouts import FILE_NAMES, REQUIRED_FILE_NAMES, VIOLATIONS
 from lotledger.stores.tables import KeyedTable, StoredTable
 from lotledger.streaming.runner import for_each_batch
 from lotledger.workspace import materialize

@@ -1,13 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import build_session
-from lotledger.sources.tables import SCHEMAS
+from lotledger.__main__ import JOBS
+from lotledger.schemas import SCHEMAS
+from lotledger.workspace import materialize
 from tests.dirty_data import dirty_tables
-from tests.support import write_table
+from tests.support import sample_dir, write_table
 
 # Every example is a Spark job over a whole list of values, so a few go a long way.
 settings.register_profile(
@@ -18,7 +21,12 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    sizing = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
+    session = build_session("local[*]", sizing)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -53,3 +61,21 @@ def empty_dir(tmp_path_factory) -> str:
     for table in SCHEMAS:
         write_table(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folders(dirty_dir, empty_dir) -> dict[str, str]:
+    return {"dirty": dirty_dir, "empty": empty_dir, "sample": sample_dir("sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark, folders):
+    """The jobs of a module's tests, by `name` and `tables`. A small job uses one core, so several run at once."""
+
+    def run(name: str, tables: str) -> DataFrame:
+        return materialize(JOBS[name](spark, folders[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)

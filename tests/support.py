@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.plans import sql
-from lotledger.sources.tables import SCHEMAS
+from lotledger.schemas import SCHEMAS
 
 SQL_TYPES = {
     "VARCHAR": "string",

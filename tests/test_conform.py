@@ -1,9 +1,9 @@
 import pytest
 
+from lotledger import layouts
 from lotledger.operators import conform
+from lotledger.operators.relational import literal_table
 from lotledger.plans import ranking
-from lotledger.sources import layouts
-from lotledger.sources.tables import literal_table
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_keywords_pick_the_leftmost_header():
 
 
 def test_equal_headers_get_names_of_their_own():
-    assert conform.unique_names([" Zip ", "ZIP", "zip_", "", "Land Use"]) == ["zip", "zip__", "zip_", "_", "land use"]
+    assert layouts.unique_names([" Zip ", "ZIP", "zip_", "", "Land Use"]) == ["zip", "zip__", "zip_", "_", "land use"]
 
 
 def test_lots_with_odd_headers_and_no_optional_columns(one_row):

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.csv_text import MISSING_TOKENS
 from lotledger.operators.deliveries import Deliveries
+from lotledger.operators.relational import literal_table
 from lotledger.plans import deliveries
+from lotledger.schemas import SCHEMAS
 from lotledger.sources.csv_files import WHOLE_PIECE_BYTES, UnreadableFileError, read_csv, write_csv
 from lotledger.sources.digests import WHOLE_FILE_BYTES, fingerprint_inputs
 from lotledger.sources.reports import replace_table
-from lotledger.sources.tables import SCHEMAS, literal_table
 from tests.support import bag, plan_of, sample_dir, table_rows
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("whole_piece_bytes", [WHOLE_PIECE_BYTES, 0], ids=["whole", "split"])
 AWKWARD_VALUES = [
-    "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0", '"\0'
+    "plain", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\",
+    "two\nlines", "\r", "a\r\n\r\nb", "#1", "𝒜é", "\0", '"\0'
 ]
 
 

@@ -9,13 +9,13 @@ FIXED_ROWS = {
     "capped_ingest": 4, "data_notes": 12, "run_log": 8, "join_guard": 1, "feed_profile": 20, "unit_range_sweep": 9,
     "approx_key_overlap": 3, "housing_stock_totals": 1,
 }
+UNGUARDED_JOBS = [name for name, job in JOBS.items() if job.__module__ != steps.__name__ and name not in GUARDED]
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if job.__module__ != steps.__name__ and name not in GUARDED]
-)
-def test_jobs_run_on_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", UNGUARDED_JOBS)
+def test_jobs_run_on_empty_tables(started_jobs, name, tables):
     # The longest of no values is null by definition.
-    rows = JOBS[name](spark, empty_dir).drop("max_length").collect()
+    rows = started_jobs[name, tables].result().drop("max_length").collect()
     assert len(rows) == FIXED_ROWS.get(name, 0)
     assert all(value is not None for row in rows for value in row)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators import sketches
+from lotledger.operators.relational import literal_table
 from lotledger.plans import estimates
-from lotledger.sources.tables import literal_table
 from tests.support import query, sample_dir, table_rows
 
 

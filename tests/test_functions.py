@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger import Neighborhood, Policy
 from lotledger.functions import keys, numbers, rules, text
-from lotledger.sources.tables import literal_table
+from lotledger.operators.relational import literal_table
 
 KEY_LIKE_TEXTS = st.lists(st.text("0019.-+ \n\x1cE５a\N{NO-BREAK SPACE}", max_size=14), min_size=100, max_size=100)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from lotledger.graph import communities, partners, proximity, similarity, typos
 from lotledger.graph.components import connected_components
 from lotledger.operators.outreach import greedy_cover
+from lotledger.operators.relational import literal_table
 from lotledger.plans import markets, networks, sql
-from lotledger.sources.tables import literal_table
 from tests.support import MANY_PARTITIONS, bag, connect, query, sample_dir
 
 

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.models import descriptions, lots, matching, segments
+from lotledger.operators.relational import literal_table
 from lotledger.plans import learning, quality
 from lotledger.plans.housing import Housing
-from lotledger.sources.tables import literal_table
 from tests.support import bag, query, sample_dir, table_rows, write_table
 
 

@@ -43,6 +43,7 @@ def test_a_hot_registration_is_split_over_several_tasks(spark, configure):
     "name",
     [
         "building_table",
+        "contact_history",
         "manager_scores",
         "manager_scores_by_year",
         "top_managers_per_zip",

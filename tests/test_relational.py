@@ -4,8 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import exact_percentile, fan_out, join_on, keep_latest, with_rank
-from lotledger.sources.tables import literal_table
+from lotledger.operators.relational import exact_percentile, fan_out, join_on, keep_latest, literal_table, with_rank
 from tests.support import MANY_PARTITIONS, bag, final_plan
 
 

@@ -8,11 +8,12 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from lotledger import layouts
 from lotledger.__main__ import main
 from lotledger.operators.audit import KeyMismatchError
 from lotledger.operators.conform import MissingColumnError
 from lotledger.plans import ranking, reports
-from lotledger.sources import feeds, layouts
+from lotledger.sources import feeds
 from lotledger.sources.csv_files import UnreadableFileError
 from lotledger.sources.reports import MANAGER_HEADERS
 from tests.support import bag, sample_dir, table_rows

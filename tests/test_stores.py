@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lotledger.operators.relational import literal_table
 from lotledger.plans import deliveries, history, markets, quality, sql
 from lotledger.plans.housing import Housing
 from lotledger.policy import Policy
-from lotledger.sources.tables import SCHEMAS, literal_table, read_table
+from lotledger.schemas import SCHEMAS
+from lotledger.sources.tables import read_table
 from lotledger.stores.contacts import ContactStore, HistoryStore
 from lotledger.stores.ranking import RankingStore
 from lotledger.stores.tables import KeyedTable, StoredTable

@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotledger.plans import sql, streams
-from lotledger.sources.tables import SCHEMAS, stream_table
+from lotledger.schemas import SCHEMAS
+from lotledger.sources.tables import stream_table
 from lotledger.stores.tables import StoredTable
 from lotledger.streaming import intake, managers, runner, violations
 from tests.support import assert_matches_sql, bag, table_rows, write_table
