@@ -1,7 +1,9 @@
-"""Models of what inspectors write: how severe a violation is, and what kind of trouble it is."""
+"""Models of what inspectors write: how severe a violation is, and what kind of trouble it is.
+
+Inspectors repeat themselves. So both models work on distinct descriptions, weighted by their `count`.
+"""
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
@@ -11,50 +13,54 @@ from lotledger.models import training
 from lotledger.models.training import Predictions
 from lotledger.operators.relational import attach, fan_out, join_on
 from lotledger.operators.violations import CLASSES
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_as_table
 
 VOCABULARY_SIZE = 10_000
 WORDS_PER_TOPIC = 5
+STARTING_POINTS = 2000
 NO_TOPIC = "other"
 
 
-def _words(description: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(description, F.lit(""))), F.lit(r"\p{L}{2,}"), 0))
+def _words() -> Column:
+    text = F.lower(F.coalesce("description", F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0))
+
+
+def _word_list(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def _vocabulary(texts: DataFrame, max_rows: float = float("inf")) -> list[str]:
-    """The commonest `words` of weighted texts, without those in more than `max_rows` rows."""
+    """The commonest `words`, without those in more than `max_rows` rows."""
     counts = texts.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("rows"))
     common = counts.where(F.col("rows") <= max_rows).orderBy(F.desc("rows"), "word")
     return [row.word for row in common.take(VOCABULARY_SIZE)]
 
 
-def _vectorizer(vocabulary: list[str], output: str) -> CountVectorizerModel:
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol=output)
+def _with_vector(texts: DataFrame, vocabulary: list[str], name: str) -> DataFrame:
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol=name).transform(texts)
 
 
 def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
     """Predict every violation's class from the words of its description, by naive Bayes."""
-    grade, classes = F.col("violation_class"), F.lit(list(CLASSES))
+    grade = F.col("violation_class")
     label = F.when(grade.isin(*CLASSES), grade)
     use = training.used_for(label.isNotNull(), is_held_out)
-    examples = materialize(
-        current.select("violationid", label.alias("label"), use.alias("used_for"), _words("description").alias("words"))
-    )
-    # Inspectors repeat themselves, so the model is fitted to distinct texts with weights.
-    number = (F.array_position(classes, F.col("label")) - 1).alias("number")
-    train = materialize(training.rows_for(examples, training.TRAIN).groupBy("words", number).count())
+    examples = materialize(current.select("violationid", label.alias("label"), use.alias("used_for"), "description"))
+    taught = F.when(F.col("used_for") == training.TRAIN, F.col("label")).alias("taught")
+    texts = materialize(examples.groupBy("description", taught).count().withColumn("words", _words()))
+    train = texts.where(F.isnotnull("taught"))
 
-    predicted = examples.withColumn("predicted_class", F.lit(CLASSES[0]))
+    predicted = texts.withColumn("predicted_class", F.lit(CLASSES[0]))
     if vocabulary := _vocabulary(train):
-        vectorizer = _vectorizer(vocabulary, "features")
-        model = NaiveBayes(labelCol="number", weightCol="count").fit(vectorizer.transform(train))
-        # The model numbers just the classes that it has seen.
-        seen = [CLASSES[row.number] for row in sorted(train.select("number").distinct().collect())]
-        predicted = model.transform(vectorizer.transform(examples)).withColumn(
-            "predicted_class", F.get(F.lit(seen), F.col("prediction").cast("int"))
+        classes = F.lit(sorted(train.agg(F.collect_set("taught")).first()[0]))
+        numbered = train.withColumn("label", F.array_position(classes, F.col("taught")) - 1)
+        model = NaiveBayes(weightCol="count").fit(_with_vector(numbered, vocabulary, "features"))
+        predicted = model.transform(_with_vector(texts, vocabulary, "features")).withColumn(
+            "predicted_class", F.get(classes, F.col("prediction").cast("int"))
         )
-    rows = predicted.select("violationid", "label", "used_for", "predicted_class")
+    by_text = materialize_as_table(predicted.select("description", "predicted_class").distinct())
+    rows = join_on(examples, by_text, ["description"], "left").drop("description")
     is_right = (F.col("predicted_class") == F.col("label")).cast("double")
     quality = training.rows_for(rows, training.TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
@@ -71,41 +77,58 @@ def _topic_names(centers: list[np.ndarray], vocabulary: list[str]) -> list[str]:
     return [", ".join(sorted(words, key=lambda word: (-words[word], word))[:WORDS_PER_TOPIC]) for words in plainest]
 
 
-def assign_topics(current: DataFrame, topics: int = 32, max_word_share: float = 0.08) -> DataFrame:
-    """Each violation's `bbl` and `topic`: the leading words of its cluster of descriptions, by spherical k-means.
+def find_topics(violations: DataFrame, topics: int = 40, max_word_share: float = 0.08) -> DataFrame:
+    """Each distinct `description` with its `count` and its `topic`: the leading words of its k-means cluster.
 
     Words in more than `max_word_share` of all descriptions are taken as phrasing ('inspector found',
     'in the kitchen') rather than as a kind of trouble. A description with no other word has `NO_TOPIC`.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    words = F.array_except(_words("description"), stop_words)
-    described = materialize(current.select("violationid", "bbl", words.alias("words")))
-    texts = materialize(described.groupBy("words").count())
-    vocabulary = _vocabulary(texts, max_word_share * described.count())
+    words = F.array_except(_words(), _word_list(StopWordsRemover.loadDefaultStopWords("english")))
+    texts = materialize(violations.groupBy("description").count().withColumn("words", words))
+    total = texts.agg(F.sum("count")).first()[0] or 0
+    vocabulary = _vocabulary(texts, max_word_share * total)
     if not vocabulary:
-        return described.select("violationid", "bbl", F.lit(NO_TOPIC).alias("topic"))
-
-    encoder = PipelineModel([_vectorizer(vocabulary, "present"), Normalizer(inputCol="present", outputCol="features")])
-    has_topic = F.exists("words", lambda word: word.isin(vocabulary))
-    model = training.fit_clusters(encoder.transform(texts.where(has_topic)), topics, weight=F.col("count"))
-    names = _topic_names(model.clusterCenters(), vocabulary)
-    topic = F.when(has_topic, F.get(F.lit(names), F.col("prediction"))).otherwise(NO_TOPIC)
-    return model.transform(encoder.transform(described)).select("violationid", "bbl", topic.alias("topic"))
-
-
-def topic_profiles(portfolios: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Per manager and topic: its `violations`, their `share` of the manager's, and the `lift` over the city's share."""
-    per_lot = materialize(assigned.groupBy("bbl", "topic").count())
-    total = per_lot.agg(F.sum("count").alias("total"))
-    city = attach(per_lot.groupBy("topic").agg(F.sum("count").alias("in_city")), total)
-    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "topic").agg(F.sum("count").alias("violations"))
+        return texts.select("description", "count", F.lit(NO_TOPIC).alias("topic"))
+
+    def encode(rows: DataFrame) -> DataFrame:
+        return Normalizer(inputCol="present", outputCol="features").transform(_with_vector(rows, vocabulary, "present"))
+
+    texts = texts.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
+    has_topic = F.array_size("words") > 0
+    wordings = materialize(texts.groupBy("words").agg(F.sum("count").alias("count"))).where(has_topic)
+    # Spark picks its starting centers without regard to weights, so frequent wordings are repeated instead.
+    copies = F.ceil(F.col("count") / total * STARTING_POINTS)
+    repeated = wordings.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    model = training.fit_clusters(encode(repeated), topics, weight=F.col("count") / copies)
+    name = F.get(F.lit(_topic_names(model.clusterCenters(), vocabulary)), F.col("prediction"))
+    topic = F.when(has_topic, name).otherwise(NO_TOPIC).alias("topic")
+    return materialize_as_table(model.transform(encode(texts)).select("description", "count", topic))
+
+
+def describe_topics(found: DataFrame) -> DataFrame:
+    """Per topic of `find_topics`, its `city_share` of all violations and its commonest description as an `example`."""
+    totals = found.groupBy("topic").agg(
+        F.sum("count").alias("rows"), F.max(F.struct("count", "description"))["description"].alias("example")
+    )
+    shares = attach(totals, found.agg(F.sum("count").alias("total")))
+    return shares.select("topic", (F.col("rows") / F.col("total")).alias("city_share"), "example")
+
+
+def topic_profiles(portfolios: DataFrame, current: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
+    """Per manager and topic: its violations, their `share` of the manager's, and the `lift` over the city's share."""
+    per_lot = join_on(current, found, ["description"], "left").groupBy("bbl", "topic").agg(
+        F.count("*").alias("violations"), F.count_if(F.col("violation_status") == "OPEN").alias("open_violations")
+    )
+    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "topic").agg(
+        F.sum("violations").alias("violations"), F.sum("open_violations").alias("open_violations")
+    )
     own = Window.partitionBy("manager")
     share = F.col("violations") / F.sum("violations").over(own)
-    return join_on(counts, city, ["topic"]).select(
+    return join_on(counts, described, ["topic"], "left").select(
         "manager",
         F.row_number().over(own.orderBy(F.desc("violations"), "topic")).alias("rank_no"),
-        "topic",
-        "violations",
+        *("topic", "violations", "open_violations"),
         share.alias("share"),
-        (share * F.col("total") / F.col("in_city")).alias("lift"),
+        (share / F.col("city_share")).alias("lift"),
+        "example",
     )

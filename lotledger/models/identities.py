@@ -114,3 +114,17 @@ def resolve(contacts: DataFrame, match_probability: Column, table: KeyedTable, t
     identities = identities.withColumn("manager_id", F.coalesce("manager_id", "new_id"))
     table.upsert(join_on(groups, identities, ["component"]))
     return join_on(rows, table.read(), ["mention"]).select("row_no", "manager_id", "manager")
+
+
+def pair_quality(resolved: DataFrame, judged_pairs: DataFrame) -> dict[str, float | None]:
+    """The precision and recall with which pairs judged to be the `same_manager` got one identity."""
+    for side in "ab":
+        ids = resolved.select("row_no", "manager_id").toDF(f"row_no_{side}", side)
+        judged_pairs = join_on(judged_pairs, ids, [f"row_no_{side}"])
+    joined, same = F.col("a") == F.col("b"), F.col("same_manager")
+    quality = judged_pairs.agg(
+        F.count("*").alias("test_rows"),
+        F.try_divide(F.count_if(joined & same), F.count_if(joined)).alias("precision"),
+        F.try_divide(F.count_if(joined & same), F.count_if(same)).alias("recall"),
+    )
+    return quality.first().asDict()

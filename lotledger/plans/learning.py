@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_blank
 from lotledger.models import descriptions, identities, lots, matching, segments
-from lotledger.models.training import Predictions
+from lotledger.models.training import TEST, Predictions, rows_for
 from lotledger.operators.relational import literal_table
 from lotledger.operators.violations import current_states
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.reports import replace_table
 from lotledger.stores.tables import KeyedTable
-from lotledger.workspace import job_dir
+from lotledger.workspace import job_dir, materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,16 +68,22 @@ def manager_segments(spark: SparkSession, data_dir: str, policy: Policy = DEFAUL
     return segments.segment_managers(Housing(spark, data_dir, policy).managers().where(~is_blank("manager")))
 
 
-def violation_topics(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The kinds of trouble in each target manager's buildings, and how much commoner they are there than citywide."""
-    data = Housing(spark, data_dir, policy)
-    assigned = descriptions.assign_topics(current_states(data.raw("violations")))
-    return descriptions.topic_profiles(data.target_portfolios(), assigned)
+def violation_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The kinds of trouble in each target manager's buildings, against the citywide `topics`, which are written too."""
+    data, folder = Housing(spark, data_dir, policy), job_dir(spark, "topics", output_dir)
+    current = materialize(current_states(data.raw("violations")).select("bbl", "violation_status", "description"))
+    found = descriptions.find_topics(current)
+    described = replace_table(descriptions.describe_topics(found), f"{folder}/topics")
+    return descriptions.topic_profiles(data.target_portfolios(), current, found, described)
 
 
 def resolve_managers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A manager identity for every contact row. Given the same `output_dir`, later runs keep the identities."""
-    data = Housing(spark, data_dir)
-    matcher = matching.fit_matcher(matching.labeled_pairs(data.raw("match_reviews"), data.contacts))
-    path = f"{job_dir(spark, 'managers', output_dir)}/identities"
-    return identities.resolve(data.contacts, matcher, KeyedTable(spark, path, identities.IDENTITY_SCHEMA, ["mention"]))
+    data, folder = Housing(spark, data_dir), job_dir(spark, "managers", output_dir)
+    pairs = matching.labeled_pairs(data.raw("match_reviews"), data.contacts)
+    table = KeyedTable(spark, f"{folder}/identities", identities.IDENTITY_SCHEMA, ["mention"])
+    rows = materialize(identities.resolve(data.contacts, matching.fit_matcher(pairs), table))
+    held_out = data.raw("match_reviews").join(rows_for(pairs, TEST), "review_id", "left_semi")
+    return _report(Predictions(rows, identities.pair_quality(rows, held_out)), "identities", folder)

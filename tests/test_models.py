@@ -164,11 +164,11 @@ def test_planted_kinds_of_trouble_are_recovered(spark):
     troubles = [f"{letter}ing {letter}board" for letter in "bcdfghjklmnpqrstvwxz"]
     planted = [chance.choice(troubles) for _ in range(2000)]
     phrasings = ["Inspector found {} in the hall", "TENANT SHOWED {} in the cellar", "Seen again: {}, flat 4B"]
-    rows = [(number, "1", chance.choice(phrasings).format(trouble)) for number, trouble in enumerate(planted)]
-    table = literal_table(spark, [*rows, (-1, "1", None)], "violationid bigint, bbl string, description string")
-    topic = dict(descriptions.assign_topics(table).select("violationid", "topic").collect())
-    assert topic[-1] == descriptions.NO_TOPIC
-    assert all(sorted(topic[number].split(", ")) == sorted(trouble.split()) for number, trouble in enumerate(planted))
+    texts = [chance.choice(phrasings).format(trouble) for trouble in planted]
+    table = literal_table(spark, [(text,) for text in [*texts, None]], "description string")
+    topic = dict(descriptions.find_topics(table).select("description", "topic").collect())
+    assert topic[None] == descriptions.NO_TOPIC
+    assert all(sorted(topic[text].split(", ")) == sorted(trouble.split()) for text, trouble in zip(texts, planted))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "dirty"])
@@ -181,16 +181,18 @@ def test_topic_profiles_account_for_every_violation(spark, dirty_dir, scale):
     assert bag(totals) == bag(query(folder, expected))
 
 
-def test_identities_agree_with_held_out_judgments(spark):
+def test_identities_agree_with_held_out_judgments(spark, tmp_path):
     folder = sample_dir("sf0.01")
-    identity = {row.row_no: row.manager_id for row in learning.resolve_managers(spark, folder).collect()}
+    identity = dict(learning.resolve_managers(spark, folder, str(tmp_path)).select("row_no", "manager_id").collect())
     judged = query(
         folder, "SELECT row_no_a, row_no_b, same_manager FROM match_reviews WHERE least(row_no_a, row_no_b) % 3 = 0"
     )
     outcomes = [(identity[a] == identity[b], same) for a, b, same in judged if a in identity and b in identity]
     agreed = outcomes.count((True, True))
-    assert agreed / (agreed + outcomes.count((True, False))) >= 0.9
-    assert agreed / (agreed + outcomes.count((False, True))) >= 0.8
+    precision, recall = (agreed / (agreed + outcomes.count(error)) for error in ((True, False), (False, True)))
+    assert precision >= 0.9 and recall >= 0.8
+    reported = pd.read_parquet(tmp_path / "quality").set_index("metric").value
+    assert (reported["precision"], reported["recall"]) == pytest.approx((precision, recall))
 
 
 def test_identities_last_across_runs(spark, tmp_path):
