@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from lotledger.models import training
 from lotledger.models.training import Predictions
-from lotledger.operators.relational import attach, fan_out, join_on
-from lotledger.operators.violations import CLASSES
+from lotledger.operators.relational import attach, join_on
+from lotledger.operators.violations import CLASSES, for_each_manager
 from lotledger.workspace import materialize, materialize_as_table
 
 VOCABULARY_SIZE = 10_000
@@ -119,7 +119,7 @@ def topic_profiles(portfolios: DataFrame, current: DataFrame, found: DataFrame,
     per_lot = join_on(current, found, ["description"], "left").groupBy("bbl", "topic").agg(
         F.count("*").alias("violations"), F.count_if(F.col("violation_status") == "OPEN").alias("open_violations")
     )
-    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "topic").agg(
+    counts = for_each_manager(per_lot, portfolios).groupBy("manager", "topic").agg(
         F.sum("violations").alias("violations"), F.sum("open_violations").alias("open_violations")
     )
     own = Window.partitionBy("manager")

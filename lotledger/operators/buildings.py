@@ -11,7 +11,7 @@ from lotledger.operators.audit import require_matches
 from lotledger.operators.conform import column
 from lotledger.operators.relational import fan_out, join_on
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_as_table
 
 ROW_NUMBERS = ("contact_row_no", "registration_row_no", "lot_row_no")
 LOT_COLUMNS = ("bbl", "zipcode", "unitsres", "yearbuilt", "landuse")
@@ -42,7 +42,7 @@ def match_registrations(contacts: DataFrame, registrations: DataFrame, how: str
     renames = {name: f"contact_{name}" for name in contacts.columns if name in reserved}
     return fan_out(
         contacts.withColumnsRenamed({**renames, "row_no": "contact_row_no"}),
-        registrations.withColumnRenamed("row_no", "registration_row_no"),
+        materialize_as_table(registrations.withColumnRenamed("row_no", "registration_row_no")),
         ["registrationid"],
         how,
     )

@@ -18,9 +18,9 @@ def is_valid_update() -> Column:
     return has_keys & F.coalesce(F.col("change_kind").isin(UPSERT, DELETE), F.lit(False))
 
 
-def winning_updates(updates: DataFrame) -> DataFrame:
-    """The valid update that decides each changed contact."""
-    return keep_latest(updates.where(is_valid_update()), ["contact_id"], UPDATE_ORDER)
+def winning_updates(valid_updates: DataFrame) -> DataFrame:
+    """The update that decides each changed contact."""
+    return keep_latest(valid_updates, ["contact_id"], UPDATE_ORDER)
 
 
 def apply_winners(raw_contacts: DataFrame, winners: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from lotledger.functions.rules import is_mixed_use
 from lotledger.functions.text import is_placeholder, normalize_name
 from lotledger.operators.relational import fan_out, join_on, set_digest, union_all
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.workspace import materialize_as_table
 
 SUMS = ("building_rows", "total_units", "violation_total", "mixed_use_count")
 # Holdings may do without these columns. The roll-up then has no addresses and phones, and is cheaper.
@@ -81,7 +80,7 @@ def pooled(contacts: DataFrame, weights: DataFrame, by: Sequence[str] = (), wide
     holding for the whole pool, with its size as `pool_lots` and no `bbl`. Holdings of single lots
     name their pool too, so that the roll-up can still count every lot exactly once.
     """
-    weights, markets = materialize_as_table(weights), _shared(by, weights)
+    markets = _shared(by, weights)
     registration, lot = [*markets, "registrationid"], [*markets, "bbl"]
     wide = weights.groupBy(*registration).count().where(F.col("count") > wide_lots)
     if not wide.isEmpty():

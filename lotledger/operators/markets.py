@@ -53,18 +53,19 @@ def range_targets(lots: DataFrame, ranges: Sequence[tuple[int, int]], policy: Po
     return copies.where(F.col("unitsres").between(F.col("unit_min"), F.col("unit_max")))
 
 
-def summarize_ranges(holdings: DataFrame, scored: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
+def summarize_ranges(reached_lots: DataFrame, scored: DataFrame, ranges: Sequence[tuple[int, int]]) -> DataFrame:
     """Per unit range, even an empty one, the size of the market, its cutoff and its managers per tier."""
-    buildings = holdings.groupBy(*RANGE_COLUMNS).agg(
-        F.sum("building_rows").alias("building_rows"), F.count_distinct("bbl").alias("lots")
-    )
+    tiers = {f"tier_{tier.lower()}": F.col("tier") == tier for tier in "ABC"}
+    lots = reached_lots.groupBy(*RANGE_COLUMNS).agg(F.count_distinct("bbl").alias("lots"))
     managers = scored.groupBy(*RANGE_COLUMNS).agg(
+        F.sum("building_rows").alias("building_rows"),
         F.count("*").alias("managers"),
         F.max("cutoff").alias("cutoff"),
-        *(F.count_if(F.col("tier") == tier).alias(f"tier_{tier.lower()}") for tier in "ABC"),
+        *(F.count_if(test).alias(name) for name, test in tiers.items()),
     )
-    every_range = literal_table(holdings.sparkSession, ranges, "unit_min int, unit_max int")
-    return every_range.join(buildings.join(managers, RANGE_COLUMNS), RANGE_COLUMNS, "left").fillna(0)
+    every_range = literal_table(scored.sparkSession, ranges, "unit_min int, unit_max int")
+    summary = every_range.join(lots.join(managers, RANGE_COLUMNS), RANGE_COLUMNS, "left").fillna(0)
+    return summary.select(*RANGE_COLUMNS, "building_rows", "lots", "managers", "cutoff", *tiers)
 
 
 def on_each(rows: DataFrame, days: Sequence[date]) -> DataFrame:

@@ -50,8 +50,9 @@ def fan_out(
     Adaptive execution judges skew by what goes into a join, and so misses a key that is small there
     but multiplies. So the keys with many rows in `right`, the smaller side, are salted: both sides
     are cut into slices, and each pair of slices is joined on its own. Other keys are joined as usual.
+    `right` is read more than once, so it should be materialized.
     """
-    right, slices = materialize_as_table(right), F.ceil(F.count("*") / slice_rows)
+    slices = F.ceil(F.count("*") / slice_rows)
     hot = right.groupBy(*keys).agg(slices.alias("_right")).where(F.col("_right") > 1)
     if hot.isEmpty():
         return join_on(left, right, keys, how)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.keys import lot_key
 from lotledger.functions.text import normalize_code
 from lotledger.operators.relational import fan_out, join_on, keep_latest
+from lotledger.workspace import materialize_as_table
 
 # From mild to severe.
 CLASSES = ("A", "B", "C")
@@ -28,6 +29,11 @@ def current_states(raw: DataFrame) -> DataFrame:
     return clean_states(keep_latest(raw, ["violationid"], STATE_ORDER))
 
 
+def for_each_manager(per_lot: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """The rows of each lot, of which there may be many, once for each of its managers."""
+    return fan_out(per_lot, materialize_as_table(portfolios.select("manager", "bbl")), ["bbl"])
+
+
 def open_backlog(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     """Per manager, the violations still open on its lots: by class, the oldest, and per 100 units."""
     grade = F.col("violation_class")
@@ -49,7 +55,7 @@ def quarterly_trend(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     """Per manager and quarter with new violations, their number beside that of earlier quarters."""
     dated = current.where(F.col("inspected_on").isNotNull())
     per_lot = dated.groupBy("bbl", F.trunc("inspected_on", "quarter").alias("quarter_start")).count()
-    counts = fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "quarter_start").agg(
+    counts = for_each_manager(per_lot, portfolios).groupBy("manager", "quarter_start").agg(
         F.sum("count").alias("new_violations")
     )
     quarters = Window.partitionBy("manager").orderBy(F.year("quarter_start") * 4 + F.quarter("quarter_start"))
@@ -72,7 +78,7 @@ def closing_times(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     graded = current.where(F.col("violation_class").isin(*CLASSES))
     per_lot = graded.groupBy("bbl", "violation_class", duration.alias("days")).count()
     percentiles = F.percentile("days", [0.5, 0.9], F.col("count"))
-    return fan_out(per_lot, portfolios, ["bbl"]).groupBy("manager", "violation_class").agg(
+    return for_each_manager(per_lot, portfolios).groupBy("manager", "violation_class").agg(
         F.sum("count").alias("violation_count"),
         F.sum(F.when(F.col("days").isNotNull(), F.col("count")).otherwise(0)).alias("timed_count"),
         percentiles[0].alias("median_days"),

@@ -32,9 +32,9 @@ def refresh_manager_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Bring the stored ranking up to date with the contact changes, and list who entered, left or moved."""
-    data, folder = Housing(spark, data_dir, policy), job_dir(spark, "refresh", output_dir)
-    store = RankingStore(spark, f"{folder}/ranking", lambda contacts: data.managers(contacts=contacts), policy)
-    store.load(data.raw("contacts"))
+    data, store = Housing(spark, data_dir, policy), RankingStore(spark, job_dir(spark, "refresh", output_dir), policy)
+    if not store.is_loaded:
+        store.load(data.raw("contacts"), data.weights())
     return store.refresh(data.raw("contacts"), data.raw("contact_updates"))
 
 

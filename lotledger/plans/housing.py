@@ -21,6 +21,7 @@ from lotledger.operators.relational import literal_table
 from lotledger.operators.violations import current_states
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.tables import read_table
+from lotledger.workspace import materialize_as_table
 
 
 class Housing:
@@ -85,10 +86,10 @@ class Housing:
         """`weigh_registrations` for these tables, or with some of its inputs replaced by name."""
         inputs = ("registrations", "targets", "violation_counts")
         own = {name: getattr(self, name) for name in inputs if name not in replaced}
-        return holdings.weigh_registrations(**own, **replaced, by=by, policy=self.policy)
+        return materialize_as_table(holdings.weigh_registrations(**own, **replaced, by=by, policy=self.policy))
 
-    def holdings(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
-        return holdings.from_contacts(self.contacts, self.weights(by, **replaced), by)
+    def holdings(self, by: Sequence[str] = ()) -> DataFrame:
+        return holdings.from_contacts(self.contacts, self.weights(by), by)
 
     def managers(self, by: Sequence[str] = (), contacts: DataFrame | None = None, **replaced: DataFrame) -> DataFrame:
         """The roll-up per market `by`, if wanted of other prepared `contacts` or with inputs of `weights` replaced."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lotledger.functions.keys import is_usable_zip
 from lotledger.operators import markets, outreach, rollup, scoring
 from lotledger.operators.buildings import with_violation_count
-from lotledger.operators.holdings import CONTACT_DETAILS
+from lotledger.operators.holdings import CONTACT_DETAILS, pooled
+from lotledger.operators.relational import join_on
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.reports import replace_partitions
@@ -96,10 +97,11 @@ def unit_range_sweep(
 ) -> DataFrame:
     """The size of the market, the cutoff and the tiers under each of several unit ranges."""
     data, by = Housing(spark, data_dir, policy), markets.RANGE_COLUMNS
-    holdings = data.holdings(by, targets=markets.range_targets(data.lots, ranges, policy))
-    holdings = materialize(holdings.drop(*CONTACT_DETAILS))
-    managers = rollup.roll_up(holdings, by, policy).select(*by, *scoring.SCORING_INPUTS)
-    return markets.summarize_ranges(holdings, scoring.score(managers, by, policy), ranges)
+    weights = data.weights(by, targets=markets.range_targets(data.lots, ranges, policy))
+    managers = rollup.roll_up(pooled(data.contacts, weights, by), by, policy)
+    scored = scoring.score(managers.select(*by, "building_rows", *scoring.SCORING_INPUTS), by, policy)
+    reached = join_on(weights, data.contacts.select("registrationid").distinct(), ["registrationid"], "left_semi")
+    return markets.summarize_ranges(reached, scored, ranges)
 
 
 def _holdings_and_scores(holdings: DataFrame, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:

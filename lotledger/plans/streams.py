@@ -77,10 +77,9 @@ def stream_manager_scores(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every manager's violation total, score and tier, kept current as violations arrive."""
-    data = Housing(spark, data_dir, policy)
-    holdings = data.holdings(violation_counts=data.no_violation_counts)
-    stream = stream_table(spark, data_dir, "violations")
-    scores = managers.keep_scores_current(stream, holdings, job_dir(spark, "scores", output_dir), every, policy)
+    data, stream = Housing(spark, data_dir, policy), stream_table(spark, data_dir, "violations")
+    weights, state_dir = data.weights(violation_counts=data.no_violation_counts), job_dir(spark, "scores", output_dir)
+    scores = managers.keep_scores_current(stream, data.contacts, weights, state_dir, every, policy)
     return scores.select("manager", "violation_total", "cutoff", "violation_score", "priority_score", "tier")
 
 

@@ -1,15 +1,18 @@
 """A stored ranking that follows contact changes without joining every contact again."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.operators import changes, scoring
+from lotledger.operators import changes, holdings, scoring
 from lotledger.operators.conform import prepare_contacts
+from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.stores.tables import StoredTable
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize_as_table
 
+WEIGHTS_SCHEMA = (
+    "registrationid string, bbl string, zipcode string, "
+    "building_rows bigint, total_units double, violation_total bigint, mixed_use_count bigint"
+)
 SCORES_SCHEMA = (
     "manager string, building_count bigint, total_units double, avg_units double, violation_total bigint, "
     "mixed_use_count bigint, zip_buildings bigint, cutoff double, violation_score int, revenue_score int, "
@@ -18,37 +21,38 @@ SCORES_SCHEMA = (
 
 
 class RankingStore:
-    """`roll_up` turns prepared contacts into managers, against feeds that stay as they are."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        roll_up: Callable[[DataFrame], DataFrame],
-        policy: Policy = DEFAULT_POLICY,
-    ):
-        self.table = StoredTable(spark, path, f"{SCORES_SCHEMA}, rank_no bigint")
-        self.roll_up, self.policy = roll_up, policy
+    """The ranking, and the registration weights it was made from, so that a refresh reads no lots or violations."""
 
-    def _measures(self, raw_contacts: DataFrame) -> DataFrame:
-        return self.roll_up(prepare_contacts(raw_contacts)).select(*scoring.SCORING_INPUTS)
+    def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY):
+        self.weights = StoredTable(spark, f"{path}/weights", WEIGHTS_SCHEMA)
+        self.ranking = StoredTable(spark, f"{path}/ranking", f"{SCORES_SCHEMA}, rank_no bigint")
+        self.policy = policy
 
-    def _store(self, measures: DataFrame) -> None:
-        self.table.replace(scoring.rank_by_score(scoring.score(measures, policy=self.policy)))
+    @property
+    def is_loaded(self) -> bool:
+        return bool(self.ranking.commits())
 
-    def load(self, raw_contacts: DataFrame) -> None:
-        """Rank the starting contacts, unless a ranking is stored already."""
-        if not self.table.commits():
-            self._store(self._measures(raw_contacts))
+    def load(self, raw_contacts: DataFrame, weights: DataFrame) -> None:
+        """Rank the starting contacts, given the result of `weigh_registrations`."""
+        self.weights.replace(weights)
+        self._store(self._measures(raw_contacts))
 
     def refresh(self, raw_contacts: DataFrame, updates: DataFrame) -> DataFrame:
         """Store the ranking after all `updates` to the starting contacts, and return who moved.
 
         Only managers whom an update touches are rolled up again. All are scored again, as the cutoff moves.
         """
-        old = self.table.read()
-        touched = materialize(changes.touched_managers(raw_contacts, updates.where(changes.is_valid_update())))
-        merged = changes.apply_winners(raw_contacts, changes.winning_updates(updates))
+        old = self.ranking.read()
+        valid = updates.where(changes.is_valid_update())
+        touched = materialize_as_table(changes.touched_managers(raw_contacts, valid))
+        merged = changes.apply_winners(raw_contacts, changes.winning_updates(valid))
         untouched = old.join(touched, "manager", "left_anti").select(*scoring.SCORING_INPUTS)
         self._store(untouched.unionByName(self._measures(changes.contacts_of(merged, touched))))
-        return changes.movements(old, self.table.read())
+        return changes.movements(old, self.ranking.read())
+
+    def _measures(self, raw_contacts: DataFrame) -> DataFrame:
+        held = holdings.pooled(prepare_contacts(raw_contacts), self.weights.read())
+        return roll_up(held, policy=self.policy).select(*scoring.SCORING_INPUTS)
+
+    def _store(self, measures: DataFrame) -> None:
+        self.ranking.replace(scoring.rank_by_score(scoring.score(measures, policy=self.policy)))

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.text import normalize_name
 from lotledger.operators import changes, portfolios, scoring
 from lotledger.operators.buildings import count_violations
 from lotledger.operators.conform import prepare_contacts, prepare_violations
-from lotledger.operators.holdings import CONTACT_DETAILS
+from lotledger.operators.holdings import pooled
 from lotledger.operators.relational import join_on
 from lotledger.operators.rollup import roll_up
 from lotledger.operators.violations import sightings
@@ -22,24 +23,27 @@ PORTFOLIO_SCHEMA = "manager string, lots bigint, target_lots bigint, target_unit
 
 def keep_scores_current(
     violation_stream: DataFrame,
-    holdings: DataFrame,
+    contacts: DataFrame,
+    weights: DataFrame,
     state_dir: str,
     every: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Add each batch to the managers' violation totals, which start as in `holdings`, and score them afresh.
+    """Add each batch to the managers' violation totals, which start as in `weights`, and score them afresh.
 
-    Earlier violations are never read again: the stored table itself carries the totals.
+    A batch is summed per lot, then per registration id, then per manager. Earlier violations are
+    never read again: the stored table itself carries the totals.
     """
     table = StoredTable(violation_stream.sparkSession, f"{state_dir}/scores", SCORES_SCHEMA)
-    holdings = materialize(holdings.drop(*CONTACT_DETAILS))
-    start_measures = roll_up(holdings, policy=policy).select(*scoring.SCORING_INPUTS)
+    start_measures = roll_up(pooled(contacts, weights), policy=policy).select(*scoring.SCORING_INPUTS)
 
     def rescore(batch: DataFrame, batch_no: int) -> None:
         before = table.read(before=batch_no) if table.commits(before=batch_no) else start_measures
-        added = join_on(holdings, count_violations(batch), ["bbl"]).groupBy("manager").agg(
+        per_id = join_on(weights, count_violations(batch), ["bbl"]).groupBy("registrationid").agg(
             F.sum(F.col("building_rows") * F.col("violation_count")).alias("added")
         )
+        listed = join_on(contacts, per_id, ["registrationid"]).withColumn("manager", normalize_name("managing_agent"))
+        added = listed.groupBy("manager").agg(F.sum("added").alias("added"))
         after = before.join(added, "manager", "left").withColumn(
             "violation_total", F.col("violation_total") + F.coalesce("added", F.lit(0))
         )

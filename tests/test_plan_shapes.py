@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from lotledger import workspace
 from lotledger.__main__ import JOBS
+from lotledger.operators.holdings import weigh_registrations
 from lotledger.plans import sql
 from lotledger.plans.housing import Housing
 from tests.support import MANY_PARTITIONS, assert_matches_sql, final_plan, plan_of, sample_dir
 
 
+def weights_plan(data: Housing, mode: str = "simple") -> str:
+    return plan_of(weigh_registrations(data.registrations, data.targets, data.violation_counts), mode)
+
+
 def test_the_ranking_reads_only_the_columns_it_needs(spark):
     data = Housing(spark, sample_dir("sf0.001"))
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan_of(data.weights(), "formatted")) == [
+    assert re.findall(r"ReadSchema: struct<(.*)>", weights_plan(data, "formatted")) == [
         "registration_id:string,boro:string,block:string,lot:string",
         "bbl:string,zipcode:string,unitsres:string,landuse:string",
         "bbl:string",
@@ -26,7 +31,7 @@ def test_the_ranking_reads_only_the_columns_it_needs(spark):
 
 
 def test_lots_are_filtered_before_any_shuffle(spark):
-    nodes = plan_of(Housing(spark, sample_dir("sf0.001")).weights()).split("+- ")
+    nodes = weights_plan(Housing(spark, sample_dir("sf0.001"))).split("+- ")
     scan = next(number for number, node in enumerate(nodes) if node.startswith("FileScan") and "zipcode" in node)
     assert nodes[scan - 1].startswith("Filter") and "11209" in nodes[scan - 1]
 

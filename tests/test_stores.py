@@ -88,13 +88,13 @@ def test_a_late_update_splits_the_stored_period(spark, tmp_path):
 def test_a_refreshed_ranking_equals_a_full_run_and_stays_so(spark, dirty_dir, tmp_path):
     data = Housing(spark, dirty_dir)
     contacts, updates = data.raw("contacts"), data.raw("contact_updates")
-    store = RankingStore(spark, str(tmp_path / "ranking"), lambda prepared: data.managers(contacts=prepared))
-    store.load(contacts)
+    store = RankingStore(spark, str(tmp_path))
+    store.load(contacts, data.weights())
     store.refresh(contacts, updates.where("update_id < 500"))
     assert not store.refresh(contacts, updates).isEmpty()
     assert history.refresh_manager_scores(spark, dirty_dir, str(tmp_path)).isEmpty()
 
-    stored = store.table.read()
+    stored = store.ranking.read()
     full_run = f"WITH merged AS $merge_contact_updates, contacts AS (FROM merged) SELECT {', '.join(stored.columns)}"
     assert_matches_sql(stored, sql.expand(f"{full_run} FROM $report_scores"), dirty_dir)
 
