@@ -83,12 +83,12 @@ def standardize(contacts: DataFrame) -> DataFrame:
     uses = rows.dropna(subset=["owner", "street"]).groupBy("owner", *parts).count().where(F.col("count") > 1)
     usual = keep_latest(uses, ["owner"], ["count", *parts]).select("owner", F.struct(*parts).alias("usual"))
 
-    def digits(name: str) -> Column:
-        return F.regexp_replace(name, "[^0-9]+", "")
+    def numbers_and_directions(name: str) -> Column:
+        return F.regexp_extract_all(name, F.lit(r"[0-9]+|\A[NESW] "), 0)
 
     is_slip = (
         (F.col("house_number") == F.col("usual.house_number"))
-        & (digits("street") == digits("usual.street"))
+        & (numbers_and_directions("street") == numbers_and_directions("usual.street"))
         & (F.levenshtein("street", "usual.street", 2) >= 0)
     )
     same_unit = F.col("unit") == F.regexp_replace("usual.unit", r"\A\S+", "#")

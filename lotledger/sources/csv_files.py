@@ -57,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
         records = _positioned(spark.read.csv(path, schema, header=True, multiLine=found.has_line_breaks, **QUOTING))
         values = [csv_text.missing_as_null(F.col(f"c{place}")) for place in places]
     else:
-        records = _records(chunks)
+        records = _records(chunks).where(~F.col("is_header"))
         values = [csv_text.value_at("fields", place) for place in places]
 
     columns = {"row_no": F.col("position")}
@@ -80,7 +80,8 @@ def write_csv(rows: DataFrame, path: str, records_per_piece: int = 50_000) -> No
 
 def _records(chunks: DataFrame) -> DataFrame:
     parts = chunks.select("position", "is_first", F.posexplode(csv_text.split_records("text")).alias("part", "record"))
-    return parts.where(~F.col("is_first") | (F.col("part") > 0)).select(
+    return parts.select(
+        (F.col("is_first") & (F.col("part") == 0)).alias("is_header"),
         F.col("position").withField("part", F.col("part")).alias("position"),
         "record",
         csv_text.split_fields(F.col("record")).alias("fields"),

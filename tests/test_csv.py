@@ -168,6 +168,7 @@ def test_pieces_are_read_in_name_order(spark, configure, tmp_path, whole_piece_b
         ([""], "no header"),
         ([" \n\n"], "no header"),
         (['a,b\n1,"cut\noff\n'], "unclosed quote"),
+        (['a,"b\n1,2\n'], "unclosed quote"),
         (["a,b\n1,2\n", "a,b\n1,2,\n"], "wider than header in 1.csv"),
         (["a,b\n1,2\n", "b,a\n1,2\n"], "different headers"),
     ],

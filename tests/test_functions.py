@@ -1,3 +1,5 @@
+"""Column expressions on edge cases. The names, phones and broken keys are made up for the tests."""
+
 import math
 import sys
 

@@ -1,4 +1,7 @@
-"""Networks, partners, similar texts and neighboring lots, each against a brute-force version."""
+"""Networks, partners, similar texts and neighboring lots, each against a brute-force version.
+
+The names and addresses, and the typing errors in them, are made up for the tests.
+"""
 
 import math
 import random

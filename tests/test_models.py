@@ -232,6 +232,8 @@ def test_addresses_in_postal_form(spark, tmp_path):
         ("Birch", '104-20 West 5th Avenue Apt B; ring "twice"', "104-20 W 5TH AVE APT B", 'ring "twice"', "parsed"),
         ("Birch", "8 Oak Road, Unit #C2", "8 OAK RD UNIT C2", None, "parsed"),
         ("Birch", "7A West Street", "7A WEST ST", None, "parsed"),
+        *[("Cedar", "5 E Oak St", "5 E OAK ST", None, "parsed")] * 2,
+        ("Cedar", "5 W Oak St", "5 W OAK ST", None, "parsed"),
         (None, "9 Avenue C", "9 AVENUE C", None, "parsed"),
         (None, "40 State Route 9", "40 STATE ROUTE 9", None, "parsed"),
         ("Birch", "Care of the porter", None, None, "unparsed"),
