@@ -1,7 +1,7 @@
 """The current state of each violation, and what it says about the managers of its lot.
 
-Violations are always summed per lot before they meet managers. So each manager of a lot costs no
-more rows than the calendar has days, however many violations the lot has.
+Violations are always summed per lot before they meet managers. So each manager of a lot costs a
+few rows, however many violations the lot has.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -68,24 +68,6 @@ def quarterly_trend(portfolios: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def closing_times(portfolios: DataFrame, current: DataFrame) -> DataFrame:
-    """Per manager and class, the exact median and 90th percentile of the days it took to close violations.
-
-    The percentiles are taken over a histogram of whole days, whose size the calendar bounds.
-    """
-    days = F.datediff("status_on", "inspected_on")
-    duration = F.when((F.col("violation_status") == "CLOSED") & (days >= 0), days)
-    graded = current.where(F.col("violation_class").isin(*CLASSES))
-    per_lot = graded.groupBy("bbl", "violation_class", duration.alias("days")).count()
-    percentiles = F.percentile("days", [0.5, 0.9], F.col("count"))
-    return for_each_manager(per_lot, portfolios).groupBy("manager", "violation_class").agg(
-        F.sum("count").alias("violation_count"),
-        F.sum(F.when(F.col("days").isNotNull(), F.col("count")).otherwise(0)).alias("timed_count"),
-        percentiles[0].alias("median_days"),
-        percentiles[1].alias("p90_days"),
-    )
-
-
 def sightings(violations: DataFrame) -> DataFrame:
     """The distinct `bbl`, `inspected_on` and `violationid` of the prepared rows that have a date."""
     return violations.where(F.col("inspected_on").isNotNull()).select("bbl", "inspected_on", "violationid").distinct()

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.operators import periods, portfolios, violations
+from lotledger.operators import closing, periods, portfolios, violations
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.tables import read_table
@@ -53,7 +53,7 @@ def manager_violation_trend(spark: SparkSession, data_dir: str, policy: Policy =
 def violation_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each managing agent gets violations closed, by severity."""
     data = Housing(spark, data_dir)
-    return violations.closing_times(data.agent_portfolios(), data.current_violations)
+    return closing.closing_times(data.agent_portfolios(), data.current_violations)
 
 
 def violations_by_registration(spark: SparkSession, data_dir: str) -> DataFrame:
