@@ -66,12 +66,13 @@ def count_weekly(
         "ended": status.isin("CLOSED", "DISMISSED"),
         "late": F.datediff(F.col("received_at").cast("date"), "status_on") > late_days,
     }
+    sums = [F.sum(name).alias(name) for name in kinds]
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        located = join_on(batch, lots, ["bbl"])
-        added = materialize(located.groupBy(*key).agg(*(F.count_if(name).alias(name) for name in kinds)))
+        per_lot = batch.groupBy("bbl", "week_start").agg(*(F.count_if(name).alias(name) for name in kinds))
+        added = materialize(join_on(per_lot, lots, ["bbl"]).groupBy(*key).agg(*sums))
         both = added.unionByName(table.read(before=batch_no, only=added.select(*key)))
-        table.upsert(both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in kinds)), batch_no)
+        table.upsert(both.groupBy(*key).agg(*sums), batch_no)
 
     dated = stream.where(F.col("status_on").isNotNull()).select(*ROW_IDENTITY, "bbl", "violation_status", "status_on")
     states = prepare_violations(dated.dropDuplicates(ROW_IDENTITY))
