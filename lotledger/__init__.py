@@ -1,6 +1,13 @@
 """Rank and analyse the managers of residential buildings from raw housing feeds, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from lotledger.policy import DEFAULT_POLICY, Neighborhood, Policy
 from lotledger.session import build_session
 
 __all__ = ["DEFAULT_POLICY", "Neighborhood", "Policy", "build_session"]
+
+# A task carries the few functions that it runs, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,69 +1,81 @@
 """Connected components by randomized contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass gives every node a random rank, moves it to the best-ranked node that it is seen to be
-connected to, and rewrites the edges. The graph shrinks by a constant factor per pass whatever its
-shape, so a chain of n links takes O(log n) passes, and no task ever needs all edges of a hub.
+Each pass deals the edges out to tasks of a bounded size, gives every node a random rank, moves it to
+the best-ranked node that some task sees it connected to, and rewrites the edges. The graph shrinks by
+a constant factor per pass whatever its shape, so a chain of n links takes O(log n) passes, and no
+task ever needs all edges of a hub.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.relational import join_on
 from lotledger.workspace import materialize_as_table
 
-# How many Arrow batches of edges, by default 10,000 each, a task looks at together.
-BATCHES_PER_CHUNK = 50
+EDGES_PER_TASK = 500_000
 
 
-def _representatives(edges: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
-    """For every `node`, the best-ranked node that the edges within some one chunk connect it to."""
+def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to `count` - 1, the lowest that the edges connect it to."""
+    root = np.arange(count)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
 
-    def link_within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, batches_per_chunk):
-            ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in chunk]).dictionary_encode()
-            codes = ends.indices.to_numpy()
-            rank = np.empty(len(ends.dictionary), np.int64)
-            rank[codes] = np.concatenate([batch[side] for side in ("rank_a", "rank_b") for batch in chunk])
-            by_rank = np.argsort(rank)
-            left, right = np.split(np.argsort(by_rank)[codes], 2)
 
-            root = np.arange(len(rank))
-            while len(left):
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root != root[root]).any():
-                    root = root[root]
-                apart = root[left] != root[right]
-                left, right = root[left[apart]], root[right[apart]]
+def _link_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (chunk := list(batches)):
+        return
+    ends = pa.concat_arrays([batch[side] for side in ("a", "b") for batch in chunk]).dictionary_encode()
+    codes = ends.indices.to_numpy()
+    seen_at = np.empty(len(ends.dictionary), np.int64)
+    seen_at[codes] = np.arange(len(codes))
+    ranks = pa.concat_arrays([batch[side] for side in ("rank_a", "rank_b") for batch in chunk]).take(seen_at)
+    by_rank = pc.sort_indices(ranks).to_numpy()
 
-            nodes = ends.dictionary.take(by_rank)
-            yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": rank[by_rank][root]})
+    root = by_rank[lowest_reachable(len(by_rank), *np.split(np.argsort(by_rank)[codes], 2))]
+    nodes = ends.dictionary
+    yield pa.record_batch({"node": nodes.take(by_rank), "component": nodes.take(root), "rank": ranks.take(root)})
 
-    ranked = edges.withColumns({f"rank_{side}": F.xxhash64(F.lit(seed), side) for side in "ab"})
-    found = ranked.mapInArrow(link_within_chunks, "node string, root string, rank bigint")
-    return found.groupBy("node").agg(F.min_by("root", "rank").alias("component"))
 
+def _links_seen(edges: DataFrame, seed: int | None) -> DataFrame:
+    """Each task's best-ranked node for every `node` that it sees. Without a seed, nodes rank by their value."""
+    ranks = {f"rank_{side}": F.col(side) if seed is None else F.xxhash64(F.lit(seed), side) for side in "ab"}
+    ranked = edges.withColumns(ranks)
+    types = dict(ranked.dtypes)
+    return ranked.mapInArrow(_link_within_task, f"node {types['a']}, component {types['a']}, rank {types['rank_a']}")
 
-def connected_components(edges: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
-    """For every `node` in the text columns `a` and `b`, a `component` label that only connected nodes share."""
-    edges = materialize_as_table(edges.select("a", "b").distinct())
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For every `node` in the columns `a` and `b`, which hold no nulls, the smallest it reaches, as `component`."""
+    edges = materialize_as_table(edges.select("a", "b"))
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        moves = materialize_as_table(_representatives(edges, len(passes), batches_per_chunk))
-        passes.append(moves)
+    while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
+        seen = _links_seen(edges.repartition(tasks), len(passes))
+        passes.append(materialize_as_table(seen.groupBy("node").agg(F.min_by("component", "rank").alias("component"))))
         for side in "ab":
-            edges = join_on(edges, moves.toDF(side, f"new_{side}"), [side])
+            edges = join_on(edges, passes[-1].toDF(side, f"new_{side}"), [side])
         apart = edges.where(F.col("new_a") != F.col("new_b"))
         ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         edges = materialize_as_table(apart.select(*ends).distinct())
 
+    labels = materialize_as_table(_links_seen(edges.coalesce(1), None).drop("rank"))
+    if not passes:
+        return labels
     # Going back from the last and smallest pass joins the full set of nodes only once.
-    labels = passes.pop()
     for moves in reversed(passes):
         onward = join_on(moves, labels.toDF("component", "final"), ["component"], "left")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    labels = materialize_as_table(labels)
+    smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+    return join_on(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))

@@ -74,10 +74,11 @@ def test_components_of_long_chains_and_hubs_seen_in_small_chunks(spark, configur
     ]
     edges += [(str(chance.randrange(150)), str(chance.randrange(150))) for _ in range(90)]
     labels = dict(
-        connected_components(literal_table(spark, edges * 2, "a string, b string"), batches_per_chunk=2).collect()
+        connected_components(literal_table(spark, edges * 2, "a string, b string"), edges_per_task=100).collect()
     )
     found = {node: {other for other in labels if labels[other] == label} for node, label in labels.items()}
     assert found == groups_of({node for edge in edges for node in edge}, edges)
+    assert all(label == min(found[node]) for node, label in labels.items())
 
 
 def expected_networks(folder) -> list[tuple]:
