@@ -1,13 +1,21 @@
 """The corpus operators with their production settings, each over a whole table of a data folder."""
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.llm.embeddings import near_duplicate_vectors
+from lotledger.llm.html_examples import starter_labeller
+from lotledger.llm.html_extraction import with_main_text
+from lotledger.llm.jaccard import JaccardJoin, JoinSettings
 from lotledger.llm.mixing import Mix, cyclic_weights
 from lotledger.llm.packing import pack_documents
+from lotledger.llm.secret_examples import made_up_findings
+from lotledger.llm.secrets import scan_secrets, train_forest
 from lotledger.llm.sharding import assign_shards
+from lotledger.llm.toxicity import insult_categories, train_chain, with_toxicity
 from lotledger.llm.url_filter import ALLOW, BLOCK, build_index, judge_urls
 from lotledger.operators.relational import literal_table
 from lotledger.sources.tables import read_table
@@ -37,6 +45,17 @@ def production_mix(docs: DataFrame) -> Mix:
     return Mix(docs, cyclic_weights(docs, WEIGHT_CYCLE))
 
 
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with their probabilities, from a chain trained on those that `labels` calls `toxic` or not."""
+    is_toxic = F.col("toxic") == 1
+    return with_toxicity(docs, train_chain(docs, labels, is_toxic, insult_categories(is_toxic, F.col("text"))))
+
+
+def scan_with_starter_forest(docs: DataFrame) -> DataFrame:
+    """The documents with their secrets, by a forest trained on made-up findings. The source stands for the path."""
+    return scan_secrets(docs, train_forest(made_up_findings(docs.sparkSession)), path_column="source")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 24 shards of nearly equal bytes, by language, source and length. Copies stay together."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -77,3 +96,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, and by which rule. A page that no rule fits is allowed."""
     index = build_index(literal_table(spark, URL_RULES, "host string, path string, verdict string"))
     return judge_urls(read_table(spark, data_dir, "pages"), index).select("page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the probability of each category of abuse and whether it is rejected."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "p_insult", "p_other_abuse", "p_toxic", "rejected")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its group of near duplicates within its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts that share nine tenths of their three-word shingles."""
+    settings = JoinSettings(words=3, threshold=Fraction(9, 10))
+    return JaccardJoin(read_table(spark, data_dir, "documents"), settings).components()
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, where it holds credentials, and its text without them."""
+    scanned = scan_with_starter_forest(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets", "redacted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    extracted = with_main_text(read_table(spark, data_dir, "pages"), starter_labeller())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,0 +1,201 @@
+"""Find credentials with broad patterns, and let a random forest weed out the false positives.
+
+Everything is a Spark SQL expression on the document's own row: candidates, their features, the vote and
+the redaction. The forest is fitted by Spark ML and then written out as nested IFs, so a scan needs no
+shuffle and no Python, and a model is a string that can be stored anywhere.
+"""
+
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotledger.llm import secret_terms as terms
+from lotledger.llm.frames import add_fields, named, stage, unused_name
+
+REDACTION = "[SECRET]"
+MAX_TRAINING_FINDINGS = 50_000
+# So many characters on either side of a candidate are its neighbourhood, within its line.
+CONTEXT_CHARS = 48
+
+
+def _any_of(words: list[str]) -> str:
+    return f"(?:{'|'.join(sorted(map(re.escape, words), key=len, reverse=True))})"
+
+
+def _word_of(words: list[str]) -> str:
+    return f"(?<![a-z]){_any_of(words)}s?(?![a-z])"
+
+
+_TOKEN = r"[\w+/~-]"
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----"
+    r"(?:[\w+/=\s\\:,-]{0,16384}?-----END [A-Z ]{1,48}-----|[\w+/=\r\n\\]*+)"
+)
+# A long run of token characters, with up to three further parts after dots, that is not just a word.
+_LONG_TOKEN = (
+    rf"(?={_TOKEN}{{16}})(?![A-Z]?[a-z]*+(?!{_TOKEN})|[A-Z]++(?!{_TOKEN}))"
+    rf"{_TOKEN}++(?:\.{_TOKEN}{{16,}}+){{0,3}}(?:==?+(?![\w\"']))?"
+)
+# What announces a value: a name such as `db_password` that is assigned to, or the user of a URL.
+_SECRET_NAME = rf"(?i:{_TOKEN}{{0,64}}?{_any_of(terms.SECRET_WORDS)}[\w-]{{0,24}}+)"
+_ASSIGNMENT = rf"{_SECRET_NAME}[\"']?[ \t]{{0,8}}(?::=|=>|[:=])[ \t]{{0,8}}"
+_LEAD = rf"(?={_TOKEN}++[\"']?[ \t]{{0,8}}+[:=])(?://[\w.~%-]{{0,64}}+:(?=[^\s/@]{{1,128}}+@)|{_ASSIGNMENT}[\"']?)"
+_VALUE = (
+    r"(?:(?<=\")[^\"\n]{4,256}+(?=\")|(?<=')[^'\n]{4,256}+(?=')|(?<=:)[^\s/@]{1,128}+(?=@)|[^\s\"'`,;]{4,}+)"
+)
+_SCHEME = r"(?i:(?:bearer|basic|token) )?+"
+CANDIDATE = rf"(?<!{_TOKEN})(?:{_KEY_BLOCK}|{_LEAD}{_SCHEME}(?!-----BEGIN){_VALUE}|{_LONG_TOKEN})"
+
+
+@dataclass(frozen=True)
+class SecretForest:
+    """SQL for the share of trees that take the features in the struct `f` for a secret."""
+
+    vote: str
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once, however often and in whatever loop `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def candidate_features(value: Column, before: Column, after: Column, path: Column) -> Column:
+    """What the forest sees of a value, the text before and after it and the path of its file, none of them null."""
+    length = F.greatest(F.length(value), F.lit(1))
+    before = F.lower(F.substring_index(F.right(before, F.lit(CONTEXT_CHARS)), "\n", -1))
+    around = F.concat_ws(" ", before, F.lower(F.substring_index(F.left(after, F.lit(CONTEXT_CHARS)), "\n", 1)))
+
+    def share(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
+
+    features = {
+        "length": length,
+        "transitions": (F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")) - 1) / length,
+        "repeats": share(r"(.)(?=\1)"),
+        "digits": share("[0-9]"),
+        "capitals": share("[A-Z]"),
+        "separators": share(r"[-_./:\s]"),
+        "dictionary": share(f"(?i){_any_of(terms.DICTIONARY)}"),
+        "known_prefix": value.rlike(f"^{_any_of(terms.KEY_PREFIXES)}"),
+        "is_reference": value.rlike(r"^(?:\$[{(]|\$[A-Z_]+$|[<\[%{].*[>\]%}]$|\{\{|[\w.]+[(\[]\)?$)"),
+        "sample_path": F.lower(path).rlike(_word_of(terms.SAMPLE_PATH_WORDS)),
+        "settings_path": F.lower(path).rlike(_word_of(terms.SETTINGS_PATH_WORDS)),
+        "is_assigned": before.rlike(r"[:=>][ \t]*[\"']?$"),
+        "named_secret": before.rlike(rf"(?:{_any_of(terms.SECRET_WORDS)}(?: is)?\W*|//[^/\s]*:)$"),
+        "named_public": before.rlike(rf"{_word_of(terms.PUBLIC_WORDS)}\d*(?: is)?\W*$"),
+        "secret_nearby": around.rlike(_any_of(terms.SECRET_WORDS)),
+        "public_nearby": around.rlike(_word_of(terms.PUBLIC_WORDS)),
+        "sample_nearby": around.rlike(_word_of(terms.SAMPLE_WORDS)),
+    }
+    return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+
+
+def _tree_sql(lines: Iterator[str], names: list[str]) -> str:
+    """One tree of Spark ML's listing, whose lines are a leaf's `Predict`, or an `If`, a tree, an `Else` and a tree."""
+    line = next(lines)
+    if not (split := re.search(r"feature (\d+) <= (\S+)\)", line)):
+        return str(round(float(line.split()[-1])))
+    below = _tree_sql(lines, names)
+    next(lines)
+    return f"IF(f.{names[int(split[1])]} <= {split[2]}D, {below}, {_tree_sql(lines, names)})"
+
+
+def train_forest(
+    findings: DataFrame, *, trees: int = 25, depth: int = 8, max_findings: int = MAX_TRAINING_FINDINGS, seed: int = 0
+) -> SecretForest:
+    """Fit a forest on reviewed findings: a `value`, the text `before` and `after` it, a `path` and `is_secret`.
+
+    At most `max_findings` are used, picked by hash. Findings without a value or a verdict are left out, and
+    other nulls count as empty. With nothing to learn from, the forest takes every candidate for a secret.
+    """
+    texts = [F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")]
+    reviewed = findings.dropna(subset=["value", "is_secret"]).orderBy(F.xxhash64(*texts), "is_secret")
+    features = candidate_features(*texts).alias("f")
+    examples = stage(reviewed.limit(max_findings).select(features, F.col("is_secret").cast("double").alias("label")))
+    if examples.isEmpty():
+        return SecretForest("1D")
+    names = examples.schema["f"].dataType.names
+    assembled = VectorAssembler(inputCols=names, outputCol="features").transform(examples.select("f.*", "label"))
+    learner = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.4", minInstancesPerNode=2, seed=seed
+    )
+    listings = (iter(tree.toDebugString.splitlines()[1:]) for tree in learner.fit(assembled.coalesce(1)).trees)
+    return SecretForest(f"({' + '.join(_tree_sql(lines, names) for lines in listings)}) / {trees}D")
+
+
+def _running_sums(values: Column) -> Column:
+    """By doubling steps, as appending to an array would take quadratic time on a text full of candidates."""
+
+    def add_earlier(sums: Column, step: Column) -> Column:
+        gap = F.pow(F.lit(2), step).cast("int")
+        return F.transform(sums, lambda value, index: value + F.coalesce(F.get(sums, index - gap), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1))), values, add_earlier)
+
+
+def _candidates(matches: Column, gaps: Column, path: Column) -> Column:
+    """For each match its `value`, the text `before` it back to the last one, and its `features`."""
+
+    def describe(match: Column, index: Column) -> Column:
+        lead = F.regexp_extract(match, rf"^(?://[\w.~%-]*+:|{_ASSIGNMENT}[\"']?){_SCHEME}(?=.)", 0)
+        before, value = F.concat(gaps[index], lead), F.substr(match, F.length(lead) + 1)
+        return _let(
+            F.struct(before.alias("before"), value.alias("value")),
+            lambda own: own.withField("features", candidate_features(own.value, own.before, gaps[index + 1], path)),
+        )
+
+    return F.struct(F.transform(matches, describe).alias("candidates"), F.element_at(gaps, -1).alias("rest"))
+
+
+def _scanned(text: Column, path: Column) -> Column:
+    """The `candidates` of a text and the `rest` after the last. A text without any is searched only once."""
+
+    def from_matches(matches: Column) -> Column:
+        gaps = F.when(F.size(matches) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
+        return _let(gaps, lambda gaps: _candidates(matches, gaps, path))
+
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CANDIDATE), 0), from_matches)
+
+
+def scan_secrets(
+    docs: DataFrame,
+    forest: SecretForest,
+    *,
+    threshold: float = 0.5,
+    text_column: str = "text",
+    path_column: str | None = None,
+) -> DataFrame:
+    """Add to every row its `n_candidates`, its `secrets` and the text with these replaced, as `redacted`.
+
+    A secret has the `start` and `length` of its value in code points, from 0, and the share of trees that voted
+    for it as its `score`, which is at least `threshold`. Values themselves are not repeated. Whole texts are
+    scanned, and repeated rows alike. A null text has no candidates and stays null; a null path counts as empty.
+    """
+    path = F.lit("") if path_column is None else F.coalesce(named(path_column), F.lit(""))
+    holder = unused_name(docs)
+    scores = F.expr(f"transform({holder}.candidates.features, f -> {forest.vote})")
+    # Exploding one value keeps the optimizer from copying the scan into each expression or filter that uses it.
+    scanned = docs.withColumn(holder, F.explode(F.array(_scanned(named(text_column), path))))
+    voted = scanned.withColumn(holder, F.explode(F.array(F.col(holder).withField("scores", scores))))
+
+    candidates, scores, rest = (F.col(holder)[name] for name in ("candidates", "scores", "rest"))
+    ends = _running_sums(F.transform(candidates, lambda found: F.length(found.before) + F.length(found.value)))
+
+    def finding(end: Column, index: Column) -> Column:
+        length = F.length(candidates[index].value)
+        return F.struct((end - length).alias("start"), length.alias("length"), scores[index].alias("score"))
+
+    def redacted(found: Column, score: Column) -> Column:
+        return F.concat(found.before, F.when(score >= threshold, REDACTION).otherwise(found.value))
+
+    results = F.struct(
+        F.size(candidates).alias("n_candidates"),
+        F.filter(F.transform(ends, finding), lambda found: found.score >= threshold).alias("secrets"),
+        F.concat(F.array_join(F.zip_with(candidates, scores, redacted), ""), rest).alias("redacted"),
+    )
+    return add_fields(voted, results).drop(holder)
