@@ -24,6 +24,8 @@ _ENDED_BY["tr"] = {"tr"}
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names like these tell what an element comes with or is filed under, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|type|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,6 +50,11 @@ def _bucket(token: str) -> int:
     return zlib.crc32(token.encode()) % PATH_BUCKETS
 
 
+def _naming_words(attributes: dict[str, str]) -> list[str]:
+    names = " ".join(attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
+    return [f".{word.lower()}" for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
+
+
 class _BlockReader(HTMLParser):
     """Forgives what browsers forgive: missing end tags, stray ones, and inline elements that are never closed."""
 
@@ -91,8 +98,8 @@ class _BlockReader(HTMLParser):
         elif tag == "a" and not is_unseen:
             self._in_link = True
         elif tag not in VOID and (is_block or is_unseen):
-            names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES)) if values else ()
-            path = parent.path.union([_bucket(tag)], (_bucket(f".{name.lower()}") for name in names))
+            names = _naming_words(values) if values and tag not in ("html", "body") else ()
+            path = parent.path.union(map(_bucket, (tag, *names)))
             self._open.append(_Element(tag, path, is_unseen))
             self._open_tags[tag] += 1
 

@@ -49,7 +49,9 @@ class _Page(random.Random):
         super().__init__(seed)
         self._vocabulary, self.main_blocks = vocabulary, []
         self._separators = self.choice([[" "]] * 4 + [[" ", f" {self.choice('||-/>')} "]])
+        self._nesting = self.choice([0.05, 0.2, 0.5])
         self._tagged, self._named = self.choice([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0.5, 0.5), (0, 0)])
+        self._is_marked = 1 in (self._tagged, self._named)
 
         def some(*parts: str) -> str:
             return "".join(self.part(name) for name in self.sample(parts, len(parts)) if self.random() < 0.55)
@@ -60,7 +62,7 @@ class _Page(random.Random):
             tag = "main" if self.flip(self._tagged) else "div"
             middle = self.element(tag, middle, self.choice(["content", "main", ""]))
         body = some("header", "menu", "notice", "advert") + middle + some("footer", "footer", "notice")
-        self.html = self.wrapped(article if self.flip(0.06) else body)
+        self.html = self.wrapped(article if self.flip(0.12) else body)
         if self.flip(0.9):
             self.html = f"<html><head><title>{self.prose(2, 8)}</title></head><body>{self.html}</body></html>"
 
@@ -80,7 +82,7 @@ class _Page(random.Random):
     def wrapped(self, content: str) -> str:
         if self.flip(0.04):
             return f"<table><tr><td>{content}</td></tr></table>"
-        return self.wrapped(self.element("div", content)) if self.flip(0.25) else content
+        return self.wrapped(self.element("div", content)) if self.flip(self._nesting) else content
 
     def marked(self, part: str, content: str, always: bool = False) -> str:
         tags, names = (values.split() for values in PARTS[part])
@@ -132,7 +134,7 @@ class _Page(random.Random):
 
     def main(self, tag: str, fewest: int, most: int) -> str:
         # Where the markup says what the article is, a line belongs to it even if it sounds like a footer or advert.
-        is_phrase = 1 in (self._tagged, self._named) and self.flip(0.08)
+        is_phrase = self._is_marked and self.flip(0.08)
         words = (self.says(self.choice(list(PHRASES)), most) if is_phrase else self.prose(fewest, most)).split()
         self.main_blocks.append(html.unescape(" ".join(words)))
         if len(words) > 5 and self.flip(0.25):
@@ -158,11 +160,15 @@ class _Page(random.Random):
 
     def article(self) -> str:
         title = self.main(self.choice(["h1", "h1", "h1", "h2"]), 1, 14) if self.flip(0.85) else ""
-        if title and self._tagged == 1 and self.flip(0.2):
-            title = f"<header>{title}</header>"
+        if title and self._is_marked and self.flip(0.3):
+            name = f"{self.choice(['article', 'entry', 'post'])}-{self.choice(['header', 'head', 'title'])}"
+            title = self.choice([self.element("div", title, name), self.element("header", title, name * self.flip(0.5))])
         tag, shortest = self.choice(["p"] * 6 + ["div"]), self.choice([1, 8]) if self._tagged + self._named else 8
         count = round(30 ** self.random()) - 1
-        text = self.main(tag, shortest, 150) + "".join(self.passage(tag, shortest) for _ in range(count))
+        passages = [self.main(tag, shortest, 150), *(self.passage(tag, shortest) for _ in range(count))]
+        nested = self.choice([0, 0, 0.1, 0.3, 0.9]) * self._is_marked
+        holders = self.choice([["section"], ["div"], ["section", "div", "blockquote", "figure"]])
+        text = "".join(self.element(self.choice(holders), part) if self.flip(nested) else part for part in passages)
         if self.flip(0.3):
             name = self.choice(["body", "content"]) * self.flip(self._named)
             text = self.element(self.choice(["div", "section"]), text, name)
@@ -184,4 +190,4 @@ def made_up_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 @cache
 def starter_labeller() -> BlockLabeller:
     """A labeller trained on made-up pages. That takes some seconds, once per process."""
-    return fit_labeller(made_up_pages(2500), steps=400)
+    return fit_labeller(made_up_pages(3000), steps=500)

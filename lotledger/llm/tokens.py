@@ -32,6 +32,8 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     is_visible = data > 0x20
     for lead in _SPACE_LEADS:
         is_visible &= data != lead
+    # What begins the next text says nothing about white space that ends this one.
+    is_visible[bounds[bounds < len(data)]] = False
     last_space = is_ascii_space(data[:-1]) & is_visible[1:]
 
     cut = np.zeros(len(data) + 1, bool)

@@ -1,11 +1,12 @@
 """Toxicity categories by a classifier chain (Read et al., 2011).
 
-Each category has a logistic model over the hashed words and word stems of a text, its length, and the
-probabilities of the categories before it. In training those probabilities come from models that have not
-seen the row, so a later model learns how far they can be trusted on new text.
+Each category has a logistic model over the hashed words and word stems of a text and the probabilities
+of the categories before it. In training those probabilities come from models that have not seen the row,
+so a later model learns how far they can be trusted on new text.
 
-Words can only count against a text, never for it: polite padding does not excuse abuse. The chain is fitted
-on a bounded sample of the labelled rows, and then scores all documents where they lie, without a shuffle.
+Words can only count against a text, never for it, and no padding takes more than half of a word's weight
+away. The chain is fitted on a bounded sample of the labelled rows, and then scores all documents where they
+lie, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -30,11 +31,13 @@ INSULTS = (
 
 # A word also counts by its first so many bytes, so that its inflections share their evidence.
 STEM_BYTES = (5, 7)
+# A term has half its weight for being there, and all of it once it is this share of the words.
+FULL_SHARE = 0.01
 
 # A term gets a weight if it is more frequent in a category with this G statistic, about p < 0.0001.
 _LEAST_EVIDENCE = 15.0
 _L1_PENALTY, _L2_PENALTY = 0.3, 0.02
-_MAX_STEPS, _SETTLED_STEP = 300, 1e-3
+_MAX_STEPS, _SETTLED_STEP = 120, 0.01
 
 
 @dataclass(frozen=True)
@@ -45,63 +48,58 @@ class SampleBound:
     text_bytes: int = 2**24
 
 
-class _Terms(NamedTuple):
-    """Text `rows[i]` holds the term with the hash `hashes[i]`."""
+class _Cells(NamedTuple):
+    """A sparse matrix: text `rows[i]` holds `terms[i]`, a hash or a place in a vocabulary, with `values[i]`."""
 
     rows: np.ndarray
-    hashes: np.ndarray
-    log_words: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
 
 
 class _Link(NamedTuple):
-    """One model of a chain: weights for the chain's terms, and for 1, the log length and earlier probabilities."""
+    """One model of a chain: weights for the chain's terms, and for a constant and the earlier probabilities."""
 
     term_weights: np.ndarray
     other_weights: np.ndarray
 
-    def predict(self, rows: np.ndarray, terms: np.ndarray, others: np.ndarray) -> np.ndarray:
-        margin = others @ self.other_weights + np.bincount(rows, self.term_weights[terms], len(others))
-        return 0.5 + 0.5 * np.tanh(margin / 2)
+    def predict(self, cells: _Cells, others: np.ndarray) -> np.ndarray:
+        evidence = np.bincount(cells.rows, self.term_weights[cells.terms] * cells.values, len(others))
+        return 0.5 + 0.5 * np.tanh((others @ self.other_weights + evidence) / 2)
 
 
-def _terms(texts: pa.Array) -> _Terms:
+def _terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> _Cells:
+    """The hashes of the words and stems of some texts, in order of texts. With a `vocabulary`, just those in it."""
     words = plain_words(texts)
-    counts = np.diff(words.bounds)
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
+    lengths = np.diff(words.bounds)
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     parts = [(rows, words.hashes())]
-    for length in STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > length)
-        stems = words._replace(starts=words.starts[longer], ends=words.ends[longer]).hashes(length)
-        parts.append((rows[longer], ~stems))
-    return _Terms(*map(np.concatenate, zip(*parts)), np.log1p(counts))
-
-
-def _present(found: _Terms, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place of one of its terms in the sorted `vocabulary`."""
-    is_known = pc.is_in(pa.array(found.hashes), pa.array(vocabulary)).to_numpy(zero_copy_only=False)
-    places = np.searchsorted(vocabulary, found.hashes[is_known])
-    pairs = np.unique(found.rows[is_known].astype(np.int64) << 32 | places)
-    return pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _base_inputs(log_words: np.ndarray) -> np.ndarray:
-    """A constant, and the log length centred on that of an ordinary document."""
-    return np.column_stack([np.ones(len(log_words)), log_words - 5])
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        parts.append((rows[longer], ~words._replace(starts=words.starts[longer], ends=words.ends[longer]).hashes(size)))
+    rows, hashes = map(np.concatenate, zip(*parts))
+    found = pa.table({"row": rows, "term": hashes.view(np.int64)})
+    if vocabulary is not None:
+        found = found.filter(pc.is_in(found["term"], pa.array(vocabulary)))
+    counted = found.group_by(["row", "term"], use_threads=False).aggregate([([], "count_all")]).sort_by("row")
+    rows, terms, counts = (counted[name].to_numpy() for name in ("row", "term", "count_all"))
+    return _Cells(rows, terms, (0.5 + 0.5 * np.minimum(counts / lengths[rows] / FULL_SHARE, 1)).astype(np.float32))
 
 
 @dataclass(frozen=True)
 class ClassifierChain:
+    """`vocabulary` has the sorted hashes of all terms to which any link gives a weight."""
+
     categories: tuple[str, ...]
     vocabulary: np.ndarray
     links: tuple[_Link, ...]
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A column of probabilities per category."""
-        found = _terms(texts)
-        (rows, terms), inputs = _present(found, self.vocabulary), _base_inputs(found.log_words)
+        found, inputs = _terms(texts, self.vocabulary), np.ones((len(texts), 1))
+        cells = found._replace(terms=np.searchsorted(self.vocabulary, found.terms))
         for link in self.links:
-            inputs = np.column_stack([inputs, link.predict(rows, terms, inputs)])
-        return inputs[:, -len(self.links) :] * (found.log_words > 0)[:, None]
+            inputs = np.column_stack([inputs, link.predict(cells, inputs)])
+        return inputs[:, 1:]
 
 
 def _is_telling(with_term: np.ndarray, flagged_with_term: np.ndarray, count: int, flagged: int) -> np.ndarray:
@@ -116,24 +114,22 @@ def _is_telling(with_term: np.ndarray, flagged_with_term: np.ndarray, count: int
     return (evidence >= _LEAST_EVIDENCE) & (flagged_with_term * count > flagged * with_term)
 
 
-def _fit_link(
-    rows: np.ndarray, terms: np.ndarray, term_count: int, others: np.ndarray, labels: np.ndarray, weights: np.ndarray
-) -> _Link:
+def _fit_link(cells: _Cells, term_count: int, others: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> _Link:
     """Penalized logistic regression by resilient propagation. Rows of weight 0 do not even help to pick terms."""
     is_used = weights > 0
     with_term, flagged_with_term = (
-        np.bincount(terms[chosen[rows]], minlength=term_count) for chosen in (is_used, is_used & labels)
+        np.bincount(cells.terms[chosen[cells.rows]], minlength=term_count) for chosen in (is_used, is_used & labels)
     )
     is_telling = _is_telling(with_term, flagged_with_term, is_used.sum(), (is_used & labels).sum())
-    kept, count = is_telling[terms], is_telling.sum()
-    rows, terms = rows[kept], (np.cumsum(is_telling) - 1)[terms[kept]]
+    kept, count = is_telling[cells.terms], is_telling.sum()
+    cells = _Cells(cells.rows[kept], (np.cumsum(is_telling) - 1)[cells.terms[kept]], cells.values[kept])
 
     values = np.zeros(count + others.shape[1])
     steps, last_sign = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(_MAX_STEPS):
-        errors = weights * (_Link(values[:count], values[count:]).predict(rows, terms, others) - labels)
-        slopes = np.concatenate([np.bincount(terms, errors[rows], count) + _L1_PENALTY, errors @ others])
-        sign = np.sign(slopes + _L2_PENALTY * values)
+        errors = weights * (_Link(values[:count], values[count:]).predict(cells, others) - labels)
+        by_terms = np.bincount(cells.terms, errors[cells.rows] * cells.values, count) + _L1_PENALTY
+        sign = np.sign(np.concatenate([by_terms, errors @ others]) + _L2_PENALTY * values)
         sign[:count][(values[:count] == 0) & (sign[:count] > 0)] = 0
         if not (steps[sign != 0] > _SETTLED_STEP).any():
             break
@@ -148,42 +144,34 @@ def _fit_link(
     return _Link(term_weights, values[count:])
 
 
+def _sample_cells(texts: pa.Array, has_category: np.ndarray) -> tuple[np.ndarray, _Cells]:
+    """The terms in at least two texts of some category, as no other can tell anything, and where they occur."""
+    hashes = [np.empty(0, np.int64), *(_terms(run).terms for run in runs(texts.filter(has_category)))]
+    terms, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    vocabulary, parts, done = terms[counts > 1], [], 0
+    for run in runs(texts):
+        found = _terms(run, vocabulary)
+        parts.append((found.rows + done, np.searchsorted(vocabulary, found.terms).astype(np.int32), found.values))
+        done += len(run)
+    return vocabulary, _Cells(*map(np.concatenate, zip(*parts))) if parts else _terms(texts)
+
+
 def _fit_chain(sample: pa.Table, weights: np.ndarray, categories: Sequence[str], folds: int) -> ClassifierChain:
-    lists = sample["terms"].combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
-    hashes, terms = encoded.dictionary.to_numpy().view(np.uint64), encoded.indices.to_numpy()
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), lists.value_lengths())
-    inputs, fold = _base_inputs(sample["log_words"].to_numpy()), sample["lot"].to_numpy() % folds
-
-    links = []
-    for number in range(len(categories)):
-        labels = sample[f"label_{number}"].to_numpy()
-        links.append(_fit_link(rows, terms, len(hashes), inputs, labels, weights))
-        if number < len(categories) - 1:
+    truths = [sample[f"label_{number}"].to_numpy() for number in range(len(categories))]
+    vocabulary, cells = _sample_cells(sample["text"].combine_chunks(), np.any(truths, axis=0))
+    inputs, fold, links = np.ones((len(sample), 1)), sample["lot"].to_numpy() % folds, []
+    for labels in truths:
+        links.append(_fit_link(cells, len(vocabulary), inputs, labels, weights))
+        if len(links) < len(categories):
             unseen = np.zeros(len(sample))
             for held_out in range(folds):
-                link = _fit_link(rows, terms, len(hashes), inputs, labels, weights * (fold != held_out))
-                unseen[fold == held_out] = link.predict(rows, terms, inputs)[fold == held_out]
+                link = _fit_link(cells, len(vocabulary), inputs, labels, weights * (fold != held_out))
+                unseen[fold == held_out] = link.predict(cells, inputs)[fold == held_out]
             inputs = np.column_stack([inputs, unseen])
 
     used = np.flatnonzero(sum(link.term_weights for link in links))
-    used = used[np.argsort(hashes[used])]
     links = tuple(_Link(link.term_weights[used], link.other_weights) for link in links)
-    return ClassifierChain(tuple(categories), hashes[used], links)
-
-
-def _distinct_terms(text: Column) -> Column:
-    @F.arrow_udf("terms array<long>, log_words double")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        terms, log_words = [], []
-        for found in map(_terms, runs(texts)):
-            by_text = found.hashes[np.argsort(found.rows, kind="stable")].view(np.int64)
-            ends = np.cumsum(np.bincount(found.rows, minlength=len(found.log_words)))
-            terms += map(np.unique, np.split(by_text, ends[:-1]))
-            log_words.extend(found.log_words)
-        return pa.StructArray.from_arrays([pa.array(terms, pa.list_(pa.int64())), log_words], ["terms", "log_words"])
-
-    return distinct_terms(text)
+    return ClassifierChain(tuple(categories), vocabulary[used], links)
 
 
 def insult_categories(is_toxic: Column, text: Column) -> dict[str, Column]:
@@ -234,7 +222,7 @@ def train_chain(
             room[side] -= size
             lots.append((lot,))
     chosen = examples.join(F.broadcast(literal_table(spark, lots, "lot long")), "lot")
-    sample = add_fields(chosen, _distinct_terms(F.col("text"))).drop("text").toArrow()
+    sample = chosen.toArrow().sort_by("lot")
 
     sides = sample["is_flagged"].to_numpy().astype(int)
     labelled = np.array(labels.agg(F.count_if(~is_flagged), F.count_if(is_flagged)).first())
@@ -247,8 +235,8 @@ def with_toxicity(
 ) -> DataFrame:
     """Add `p_<category>` for each category, and whether the row is `rejected`: if the last is above `threshold`.
 
-    Whole texts are scored, and repeated rows alike. A text without words has probability 0. A chain that was
-    trained on nothing gives 0.5 for any other text, and so rejects none.
+    Whole texts are scored, and repeated rows alike. One that is null, empty or without any telling word
+    gets the lowest probabilities there are. A chain that was trained on nothing gives 0.5, and so rejects none.
     """
     names = [f"p_{category}" for category in chain.categories]
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -32,6 +32,7 @@ def ids_of(text: str | None, name: str = TOKENIZER_FILE) -> list[int]:
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 @settings(max_examples=400)
+@example(texts=["\n\n", "a"])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=8))
 def test_remembering_words_gives_the_ids_of_the_tokenizer(name, texts):
     found = encoders(name)[0].encode(pa.array(texts, pa.string()))

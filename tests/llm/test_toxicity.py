@@ -27,7 +27,7 @@ def labelled(spark):
     chance, rows, labels = random.Random(0), [(None, "idiot"), (900, None)], [(None, True, True), (999, True, False)]
     for doc_id in range(400):
         insult, threat = doc_id % 10 == 0, doc_id % 7 == 0
-        words = [prose(chance, chance.randint(3, 80), 300), "Idiot!" * insult, f"smash{chance.random()}" * threat]
+        words = [prose(chance, chance.randint(3, 80), 300), "Idiot!" * insult, f"smash{doc_id}" * threat]
         rows.append((doc_id, " ".join(words)))
         labels.append((doc_id, insult, threat))
     labels += [labels[5], (900, False, False), (3, None, None)]
@@ -53,9 +53,9 @@ def test_the_last_model_leans_on_the_earlier_ones(chain):
 def test_later_models_learn_from_predictions_of_models_that_did_not_see_the_row(labelled, monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
-    def recording(rows, terms, count, others, labels, weights):
-        link = fit_link(rows, terms, count, others, labels, weights)
-        fits.append((others, weights, link.predict(rows, terms, others)))
+    def recording(cells, count, others, labels, weights):
+        link = fit_link(cells, count, others, labels, weights)
+        fits.append((others, weights, link.predict(cells, others)))
         return link
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
@@ -69,7 +69,7 @@ def test_odd_texts_pass_and_abuse_at_the_end_of_a_long_one_counts(spark, chain):
     texts = [*odd_texts(), f"{odd_texts()[-1]} idiot smashed"]
     scored = with_toxicity(documents(spark, enumerate(texts)), chain).drop("text").orderBy("doc_id").collect()
     assert [row.rejected for row in scored] == [False] * len(odd_texts()) + [True]
-    assert [row.p_toxic for row in scored[:3]] == [0, 0, 0]
+    assert all(row.p_toxic == pytest.approx(scored[0].p_toxic) and row.p_toxic < 0.01 for row in scored[:6])
 
 
 def test_without_labels_nothing_is_rejected(spark):
