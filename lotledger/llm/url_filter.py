@@ -106,9 +106,9 @@ def build_index(
     segment = F.floor((F.col("digest") / 2.0**64 + 0.5) * math.ceil(size / segment_bytes))
     placed = distinct.withColumn("digest", digest(F.col("rule")).cast("long")).withColumn("segment", segment)
     files = placed.groupBy("segment").applyInArrow(_segment_file, "content binary")
-    # The text writer puts a value's bytes into the file as they are.
+    # The text writer puts a value's bytes into the file as they are. A first task without rows leaves an empty one.
     files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
-    pieces = list_pieces(spark, folder)
+    pieces = [piece for piece in list_pieces(spark, folder) if piece.size]
     for piece in pieces:
         spark.sparkContext.addFile(piece.path)
     return RuleIndex(distinct, shapes, [piece.name for piece in pieces], digest)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.llm.url_filter import ALLOW, BLOCK, build_index, judge_urls
 from lotledger.operators.relational import literal_table
 from tests.llm.corpus import keeps_clashes, with_clashes
+from tests.support import MANY_PARTITIONS
 
 RULES = "host string, path string, verdict string"
 ODD_URLS = [
@@ -53,7 +54,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, options):
     assert "segment_bytes" not in options or len(index.segments) > 2
 
 
-def test_odd_rules(spark):
+def test_odd_rules_in_fewer_segments_than_tasks(spark, configure):
+    configure({**MANY_PARTITIONS, "spark.sql.shuffle.partitions": 13})
     rules = [(None, "/", BLOCK), ("", "", BLOCK), ("a", "/", None), ("B", None, BLOCK), ("c", "x", ALLOW)]
     index = build_index(literal_table(spark, [*rules, ("c", "/x", BLOCK)], RULES))
     found = verdicts(spark, [None, "x://a/", "x://b", "x://c/xy"], index)
