@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by prefix filters under several global orders (Rong et al., 2013).
 
-Two sets that are similar enough share a shingle among their first few, whichever way all shingles are
+Two sets that are similar enough share some shingles among their first few, whichever way all shingles are
 ordered. The first order finds the candidates; they must then also share a prefix shingle under every other
-order, and only those that do are verified on their whole sets.
+order, and only those that do are verified on their whole sets. Only their texts are ever shuffled.
 
 Equal sets are joined once. A shingle with few documents yields its pairs directly. Crowded ones never do:
 their documents are filtered and verified in tiles. No bucket is dropped or capped. Shingles are compared
@@ -24,11 +24,14 @@ from xxhash import xxh3_128_digest
 
 from lotledger.graph.components import connected_components
 from lotledger.llm.frames import named, stage
+from lotledger.llm.id_bitmaps import may_be_among, without
 from lotledger.llm.shingles import count_levels, shingle_sets, sort_keys
 from lotledger.llm.tiles import adjacent_blocks, compare_tiles, every_block, in_blocks
 from lotledger.llm.words import bounds_of, ranges, runs
 from lotledger.operators.relational import join_on, union_all
 
+_SCANNED_COLUMNS = ("node", "partner", "cell", "needs", "key", "size", "reach")
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -40,7 +43,10 @@ class JoinSettings:
     # The sketch that is broadcast has two bytes for each order and each of 2^bits cells.
     sketch_bits: int = 21
     # A shingle in the prefixes of more documents than this is crowded.
-    small_bucket: int = 6
+    small_bucket: int = 32
+    # Prefixes are this much longer than they must be. Each shingle more is one more that a true pair shares
+    # there (Wang, Li and Feng, 2012), while pairs that meet by chance share just one.
+    extra_prefix: int = 2
     # A block is full with this many documents or bytes of text.
     block_rows: int = 512
     block_bytes: int = 2**21
@@ -51,8 +57,8 @@ class JoinSettings:
         object.__setattr__(self, "threshold", Fraction(self.threshold).limit_denominator(10**6))
 
     def prefix_length(self, size: np.ndarray) -> np.ndarray:
-        """One more than the number of shingles that a partner may lack."""
-        return size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator + 1
+        may_lack = size * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator
+        return may_lack + 1 + self.extra_prefix
 
     def reach(self, size: np.ndarray, shared: np.ndarray) -> np.ndarray:
         """The largest set that links with one of `size` if the two share so many shingles."""
@@ -93,27 +99,37 @@ def _signatures(texts: DataFrame, levels: Broadcast, settings: JoinSettings) ->
 def _scan_buckets(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[pa.RecordBatch]:
     """Read postings sorted by key. Small buckets give a `node` and its `partner`, other postings pass with their `key`.
 
-    A pair is left out if it could not link even with all shingles shared from this one on. The first and last
-    bucket of a batch may go on in another, so they pass as if they were crowded.
+    A pair comes with the `cell` of its bucket and the number of buckets that it `needs` to share. It is left
+    out if this shingle comes too late in either set to be among the first so many that a link shares. The first
+    and last bucket of a batch may go on in another, so they pass as if they were crowded.
     """
+
+    def rows(**columns: np.ndarray) -> pa.RecordBatch:
+        nothing = pa.nulls(len(columns["node"]), pa.int64())
+        return pa.record_batch({name: columns.get(name, nothing) for name in _SCANNED_COLUMNS})
+
     for batch in batches:
         key, node = batch["key"].to_numpy(), batch["node"].to_numpy()
         size = batch["size"].to_numpy().astype(np.int64)
-        reach = settings.reach(size, size - batch["position"].to_numpy())
+        reach = settings.reach(size, size - (batch["position"].to_numpy() - settings.extra_prefix).clip(0))
         bucket = bounds_of(key[1:] != key[:-1])
-        fill = np.bincount(bucket)[bucket]
+        bounds = bounds_of(np.bincount(bucket))
+        fill = np.diff(bounds)[bucket]
         is_crowded = (fill > settings.small_bucket) | (bucket == 0) | (bucket == bucket[-1])
+        yield rows(node=node, key=key, size=size, reach=reach).filter(is_crowded)
 
         small = np.flatnonzero(~is_crowded & (fill > 1))
-        later = np.searchsorted(bucket, bucket[small], "right") - small - 1
+        later = bounds[bucket[small] + 1] - small - 1
         one, other = np.repeat(small, later), ranges(small + 1, later)
         can_link = (size[one] <= reach[other]) & (size[other] <= reach[one]) & (node[one] != node[other])
-        one, other = node[one[can_link]], node[other[can_link]]
-
-        nothing = pa.nulls(len(one), pa.int64())
-        names = ["node", "partner", "key", "size", "reach"]
-        yield pa.record_batch([np.minimum(one, other), np.maximum(one, other), nothing, nothing, nothing], names)
-        yield pa.record_batch([node, pa.nulls(len(node), pa.int64()), key, size, reach], names).filter(is_crowded)
+        one, other = one[can_link], other[can_link]
+        larger = np.maximum(size[one], size[other])
+        yield rows(
+            node=np.minimum(node[one], node[other]),
+            partner=np.maximum(node[one], node[other]),
+            cell=np.minimum.reduceat(node, bounds[:-1])[bucket[one]],
+            needs=1 + settings.extra_prefix - (settings.prefix_length(larger) - larger).clip(0),
+        )
 
 
 class _Overlaps:
@@ -190,27 +206,30 @@ class JaccardJoin:
         in_classes = join_on(linkable, classes.where(F.col("a") < F.col("last")), ["digest"])
         self._copies = stage(in_classes.where(F.col("node") != F.col("a")).select("digest", "a", "node"))
 
-        cells = self._cells(join_on(linkable, self._copies, ["node", "digest"], "left_anti"), linkable)
+        cells = self._cells(without(linkable, self._copies, "node", "digest"), linkable)
         self._members = stage(join_on(cells, linkable.groupBy("node").agg(F.max("load").alias("load")), ["node"]))
-        self._texts = stage(join_on(texts, self._members.select("node"), ["node"], "left_semi").distinct())
+        self._texts = stage(texts.where(F.col("node").isNotNull() & may_be_among(self._members, "node")).distinct())
 
     def _cells(self, distinct_sets: DataFrame, linkable: DataFrame) -> DataFrame:
         """The `node`s of each `cell`, such that every pair that passes all filters has a cell in common."""
         postings = distinct_sets.select("node", "size", F.posexplode("prefix_0").alias("position", "key"))
         in_order = postings.repartitionByRange("key", "node").sortWithinPartitions("key")
-        schema = "node long, partner long, key long, size long, reach long"
+        schema = ", ".join(f"{name} long" for name in _SCANNED_COLUMNS)
         found = stage(in_order.mapInArrow(partial(_scan_buckets, settings=self._settings), schema))
 
+        met = found.where(F.col("partner").isNotNull()).groupBy("node", "partner")
+        counted = met.agg(F.min("cell").alias("cell"), (F.count("*") >= F.min("needs")).alias("is_enough"))
+        pairs = stage(counted.where("is_enough"))
         later = [f"prefix_{order}" for order in range(1, self._settings.orders)]
-        pairs = found.where(F.col("partner").isNotNull()).select("node", "partner").distinct()
-        prefixes = linkable.select("node", F.struct(*later)).distinct()
+        is_paired = may_be_among(pairs.select("node").union(pairs.select("partner")), "node")
+        prefixes = linkable.where(is_paired).select("node", F.struct(*later)).distinct()
         for side in ("node", "partner"):
             pairs = join_on(pairs, prefixes.toDF(side, f"of_{side}"), [side])
         shares_prefix = (F.arrays_overlap(f"of_node.{name}", f"of_partner.{name}") for name in later)
         passed = pairs.where(reduce(and_, shares_prefix))
-        of_pairs = passed.select(F.col("node").alias("cell"), F.explode(F.array("node", "partner")).alias("node"))
+        of_pairs = passed.select("cell", F.explode(F.array("node", "partner")).alias("node"))
 
-        crowded = found.where(F.col("key").isNotNull())
+        crowded = found.where(F.col("key").isNotNull()).drop("cell")
         buckets = crowded.groupBy("key").agg(
             F.min("node").alias("cell"),
             F.max("node").alias("last"),
@@ -281,7 +300,7 @@ class JaccardJoin:
         counts = self._signatures.where(F.col("node").isNotNull()).groupBy("node").count()
         repeated = stage(counts.where(F.col("count") > 1).select("node"))
 
-        kept = join_on(rows, dropped.union(repeated), ["node"], "left_anti").select("row")
+        kept = without(rows, dropped.union(repeated), "node").select("row")
         if not repeated.isEmpty():
             alike = join_on(rows, repeated.subtract(dropped), ["node"], "left_semi")
             kept = kept.union(alike.groupBy("node").agg(F.min_by("row", "order").alias("row")).select("row"))

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotledger.llm import jaccard
+from lotledger.llm.id_bitmaps import may_be_among
 from lotledger.llm.jaccard import JaccardJoin, JoinSettings
 from lotledger.llm.shingles import count_levels, shingle_sets, sort_keys
 from tests.llm.corpus import documents, keeps_clashes, odd_texts, prose, smallest_reachable, with_clashes, words_of
@@ -56,12 +57,17 @@ def test_every_order_puts_frequent_shingles_last_and_the_rest_differently(spark)
 
 @pytest.mark.parametrize(
     "chosen",
-    [JoinSettings(block_rows=8, sketch_bits=12), JoinSettings(3, Fraction(9, 10), sketch_bits=6, block_rows=16)],
+    [
+        JoinSettings(block_rows=8, sketch_bits=12, small_bucket=4),
+        JoinSettings(3, Fraction(9, 10), sketch_bits=6, block_rows=16),
+        JoinSettings(1, Fraction(1, 2), sketch_bits=10),
+    ],
+    ids=["crowded buckets", "saturated sketch", "tiny sets"],
 )
 def test_links_and_components_equal_those_of_comparing_all_pairs(spark, configure, chosen):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
     chance = random.Random(chosen.words)
-    texts = [*families(chance), *odd_texts(), *odd_texts(), "X", "two words", "TWO\nwords"]
+    texts = [*families(chance), *odd_texts(), *odd_texts(), "X", "two words", "TWO\nwords", "two", "two words x"]
     chance.shuffle(texts)
     rows = [*enumerate(texts), (0, texts[0]), (None, "two words"), (None, None)]
     sets = {doc_id: shingles(text, chosen.words) for doc_id, text in enumerate(texts)}
@@ -108,6 +114,13 @@ def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(dealt) <= 3 * 1500
 
 
+@pytest.mark.parametrize("max_bits", [1, 2**30])
+def test_a_bitmap_lets_all_its_ids_pass_and_few_others_while_it_has_room(spark, max_bits):
+    passed = spark.range(60_000).where(may_be_among(spark.range(0, 60_000, 3), "id", max_bits))
+    assert passed.where("id % 3 = 0").count() == 20_000
+    assert max_bits == 1 or passed.count() < 22_000
+
+
 def test_no_documents(spark):
     join = JaccardJoin(documents(spark, []), JoinSettings(sketch_bits=8))
     assert join.components().collect() == join.links().collect() == []
