@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.embeddings import near_duplicate_vectors
+from lotledger.llm.fingerprints import with_fingerprints
 from lotledger.llm.html_examples import starter_labeller
 from lotledger.llm.html_extraction import with_main_text
 from lotledger.llm.jaccard import JaccardJoin, JoinSettings
@@ -57,7 +58,7 @@ def scan_with_starter_forest(docs: DataFrame) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A manifest of 24 shards of nearly equal bytes, by language, source and length. Copies stay together."""
+    """A manifest of 24 shards of nearly equal bytes, by language, source and length, with equal texts as groups."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     manifest = read_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -109,6 +110,11 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.98, within="label")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, a digest by which it can be compared with others without its text."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of texts that share nine tenths of their three-word shingles."""
     settings = JoinSettings(words=3, threshold=Fraction(9, 10))
