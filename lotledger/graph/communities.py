@@ -4,18 +4,38 @@ Labels travel from managers to lots and back, so partnerships are never listed,
 that a path connects can end up together.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.graph.partners import strengths
 from lotledger.operators.relational import join_on, union_all
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize_as_table, release
 
 
-def _move(links: DataFrame, labels: DataFrame, total_strength: int, step: int) -> DataFrame:
-    """Let managers choose between their own community and those that lead on their lots, by modularity gain."""
+class _Grouping(NamedTuple):
+    """`seats` has each manager on each shared lot, with its community and that community's `volume`."""
+
+    labels: DataFrame
+    seats: DataFrame
+    modularity: float
+
+
+def _measure(links: DataFrame, labels: DataFrame, total_strength: int) -> _Grouping:
+    """Sums are whole numbers, so the modularity does not depend on how the rows are partitioned."""
+    labels = materialize_as_table(labels)
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    seats = materialize(join_on(links, join_on(labels, volumes, ["community"]), ["manager"]))
+    seats = materialize_as_table(join_on(links, join_on(labels, volumes, ["community"]), ["manager"]))
+    present, volume = (F.col(name).cast("decimal(18)") for name in ("count", "volume"))
+    sums = union_all([seats.groupBy("bbl", "community").count(), volumes])
+    inside, squares = sums.agg(F.sum(present * (present - 1)), F.sum(volume * volume)).first()
+    return _Grouping(labels, seats, int(inside) / total_strength - int(squares) / total_strength**2)
+
+
+def _move(seats: DataFrame, total_strength: int, step: int) -> DataFrame:
+    """Let managers choose between their own community and those that lead on their lots, by modularity gain."""
     presence = seats.groupBy("bbl", "community").agg(F.count("*").alias("present"), F.max("volume").alias("volume"))
     leaders = presence.groupBy("bbl").agg(F.max(F.struct("present", "volume", "community")).alias("leader"))
 
@@ -32,15 +52,27 @@ def _move(links: DataFrame, labels: DataFrame, total_strength: int, step: int) -
     return gains.groupBy("manager", strength).agg(F.max(F.struct("gain", "community"))["community"].alias("community"))
 
 
-def find_communities(members: DataFrame, steps: int = 3) -> DataFrame:
+def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_gain: float) -> DataFrame:
+    """The best labels found until a turn of both halves raises the modularity by no more than `least_gain`."""
+    best = current = _measure(links, labels, total_strength)
+    records = [best.modularity]
+    for step in count():
+        seats = current.seats
+        current = _measure(links, _move(seats, total_strength, step), total_strength)
+        release(seats)
+        best = max(best, current, key=lambda grouping: grouping.modularity)
+        records.append(best.modularity)
+        if step >= 2 and records[-1] - records[-3] <= least_gain:
+            return best.labels
+
+
+def find_communities(members: DataFrame, least_gain: float = 1e-3) -> DataFrame:
     """Every `manager` with its `community`, named after the smallest of its `members`. Deterministic."""
     links = members.where(F.col("crowd") > 1).select("manager", "bbl")
     everyone = strengths(members).select("manager", "strength", F.col("manager").alias("community"))
-    total_strength = members.agg(F.sum(F.col("crowd") - 1)).first()[0]
-
     labels = everyone.where(F.col("strength") > 0)
-    for step in range(steps if total_strength else 0):
-        labels = materialize(_move(links, labels, total_strength, step))
+    if total_strength := members.agg(F.sum(F.col("crowd") - 1)).first()[0]:
+        labels = _propagate(links, labels, total_strength, least_gain)
     labels = labels.unionByName(everyone.where(F.col("strength") == 0))
     names = labels.groupBy("community").agg(F.min("manager").alias("name"), F.count("*").alias("members"))
     return join_on(labels, names, ["community"]).select("manager", F.col("name").alias("community"), "members")

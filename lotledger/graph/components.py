@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.relational import join_on
-from lotledger.workspace import materialize_as_table
+from lotledger.workspace import materialize_as_table, release
 
 EDGES_PER_TASK = 500_000
 
@@ -63,13 +63,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
         seen = _links_seen(edges.repartition(tasks), len(passes))
         passes.append(materialize_as_table(seen.groupBy("node").agg(F.min_by("component", "rank").alias("component"))))
+        moved = earlier = edges
         for side in "ab":
-            edges = join_on(edges, passes[-1].toDF(side, f"new_{side}"), [side])
-        apart = edges.where(F.col("new_a") != F.col("new_b"))
+            moved = join_on(moved, passes[-1].toDF(side, f"new_{side}"), [side])
+        apart = moved.where(F.col("new_a") != F.col("new_b"))
         ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
         edges = materialize_as_table(apart.select(*ends).distinct())
+        release(earlier)
 
     labels = materialize_as_table(_links_seen(edges.coalesce(1), None).drop("rank"))
+    release(edges)
     if not passes:
         return labels
     # Going back from the last and smallest pass joins the full set of nodes only once.
@@ -77,5 +80,6 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         onward = join_on(moves, labels.toDF("component", "final"), ["component"], "left")
         labels = onward.select("node", F.coalesce("final", "component").alias("component"))
     labels = materialize_as_table(labels)
+    release(*passes)
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return join_on(labels, smallest, ["component"]).select("node", F.col("smallest").alias("component"))

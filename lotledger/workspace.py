@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_folders_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without."""
@@ -47,7 +50,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """
     path = job_dir(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders_made[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the folders that `materialize_as_table` made for these very tables, once nothing will read them again."""
+    for table in tables:
+        spark = table.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders_made.pop(table))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -83,3 +83,13 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     assert Path(workspace.shared_dir(session_with("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_dir(session_with("yarn", {}))
+
+
+def test_only_a_table_that_was_materialized_here_can_be_released(spark):
+    table = workspace.materialize_as_table(spark.range(3))
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    with pytest.raises(KeyError):
+        workspace.release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    workspace.release(table)
+    assert not folder.exists()
