@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import join_on, spread, union_all
+from lotledger.operators.relational import fan_out, join_on, spread, union_all
 from lotledger.workspace import materialize, materialize_as_table
 
 MAX_EDITS = 2
@@ -50,31 +50,60 @@ def _cut(items: DataFrame, stored_only: bool = False) -> DataFrame:
     )
 
 
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many leading characters all texts of one length share. The first and last in order tell."""
+    first, last = (F.split(end(text), "") for end in (F.min, F.max))
+    agree = F.zip_with(first, last, lambda one, other: one == other)
+    return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+
+def _trim(items: DataFrame) -> DataFrame:
+    """Cut off the start and end that a bucket's stored texts share, and merge buckets that then store the same.
+
+    Taking equally many characters off the same end of two texts never moves them apart, so probes are cut alike.
+    """
+    text, size, stored = F.col("text"), F.col("size"), F.col("is_stored")
+    start = F.least(_shared_start(text), F.max(size))
+    end = F.least(_shared_start(F.reverse(text)), F.max(size) - start)
+    shared = items.where(stored).groupBy("bucket").agg(start.alias("start"), (start + end).alias("cut"))
+    middle = F.substring(text, F.col("start") + 1, F.length(text) - F.col("cut"))
+    trimmed = materialize(join_on(items, shared, ["bucket"]).withColumns({"text": middle, "size": size - F.col("cut")}))
+    merged = trimmed.where(stored).groupBy("bucket").agg(F.bit_xor(F.xxhash64("key", text)).alias("merged"))
+    return join_on(trimmed, merged, ["bucket"]).withColumn("bucket", F.col("merged")).select(*items.columns).distinct()
+
+
 def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair `key_a` < `key_b` of distinct `key` values within an edit `distance` of two. Exact.
 
     Two edits touch at most two of a text's four segments, so such a pair agrees in the other two
     (after Li, Deng, Wang and Feng, PassJoin, 2011). Common endings like 'managementllc' still crowd
-    their buckets. There the segments taken out must be within two edits themselves, so the same
-    step is repeated on them, halving their length, until every bucket is small.
+    their buckets. There the segments taken out must be within two edits themselves, so the same step
+    is repeated on the part of them that varies, until every bucket is small or all its texts are close.
     """
     key = F.col("key")
     sizes = F.sequence(F.greatest(F.length(key) - MAX_EDITS, F.lit(0)), F.length(key))
-    items = materialize(spread(keys.select(key), "key")).withColumn("size", F.explode(sizes))
+    names = materialize(spread(keys.select(key), "key"))
+    lengths = names.select(F.length(key).alias("size")).distinct()
+    items = join_on(names.withColumn("size", F.explode(sizes)), lengths, ["size"], "left_semi")
     items = items.withColumns({"text": key, "bucket": F.lit(0), "is_stored": F.col("size") == F.length(key)})
 
     candidates = []
     while True:
+        items = spread(items, "key")
         probes, stored = _cut(items), _cut(items.where("is_stored"), stored_only=True)
-        # Stored texts this short are all within two edits of each other, so nothing is left to refine.
-        counts = stored.where(F.col("size") > MAX_EDITS).groupBy("bucket").count()
+        counts = stored.groupBy("bucket").count()
         crowded = materialize_as_table(counts.where(F.col("count") > bucket_size).select("bucket"))
         settled = join_on(stored.select("bucket", key.alias("other")), crowded, ["bucket"], "left_anti")
         # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
         candidates.append(join_on(probes, settled.hint("merge"), ["bucket"]).select(key, "other"))
         if crowded.isEmpty():
             break
-        items = materialize(join_on(probes, crowded, ["bucket"], "left_semi").distinct())
+        items = materialize_as_table(_trim(materialize(join_on(probes, crowded, ["bucket"], "left_semi"))))
+        # Stored texts this short are all within two edits of each other, so nothing is left to refine.
+        close, items = items.where(F.col("size") <= MAX_EDITS), items.where(F.col("size") > MAX_EDITS)
+        if not close.isEmpty():
+            others = close.where("is_stored").select("bucket", key.alias("other"))
+            candidates.append(fan_out(close, others, ["bucket"]).select(key, "other"))
 
     pairs = union_all(candidates).where(key != F.col("other")).select(
         F.least(key, "other").alias("key_a"), F.greatest(key, "other").alias("key_b")

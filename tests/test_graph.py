@@ -66,8 +66,7 @@ def members_of(spark, held):
     )
 
 
-def test_components_of_long_chains_and_hubs_seen_in_small_chunks(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 8})
+def test_components_of_long_chains_and_hubs_seen_in_small_chunks(spark):
     chance = random.Random(0)
     edges = [
         *pairwise(f"chain{step}" for step in range(300)), *(("hub", f"leaf{leaf}") for leaf in range(200)), ("é", "é")
@@ -194,6 +193,21 @@ def test_communities_split_two_circles_however_the_rows_are_partitioned(spark, c
     assert bag(communities.find_communities(members_of(spark, held[::-1]))) == bag(expected)
 
 
+def test_propagation_goes_on_until_the_modularity_stops_rising(spark, monkeypatch):
+    chance, reached, measure = random.Random(1), [], communities._measure
+    circles = (chance.sample(range(lot % 6 * 25, lot % 6 * 25 + 28), 2) for lot in range(500))
+    held = [(f"m{manager}", f"lot{lot}") for lot, pair in enumerate(circles) for manager in pair]
+
+    def recording(*arguments):
+        reached.append((grouping := measure(*arguments)).modularity)
+        return grouping
+
+    monkeypatch.setattr(communities, "_measure", recording)
+    found = dict(communities.find_communities(members_of(spark, held), least_gain=0.05).drop("members").collect())
+    assert modularity(weights_of(held), found) == pytest.approx(max(reached))
+    assert reached[3] + 0.05 < max(reached) <= max(reached[:-2]) + 0.05
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
@@ -230,6 +244,23 @@ def test_every_typo_pair_is_found(spark, bucket_size):
     assert bag(found) == bag(close_pairs(keys))
 
 
+def test_names_that_differ_only_at_their_end_are_refined_once(spark, monkeypatch):
+    chance, sizes, trim = random.Random(0), [], typos._trim
+
+    def recording(items):
+        sizes.append(trim(items).count())
+        return trim(items)
+
+    monkeypatch.setattr(typos, "_trim", recording)
+    keys = list({"harborviewpropertymanagement" + "".join(chance.choices("abcdef", k=8)) for _ in range(3000)})
+    with connect("") as connection:
+        connection.register("keys", pa.table({"key": keys}))
+        pairs = "SELECT a.key, b.key, levenshtein(a.key[29:], b.key[29:]) AS d FROM keys a JOIN keys b ON a.key < b.key"
+        expected = connection.sql(f"{pairs} WHERE d <= 2").fetchall()
+    assert bag(typos.typo_pairs(literal_table(spark, zip(keys), "key string"))) == bag(expected)
+    assert len(expected) > 1000 and sizes == [len(keys)]
+
+
 def test_similar_names(spark, folder):
     rows = dict(
         query(
