@@ -3,22 +3,23 @@
 Inspectors repeat themselves. So both models work on distinct descriptions, weighted by their `count`.
 """
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+import math
+
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.models import training
 from lotledger.models.training import Predictions
-from lotledger.operators.relational import attach, join_on
+from lotledger.operators.relational import attach, join_on, literal_table
 from lotledger.operators.violations import CLASSES, for_each_manager
 from lotledger.workspace import materialize, materialize_as_table
 
-VOCABULARY_SIZE = 10_000
-WORDS_PER_TOPIC = 5
+# Clustering hashes all words into this many dimensions.
+WORD_DIMENSIONS = 2**14
+WORDS_PER_LABEL = 5
 STARTING_POINTS = 2000
-NO_TOPIC = "other"
+NO_TOPIC_ID, NO_TOPIC = 0, "other"
 
 
 def _words() -> Column:
@@ -30,15 +31,25 @@ def _word_list(words: list[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
 
-def _vocabulary(texts: DataFrame, max_rows: float = float("inf")) -> list[str]:
-    """The commonest `words`, without those in more than `max_rows` rows."""
-    counts = texts.select(F.explode("words").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("rows"))
-    common = counts.where(F.col("rows") <= max_rows).orderBy(F.desc("rows"), "word")
-    return [row.word for row in common.take(VOCABULARY_SIZE)]
+def _likeliest_classes(texts: DataFrame) -> DataFrame:
+    """The `predicted_class` of each `text_id`, from its `words` and its training rows in a column per class.
+
+    The counts of all words stay in a table and are joined, so the vocabulary may be of any size.
+    """
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in CLASSES]
+    uses = texts.withColumn("word", F.explode_outer("words"))
+    is_taught = F.isnotnull("word") & (sum(map(F.col, CLASSES)) > 0)
+    counts = materialize_as_table(uses.where(is_taught).groupBy("word").agg(*sums))
+    rows, words = texts.agg(*sums).first(), counts.agg(*sums, F.count("*").alias("vocabulary")).first()
 
+    def log_chance(name: str) -> Column:
+        per_word = F.log1p(name) - math.log(max(words[name] + words.vocabulary, 1))
+        return F.coalesce(F.sum(per_word.cast("decimal(20, 12)")), F.lit(0)) + math.log(rows[name])
 
-def _with_vector(texts: DataFrame, vocabulary: list[str], name: str) -> DataFrame:
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol=name).transform(texts)
+    rivals = [F.struct((-log_chance(name)).alias("cost"), F.lit(name).alias("name")) for name in CLASSES if rows[name]]
+    best = F.array_min(F.array(*rivals))["name"] if rivals else F.lit(CLASSES[0])
+    known = join_on(uses.select("text_id", "word"), counts, ["word"], "left")
+    return known.groupBy("text_id").agg(best.alias("predicted_class"))
 
 
 def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
@@ -47,20 +58,12 @@ def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
     label = F.when(grade.isin(*CLASSES), grade)
     use = training.used_for(label.isNotNull(), is_held_out)
     examples = materialize(current.select("violationid", label.alias("label"), use.alias("used_for"), "description"))
-    taught = F.when(F.col("used_for") == training.TRAIN, F.col("label")).alias("taught")
-    texts = materialize(examples.groupBy("description", taught).count().withColumn("words", _words()))
-    train = texts.where(F.isnotnull("taught"))
-
-    predicted = texts.withColumn("predicted_class", F.lit(CLASSES[0]))
-    if vocabulary := _vocabulary(train):
-        classes = F.lit(sorted(train.agg(F.collect_set("taught")).first()[0]))
-        numbered = train.withColumn("label", F.array_position(classes, F.col("taught")) - 1)
-        model = NaiveBayes(weightCol="count").fit(_with_vector(numbered, vocabulary, "features"))
-        predicted = model.transform(_with_vector(texts, vocabulary, "features")).withColumn(
-            "predicted_class", F.get(classes, F.col("prediction").cast("int"))
-        )
-    by_text = materialize_as_table(predicted.select("description", "predicted_class").distinct())
-    rows = join_on(examples, by_text, ["description"], "left").drop("description")
+    taught = F.when(F.col("used_for") == training.TRAIN, F.col("label"))
+    texts = examples.groupBy("description").agg(*(F.count_if(taught == name).alias(name) for name in CLASSES))
+    texts = materialize_as_table(texts.withColumns({"words": _words(), "text_id": F.monotonically_increasing_id()}))
+
+    by_text = texts.select("text_id", "description").join(_likeliest_classes(texts), "text_id").drop("text_id")
+    rows = join_on(examples, materialize_as_table(by_text), ["description"], "left").drop("description")
     is_right = (F.col("predicted_class") == F.col("label")).cast("double")
     quality = training.rows_for(rows, training.TEST).agg(
         F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy")
@@ -68,66 +71,87 @@ def classify_severity(current: DataFrame, is_held_out: Column) -> Predictions:
     return Predictions(rows, quality.first().asDict())
 
 
-def _topic_names(centers: list[np.ndarray], vocabulary: list[str]) -> list[str]:
-    """The leading words of each center. One that only adds words to another's takes that one's name."""
-    leading = [
-        {vocabulary[index]: center[index] for index in np.flatnonzero(center > center.max() / 3)} for center in centers
-    ]
-    plainest = (min((other for other in leading if other.keys() <= words.keys()), key=len) for words in leading)
-    return [", ".join(sorted(words, key=lambda word: (-words[word], word))[:WORDS_PER_TOPIC]) for words in plainest]
+def _topics_of(clustered: DataFrame) -> DataFrame:
+    """Each `cluster` with its `topic_id` and, as the `topic`, that topic's commonest words.
+
+    A cluster's leading words are those in over a third of its rows. One that only adds leading words to
+    another's joins that one's topic. Clusters that merely end up with the same label stay apart.
+    """
+    totals = clustered.groupBy("cluster").agg(F.sum("count").alias("total"))
+    uses = clustered.withColumn("word", F.explode("words")).groupBy("cluster", "word").agg(F.sum("count").alias("rows"))
+    uses = materialize(join_on(uses, totals, ["cluster"]).withColumn("leads", 3 * F.col("rows") > F.col("total")))
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("rows"), "word"))
+    commonest = uses.withColumn("place", place).where(F.col("place") <= WORDS_PER_LABEL).drop("place")
+
+    leading: dict[int, set[str]] = {}
+    labels: dict[int, list[str]] = {}
+    for row in sorted(set(commonest.union(uses.where("leads")).collect()), key=lambda row: (-row.rows, row.word)):
+        leading.setdefault(row.cluster, set()).update([row.word] * row.leads)
+        if row.leads or not leading[row.cluster]:
+            labels.setdefault(row.cluster, []).append(row.word)
+
+    topics = [(None, NO_TOPIC_ID, NO_TOPIC)]
+    for cluster, words in leading.items():
+        plainer = (other for other, fewer in leading.items() if other == cluster or (fewer and fewer <= words))
+        plainest = min(plainer, key=lambda other: (len(leading[other]), other))
+        topics.append((cluster, plainest + 1, ", ".join(labels[plainest][:WORDS_PER_LABEL])))
+    return literal_table(clustered.sparkSession, topics, "cluster int, topic_id int, topic string")
 
 
 def find_topics(violations: DataFrame, topics: int = 40, max_word_share: float = 0.08) -> DataFrame:
-    """Each distinct `description` with its `count` and its `topic`: the leading words of its k-means cluster.
+    """Each distinct `description` with its `count`, its `topic_id` by k-means, and the `topic` in words.
 
     Words in more than `max_word_share` of all descriptions are taken as phrasing ('inspector found',
-    'in the kitchen') rather than as a kind of trouble. A description with no other word has `NO_TOPIC`.
+    'in the kitchen') rather than as a kind of trouble. There can be only few of them: the words of an average
+    description divided by that share. A description with no other word has `NO_TOPIC`.
     """
     words = F.array_except(_words(), _word_list(StopWordsRemover.loadDefaultStopWords("english")))
     texts = materialize(violations.groupBy("description").count().withColumn("words", words))
     total = texts.agg(F.sum("count")).first()[0] or 0
-    vocabulary = _vocabulary(texts, max_word_share * total)
-    if not vocabulary:
-        return texts.select("description", "count", F.lit(NO_TOPIC).alias("topic"))
+    uses = texts.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("count").alias("rows"))
+    phrasing = [row.word for row in uses.where(F.col("rows") > max_word_share * total).collect()]
+    texts = texts.withColumn("words", F.array_except("words", _word_list(phrasing)))
+    has_topic = F.array_size("words") > 0
+    wordings = materialize(texts.groupBy("words").agg(F.sum("count").alias("count"))).where(has_topic)
+    if wordings.isEmpty():
+        return texts.drop("words").withColumns({"topic_id": F.lit(NO_TOPIC_ID), "topic": F.lit(NO_TOPIC)})
 
     def encode(rows: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="present", outputCol="features").transform(_with_vector(rows, vocabulary, "present"))
+        hashed = HashingTF(numFeatures=WORD_DIMENSIONS, inputCol="words", outputCol="present").transform(rows)
+        return Normalizer(inputCol="present", outputCol="features").transform(hashed)
 
-    texts = texts.withColumn("words", F.filter("words", lambda word: word.isin(vocabulary)))
-    has_topic = F.array_size("words") > 0
-    wordings = materialize(texts.groupBy("words").agg(F.sum("count").alias("count"))).where(has_topic)
     # Spark picks its starting centers without regard to weights, so frequent wordings are repeated instead.
     copies = F.ceil(F.col("count") / total * STARTING_POINTS)
     repeated = wordings.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     model = training.fit_clusters(encode(repeated), topics, weight=F.col("count") / copies)
-    name = F.get(F.lit(_topic_names(model.clusterCenters(), vocabulary)), F.col("prediction"))
-    topic = F.when(has_topic, name).otherwise(NO_TOPIC).alias("topic")
-    return materialize_as_table(model.transform(encode(texts)).select("description", "count", topic))
+    cluster = F.when(has_topic, F.col("prediction")).alias("cluster")
+    clustered = materialize_as_table(model.transform(encode(texts)).select("description", "count", "words", cluster))
+    return join_on(clustered, _topics_of(clustered), ["cluster"]).drop("words", "cluster")
 
 
 def describe_topics(found: DataFrame) -> DataFrame:
     """Per topic of `find_topics`, its `city_share` of all violations and its commonest description as an `example`."""
-    totals = found.groupBy("topic").agg(
+    totals = found.groupBy("topic_id", "topic").agg(
         F.sum("count").alias("rows"), F.max(F.struct("count", "description"))["description"].alias("example")
     )
     shares = attach(totals, found.agg(F.sum("count").alias("total")))
-    return shares.select("topic", (F.col("rows") / F.col("total")).alias("city_share"), "example")
+    return shares.select("topic_id", "topic", (F.col("rows") / F.col("total")).alias("city_share"), "example")
 
 
 def topic_profiles(portfolios: DataFrame, current: DataFrame, found: DataFrame, described: DataFrame) -> DataFrame:
     """Per manager and topic: its violations, their `share` of the manager's, and the `lift` over the city's share."""
-    per_lot = join_on(current, found, ["description"], "left").groupBy("bbl", "topic").agg(
+    per_lot = join_on(current, found, ["description"], "left").groupBy("bbl", "topic_id").agg(
         F.count("*").alias("violations"), F.count_if(F.col("violation_status") == "OPEN").alias("open_violations")
     )
-    counts = for_each_manager(per_lot, portfolios).groupBy("manager", "topic").agg(
+    counts = for_each_manager(per_lot, portfolios).groupBy("manager", "topic_id").agg(
         F.sum("violations").alias("violations"), F.sum("open_violations").alias("open_violations")
     )
     own = Window.partitionBy("manager")
     share = F.col("violations") / F.sum("violations").over(own)
-    return join_on(counts, described, ["topic"], "left").select(
+    return join_on(counts, described, ["topic_id"], "left").select(
         "manager",
-        F.row_number().over(own.orderBy(F.desc("violations"), "topic")).alias("rank_no"),
-        *("topic", "violations", "open_violations"),
+        F.row_number().over(own.orderBy(F.desc("violations"), "topic", "topic_id")).alias("rank_no"),
+        *("topic_id", "topic", "violations", "open_violations"),
         share.alias("share"),
         (share / F.col("city_share")).alias("lift"),
         "example",

@@ -12,13 +12,13 @@ from lotledger.functions.text import normalize_name
 from lotledger.graph.components import connected_components
 from lotledger.graph.typos import typo_pairs
 from lotledger.models.matching import pair_features, profile
-from lotledger.operators.relational import join_on, keep_latest
+from lotledger.operators.relational import join_on, keep_latest, with_rank
 from lotledger.stores.tables import KeyedTable
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize, materialize_as_table
 
 IDENTITY_SCHEMA = "mention string, manager_id string, manager string"
-# Shorter names that differ in two letters are too often different names.
-MIN_TYPO_LENGTH = 8
+# All mentions of a block up to this size are scored against each other.
+BLOCK_SIZE = 16
 
 
 def _office() -> Column:
@@ -40,11 +40,29 @@ def _mentions(contacts: DataFrame) -> DataFrame:
     return rows.select("row_no", "profile", spelling.alias("spelling"), mention.alias("mention"))
 
 
+def _block_mates(named: DataFrame) -> DataFrame:
+    """Each `mention` and `profile` with the later ones of its block, `mention_b` and `b`, by their commonest listings.
+
+    A crowded block is refined into overlapping runs of its names in alphabetical order. Names that are alike
+    in another way meet in the blocks of their shared words, or as typing errors.
+    """
+    members = keep_latest(named, ["block", "mention"], ["count", "profile"]).drop("count")
+    sizes = members.groupBy("block").count().where(F.col("count") > 1)
+    members, is_crowded = materialize_as_table(join_on(members, sizes, ["block"])), F.col("count") > BLOCK_SIZE
+    runs = members.where(~is_crowded).withColumn("run", F.lit(0))
+    if not members.where(is_crowded).isEmpty():
+        half = F.floor(F.col("rank_no") / (BLOCK_SIZE // 2))
+        ranked = with_rank(members.where(is_crowded), ["mention"], by=["block"])
+        runs = runs.unionByName(ranked.withColumn("run", F.explode(F.array(half, half + 1))).drop("rank_no"))
+    others = runs.select("block", "run", F.col("mention").alias("mention_b"), F.col("profile").alias("b"))
+    return join_on(runs, others, ["block", "run"]).where("mention < mention_b")
+
+
 def _candidates(listings: DataFrame) -> DataFrame:
     """Pairs worth scoring, as `mention_a`, `a`, `mention_b` and `b`.
 
     Listings fall into blocks by their words, by office, and by address and any one word. Each is
-    paired only with its block's commonest listing, so a large block costs one pair per member.
+    paired with its block's commonest listing, and the named mentions of a block with each other.
     Names within two typing errors are paired too, each under its commonest listing.
     """
     words = F.col("profile.words")
@@ -55,16 +73,17 @@ def _candidates(listings: DataFrame) -> DataFrame:
     blocked = listings.withColumn("block", F.explode(F.array_compact(blocks)))
     named = blocked.where(F.isnotnull("profile.name"))
     leaders = keep_latest(named, ["block"], ["count", "profile"]).select("block", "mention", "profile")
-    in_blocks = join_on(blocked, leaders.toDF("block", "mention_b", "b"), ["block"]).where("mention != mention_b")
+    with_leaders = join_on(blocked, leaders.toDF("block", "mention_b", "b"), ["block"]).where("mention != mention_b")
 
     located = listings.where(_is_full_name()).withColumn("located", _office().isNotNull())
     usual = keep_latest(located, ["mention"], ["located", "count", "profile"])
     names = materialize(usual.select(F.col("profile.name").alias("key"), "mention", "profile"))
-    typos = typo_pairs(names.where(F.length("key") >= MIN_TYPO_LENGTH))
+    typos = typo_pairs(names)
     for side in "ab":
         typos = join_on(typos, names.toDF(f"key_{side}", f"mention_{side}", side), [f"key_{side}"])
     sides = ["mention_a", "a", "mention_b", "b"]
-    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b"))
+    in_blocks = with_leaders.unionByName(_block_mates(named), allowMissingColumns=True)
+    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b")).distinct()
 
 
 def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFrame:

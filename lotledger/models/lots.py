@@ -13,7 +13,8 @@ from lotledger.models.training import Predictions
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.workspace import materialize
 
-MAX_UNITS = 100_000.0
+# Beyond this logarithm, an estimate or a sum of estimates would overflow.
+_MAX_LOG_UNITS = 600.0
 
 
 def _is_held_out() -> Column:
@@ -54,8 +55,8 @@ def estimate_units(current: DataFrame, policy: Policy = DEFAULT_POLICY) -> Predi
     inputs = training.feature_array(features).alias("features")
     examples = materialize(current.select("bbl", "zipcode", "unitsres", use, inputs))
 
-    estimate = F.expm1(training.fit_amount(examples, _log("unitsres")))
-    scored = examples.withColumn("estimated_units", F.least(F.greatest(estimate, F.lit(0.0)), F.lit(MAX_UNITS)))
+    log_units = F.least(training.fit_amount(examples, _log("unitsres")), F.lit(_MAX_LOG_UNITS))
+    scored = examples.withColumn("estimated_units", F.greatest(F.expm1(log_units), F.lit(0.0)))
     quality = training.rows_for(scored, training.TEST).agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(F.col("estimated_units") - F.col("unitsres"))).alias("mean_absolute_error"),

@@ -1,5 +1,6 @@
 """What all models share: the split into training and test rows, fitting, and measuring."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ TRAIN, TEST, UNLABELED = "train", "test", "unlabeled"
 
 # Probabilities are compared to this many steps when the area under the ROC curve is measured.
 ROC_STEPS = 10_000
+MAX_ITERATIONS = 100
+
+log = logging.getLogger(__name__)
 
 
 class Predictions(NamedTuple):
@@ -34,12 +38,20 @@ def feature_array(features: Sequence[Column]) -> Column:
     return F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
 
 
+def _report_convergence(solver: object, iterations: int) -> None:
+    if iterations < MAX_ITERATIONS:
+        log.info("%s converged after %d iterations", type(solver).__name__, iterations)
+    else:
+        log.warning("%s was stopped after %d iterations without converging", type(solver).__name__, iterations)
+
+
 def _fit_linear(estimator: LinearRegression | LogisticRegression, rows: DataFrame, label: Column) -> Column:
     """Fit to the training rows' `features`, and return the linear predictor as a plain expression; 0 without rows."""
     train = rows_for(rows, TRAIN).select(array_to_vector("features"), label.cast("double")).toDF("features", "label")
     if train.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(train)
+    _report_convergence(estimator, model.summary.totalIterations)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return sum(terms, F.lit(model.intercept))
 
@@ -49,15 +61,17 @@ def fit_amount(rows: DataFrame, label: Column) -> Column:
 
 
 def fit_probability(rows: DataFrame, label: Column) -> Column:
-    log_odds = _fit_linear(LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4), rows, label)
-    return 1 / (1 + F.exp(-log_odds))
+    estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4)
+    return 1 / (1 + F.exp(-_fit_linear(estimator, rows, label)))
 
 
 def fit_clusters(points: DataFrame, clusters: int, weight: Column) -> KMeansModel:
     """K-means over the `features` vectors. It finds fewer clusters if there are fewer distinct points."""
     # The block solver, which Spark may otherwise choose, fails in just that case.
-    k_means = KMeans(k=clusters, weightCol="weight", solver="row", maxIter=30, tol=1e-2, seed=0)
-    return k_means.fit(points.select("features", weight.alias("weight")))
+    k_means = KMeans(k=clusters, weightCol="weight", solver="row", maxIter=MAX_ITERATIONS, tol=1e-2, seed=0)
+    model = k_means.fit(points.select("features", weight.alias("weight")))
+    _report_convergence(k_means, model.summary.numIter)
+    return model
 
 
 def probability_quality(rows: DataFrame, label: Column) -> dict[str, float | None]:

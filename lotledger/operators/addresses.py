@@ -1,5 +1,6 @@
 """Mailing addresses in one postal form."""
 
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,26 @@ UNIT_TYPES = {
     "APARTMENT": "APT", "FLOOR": "FL", "PENTHOUSE": "PH", "ROOM": "RM", "SUITE": "STE", "UNIT": "UNIT", "#": "#",
 }
 
-_UNIT = r"\A(.*) (#|\p{L}{2,}+) ?([0-9][\w-]*+|\b[A-Z][0-9]*+)\z"
-_SIGN_AFTER_UNIT_TYPE = rf"\b({'|'.join(chain(*UNIT_TYPES.items()))}) #"
-_STREET = r"\A([0-9]++(?:-[0-9]++)?(?:[A-Z]\b| 1/2)?) ?(.*\p{L}.*)\z"
+# Places that are known for what they are even without a comma before them or a ZIP after them.
+CITIES = ("NEW YORK", "MANHATTAN", "BRONX", "BROOKLYN", "QUEENS", "STATEN ISLAND")
+
+_UNIT_WORDS, _STREET_WORDS = ("|".join(chain(*names.items())) for names in (UNIT_TYPES, STREET_TYPES))
+_UNIT = r"\A(?:(.*) )?(#|\p{L}{2,}+) ?([0-9][\w-]*+|\b[A-Z][0-9]*+)\z"
+_STREET = r"\A(?:([0-9]++(?:-[0-9]++)?(?:[A-Z]\b| 1/2)?) ?|(?=PO BOX \S+\z))(.*\p{L}.*)\z"
+# Other ways to write a unit or a box, each with its usual form.
+_REWRITES = {
+    rf"\b({_UNIT_WORDS}) # ?": "$1 ",
+    r"\b([0-9]+)(?:ST|ND|RD|TH) (?:FLOOR|FLR|FL)\b": "FL $1",
+    r"\A(?:P ?O|POST OFFICE) BOX (?:# ?)?": "PO BOX ",
+}
+
+_ZIP, _CITY = r"[0-9]{5}(?:-[0-9]{4})?", "|".join(CITIES)
+_ANY_PLACE = rf"[,\r\n] *+(?!(?:{_UNIT_WORDS})\b)(?:(?:\p{{L}}[\p{{L}} .'-]{{0,40}}?[, ]+)?[A-Z]{{2}}[., ]+)?{_ZIP}"
+_KNOWN_PLACE = rf"[,\s] ?(?:{_CITY})(?:[, ]+(?:N\.?Y\.?|NEW YORK))?(?:[, ]+{_ZIP})?"
+# A city, state and ZIP at the end of a line. A known place right after a house number is the street.
+_PLACE = rf"(?i)(?:{_ANY_PLACE}|(?<!\A[0-9]{{1,6}}){_KNOWN_PLACE})(?= *+(?:[;\r\n]|\z))"
+# A street that goes on after its type or has a ZIP in it holds something that was not understood.
+_LEFTOVER = rf"\S (?:{_STREET_WORDS}) \S+ \S|(?<!BOX) {_ZIP}\b"
 
 
 def _lookup(table: dict[str, str], word: Column) -> Column:
@@ -52,20 +70,55 @@ def _abbreviate(street: Column) -> Column:
     return F.array_join(F.transform(words, shorten), " ")
 
 
+def _segments(address: Column) -> Column:
+    """What stands between the commas, semicolons and line breaks of an address, each part read by itself."""
+
+    def tidy(written: Column, number: Column) -> Column:
+        line = F.upper(normalize_name(F.replace(F.translate(written, ",;.", "  "), F.lit("#"), F.lit(" #"))))
+        for pattern, usual in _REWRITES.items():
+            line = F.regexp_replace(line, pattern, usual)
+        return F.struct(number.alias("number"), written.alias("written"), line.alias("line"))
+
+    def find_unit(part: Column) -> Column:
+        kind, name = _unit_type(_part(part.line, _UNIT, 2)), _part(part.line, _UNIT, 3)
+        return part.withField("unit", F.concat(kind, F.lit(" "), name))
+
+    def take_unit_off(part: Column) -> Column:
+        return part.withField("line", F.when(F.isnull(part.unit), part.line).otherwise(_part(part.line, _UNIT, 1)))
+
+    text = F.regexp_replace(F.regexp_replace(address, _PLACE, ""), r"\A([0-9]+),", "$1 ")
+    written = F.regexp_extract_all(text, F.lit(r"[^;,\r\n]++[;,\s]*+"), 0)
+    return reduce(F.transform, (tidy, find_unit, take_unit_off), written)
+
+
 def parse(addresses: DataFrame) -> DataFrame:
-    """Each `mailing_address` as `house_number`, `street`, `unit` and the `remark` after a semicolon or line break."""
+    """Each `mailing_address` as `house_number`, `street`, `unit` and `remark`, and whether that `is_doubtful`.
+
+    Street and unit may stand on any line. City, state and ZIP are left out, and all else is the remark.
+    A post office box is a street without a house number.
+    """
     text = F.col("mailing_address")
-    spaced = F.replace(F.translate(F.regexp_extract(text, r"\A[^;\r\n]*+", 0), ",.", " "), F.lit("#"), F.lit(" #"))
-    line = F.regexp_replace(F.upper(normalize_name(spaced)), f"{_SIGN_AFTER_UNIT_TYPE} ?", "$1 ")
-    lines = addresses.where(~is_blank(text)).withColumn("line", line)
-    units = lines.withColumn("unit", F.concat(_unit_type(_part("line", _UNIT, 2)), F.lit(" "), _part("line", _UNIT, 3)))
-    streets = units.withColumn("line", F.when(F.isnull("unit"), F.col("line")).otherwise(_part("line", _UNIT, 1)))
-    return streets.select(
+    rows = addresses.where(~is_blank(text)).withColumn("parts", _segments(text))
+    streets = F.filter("parts", lambda part: part.line.rlike(_STREET))
+    typed = F.filter(streets, lambda part: part.line.rlike(rf" (?:{_STREET_WORDS})\b"))
+    units = F.filter("parts", lambda part: part.line.isNull())
+    main = F.coalesce(F.get(typed, 0), F.get(streets, 0))
+    rows = rows.select(text, "parts", F.explode(F.array(main)).alias("main"), (F.size(typed) > 1).alias("has_rival"))
+    rows = rows.withColumn("apart", F.explode(F.array(F.when(F.isnull("main.unit"), F.get(units, 0)))))
+
+    used = F.array_compact(F.array("main.number", "apart.number"))
+    rest = F.filter("parts", lambda part: F.isnotnull("main") & ~F.array_contains(used, part.number))
+    last = F.get("parts", F.array_max(used))
+    line_goes_on = last.written.rlike(r", *\z") & (last.number < F.size("parts") - 1)
+    unit_is_left = F.exists(rest, lambda part: part.line.isNull())
+    street = _part("main.line", _STREET, 2)
+    return rows.select(
         text,
-        _part("line", _STREET, 1).alias("house_number"),
-        _abbreviate(_part("line", _STREET, 2)).alias("street"),
-        "unit",
-        normalize_name(_part(text, r"(?s)[;\r\n](.*)", 1)).alias("remark"),
+        _part("main.line", _STREET, 1).alias("house_number"),
+        _abbreviate(street).alias("street"),
+        F.coalesce("main.unit", "apart.unit").alias("unit"),
+        _part(normalize_name(F.array_join(rest.written, "")), r"\A(.*[^;, ])", 1).alias("remark"),
+        (F.col("has_rival") | line_goes_on | unit_is_left | street.rlike(_LEFTOVER)).alias("is_doubtful"),
     )
 
 
@@ -73,7 +126,8 @@ def standardize(contacts: DataFrame) -> DataFrame:
     """The parts, the `postal_address` and a `status` for every prepared contact row.
 
     An address follows the one that its manager uses most where it differs only by a slip: up to two
-    typing errors in the street at the same house number, or '#' for the same unit.
+    typing errors in the street at the same house number, or '#' for the same unit. It is 'doubtful' if it
+    has two streets or units, or text on its own line that is neither.
     """
     parts = ["house_number", "street", "unit"]
     parsed = materialize(parse(contacts.select("mailing_address").distinct()))
@@ -97,6 +151,7 @@ def standardize(contacts: DataFrame) -> DataFrame:
     status = (
         F.when(is_blank("mailing_address"), "missing")
         .when(F.isnull("street"), "unparsed")
+        .when(F.col("is_doubtful"), "doubtful")
         .when((street != F.col("street")) | (unit != F.col("unit")), "corrected")
         .otherwise("parsed")
     )

@@ -2,13 +2,15 @@
 
 import random
 from datetime import date
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.models import descriptions, lots, matching, segments
+from lotledger.models import descriptions, identities, lots, matching, segments
 from lotledger.operators.relational import literal_table
 from lotledger.plans import learning, quality
 from lotledger.plans.housing import Housing
@@ -132,6 +134,38 @@ def test_severity_ignores_case_and_needs_not_every_class(spark):
     assert bag(predicted) == [(1, "B"), (2, "C"), (3, "C"), (4, "B")]
 
 
+def test_every_one_of_very_many_words_is_learned_and_has_a_topic(spark):
+    words = ["zq" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 12_000)]
+    rows = [(number, "ABC"[number % 3], word) for number, word in enumerate(words * 2)]
+    table = literal_table(spark, rows, "violationid bigint, violation_class string, description string")
+    assert descriptions.classify_severity(table, F.col("violationid") >= len(words)).quality["accuracy"] == 1
+    assert descriptions.find_topics(table, topics=3).where(F.col("topic_id") == descriptions.NO_TOPIC_ID).isEmpty()
+
+
+def test_topics_with_the_same_label_stay_apart(spark):
+    texts = [f"alpha beta delta epsilon gamma {last}" for last in ("omega", "sigma")]
+    found = descriptions.find_topics(literal_table(spark, zip(texts), "description string"), max_word_share=1).collect()
+    assert len({row.topic for row in found}) == 1 and len({row.topic_id for row in found}) == 2
+
+
+def test_an_estimate_may_be_as_large_as_its_building(spark):
+    rows = [(f"{power}1", "10021", 2.0**power, 1000 * 2**power, 0, 1, 1) for power in range(4, 21)]
+    schema = "bbl string, zipcode string, unitsres double, bldgarea int, comarea int, assesstot long, numfloors int"
+    estimates = lots.estimate_units(literal_table(spark, rows, schema)).rows
+    assert estimates.agg(F.max("estimated_units")).first()[0] == pytest.approx(2**20, rel=0.1)
+
+
+@pytest.mark.parametrize("crowd", [0, 3 * identities.BLOCK_SIZE])
+def test_names_that_do_not_lead_their_office_and_short_names_are_compared(spark, crowd):
+    office = ("1 Elm St", "212-555-0101")
+    names = ["Alder Realty"] * 3 + ["Quillharbor Estates", "Quill Harborgroup", *(f"Firm{n} X{n}" for n in range(crowd))]
+    rows = [*((name, *office) for name in names), ("Al Wu", "", ""), ("Al Woo", "", "")]
+    contacts = literal_table(spark, rows, "managing_agent string, mailing_address string, phone string")
+    mentions = identities._mentions(contacts.withColumns({"row_no": F.lit(0), "contact_id": F.lit(0)}))
+    pairs = identities._candidates(mentions.groupBy("mention", "profile").count()).select("a.name", "b.name").collect()
+    assert {("quillharborestates", "quillharborgroup"), ("alwoo", "alwu")} <= set(pairs)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "dirty"])
 def test_segments_are_tight(spark, dirty_dir, scale):
     folder = dirty_dir if scale == "dirty" else sample_dir(scale)
@@ -236,6 +270,16 @@ def test_addresses_in_postal_form(spark, tmp_path):
         ("Cedar", "5 W Oak St", "5 W OAK ST", None, "parsed"),
         (None, "9 Avenue C", "9 AVENUE C", None, "parsed"),
         (None, "40 State Route 9", "40 STATE ROUTE 9", None, "parsed"),
+        (None, "12 Elm St\nSuite 4", "12 ELM ST STE 4", None, "parsed"),
+        (None, "c/o Alder Mgmt\n12 Elm St", "12 ELM ST", "c/o Alder Mgmt", "parsed"),
+        (None, "12 Elm Street, Suite 4, New York, NY 10021", "12 ELM ST STE 4", None, "parsed"),
+        (None, "12 Elm Street Apt B Brooklyn NY 11209-1234", "12 ELM ST APT B", None, "parsed"),
+        (None, "12 Elm Ct\r\nSt. Paul, MN 55101; 2 flights up, left", "12 ELM CT", "2 flights up, left", "parsed"),
+        (None, "12 Elm Street, 3rd Floor", "12 ELM ST FL 3", None, "parsed"),
+        (None, "P.O. Box 10455, Albany, NY 12201", "PO BOX 10455", None, "parsed"),
+        (None, "12 Elm Street behind the yard", "12 ELM STREET BEHIND THE YARD", None, "doubtful"),
+        (None, "12 Elm St, Oakdale", "12 ELM ST", "Oakdale", "doubtful"),
+        (None, "12 Elm St; 9 Oak Ave", "12 ELM ST", "9 Oak Ave", "doubtful"),
         ("Birch", "Care of the porter", None, None, "unparsed"),
         ("Birch", "N/A", None, None, "missing"),
         ("Birch", None, None, None, "missing"),
