@@ -55,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--policy", type=_read_policy, help="JSON file with the policy settings to change")
     parser.add_argument("--input-format", choices=["csv", "parquet"])
     parser.add_argument("--output-format", choices=["csv", "parquet"])
+    parser.add_argument("--uncapped", action="store_true", help="land all rows of every feed")
+    parser.add_argument("--only", nargs="+", metavar="VALUE", help="replace just these ZIPs or neighborhood ids")
     parser.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")
     return parser
 

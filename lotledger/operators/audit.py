@@ -70,11 +70,12 @@ def stage_counts(
     return totals.unpivot([], list(STAGE_METRICS), "metric", "row_count")
 
 
-def input_counts(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` of each raw feed, given by table name."""
+def input_counts(feeds: Mapping[str, DataFrame], **weights: str) -> DataFrame:
+    """The `row_count` of each whole feed, given by table name. One that is counted up already names its column."""
+    counts = {table: _total(F.col(weights[table])) if table in weights else F.count("*") for table in INPUT_METRICS}
     return union_all(
         [
-            raw_feeds[table].agg(F.lit(metric).alias("metric"), F.count("*").alias("row_count"))
+            feeds[table].agg(F.lit(metric).alias("metric"), counts[table].alias("row_count"))
             for table, metric in INPUT_METRICS.items()
         ]
     )

@@ -61,25 +61,30 @@ def with_density(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return join_on(rows, counts, keys).withColumn("density_flag", rules.is_dense(F.col("zip_buildings"), policy))
 
 
-def building_table(
+def matched_rows(
     contacts: DataFrame,
     registrations: DataFrame,
     lots: DataFrame,
     violation_counts: DataFrame,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """One flagged row per matching contact, registration and target lot row.
+    """One materialized row per matching contact, registration and target lot row, with its `manager`.
 
     Lots are filtered before they are joined, and the wide contact rows are joined last. A contact
-    column that clashes with one of the table's own gets the prefix 'contact_'. Raises
+    column that clashes with one of the building table's own gets the prefix 'contact_'. Raises
     `KeyMismatchError` if no contact reaches any lot, target or not.
     """
     targets = target_lots(lots.select("row_no", *LOT_COLUMNS), policy)
     flagged = targets.withColumn("mixed_use_flag", rules.is_mixed_use("landuse", policy))
     registered = with_violation_count(match_lots(registrations, flagged), violation_counts)
-    rows = materialize(match_registrations(contacts, registered))
+    joined = match_registrations(contacts, registered)
+    rows = materialize(joined.withColumn("manager", normalize_name("managing_agent")))
     if rows.isEmpty():
         require_matches(contacts, registrations, lots)
-    from_contact = [column(name) for name in rows.columns if name not in (*ROW_NUMBERS, *ADDED_COLUMNS)]
-    named = with_density(rows, policy).withColumn("manager", normalize_name("managing_agent"))
-    return named.select(*ROW_NUMBERS, *from_contact, *ADDED_COLUMNS)
+    return rows
+
+
+def building_table(matched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The result of `matched_rows` with its density flags."""
+    from_contact = [column(name) for name in matched.columns if name not in (*ROW_NUMBERS, *ADDED_COLUMNS)]
+    return with_density(matched, policy).select(*ROW_NUMBERS, *from_contact, *ADDED_COLUMNS)

@@ -60,13 +60,18 @@ def clean_keys(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, lot_key(name)).withColumn(name, F.explode(F.array(name)))
 
 
-def keep_valid_keys(rows: DataFrame) -> DataFrame:
-    return clean_keys(rows, "bbl").where(F.col("bbl").isNotNull())
+def drop_keyless(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("bbl").isNotNull())
 
 
-def prepare_lots(raw: DataFrame) -> DataFrame:
-    """Tax lots with a valid `bbl`, a padded `zipcode`, numeric `unitsres` and `yearbuilt`, and `landuse`."""
-    return keep_valid_keys(assign_roles(raw, layouts.LOTS)).withColumns(
+def clean_feed(raw: DataFrame, feed: Feed) -> DataFrame:
+    """All rows of a feed that has a lot key, with its roles assigned and a `bbl` that is clean or null."""
+    return clean_keys(assign_roles(raw, feed), "bbl")
+
+
+def clean_lots(raw: DataFrame) -> DataFrame:
+    """`clean_feed` for tax lots, with a padded `zipcode`, numeric `unitsres` and `yearbuilt`, and `landuse`."""
+    return clean_feed(raw, layouts.LOTS).withColumns(
         {
             "zipcode": normalize_zip(F.col("zipcode")),
             "unitsres": to_number(F.col("unitsres")),
@@ -75,9 +80,14 @@ def prepare_lots(raw: DataFrame) -> DataFrame:
     )
 
 
+def prepare_lots(raw: DataFrame) -> DataFrame:
+    """The clean tax lots that have a valid `bbl`."""
+    return drop_keyless(clean_lots(raw))
+
+
 def prepare_registrations(raw: DataFrame) -> DataFrame:
     """Registrations with a valid `bbl` and an untouched `registrationid`."""
-    return keep_valid_keys(assign_roles(raw, layouts.REGISTRATIONS))
+    return drop_keyless(clean_feed(raw, layouts.REGISTRATIONS))
 
 
 def prepare_contacts(raw: DataFrame) -> DataFrame:
@@ -88,4 +98,4 @@ def prepare_contacts(raw: DataFrame) -> DataFrame:
 
 def prepare_violations(raw: DataFrame) -> DataFrame:
     """Violations with a valid `bbl`. A feed without any key column gives no rows."""
-    return keep_valid_keys(assign_roles(raw, layouts.VIOLATIONS))
+    return drop_keyless(clean_feed(raw, layouts.VIOLATIONS))

@@ -19,9 +19,10 @@ from lotledger.operators.buildings import count_violations, target_lots
 from lotledger.operators.relational import join_on
 from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.workspace import materialize
+from lotledger.workspace import materialize_as_table
 
 FILE_COLUMNS = ("file_id", "delivery_id", "file_name", "received_at")
+_ROLES = tuple(dict.fromkeys(role for feed in FEEDS for role in feed.roles))
 
 
 def _roles_of(file_name: Column) -> Column:
@@ -66,15 +67,30 @@ class Deliveries:
 
     @cached_property
     def _records(self) -> DataFrame:
-        """Every record, the header as number 0. A file without any has one row of nulls."""
-        texts = csv_text.split_records(csv_text.without_byte_order_mark(F.col("file_text")))
+        """Every record with its `fields` and a column per role. Number 0 is the header, and null for an empty file.
+
+        Headers are matched to roles on the file's own row, so records need no join to learn theirs.
+        """
         csv_files = self.feed_files.where(F.col("file_name").endswith(".csv"))
-        records = csv_files.select(*FILE_COLUMNS, F.posexplode_outer(texts).alias("record_no", "record"))
-        record = F.col("record")
-        parsed = records.repartition("file_id", "record_no").withColumns(
-            {"fields": csv_text.split_fields(record), "unclosed": csv_text.ends_in_quotes(record)}
+        text = csv_text.without_byte_order_mark(F.col("file_text"))
+        headers = csv_text.header_names(csv_text.split_fields(csv_text.first_record(text)))
+        roles = F.transform_values(_roles_of(F.col("file_name")), lambda _, role: _positions(role, F.col("headers")))
+        # Exploding a single value keeps the optimizer from working the headers out again for every role.
+        files = csv_files.withColumn("headers", F.explode(F.array(headers))).withColumn("roles", roles)
+        texts = F.posexplode_outer(csv_text.split_records(text)).alias("record_no", "record")
+        records = files.select(*FILE_COLUMNS, "roles", texts).repartition("file_id", "record_no")
+
+        values = F.transform_values(
+            "roles", lambda _, places: F.transform(places, lambda place: csv_text.value_at("fields", place))
+        )
+        parsed = records.withColumn("fields", csv_text.split_fields(F.col("record"))).withColumn("values", values)
+        return materialize_as_table(
+            parsed.select(
+                *(*FILE_COLUMNS, "record_no", "fields"),
+                csv_text.ends_in_quotes(F.col("record")).alias("unclosed"),
+                *(_role_value(role).alias(role.name) for role in _ROLES),
+            )
         )
-        return materialize(parsed.drop("record"))
 
     @cached_property
     def files(self) -> DataFrame:
@@ -87,7 +103,7 @@ class Deliveries:
         layout = _roles_of(F.col("file_name"))
         roles = F.transform_values(layout, lambda _, role: _positions(role, F.col("headers")))
         missing = F.map_filter(layout, lambda name, role: role["required"] & F.col("roles")[name].isNull())
-        return materialize(shapes.withColumn("roles", roles).withColumn("missing_roles", F.map_keys(missing)))
+        return materialize_as_table(shapes.withColumn("roles", roles).withColumn("missing_roles", F.map_keys(missing)))
 
     @property
     def readable_files(self) -> DataFrame:
@@ -101,13 +117,11 @@ class Deliveries:
         unusable = self.files.where(F.col("problem").isNotNull() | (F.array_size("missing_roles") > 0))
         return unusable.select(*FILE_COLUMNS, "problem", "missing_roles")
 
-    def _records_of(self, files: DataFrame) -> DataFrame:
-        return join_on(self._records.where(F.col("record_no") > 0), files, ["file_id"])
-
     def records(self) -> DataFrame:
         """The records of all readable files, as wide as their headers and with missing tokens as null."""
         fields = F.transform("headers", lambda _, index: csv_text.value_at("fields", index))
-        rows = self._records_of(self.readable_files.select("file_id", "headers"))
+        headers = self.readable_files.select("file_id", "headers")
+        rows = join_on(self._records.where(F.col("record_no") > 0), headers, ["file_id"])
         return rows.select("file_id", F.col("record_no").cast("bigint"), "headers", fields.alias("fields"))
 
     def role_headers(self) -> DataFrame:
@@ -116,21 +130,12 @@ class Deliveries:
         header = F.array_join(F.transform("places", lambda place: F.get("headers", place)), "+")
         return roles.select("file_id", "role", header.alias("header"))
 
-    @cached_property
-    def _role_records(self) -> DataFrame:
-        usable = self.readable_files.where(F.array_size("missing_roles") == 0)
-        values = F.transform_values(
-            "roles", lambda _, places: F.transform(places, lambda place: csv_text.value_at("fields", place))
-        )
-        rows = self._records_of(usable.select("file_id", "roles")).withColumn("values", values)
-        roles = dict.fromkeys(role for feed in FEEDS for role in feed.roles)
-        columns = (_role_value(role).alias(role.name) for role in roles)
-        return materialize(rows.select(*FILE_COLUMNS, F.col("record_no").cast("bigint").alias("row_no"), *columns))
-
     def raw_feed(self, feed: Feed) -> DataFrame:
         """The records of one feed's usable files, with a column per role and `row_no` as their order."""
-        rows = self._role_records.where(F.col("file_name") == feed.file_name)
-        return rows.select(*FILE_COLUMNS, "row_no", *(role.name for role in feed.roles))
+        rows = self._records.where((F.col("file_name") == feed.file_name) & (F.col("record_no") > 0))
+        usable = join_on(rows, self.unusable_files().select("file_id"), ["file_id"], "left_anti")
+        row_no = F.col("record_no").cast("bigint").alias("row_no")
+        return usable.select(*FILE_COLUMNS, row_no, *(role.name for role in feed.roles))
 
     @cached_property
     def contacts(self) -> DataFrame:
@@ -179,10 +184,9 @@ class Deliveries:
         """The manager roll-up of every delivery but the excluded, each from its own files alone."""
         by = ["delivery_id"]
         targets = join_on(target_lots(self.lots, policy), excluded_ids, by, "left_anti")
-        weights = holdings.weigh_registrations(
-            self.registrations, targets, count_violations(self.violations, by), by, policy
-        )
-        return roll_up(holdings.pooled(self.contacts, weights, by), by, policy)
+        markets, counts = holdings.Markets(by, by, by, by), count_violations(self.violations, by)
+        weights = holdings.weigh_registrations(self.registrations, targets, counts, markets, policy)
+        return roll_up(holdings.pooled(self.contacts, materialize_as_table(weights), markets), by, policy)
 
 
 def file_digests(feed_files: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A holding stands for `building_rows` rows of that table with one contact, lot and ZIP, and has their
 `SUMS`. Repeated registrations and lots multiply the table's rows; here they only raise the weights.
+Only known columns are taken from each input, so whatever else a feed carries changes nothing.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,94 +17,139 @@ from lotledger.operators.relational import fan_out, join_on, set_digest, union_a
 from lotledger.policy import DEFAULT_POLICY, Policy
 
 SUMS = ("building_rows", "total_units", "violation_total", "mixed_use_count")
-# Holdings may do without these columns. The roll-up then has no addresses and phones, and is cheaper.
-CONTACT_DETAILS = {"first_address": "mailing_address", "first_phone": "phone"}
+CONTACT_DETAILS = ("mailing_address", "phone")
 # A registration id with more target lots than this is wide. The missing id often is.
 WIDE_LOTS = 100
 
 
-def _shared(by: Sequence[str], *tables: DataFrame) -> list[str]:
-    return [name for name in by if all(name in table.columns for table in tables)]
+class Markets(NamedTuple):
+    """The columns of each input that split the data into markets. Two that name one match only where it is equal.
+
+    Violation counts may name only columns that the targets name too.
+    """
+
+    contacts: Sequence[str] = ()
+    registrations: Sequence[str] = ()
+    targets: Sequence[str] = ()
+    violation_counts: Sequence[str] = ()
+
+    @property
+    def of_weights(self) -> list[str]:
+        return list(dict.fromkeys([*self.registrations, *self.targets]))
+
+    @property
+    def names(self) -> list[str]:
+        return list(dict.fromkeys([*self.contacts, *self.of_weights]))
+
+
+ONE_MARKET = Markets()
 
 
-def _contact_details(row_no: str) -> dict[str, Column]:
+class Holdings(NamedTuple):
+    rows: DataFrame
+    # Each of these has a column `first_<name>`. Without them the roll-up is cheaper.
+    details: Sequence[str] = CONTACT_DETAILS
+    is_pooled: bool = False
+
+    def with_details(self, *details: str) -> "Holdings":
+        unwanted = (f"first_{name}" for name in self.details if name not in details)
+        return self._replace(rows=self.rows.drop(*unwanted), details=details)
+
+
+def _in_both(names: Sequence[str], others: Sequence[str]) -> list[str]:
+    return [name for name in names if name in others]
+
+
+def _contact_details(row_no: str) -> list[Column]:
     """Address and phone with their row number, so that `min` finds the first of each; null for a placeholder."""
-    return {
-        first: F.when(~is_placeholder(name), F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")))
-        for first, name in CONTACT_DETAILS.items()
-    }
+    numbered = {name: F.struct(F.col(row_no).alias("row_no"), F.col(name).alias("value")) for name in CONTACT_DETAILS}
+    return [F.when(~is_placeholder(name), value).alias(f"first_{name}") for name, value in numbered.items()]
+
+
+def weigh_lots(targets: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per target lot and ZIP, the sums over its rows and the `most_units` that any of them gives."""
+    return targets.groupBy(*by, "bbl", "zipcode").agg(
+        F.count("*").alias("building_rows"),
+        F.sum("unitsres").alias("total_units"),
+        F.count_if(is_mixed_use("landuse", policy)).alias("mixed_use_count"),
+        F.max("unitsres").alias("most_units"),
+    )
+
+
+def multiply_out(matched: DataFrame) -> DataFrame:
+    """The `SUMS` of rows of `weigh_lots` that have their `violation_count` and a `count` of registration rows."""
+    cited = matched.withColumn("violation_total", F.col("building_rows") * F.coalesce("violation_count", F.lit(0)))
+    return cited.withColumns({name: F.col(name) * F.col("count") for name in SUMS}).drop("count", "violation_count")
 
 
 def weigh_registrations(
     registrations: DataFrame,
     targets: DataFrame,
     violation_counts: DataFrame,
-    by: Sequence[str] = (),
+    markets: Markets = ONE_MARKET,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Per `registrationid`, target lot and ZIP, the `SUMS` that one contact row with that id would get.
+    """Per market, `registrationid`, target lot and ZIP, the `SUMS` that one contact row with that id would get.
 
-    The columns `by` split the data into markets. Contacts, registrations and targets may each hold
-    any of them, and violation counts those of the targets. Two that hold one match only where it is equal.
+    Registrations are shuffled once, and only those on target lots again to count their repeats.
     """
-    links = registrations.groupBy(*_shared(by, registrations), "registrationid", "bbl").count()
-    lots = targets.groupBy(*_shared(by, targets), "bbl", "zipcode").agg(
-        F.count("*").alias("building_rows"),
-        F.sum("unitsres").alias("total_units"),
-        F.count_if(is_mixed_use("landuse", policy)).alias("mixed_use_count"),
-        F.max("unitsres").alias("most_units"),
-    )
-    cited = lots.join(violation_counts, [*_shared(by, violation_counts), "bbl"], "left").withColumn(
-        "violation_total", F.col("building_rows") * F.coalesce("violation_count", F.lit(0))
-    )
-    matched = join_on(links, cited, [*_shared(by, links, cited), "bbl"])
-    return matched.withColumns({name: F.col(name) * F.col("count") for name in SUMS}).drop("count", "violation_count")
+    counted_by = [*markets.violation_counts, "bbl"]
+    counts = violation_counts.select(*counted_by, "violation_count")
+    cited = weigh_lots(targets, markets.targets, policy).join(counts, counted_by, "left")
+    links = registrations.select(*markets.registrations, "registrationid", "bbl")
+    matched = join_on(links, cited, [*_in_both(markets.registrations, markets.targets), "bbl"])
+    return multiply_out(matched.groupBy(*matched.columns).count())
 
 
-def _listings(contacts: DataFrame, by: Sequence[str]) -> DataFrame:
-    details = _contact_details("row_no")
-    return contacts.withColumns(details).select(*_shared(by, contacts), "registrationid", "managing_agent", *details)
+def _listings(contacts: DataFrame, markets: Markets) -> tuple[DataFrame, list[str]]:
+    """What holdings take from the contacts, and the keys on which that meets the weights."""
+    listings = contacts.select(*markets.contacts, "registrationid", "managing_agent", *_contact_details("row_no"))
+    return listings, [*_in_both(markets.contacts, markets.of_weights), "registrationid"]
 
 
 def _named(joined: DataFrame) -> DataFrame:
     return joined.drop("registrationid").withColumn("manager", normalize_name("managing_agent"))
 
 
-def from_contacts(contacts: DataFrame, weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def from_contacts(contacts: DataFrame, weights: DataFrame, markets: Markets = ONE_MARKET) -> Holdings:
     """One holding for each prepared contact and each row of `weigh_registrations` with its id."""
-    return _named(fan_out(_listings(contacts, by), weights, [*_shared(by, contacts, weights), "registrationid"]))
+    listings, keys = _listings(contacts, markets)
+    return Holdings(_named(fan_out(listings, weights, keys)))
 
 
-def pooled(contacts: DataFrame, weights: DataFrame, by: Sequence[str] = (), wide_lots: int = WIDE_LOTS) -> DataFrame:
+def pooled(
+    contacts: DataFrame, weights: DataFrame, markets: Markets = ONE_MARKET, wide_lots: int = WIDE_LOTS
+) -> Holdings:
     """Like `from_contacts`, but without pairing the contacts of a wide id with each of its lots.
 
     Lots that have the same wide ids and ZIPs form a `pool`. A contact with such an id gets one
     holding for the whole pool, with its size as `pool_lots` and no `bbl`. Holdings of single lots
-    name their pool too, so that the roll-up can still count every lot exactly once.
+    name their pool too, so that the roll-up can still count every lot exactly once. `weights` are
+    read more than once, so they should be materialized.
     """
-    markets = _shared(by, weights)
-    registration, lot = [*markets, "registrationid"], [*markets, "bbl"]
+    registration, lot = [*markets.of_weights, "registrationid"], [*markets.of_weights, "bbl"]
     wide = weights.groupBy(*registration).count().where(F.col("count") > wide_lots)
-    if not wide.isEmpty():
+    if is_pooled := not wide.isEmpty():
         on_wide, on_narrow = (join_on(weights, wide, registration, how) for how in ("left_semi", "left_anti"))
         pools = on_wide.groupBy(*lot).agg(set_digest("registrationid", "zipcode").alias("pool"))
         whole_pools = join_on(on_wide, pools, lot).groupBy(*registration, "pool", "zipcode").agg(
             F.count("*").alias("pool_lots"), *(F.sum(name).alias(name) for name in SUMS)
         )
         weights = union_all([join_on(on_narrow, pools, lot, "left"), whole_pools])
-    return _named(join_on(_listings(contacts, by), weights, [*_shared(by, contacts, weights), "registrationid"]))
+    listings, keys = _listings(contacts, markets)
+    return Holdings(_named(join_on(listings, weights, keys)), is_pooled=is_pooled)
 
 
-def _single_rows() -> dict[str, Column]:
+def _single_rows(rows: DataFrame, *more: Column | str) -> DataFrame:
     values = (F.lit(1), F.col("unitsres"), F.col("violation_count"), F.col("mixed_use_flag").cast("int"))
-    return dict(zip(SUMS, values))
+    return rows.select("manager", "bbl", "zipcode", *(value.alias(name) for name, value in zip(SUMS, values)), *more)
 
 
-def from_buildings(buildings: DataFrame) -> DataFrame:
+def from_buildings(buildings: DataFrame) -> Holdings:
     """Holdings for a building table that exists already."""
-    return buildings.withColumns({**_contact_details("contact_row_no"), **_single_rows()})
+    return Holdings(_single_rows(buildings, "managing_agent", *_contact_details("contact_row_no")))
 
 
-def from_portfolios(manager_lots: DataFrame) -> DataFrame:
+def from_portfolios(manager_lots: DataFrame) -> Holdings:
     """Holdings that count each lot once per manager."""
-    return manager_lots.withColumns({"managing_agent": F.col("manager"), **_single_rows()})
+    return Holdings(_single_rows(manager_lots, F.col("manager").alias("managing_agent")), details=())

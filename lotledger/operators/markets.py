@@ -1,6 +1,6 @@
 """Other ways to cut the market, and what a sales team needs to work it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lotledger.functions import rules
 from lotledger.functions.numbers import is_finite
 from lotledger.functions.text import contact_role, is_blank
-from lotledger.operators.buildings import with_violation_count
+from lotledger.operators.buildings import LOT_COLUMNS, with_violation_count
+from lotledger.operators.holdings import multiply_out, weigh_lots
 from lotledger.operators.relational import join_on, keep_latest, literal_table, union_all
 from lotledger.policy import DEFAULT_POLICY, Policy
 
@@ -39,7 +40,13 @@ def lots_per_listed_zip(lookup: DataFrame, lots: DataFrame, policy: Policy = DEF
 
 def neighborhood_targets(lookup: DataFrame, lots: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The lot rows within the unit range, each under the neighborhood that its ZIP belongs to."""
-    return join_on(lots.where(rules.in_unit_range(F.col("unitsres"), policy)), lookup, ["zipcode"])
+    in_range = lots.select(*LOT_COLUMNS).where(rules.in_unit_range(F.col("unitsres"), policy))
+    return join_on(in_range, lookup, ["zipcode"])
+
+
+def zip_folder(zipcode: Column) -> Column:
+    """A folder name of its own for every ZIP: the ZIP itself, or a digest if it is unfit for a file system."""
+    return F.when(zipcode.rlike(r"\A[0-9-]{1,20}\z"), zipcode).otherwise(F.concat(F.lit("x"), F.md5(zipcode)))
 
 
 def with_role(contacts: DataFrame) -> DataFrame:
@@ -49,7 +56,7 @@ def with_role(contacts: DataFrame) -> DataFrame:
 def range_targets(lots: DataFrame, ranges: Sequence[tuple[int, int]], policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The lot rows in the target ZIPs, once for each unit range that they fall into."""
     bounds = F.array(*(F.struct(F.lit(low).alias("unit_min"), F.lit(high).alias("unit_max")) for low, high in ranges))
-    copies = lots.where(rules.in_target_zips(F.col("zipcode"), policy)).select("*", F.inline(bounds))
+    copies = lots.where(rules.in_target_zips(F.col("zipcode"), policy)).select(*LOT_COLUMNS, F.inline(bounds))
     return copies.where(F.col("unitsres").between(F.col("unit_min"), F.col("unit_max")))
 
 
@@ -68,23 +75,30 @@ def summarize_ranges(reached_lots: DataFrame, scored: DataFrame, ranges: Sequenc
     return summary.select(*RANGE_COLUMNS, "building_rows", "lots", "managers", "cutoff", *tiers)
 
 
-def on_each(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Every row once for each of the days, `as_of`."""
-    return rows.withColumn("as_of", F.explode(F.lit(list(days))))
+def weights_on(
+    days: Sequence[date],
+    registrations: DataFrame,
+    targets: DataFrame,
+    violations: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """`weigh_registrations` for each day, `as_of`, from the registrations then in force and the violations received.
 
+    The days travel as arrays, so the tables are joined once and only what matches is expanded.
+    """
 
-def registrations_in_force(registrations: DataFrame, days: Sequence[date]) -> DataFrame:
-    as_of = F.col("as_of")
-    return on_each(registrations, days).where(as_of.between(F.col("registered_on"), F.coalesce("expires_on", as_of)))
+    def count_per_day(holds: Callable[[Column], Column]) -> Column:
+        return F.array(*(F.count_if(holds(F.lit(day))) for day in days))
 
+    received = count_per_day(lambda day: F.col("received_at").cast("date") <= day).alias("violation_count")
+    in_force = count_per_day(lambda day: day.between(F.col("registered_on"), F.coalesce("expires_on", day)))
+    cited = weigh_lots(targets, policy=policy).join(violations.groupBy("bbl").agg(received), "bbl", "left")
+    matched = join_on(registrations.select("registrationid", "bbl", "registered_on", "expires_on"), cited, ["bbl"])
+    counted = matched.groupBy("registrationid", *cited.columns).agg(in_force.alias("count"))
 
-def violations_known(violations: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Per lot and day, `as_of`, the `violation_count` of the rows received by then."""
-    received_on = F.col("received_at").cast("date")
-    counts = [
-        F.struct(F.lit(day).alias("as_of"), F.count_if(received_on <= day).alias("violation_count")) for day in days
-    ]
-    return violations.groupBy("bbl").agg(F.array(*counts).alias("counts")).select("bbl", F.inline("counts"))
+    daily = counted.select("*", F.posexplode(F.lit(list(days))).alias("day_no", "as_of"))
+    own = daily.withColumns({name: F.get(name, "day_no") for name in ("count", "violation_count")}).drop("day_no")
+    return multiply_out(own.where(F.col("count") > 0))
 
 
 def with_previous_tier(yearly: DataFrame) -> DataFrame:

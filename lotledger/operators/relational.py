@@ -106,7 +106,8 @@ def with_rank(
     """Number the rows of each group from 1 along `order`, which must leave no ties.
 
     `row_number` would sort each group in one task. Here all rows are range-sorted together, and a
-    row's position is its index in its partition plus the sizes of the partitions before it.
+    row's position is its index in its partition plus the sizes of the partitions before it. Without
+    `by`, the result lies in that order.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import rules
 from lotledger.functions.numbers import round_to_tenth
-from lotledger.operators.holdings import CONTACT_DETAILS, SUMS
+from lotledger.operators.holdings import SUMS, Holdings
 from lotledger.operators.relational import with_rank
 from lotledger.policy import DEFAULT_POLICY, Policy
 
@@ -24,27 +24,27 @@ METHOD_NOTE = (
 )
 
 
-def _count_lots(holdings: DataFrame, manager: list[str], partials: list[Column]) -> DataFrame:
+def _count_lots(holdings: Holdings, manager: list[str], partials: list[Column]) -> DataFrame:
     """The distinct `lots` and the `partials` of each manager, overall and per spelling and ZIP.
 
     Grouping sets give both counts in one pass. Each step aggregates before it shuffles, so a huge
     portfolio is no burden.
     """
     place = [*manager, "managing_agent", "zipcode"]
-    if "pool" not in holdings.columns:
-        per_lot = holdings.groupingSets([[*manager, "bbl"], [*place, "bbl"]], *place, "bbl").agg(*partials)
+    if not holdings.is_pooled:
+        per_lot = holdings.rows.groupingSets([[*manager, "bbl"], [*place, "bbl"]], *place, "bbl").agg(*partials)
         return per_lot.groupBy(*place).agg(F.count("*").alias("lots"), *partials)
 
     lot, whole_pool = ["pool", "bbl"], F.max("pool_lots")
-    per_lot = holdings.groupingSets([manager + lot, place + lot], *place, *lot)
+    per_lot = holdings.rows.groupingSets([manager + lot, place + lot], *place, *lot)
     per_pool = per_lot.agg(whole_pool.alias("pool_lots"), *partials).groupBy(*place, "pool")
     counted = per_pool.agg(F.coalesce(whole_pool, F.count("*")).alias("lots"), *partials)
     return counted.groupBy(*place).agg(F.sum("lots").alias("lots"), *partials)
 
 
-def roll_up(holdings: DataFrame, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def roll_up(holdings: Holdings, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`."""
-    details = {first: name for first, name in CONTACT_DETAILS.items() if first in holdings.columns}
+    details = {f"first_{name}": name for name in holdings.details}
     firsts = [F.min(first).alias(first) for first in details]
     manager, overall = [*by, "manager"], F.col("managing_agent").isNull()
     counts = _count_lots(holdings, manager, [*(F.sum(name).alias(name) for name in SUMS), *firsts])

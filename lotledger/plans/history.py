@@ -31,10 +31,13 @@ def contact_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_manager_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Bring the stored ranking up to date with the contact changes, and list who entered, left or moved."""
+    """Bring the stored ranking up to date with the contact changes, and list who entered, left or moved.
+
+    If the files of any of the four feeds or the policy have changed, the ranking is first made anew from them.
+    """
     data, store = Housing(spark, data_dir, policy), RankingStore(spark, job_dir(spark, "refresh", output_dir), policy)
-    if not store.is_loaded:
-        store.load(data.raw("contacts"), data.weights())
+    if not store.is_loaded(version := data.feed_version()):
+        store.load(data.raw("contacts"), data.weights(), version)
     return store.refresh(data.raw("contacts"), data.raw("contact_updates"))
 
 

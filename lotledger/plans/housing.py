@@ -1,14 +1,15 @@
 """The tables of a data folder, and the derived tables that most jobs start from."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.layouts import FEEDS
 from lotledger.operators import conform, holdings, rollup, scoring
-from lotledger.operators.buildings import building_table, count_violations, target_lots
+from lotledger.operators.buildings import building_table, count_violations, matched_rows, target_lots
 from lotledger.operators.deliveries import Deliveries
+from lotledger.operators.holdings import ONE_MARKET, Holdings, Markets
 from lotledger.operators.portfolios import (
     agents,
     current_lots,
@@ -20,6 +21,8 @@ from lotledger.operators.portfolios import (
 from lotledger.operators.relational import literal_table
 from lotledger.operators.violations import current_states
 from lotledger.policy import DEFAULT_POLICY, Policy
+from lotledger.sources.digests import version_of
+from lotledger.sources.feeds import feed_name, read_feed
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize_as_table
 
@@ -31,14 +34,21 @@ class Housing:
         self.spark, self.data_dir, self.policy = spark, data_dir, policy
         self._tables: dict[str, DataFrame] = {}
 
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, table)
+
     def raw(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = read_table(self.spark, self.data_dir, table)
+            self._tables[table] = self._read(table)
         return self._tables[table]
 
     def raw_tables(self, *tables: str) -> dict[str, DataFrame]:
         return {table: self.raw(table) for table in tables}
 
+    def feed_version(self) -> str:
+        """A value that changes whenever a file of one of the four feeds does."""
+        return version_of(self.spark, [f"{self.data_dir}/{feed_name(feed, 'parquet')}" for feed in FEEDS])
+
     @cached_property
     def contacts(self) -> DataFrame:
         return conform.prepare_contacts(self.raw("contacts"))
@@ -80,21 +90,25 @@ class Housing:
     @cached_property
     def buildings(self) -> DataFrame:
         feeds = self.contacts, self.registrations, self.lots
-        return building_table(*feeds, self.violation_counts, self.policy)
+        return building_table(matched_rows(*feeds, self.violation_counts, self.policy), self.policy)
 
-    def weights(self, by: Sequence[str] = (), **replaced: DataFrame) -> DataFrame:
+    def weights(self, markets: Markets = ONE_MARKET, **replaced: DataFrame) -> DataFrame:
         """`weigh_registrations` for these tables, or with some of its inputs replaced by name."""
         inputs = ("registrations", "targets", "violation_counts")
         own = {name: getattr(self, name) for name in inputs if name not in replaced}
-        return materialize_as_table(holdings.weigh_registrations(**own, **replaced, by=by, policy=self.policy))
+        weights = holdings.weigh_registrations(**own, **replaced, markets=markets, policy=self.policy)
+        return materialize_as_table(weights)
 
-    def holdings(self, by: Sequence[str] = ()) -> DataFrame:
-        return holdings.from_contacts(self.contacts, self.weights(by), by)
+    def holdings(self, markets: Markets = ONE_MARKET) -> Holdings:
+        return holdings.from_contacts(self.contacts, self.weights(markets), markets)
 
-    def managers(self, by: Sequence[str] = (), contacts: DataFrame | None = None, **replaced: DataFrame) -> DataFrame:
-        """The roll-up per market `by`, if wanted of other prepared `contacts` or with inputs of `weights` replaced."""
-        held = holdings.pooled(self.contacts if contacts is None else contacts, self.weights(by, **replaced), by)
-        return rollup.roll_up(held, by, self.policy)
+    def managers(
+        self, markets: Markets = ONE_MARKET, contacts: DataFrame | None = None, **replaced: DataFrame
+    ) -> DataFrame:
+        """The roll-up per market, if wanted of other prepared `contacts` or with inputs of `weights` replaced."""
+        contacts = self.contacts if contacts is None else contacts
+        held = holdings.pooled(contacts, self.weights(markets, **replaced), markets)
+        return rollup.roll_up(held, markets.names, self.policy)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -131,3 +145,15 @@ class Housing:
     @cached_property
     def deliveries(self) -> Deliveries:
         return Deliveries(self.raw("feed_files"))
+
+
+class FeedFolder(Housing):
+    """An input folder of the report: just the four feeds, as 'csv' or 'parquet', and violations only if it has any."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, file_format: str, policy: Policy = DEFAULT_POLICY):
+        super().__init__(spark, data_dir, policy)
+        self.file_format = file_format
+
+    def _read(self, table: str) -> DataFrame:
+        feed = next(feed for feed in FEEDS if feed.table == table)
+        return read_feed(self.spark, self.data_dir, feed, self.file_format)

@@ -7,15 +7,14 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.keys import is_usable_zip
 from lotledger.operators import markets, outreach, rollup, scoring
 from lotledger.operators.buildings import with_violation_count
-from lotledger.operators.holdings import CONTACT_DETAILS, pooled
-from lotledger.operators.relational import join_on
+from lotledger.operators.holdings import Holdings, Markets, pooled
+from lotledger.operators.relational import join_on, literal_table
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.sources.reports import replace_partitions
-from lotledger.workspace import job_dir, materialize, run_together
+from lotledger.workspace import job_dir, materialize, materialize_as_table, run_together
 
 UNIT_RANGES = tuple(product((10, 25, 40), (80, 120, 200)))
 YEARS = range(2021, 2026)
@@ -36,11 +35,13 @@ def manager_lots(
 ) -> DataFrame:
     """Write the citywide table of each named manager once per lot, in one folder per ZIP.
 
-    Malformed ZIPs share the folder 'other'. With `only`, just the folders of those ZIPs are replaced.
+    With `only`, just the folders of those ZIPs are replaced, be they well-formed or not.
     """
-    data, zipcode = Housing(spark, data_dir, policy), F.col("zipcode")
+    data, zip_folder = Housing(spark, data_dir, policy), markets.zip_folder(F.col("zipcode"))
+    if only is not None:
+        only = [name for (name,) in literal_table(spark, zip(only), "zipcode string").select(zip_folder).collect()]
     rows = with_violation_count(data.portfolios(*scoring.SCORED_FACTS, "is_target"), data.violation_counts)
-    rows = rows.withColumn("zip_folder", F.when(is_usable_zip(zipcode), zipcode).otherwise("other"))
+    rows = rows.withColumn("zip_folder", zip_folder)
     folder = job_dir(spark, "portfolios", output_dir)
     stored = replace_partitions(rows.hint("rebalance", "zip_folder"), f"{folder}/manager_lots", "zip_folder", only)
     return stored.drop("zip_folder")
@@ -66,7 +67,7 @@ def neighborhood_manager_scores(
     lookup = markets.zip_lookup(data.raw("neighborhoods"))
     if only is not None:
         lookup = lookup.where(F.col("neighborhood_id").isin(list(only)))
-    managers = data.managers(by, targets=markets.neighborhood_targets(lookup, data.lots, policy))
+    managers = data.managers(Markets(targets=by), targets=markets.neighborhood_targets(lookup, data.lots, policy))
     ranked = scoring.rank_markets(managers, by, policy).orderBy("neighborhood_id", "rank_no")
     folder = job_dir(spark, "neighborhoods", output_dir)
     return replace_partitions(ranked, f"{folder}/reports", "neighborhood_id", only)
@@ -75,7 +76,8 @@ def neighborhood_manager_scores(
 def manager_scores_by_role(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A ranking for each kind of contact: agents against agents, owners against owners."""
     data = Housing(spark, data_dir, policy)
-    return scoring.rank_markets(data.managers(["role"], contacts=markets.with_role(data.contacts)), ["role"], policy)
+    managers = data.managers(Markets(contacts=["role"]), contacts=markets.with_role(data.contacts))
+    return scoring.rank_markets(managers, ["role"], policy)
 
 
 def manager_scores_by_year(
@@ -83,12 +85,9 @@ def manager_scores_by_year(
 ) -> DataFrame:
     """The ranking at each year end, from the registrations then in force and the violations then known."""
     data, year_ends = Housing(spark, data_dir, policy), [date(year, 12, 31) for year in years]
-    managers = data.managers(
-        ["as_of"],
-        registrations=markets.registrations_in_force(data.registrations, year_ends),
-        targets=markets.on_each(data.targets, year_ends),
-        violation_counts=markets.violations_known(data.violations, year_ends),
-    )
+    weights = markets.weights_on(year_ends, data.registrations, data.targets, data.violations, policy)
+    held = pooled(data.contacts, materialize_as_table(weights), Markets(registrations=["as_of"]))
+    managers = rollup.roll_up(held, ["as_of"], policy)
     return markets.with_previous_tier(scoring.rank_markets(managers, ["as_of"], policy))
 
 
@@ -97,19 +96,19 @@ def unit_range_sweep(
 ) -> DataFrame:
     """The size of the market, the cutoff and the tiers under each of several unit ranges."""
     data, by = Housing(spark, data_dir, policy), markets.RANGE_COLUMNS
-    weights = data.weights(by, targets=markets.range_targets(data.lots, ranges, policy))
-    managers = rollup.roll_up(pooled(data.contacts, weights, by), by, policy)
+    weights = data.weights(Markets(targets=by), targets=markets.range_targets(data.lots, ranges, policy))
+    managers = rollup.roll_up(pooled(data.contacts, weights, Markets(targets=by)), by, policy)
     scored = scoring.score(managers.select(*by, "building_rows", *scoring.SCORING_INPUTS), by, policy)
     reached = join_on(weights, data.contacts.select("registrationid").distinct(), ["registrationid"], "left_semi")
     return markets.summarize_ranges(reached, scored, ranges)
 
 
-def _holdings_and_scores(holdings: DataFrame, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:
+def _holdings_and_scores(holdings: Holdings, policy: Policy, *details: str) -> tuple[DataFrame, DataFrame]:
     """Holdings, computed once, and their scored managers with just the contact `details` that are asked for."""
-    unwanted = (first for first, name in CONTACT_DETAILS.items() if name not in details)
-    holdings = materialize(holdings.drop(*unwanted))
-    managers = rollup.roll_up(holdings, policy=policy).select(*details, *scoring.SCORING_INPUTS)
-    return holdings, scoring.score(managers, policy=policy)
+    holdings = holdings.with_details(*details)
+    rows = materialize(holdings.rows)
+    managers = rollup.roll_up(holdings._replace(rows=rows), policy=policy).select(*details, *scoring.SCORING_INPUTS)
+    return rows, scoring.score(managers, policy=policy)
 
 
 def top_managers_per_zip(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -128,7 +127,7 @@ def manager_dossiers(
 ) -> DataFrame:
     """Export tier A and B managers with their phones and buildings as JSON lines, one folder per tier."""
     data = Housing(spark, data_dir, policy)
-    holdings, scored = _holdings_and_scores(data.holdings(["phone"]), policy, "mailing_address")
+    holdings, scored = _holdings_and_scores(data.holdings(Markets(contacts=["phone"])), policy, "mailing_address")
     records = markets.dossiers(holdings, scored, data.targets, data.violation_counts, policy)
     return replace_partitions(records, f"{job_dir(spark, 'export', output_dir)}/dossiers", "tier", file_format="json")
 

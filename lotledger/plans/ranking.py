@@ -1,61 +1,76 @@
-"""The ranking over Parquet tables, stage by stage: prepared feeds, buildings, managers, scores, audit."""
+"""The ranking stage by stage: prepared feeds, buildings, managers, scores, audit.
+
+Each job reads the same folder as the report, with the feeds as 'parquet' tables or 'csv' files. Where a
+feed has no `row_no`, the position of a row in its files stands in for it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import audit, buildings, rollup, scoring
-from lotledger.plans.housing import Housing
+from lotledger.plans.housing import FeedFolder
 from lotledger.policy import DEFAULT_POLICY, Policy
 
 
-def prepare_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_lots(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
     """Tax-lot rows with a valid key, a padded ZIP, and units and year as numbers."""
-    return Housing(spark, data_dir).lots.select("row_no", *buildings.LOT_COLUMNS)
+    return FeedFolder(spark, data_dir, input_format).lots.select("row_no", *buildings.LOT_COLUMNS)
 
 
-def prepare_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_registrations(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
     """Registration rows with the valid lot key that their borough, block and lot give."""
-    return Housing(spark, data_dir).registrations.select("row_no", "registrationid", "bbl")
+    return FeedFolder(spark, data_dir, input_format).registrations.select("row_no", "registrationid", "bbl")
 
 
-def prepare_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_contacts(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
     """Every contact row with its name, address and phone trimmed."""
-    return Housing(spark, data_dir).contacts
+    return FeedFolder(spark, data_dir, input_format).contacts
 
 
-def prepare_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_violations(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
     """Violation rows with a valid lot key, repeats included."""
-    return Housing(spark, data_dir).violations
+    return FeedFolder(spark, data_dir, input_format).violations.drop("row_no")
 
 
-def building_table(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def building_table(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, input_format: str = "parquet"
+) -> DataFrame:
     """Each contact on each target building, with violation count, mixed-use flag and density flag."""
-    return Housing(spark, data_dir, policy).buildings
+    return FeedFolder(spark, data_dir, input_format, policy).buildings
 
 
-def manager_rollup(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def manager_rollup(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, input_format: str = "parquet"
+) -> DataFrame:
     """One row per manager of target buildings, ranked by the size of the portfolio."""
-    return rollup.rank_by_portfolio(Housing(spark, data_dir, policy).managers().select(*rollup.MANAGER_COLUMNS))
+    managers = FeedFolder(spark, data_dir, input_format, policy).managers()
+    return rollup.rank_by_portfolio(managers.select(*rollup.MANAGER_COLUMNS))
 
 
-def manager_scores(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def manager_scores(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, input_format: str = "parquet"
+) -> DataFrame:
     """One row per manager of target buildings, with a priority score from 0 to 100, a tier and a rank."""
-    scored = scoring.score(Housing(spark, data_dir, policy).managers(), policy=policy)
+    scored = scoring.score(FeedFolder(spark, data_dir, input_format, policy).managers(), policy=policy)
     return scoring.rank_by_score(scored.select(*rollup.MANAGER_COLUMNS, *scoring.SCORE_COLUMNS))
 
 
-def score_breakdown(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def score_breakdown(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, input_format: str = "parquet"
+) -> DataFrame:
     """Every score rule by rule, with the tier that the manager would have without each."""
-    return scoring.explain_scores(Housing(spark, data_dir, policy).scored, policy)
+    return scoring.explain_scores(FeedFolder(spark, data_dir, input_format, policy).scored, policy)
 
 
-def run_log(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def run_log(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, input_format: str = "parquet"
+) -> DataFrame:
     """The number of rows in each feed and after each stage of the ranking."""
-    data = Housing(spark, data_dir, policy)
+    data = FeedFolder(spark, data_dir, input_format, policy)
     stages = audit.stage_counts(data.contacts, data.registrations, data.lots, policy)
     return audit.input_counts(data.raw_tables(*audit.INPUT_METRICS)).unionByName(stages)
 
 
-def join_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_guard(spark: SparkSession, data_dir: str, input_format: str = "parquet") -> DataFrame:
     """Whether any contact reaches a lot, with sample keys to compare if none does."""
-    data = Housing(spark, data_dir)
+    data = FeedFolder(spark, data_dir, input_format)
     return audit.check_matches(data.contacts, data.registrations, data.lots)

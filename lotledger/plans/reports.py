@@ -1,5 +1,6 @@
 """The two jobs that run on a schedule: land the feeds, then turn them into the manager reports."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,10 @@ from lotledger.sources.digests import fingerprint_inputs
 from lotledger.sources.files import is_same_path
 from lotledger.workspace import job_dir, materialize, run_together
 
+_LINK_COLUMNS = ("row_no", "registrationid", "bbl")
+
+log = logging.getLogger(__name__)
+
 
 def capped_ingest(
     spark: SparkSession,
@@ -22,19 +27,22 @@ def capped_ingest(
     output_dir: str | None = None,
     output_format: str = "parquet",
     sources: Sequence[layouts.Feed] = layouts.FEEDS,
+    input_format: str = "parquet",
+    uncapped: bool = False,
 ) -> DataFrame:
-    """Land each source table under its row cap, retrying failures, and say how much of it was landed."""
+    """Land each source, under its row cap unless `uncapped`, retrying failures, and say how much was landed."""
     folder = job_dir(spark, "landed", output_dir)
     if is_same_path(spark, data_dir, folder):
         raise ValueError(f"Landing in {folder} would replace the sources themselves")
-    landings = (partial(feeds.land_feed, spark, data_dir, folder, feed, output_format) for feed in sources)
-    counts = run_together(spark, [partial(feeds.with_retries, landing) for landing in landings])
+    caps = {feed: None if uncapped else feed.row_cap for feed in sources}
+    land = partial(feeds.land_feed, spark, data_dir, folder, source_format=input_format, file_format=output_format)
+    counts = run_together(spark, [partial(feeds.with_retries, partial(land, *capped)) for capped in caps.items()])
     summary = literal_table(
         spark,
-        [(feed.table, feed.row_cap, *rows) for feed, rows in zip(sources, counts)],
+        [(feed.table, caps[feed], *rows) for feed, rows in zip(caps, counts)],
         "feed string, row_cap bigint, source_rows bigint, landed_rows bigint",
     )
-    return summary.withColumn("truncated", F.col("source_rows") > F.col("row_cap"))
+    return summary.withColumn("truncated", F.col("source_rows") > F.col("landed_rows"))
 
 
 def data_notes(
@@ -55,26 +63,34 @@ def _write_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None, policy: Policy, input_format: str, output_format: str
 ) -> dict[str, DataFrame]:
     raw = feeds.read_feeds(spark, data_dir, input_format)
-    prepared = (
-        conform.prepare_contacts(raw["contacts"]),
-        conform.prepare_registrations(raw["registrations"]).select("row_no", "registrationid", "bbl"),
-        conform.prepare_lots(raw["tax_lots"]).select("row_no", *buildings.LOT_COLUMNS),
-        buildings.count_violations(conform.prepare_violations(raw["violations"])),
-    )
-    contacts, registrations, lots, counts = run_together(spark, [partial(materialize, rows) for rows in prepared])
+    # Rows without a key stay for now, so that the log can count all rows without parsing the feeds again.
+    cleaned = {
+        "contacts": conform.prepare_contacts(raw["contacts"]),
+        "registrations": conform.clean_feed(raw["registrations"], layouts.REGISTRATIONS).select(*_LINK_COLUMNS),
+        "tax_lots": conform.clean_lots(raw["tax_lots"]).select("row_no", *buildings.LOT_COLUMNS),
+        "violations": buildings.count_violations(conform.clean_feed(raw["violations"], layouts.VIOLATIONS)),
+    }
+    parsed = dict(zip(cleaned, run_together(spark, [partial(materialize, rows) for rows in cleaned.values()])))
+    contacts, *keyed = parsed.values()
+    registrations, lots, counts = map(conform.drop_keyless, keyed)
 
     def notes() -> DataFrame:
         return _few_lines(data_notes(spark, data_dir, policy, input_format))
 
     def run_log() -> DataFrame:
-        return _few_lines(audit.input_counts(raw).union(audit.stage_counts(contacts, registrations, lots, policy)))
+        inputs = audit.input_counts(parsed, violations="violation_count")
+        table = _few_lines(inputs.union(audit.stage_counts(contacts, registrations, lots, policy)))
+        for feed, (_, rows) in zip(layouts.FEEDS, table.collect()):
+            if rows == feed.row_cap:
+                log.warning("%s has exactly the %d rows of its landing cap, so it was probably cut", feed.table, rows)
+        return table
 
     def rankings() -> list[DataFrame]:
-        table = materialize(buildings.building_table(contacts, registrations, lots, counts, policy))
-        scored = scoring.score(rollup.roll_up(holdings.from_buildings(table), policy=policy), policy=policy)
+        matched = buildings.matched_rows(contacts, registrations, lots, counts, policy)
+        scored = scoring.score(rollup.roll_up(holdings.from_buildings(matched), policy=policy), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
         orders = [partial(rollup.rank_by_portfolio, unscored), partial(scoring.rank_by_score, scored)]
-        return [*run_together(spark, orders), table]
+        return [*run_together(spark, orders), buildings.building_table(matched, policy)]
 
     notes_table, log_table, data_tables = run_together(spark, [notes, run_log, rankings])
     tables = reports.report_tables(notes_table, log_table, *data_tables)

@@ -2,8 +2,8 @@
 
 Spark's CSV reader accepts a cut-off file or an over-wide record without a word, has rules of its own
 for stray quotes, and needs a single task per file to honor line breaks in values. So a file is first
-checked as text, in parallel chunks. Spark's reader takes it if it would read it rightly; otherwise
-the records come from those chunks.
+checked as text, and Spark's reader takes it if it would read it rightly. For a large file with one
+record per line, a scan of its lines settles that. Any other is cut into chunks of whole records.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import csv_text
 from lotledger.layouts import unique_names
-from lotledger.sources.files import list_pieces
+from lotledger.sources.files import line_separator, list_pieces
 from lotledger.workspace import materialize, materialize_as_table
 
 # The largest piece that is left to a single task.
@@ -45,9 +45,11 @@ def read_csv(spark: SparkSession, path: str, whole_piece_bytes: int = WHOLE_PIEC
     Headers are normalized and missing tokens become null. `row_no` sorts in file order: it is the
     file's own column of that name if there is one, and else the record's position.
     """
-    is_small = all(piece.size <= whole_piece_bytes for piece in list_pieces(spark, path))
-    chunks = _whole_pieces(spark, path) if is_small else _split_pieces(spark, path)
-    found = _check(chunks, path)
+    largest = max(list_pieces(spark, path), key=lambda piece: piece.size, default=None)
+    is_small = largest is None or largest.size <= whole_piece_bytes
+    if is_small or not (found := _check_lines(spark, path)):
+        chunks = _whole_pieces(spark, path) if is_small else _split_pieces(spark, path, line_separator(spark, largest))
+        found = _check(chunks, path)
     places = range(len(found.headers))
 
     # Where values have line breaks, Spark's reader also knows only one kind of line ending.
@@ -118,6 +120,24 @@ def _check(chunks: DataFrame, path: str) -> _Findings:
     return found
 
 
+def _check_lines(spark: SparkSession, path: str) -> _Findings | None:
+    """The findings if every line is a regular record and all pieces begin with the same one; else None."""
+    lines, text = _positioned(spark.read.text(path)), F.col("value")
+    may_be_header = (F.col("position.split") == 0) & (text != "")
+    first = lines.where(may_be_header).select(text, csv_text.header_names(csv_text.split_fields(text))).first()
+    if first is None:
+        return None
+    header, headers = first
+
+    def first_line(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("position.line")))
+
+    is_regular = F.bool_and(csv_text.is_regular(text, len(headers), line_breaks=False))
+    has_header = first_line(may_be_header) == first_line(may_be_header & (text == header))
+    pieces = lines.groupBy("position.piece").agg(F.coalesce(is_regular & has_header, F.lit(False)).alias("is_plain"))
+    return _Findings(headers, True, False, False) if pieces.where(~F.col("is_plain")).isEmpty() else None
+
+
 def _positioned(scan: DataFrame) -> DataFrame:
     """Add to the rows of a file scan the `position` that puts them in file order."""
     piece, split = F.col("_metadata.file_name").alias("piece"), F.col("_metadata.file_block_start").alias("split")
@@ -130,17 +150,18 @@ def _whole_pieces(spark: SparkSession, path: str) -> DataFrame:
     return _positioned(spark.read.text(path, wholetext=True)).select("position", F.lit(True).alias("is_first"), text)
 
 
-def _blocks_of_lines(spark: SparkSession, path: str) -> DataFrame:
+def _blocks_of_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """A file's text in blocks of some thousand lines, read in parallel and without a shuffle."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_split = pa.table(batch).group_by(["piece", "split"], use_threads=False)
             blocks = by_split.aggregate([("line", "min"), ("value", "list")])
-            columns = [blocks["piece"], blocks["split"], blocks["line_min"], pc.binary_join(blocks["value_list"], "\n")]
+            texts = pc.binary_join(blocks["value_list"], separator)
+            columns = [blocks["piece"], blocks["split"], blocks["line_min"], texts]
             yield from pa.table(columns, batch.schema.names).to_batches()
 
-    lines = _positioned(spark.read.text(path, lineSep="\n")).select("position.*", "value")
+    lines = _positioned(spark.read.text(path, lineSep=separator)).select("position.*", "value")
     blocks = lines.mapInArrow(join_lines, "piece string, split bigint, line bigint, value string")
     return blocks.select(F.struct("piece", "split", "line").alias("position"), F.col("value").alias("text"))
 
@@ -157,10 +178,10 @@ def _ends_in_quotes(blocks_so_far: WindowSpec) -> Column:
     return F.coalesce(settled.over(blocks_so_far), F.lit(False)) != odd_flips
 
 
-def _split_pieces(spark: SparkSession, path: str) -> DataFrame:
+def _split_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Chunks of large files: blocks of lines, of which those that meet inside a quoted value are put together."""
     # Where Spark cuts a file depends on the executors it has at the time, so the cuts are pinned.
-    blocks, text, position = materialize(_blocks_of_lines(spark, path)), F.col("text"), F.col("position")
+    blocks, text, position = materialize(_blocks_of_lines(spark, path, separator)), F.col("text"), F.col("position")
     in_piece = Window.partitionBy("position.piece").orderBy(position)
     outline = blocks.select(
         position,
@@ -185,7 +206,7 @@ def _split_pieces(spark: SparkSession, path: str) -> DataFrame:
     joined = placed.where("is_part").groupBy("position.piece", "chunk").agg(
         F.min(position).alias("position"),
         F.bool_or("is_first").alias("is_first"),
-        F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))["text"], "\n").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))["text"], separator).alias("text"),
     )
     columns = ["position", "is_first", "text"]
     return placed.where(~F.col("is_part")).select(*columns).union(materialize(joined.select(*columns)))

@@ -1,48 +1,76 @@
-"""SHA-256 digests of input files, which tie a report to the exact bytes it was made from."""
+"""SHA-256 digests of input files, which tie a report to the exact bytes it was made from.
+
+Files of every size are read by Spark's own sources, and so with its file systems and credentials.
+"""
 
 import hashlib
-from collections.abc import Sequence
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.layouts import ABSENT, DIGEST_PREFIX
-from lotledger.operators.relational import literal_table, union_all
-from lotledger.sources.files import Entry, list_pieces
+from lotledger.operators.relational import literal_table, set_digest
+from lotledger.sources.files import Piece, as_pattern, is_compressed, line_separator, list_pieces, read_head
 
 WHOLE_FILE_BYTES = 128 * 2**20
 
+# With these, no file is split and no two share a task.
+_ONE_TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], str(2**42))
+
+
+def _path() -> Column:
+    """The path of the file that a row comes from, as a listing gives it."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
+
 
-def _hash_whole(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", F.sha2("content", 256).alias("digest"))
+def _hash_whole(spark: SparkSession, pieces: Sequence[Piece]) -> dict[str, str]:
+    files = spark.read.format("binaryFile").load([as_pattern(piece.path) for piece in pieces])
+    return dict(files.select("path", F.sha2("content", 256)).collect())
 
 
-def _hash_streamed(spark: SparkSession, pieces: Sequence[Entry]) -> DataFrame:
-    """For files that Spark's binary source would skip as empty or could not hold in one value."""
+def _hash_streamed(spark: SparkSession, pieces: Sequence[Piece], separator: bytes) -> dict[str, str]:
+    """Pass each file through one task line by line, putting back what the text source takes out."""
+    known = {piece.path: (piece.size, BOM_UTF8 * (read_head(spark, piece, 3) == BOM_UTF8)) for piece in pieces}
 
-    @F.udf("string", useArrow=True)
-    def digest(path: str) -> str:
-        is_local = path.startswith("file:")
-        file_system, name = (fs.LocalFileSystem(), path[len("file:"):]) if is_local else fs.FileSystem.from_uri(path)
-        with file_system.open_input_stream(name, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
+    def hash_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        path = first["path"][0].as_py()
+        (missing, lead), digest = known[path], hashlib.sha256()
+        for batch in chain([first], batches):
+            content = lead + separator.join(batch["line"].to_pylist())
+            digest.update(content)
+            missing, lead = missing - len(content), separator
+        if missing not in (0, len(separator)):
+            raise OSError(f"{path} changed while it was read")
+        digest.update(separator[:missing])
+        yield pa.record_batch({"path": [path], "digest": [digest.hexdigest()]})
 
-    paths = literal_table(spark, [(piece.path,) for piece in pieces], "path string")
-    return paths.repartition(len(pieces)).withColumn("digest", digest("path"))
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **_ONE_TASK_PER_FILE}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    lines = session.read.text([as_pattern(piece.path) for piece in pieces], lineSep=separator.decode())
+    raw = lines.select(_path(), F.col("value").cast("binary").alias("line"))
+    return dict(raw.mapInArrow(hash_file, "path string, digest string").collect())
 
 
-def _fingerprint(spark: SparkSession, path: str, whole_file_bytes: int) -> DataFrame:
-    pieces = list_pieces(spark, path)
-    if not pieces:
-        return literal_table(spark, [(ABSENT,)], "note_value string")
-    fit = all(0 < piece.size <= whole_file_bytes for piece in pieces)
-    digests = _hash_whole(spark, path) if fit else _hash_streamed(spark, pieces)
-    if len(pieces) == 1:
-        return digests.select(F.col("digest").alias("note_value"))
-    in_order = F.sort_array(F.collect_list(F.struct("path", "digest")))["digest"]
-    return digests.agg(F.sha2(F.array_join(in_order, ""), 256).alias("note_value"))
+def _hash_pieces(spark: SparkSession, pieces: Sequence[Piece], whole_file_bytes: int) -> dict[str, str]:
+    """The digest of each piece by its path. The text source would unpack a compressed one, so that is read whole."""
+    digests, by_separator = {}, {}
+    for piece in pieces:
+        if not piece.size:
+            digests[piece.path] = hashlib.sha256().hexdigest()
+        elif piece.size <= whole_file_bytes or is_compressed(piece):
+            by_separator.setdefault(None, []).append(piece)
+        else:
+            by_separator.setdefault(line_separator(spark, piece).encode(), []).append(piece)
+    for separator, some in by_separator.items():
+        digests |= _hash_streamed(spark, some, separator) if separator else _hash_whole(spark, some)
+    return digests
 
 
 def fingerprint_inputs(
@@ -50,14 +78,21 @@ def fingerprint_inputs(
 ) -> DataFrame:
     """A `note_key` and `note_value` for each named input of a folder.
 
-    A file gives the digest of its bytes. Several pieces are hashed in parallel, and give the digest
-    of their hexadecimal digests written one after another in name order.
+    A file gives the digest of its bytes, whatever its size. A folder of several pieces gives the digest of
+    their hexadecimal digests written one after another in name order, so that they can be hashed in parallel.
     """
-    return union_all(
-        [
-            _fingerprint(spark, f"{folder}/{name}", whole_file_bytes).select(
-                F.lit(DIGEST_PREFIX + name).alias("note_key"), "note_value"
-            )
-            for name in names
-        ]
-    )
+    inputs = {name: list_pieces(spark, f"{folder}/{name}") for name in names}
+    digests = _hash_pieces(spark, list(chain.from_iterable(inputs.values())), whole_file_bytes)
+
+    def note(pieces: list[Piece]) -> str:
+        together = "".join(digests[piece.path] for piece in pieces)
+        return hashlib.sha256(together.encode()).hexdigest() if len(pieces) > 1 else together or ABSENT
+
+    notes = [(DIGEST_PREFIX + name, note(pieces)) for name, pieces in inputs.items()]
+    return literal_table(spark, notes, "note_key string, note_value string")
+
+
+def version_of(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and modification times of all files under some paths. None of them is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(set_digest("path", "length", "modificationTime").cast("string")).first()[0]

@@ -8,9 +8,10 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.layouts import FEEDS, Feed
-from lotledger.operators.relational import literal_table
+from lotledger.operators.relational import literal_table, with_rank
 from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.files import exists
 from lotledger.workspace import run_together
@@ -76,13 +77,30 @@ def with_retries(action: Callable[[], T], retries: int = RETRIES, pause_seconds:
     return action()
 
 
+def _source_rows(spark: SparkSession, path: str, file_format: str, row_cap: int | None) -> tuple[int, DataFrame]:
+    """How many rows a source has, and the first `row_cap` of them. CSV rows keep their order as a `row_no`."""
+    if file_format == "parquet":
+        source = spark.read.parquet(path)
+        count = source.count()
+        return count, source if row_cap is None or count <= row_cap else first_rows(source, row_cap)
+    source = read_csv(spark, path)
+    ranked = with_rank(source, ["row_no"], name="_place")
+    if isinstance(source.schema["row_no"].dataType, StructType):
+        ranked = ranked.withColumn("row_no", F.col("_place"))
+    return ranked.count(), (ranked if row_cap is None else ranked.where(F.col("_place") <= row_cap)).drop("_place")
+
+
 def land_feed(
-    spark: SparkSession, source_dir: str, folder: str, feed: Feed, file_format: str = "parquet"
+    spark: SparkSession,
+    source_dir: str,
+    folder: str,
+    feed: Feed,
+    row_cap: int | None,
+    source_format: str = "parquet",
+    file_format: str = "parquet",
 ) -> tuple[int, int]:
-    """Replace a feed's copy in `folder` with at most its `row_cap` rows. Returns the source and landed rows."""
-    source = spark.read.parquet(f"{source_dir}/{feed_name(feed, 'parquet')}")
-    source_rows = source.count()
-    kept = source if source_rows <= feed.row_cap else first_rows(source, feed.row_cap)
+    """Replace a feed's copy in `folder` with all its rows, or at most `row_cap`. Returns the source and landed rows."""
+    source_rows, kept = _source_rows(spark, f"{source_dir}/{feed_name(feed, source_format)}", source_format, row_cap)
     path = f"{folder}/{feed_name(feed, file_format)}"
     if file_format == "csv":
         write_csv(kept, path)
@@ -90,6 +108,8 @@ def land_feed(
         kept.write.parquet(path, mode="overwrite")
 
     landed_rows = read_feed(spark, folder, feed, file_format).count()
-    if landed_rows != min(source_rows, feed.row_cap):
-        raise OSError(f"{path} holds {landed_rows} rows of {source_rows}, under a cap of {feed.row_cap}")
+    if landed_rows != (source_rows if row_cap is None else min(source_rows, row_cap)):
+        raise OSError(f"{path} holds {landed_rows} rows of {source_rows}, under a cap of {row_cap}")
+    if landed_rows < source_rows:
+        log.warning("The cap cut %s from %d to %d rows; reports on it are incomplete", path, source_rows, landed_rows)
     return source_rows, landed_rows

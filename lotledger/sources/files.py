@@ -1,15 +1,19 @@
 """Folder listings on whatever file system Spark itself is configured to reach."""
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The endings by which Spark's text sources know to unpack a file.
+COMPRESSED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
+_SAMPLE_BYTES = 2**16
 
-class Entry(NamedTuple):
+
+class Piece(NamedTuple):
     name: str
     path: str
     size: int
-    is_folder: bool
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,18 +31,52 @@ def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
     return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, by name and without hidden entries. A file lists itself, a missing path nothing."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, fetched all at once; none if it is missing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    entries = (
-        Entry(status.getPath().getName(), status.getPath().toString(), status.getLen(), status.isDirectory())
-        for status in file_system.listStatus(location)
-    )
-    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in lines.splitlines())
+
+
+def list_pieces(spark: SparkSession, path: str) -> list[Piece]:
+    """The visible files that make up an input, by name. That is one file, a folder of pieces, or nothing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    found = ((file.getPath().toString(), file.getLen()) for file in file_system.listStatus(location) if file.isFile())
+    pieces = (Piece(path.rpartition("/")[2], path, size) for path, size in found)
+    return sorted(piece for piece in pieces if not piece.name.startswith(("_", ".")))
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The name that Spark gives the folder of one value of a partitioned table."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, str(value))
+
+
+def is_compressed(piece: Piece) -> bool:
+    return piece.name.lower().endswith(COMPRESSED_ENDINGS)
+
+
+def read_head(spark: SparkSession, piece: Piece, count: int) -> bytes:
+    """The first bytes of a file."""
+    file_system, location = _locate(spark, piece.path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
-def list_pieces(spark: SparkSession, path: str) -> list[Entry]:
-    """The files that make up an input, which is either one file or a folder of pieces."""
-    return [entry for entry in list_entries(spark, path) if not entry.is_folder]
+def line_separator(spark: SparkSession, piece: Piece) -> str:
+    """LF or CR, whichever cuts the start of a file into more lines. LF wins a near tie, as in a CRLF file."""
+    head = b"" if is_compressed(piece) else read_head(spark, piece, _SAMPLE_BYTES)
+    return "\r" if head.count(b"\r") > 2 * head.count(b"\n") else "\n"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotledger.operators.buildings import ROW_NUMBERS
 from lotledger.policy import Policy
 from lotledger.sources.csv_files import QUOTING, write_csv
+from lotledger.sources.files import partition_folder
 from lotledger.workspace import run_together
 
 UNSCORED_REPORT = "unscored"
@@ -59,8 +60,9 @@ def method_notes(input_names: Sequence[str], policy: Policy) -> list[tuple[str,
 
 
 def _manager_table(ranked: DataFrame) -> DataFrame:
+    """A ranking under its headers. Its rows lie in order already, so the files do too."""
     headed = (F.col(name).alias(header) for name, header in MANAGER_HEADERS.items() if name in ranked.columns)
-    return ranked.orderBy("rank_no").select(*headed)
+    return ranked.select(*headed)
 
 
 def report_tables(
@@ -109,11 +111,10 @@ def replace_partitions(
     With `only`, just the folders of those values are replaced. That includes values which no longer
     have any rows, whose old folders a dynamic partition overwrite would leave in place.
     """
-    if not all(str(value).removeprefix("-").isalnum() for value in only or ()):
-        raise ValueError(f"Not plain values of {column}: {only}")
+    spark = rows.sparkSession
     if only is None:
         rows.write.format(file_format).mode("overwrite").partitionBy(column).save(path)
     for value in only or ():
         part = rows.where(F.col(column) == value).drop(column)
-        part.write.format(file_format).mode("overwrite").save(f"{path}/{column}={value}")
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(path).select(*rows.columns)
+        part.write.format(file_format).mode("overwrite").save(f"{path}/{partition_folder(spark, column, value)}")
+    return spark.read.schema(rows.schema).format(file_format).load(path).select(*rows.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators import changes, holdings, scoring
 from lotledger.operators.conform import prepare_contacts
+from lotledger.operators.relational import literal_table
 from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.stores.tables import StoredTable
@@ -13,29 +14,39 @@ WEIGHTS_SCHEMA = (
     "registrationid string, bbl string, zipcode string, "
     "building_rows bigint, total_units double, violation_total bigint, mixed_use_count bigint"
 )
-SCORES_SCHEMA = (
+MEASURES_SCHEMA = (
     "manager string, building_count bigint, total_units double, avg_units double, violation_total bigint, "
-    "mixed_use_count bigint, zip_buildings bigint, cutoff double, violation_score int, revenue_score int, "
-    "density_score int, priority_score int, tier string"
+    "mixed_use_count bigint, zip_buildings bigint"
+)
+SCORES_SCHEMA = (
+    f"{MEASURES_SCHEMA}, cutoff double, violation_score int, revenue_score int, density_score int, "
+    "priority_score int, tier string"
 )
 
 
 class RankingStore:
-    """The ranking, and the registration weights it was made from, so that a refresh reads no lots or violations."""
+    """The ranking, and the weights and measures it started from, so that a refresh reads no lots or violations."""
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy = DEFAULT_POLICY):
         self.weights = StoredTable(spark, f"{path}/weights", WEIGHTS_SCHEMA)
+        self.start = StoredTable(spark, f"{path}/start", MEASURES_SCHEMA)
         self.ranking = StoredTable(spark, f"{path}/ranking", f"{SCORES_SCHEMA}, rank_no bigint")
+        self.origin = StoredTable(spark, f"{path}/origin", "version string, policy string")
         self.policy = policy
 
-    @property
-    def is_loaded(self) -> bool:
-        return bool(self.ranking.commits())
+    def is_loaded(self, version: str) -> bool:
+        """Whether the store was loaded from this version of the inputs, and under the same policy."""
+        return self.origin.read().collect() == [(version, repr(self.policy))]
 
-    def load(self, raw_contacts: DataFrame, weights: DataFrame) -> None:
-        """Rank the starting contacts, given the result of `weigh_registrations`."""
+    def load(self, raw_contacts: DataFrame, weights: DataFrame, version: str) -> None:
+        """Rank the starting contacts, given the result of `weigh_registrations`. A load that stops counts as none."""
+        origin = literal_table(raw_contacts.sparkSession, [(version, repr(self.policy))], self.origin.schema)
+        if self.origin.commits():
+            self.origin.replace(origin.limit(0))
         self.weights.replace(weights)
-        self._store(self._measures(raw_contacts))
+        self.start.replace(self._measures(raw_contacts))
+        self._store(self.start.read())
+        self.origin.replace(origin)
 
     def refresh(self, raw_contacts: DataFrame, updates: DataFrame) -> DataFrame:
         """Store the ranking after all `updates` to the starting contacts, and return who moved.
@@ -46,7 +57,7 @@ class RankingStore:
         valid = updates.where(changes.is_valid_update())
         touched = materialize_as_table(changes.touched_managers(raw_contacts, valid))
         merged = changes.apply_winners(raw_contacts, changes.winning_updates(valid))
-        untouched = old.join(touched, "manager", "left_anti").select(*scoring.SCORING_INPUTS)
+        untouched = self.start.read().join(touched, "manager", "left_anti")
         self._store(untouched.unionByName(self._measures(changes.contacts_of(merged, touched))))
         return changes.movements(old, self.ranking.read())
 

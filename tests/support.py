@@ -38,6 +38,8 @@ MANY_PARTITIONS = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

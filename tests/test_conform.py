@@ -1,9 +1,13 @@
+import random
+
 import pytest
 
 from lotledger import layouts
 from lotledger.operators import conform
+from lotledger.operators.deliveries import Deliveries
 from lotledger.operators.relational import literal_table
 from lotledger.plans import ranking
+from lotledger.schemas import SCHEMAS
 
 
 @pytest.fixture
@@ -77,3 +81,21 @@ def test_violations_take_either_form_of_key_or_none(one_row):
 def test_missing_columns_are_all_named(one_row, prepare, headers, missing):
     with pytest.raises(conform.MissingColumnError, match=rf"no column for \[{missing}\]"):
         prepare(one_row(headers, *headers.split(",")))
+
+
+@pytest.mark.parametrize("feed", layouts.FEEDS, ids=lambda feed: feed.table)
+def test_archived_files_get_the_same_roles_as_files_on_disk(spark, feed):
+    chance = random.Random(0)
+    known = {part for role in (*feed.roles, layouts.LOT_KEY_PIECES) for parts in role.choices for part in parts}
+    pool = [*sorted(known), "res_units", "total units (res)", "units", "co_owner", "nickname", "other"]
+    headers = [
+        [chance.choice([name, name.upper(), f" {name} "]) for name in chance.choices(pool, k=chance.randint(1, 16))]
+        for _ in range(300)
+    ]
+    files = [(number, number, feed.file_name, None, ",".join(names)) for number, names in enumerate(headers)]
+    archive = Deliveries(literal_table(spark, files, SCHEMAS["feed_files"]))
+    assert set(archive.role_headers().collect()) == {
+        (number, role.name, "+".join(conform.headers_for(role, layouts.unique_names(names))) or None)
+        for number, names in enumerate(headers)
+        for role in feed.roles
+    }

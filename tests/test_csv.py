@@ -16,6 +16,7 @@ from lotledger.operators.deliveries import Deliveries
 from lotledger.operators.relational import literal_table
 from lotledger.plans import deliveries
 from lotledger.schemas import SCHEMAS
+from lotledger.sources import csv_files
 from lotledger.sources.csv_files import WHOLE_PIECE_BYTES, UnreadableFileError, read_csv, write_csv
 from lotledger.sources.digests import WHOLE_FILE_BYTES, fingerprint_inputs
 from lotledger.sources.reports import replace_table
@@ -143,9 +144,21 @@ def test_regular_jumbles_read_the_same_through_spark(spark, tmp_path, in_values,
     assert "FileScan csv" in plan_of(rows) and as_parsed(rows) == expected
 
 
-def test_a_huge_file_with_line_breaks_is_not_left_to_one_task(spark, configure, tmp_path):
-    text = "a,b\n" + "".join(f'{number},"two\nlines"\n' for number in range(300))
-    (tmp_path / "feed.csv").write_text(text)
+@pytest.mark.parametrize("ending", ["\n", "\r", "\r\n"])
+def test_a_huge_file_of_plain_lines_is_read_in_parallel_without_a_copy(spark, configure, tmp_path, monkeypatch, ending):
+    text = ending.join(["a,b", *(f'{number},"x,y"' for number in range(300))])
+    (tmp_path / "feed.csv").write_bytes(text.encode())
+    configure({"spark.sql.files.maxPartitionBytes": 200})
+    monkeypatch.delattr(csv_files, "_split_pieces")
+    rows = read_csv(spark, str(tmp_path), whole_piece_bytes=0)
+    assert as_parsed(rows) == parse(text)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r"])
+def test_a_huge_file_with_line_breaks_is_not_left_to_one_task(spark, configure, tmp_path, ending):
+    text = f"a,b{ending}" + "".join(f'{number},"two{ending}lines"{ending}' for number in range(300))
+    (tmp_path / "feed.csv").write_bytes(text.encode())
     configure({"spark.sql.files.maxPartitionBytes": 200})
     rows = read_csv(spark, str(tmp_path), whole_piece_bytes=0)
     assert as_parsed(rows) == parse(text)
@@ -212,3 +225,12 @@ def test_digests_cover_the_exact_bytes(spark, tmp_path, whole_file_bytes):
         ("sha256:pieces", digest((digest(contents["pieces/1"]) + digest(contents["pieces/2"])).encode())),
         ("sha256:absent", "MISSING (optional)"),
     ]
+
+
+def test_large_files_are_hashed_through_a_file_system_that_only_spark_knows(spark, tmp_path):
+    contents = {"noise+1": random.Random(0).randbytes(300_000), "returns": b"a,b\r" * 50_000, "line": b"\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.digests.link./in", tmp_path.as_uri())
+    notes = fingerprint_inputs(spark, "viewfs://digests/in", list(contents), whole_file_bytes=0)
+    assert [row.note_value for row in notes.collect()] == [hashlib.sha256(raw).hexdigest() for raw in contents.values()]

@@ -180,7 +180,7 @@ def test_bad_input_fails_before_anything_is_written(spark, tmp_path, changed, er
 
 
 def test_missing_ids_match_clashing_columns_survive_and_a_rerun_replaces_all(spark, tmp_path):
-    contacts = "registrationid,name,bbl,Manager,a.b\n,Zeta,x,y,z\n"
+    contacts = "registrationid,name,bbl,Manager,a.b,Pool,first_phone\n,Zeta,x,y,z,yes,1\n"
     registrations = "registrationid,bbl\nN/A,1000010001\n"
     folder = write_feeds(tmp_path / "first", contacts=contacts, registrations=registrations)
     assert reports.manager_reports(spark, folder, str(tmp_path)).first()[:3] == ("Zeta", "", "")
@@ -230,6 +230,24 @@ def test_landing_keeps_the_first_rows_intact_and_replaces_older_copies(spark, di
         assert bag(table_rows(tmp_path / "new", table)) == bag(table_rows(dirty_dir, table)[:cap])
 
 
+def test_csv_sources_land_in_order_whole_or_with_a_warning(spark, tmp_path, caplog):
+    source, capped = write_feeds(tmp_path / "in"), [replace(layouts.CONTACTS, row_cap=3)]
+    reports.capped_ingest(spark, source, str(tmp_path / "cut"), sources=capped, input_format="csv")
+    assert [row["registrationid"] for row in table_rows(tmp_path / "cut", "contacts")] == ["1", "2", "3"]
+    assert "from 23 to 3 rows" in caplog.text
+
+    whole = reports.capped_ingest(spark, source, str(tmp_path), sources=capped, input_format="csv", uncapped=True)
+    assert whole.collect() == [("contacts", None, 23, 23, False)]
+    assert [row["row_no"] for row in table_rows(tmp_path, "contacts")] == list(range(1, 24))
+
+
+def test_the_stages_read_the_same_files_as_the_report(spark, written):
+    folder = str(written.parent / "in")
+    reported = read_report(written, "scored/Ranked_Managers_Scored").values.tolist()
+    assert bag(ranking.manager_scores(spark, folder, input_format="csv")) == bag(reported)
+    assert ranking.prepare_lots(spark, folder, "csv").count() == 18
+
+
 def test_landing_never_replaces_its_own_sources(spark, tmp_path):
     with pytest.raises(ValueError, match="sources themselves"):
         reports.capped_ingest(spark, str(tmp_path), f"file:{tmp_path}/")

@@ -28,17 +28,17 @@ def wide_dir(dirty_dir, tmp_path_factory) -> str:
 def test_pooled_lots_count_exactly_once(spark, wide_dir, wide_lots):
     data = Housing(spark, wide_dir)
     held = holdings.pooled(data.contacts, data.weights(), wide_lots=wide_lots)
-    assert not held.where("pool_lots > 1").isEmpty()
+    assert held.is_pooled and not held.rows.where("pool_lots > 1").isEmpty()
     expected = "SELECT * EXCLUDE (rank_no) FROM $manager_rollup"
     assert_matches_sql(roll_up(held).select(*MANAGER_COLUMNS), expected, wide_dir)
 
 
 def test_pools_stay_within_their_markets(spark, wide_dir):
-    data, by = Housing(spark, wide_dir), ["role", *markets.RANGE_COLUMNS]
+    data, by = Housing(spark, wide_dir), holdings.Markets(contacts=["role"], targets=markets.RANGE_COLUMNS)
     contacts = markets.with_role(data.contacts)
     weights = data.weights(by, targets=markets.range_targets(data.lots, [(10, 60), (40, 200)]))
     pooled, paired = holdings.pooled(contacts, weights, by, wide_lots=1), holdings.from_contacts(contacts, weights, by)
-    assert bag(roll_up(pooled, by)) == bag(roll_up(paired, by))
+    assert bag(roll_up(pooled, by.names)) == bag(roll_up(paired, by.names))
 
 
 def test_an_id_missing_from_very_many_rows_of_both_feeds_is_never_paired_up(spark):
