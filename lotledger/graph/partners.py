@@ -7,7 +7,7 @@ works on *memberships*, one row per manager and lot, and passes sums or minima t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.relational import join_on, set_digest, union_all
+from lotledger.operators.relational import fan_out, join_on, set_digest, union_all
 from lotledger.workspace import materialize, materialize_as_table
 
 # Up to this many managers on a lot are paired directly, which costs at most that many rows each.
@@ -33,14 +33,15 @@ def frequent_pairs(members: DataFrame) -> DataFrame:
 
     This is a prefix filter. With lots ordered by crowd, such a pair shares a lot that is the last
     of neither. So each manager's most crowded lot stays out of the join, which keeps a hot lot out
-    altogether, and is looked up afterwards for the pairs that were found.
+    altogether, and is looked up afterwards for the pairs that were found. Lots that are still
+    crowded are paired slice by slice.
     """
     managers = members.groupBy("manager").agg(
         F.count("*").alias("lots"), F.max(F.struct("crowd", "bbl")).alias("last")
     )
     others = join_on(members.where(F.col("crowd") > 1), managers, ["manager"]).where(F.col("bbl") != F.col("last.bbl"))
     prefix = materialize(others.select("bbl", "is_target", F.struct("manager", "lots", "last").alias("a")))
-    met = join_on(prefix, prefix.select("bbl", F.col("a").alias("b")), ["bbl"])
+    met = fan_out(prefix, prefix.select("bbl", F.col("a").alias("b")), ["bbl"])
     pairs = met.where(F.col("a.manager") < F.col("b.manager")).groupBy("a", "b").agg(
         F.count("*").alias("lots"), F.count_if("is_target").alias("target_lots")
     )
@@ -90,7 +91,7 @@ def count_partners(members: DataFrame, small_crowd: int = SMALL_CROWD) -> DataFr
     )
     speakers = circles.groupBy("circle", "largest").agg(F.min("manager").alias("manager"))
     other_lots = join_on(large, speakers, ["manager"]).where(F.col("bbl") != F.col("largest"))
-    reached = join_on(other_lots, on_large, ["bbl"]).select("circle", "largest", "partner").distinct()
+    reached = fan_out(other_lots.select("bbl", "circle", "largest"), on_large, ["bbl"]).drop("bbl").distinct()
     beyond = join_on(reached, on_largest, ["largest", "partner"], "left_anti").drop("largest")
 
     met = small.join(small.select("bbl", partner), "bbl").where(F.col("manager") != F.col("partner"))

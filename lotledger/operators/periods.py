@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import name_key
-from lotledger.operators.relational import join_on, union_all
-from lotledger.workspace import materialize
+from lotledger.operators.relational import fan_out, join_on, union_all
+from lotledger.workspace import materialize, materialize_as_table
 
 
 def _covering(registrations: DataFrame) -> DataFrame:
@@ -87,7 +87,8 @@ def agent_turnover(named_agents: DataFrame, registrations: DataFrame) -> DataFra
     agents = named_agents.where(F.col("registrationid").isNotNull())
     listed = agents.select("registrationid", name_key("manager").alias("agent")).distinct()
     dated = registrations.where(F.col("registered_on").isNotNull()).select("registrationid", "bbl", "registered_on")
-    serving = materialize(join_on(listed, dated.distinct(), ["registrationid"]).drop("registrationid").distinct())
+    on_lots = fan_out(listed, materialize_as_table(dated.distinct()), ["registrationid"])
+    serving = materialize(on_lots.drop("registrationid").distinct())
 
     day, by_day = F.col("registered_on"), Window.partitionBy("bbl").orderBy("registered_on")
     days = serving.select("bbl", day).distinct().withColumns(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions import rules
 from lotledger.functions.text import contact_role, is_blank, name_key, normalize_name
-from lotledger.operators.relational import join_on
+from lotledger.operators.relational import fan_out, join_on
 from lotledger.policy import DEFAULT_POLICY, Policy
+from lotledger.workspace import materialize_as_table
 
 LOT_FACTS = (
     "zipcode", "unitsres", "yearbuilt", "landuse", "address",
@@ -74,10 +75,9 @@ def agents(contacts: DataFrame) -> DataFrame:
 def manager_lots(contacts: DataFrame, registered: DataFrame, lots: DataFrame) -> DataFrame:
     """Each named manager once per lot, with all columns of `lots` (one row each) and the `roles` it has there."""
     role = contact_role("contact_type")
-    listings = contacts.select("registrationid", "managing_agent", "contact_type")
-    held = named_contacts(join_on(listings, join_on(registered, lots, ["bbl"]), ["registrationid"]))
-    roles = F.sort_array(F.collect_set(F.when(~is_blank(role), role)))
-    return held.groupBy("manager", *lots.columns).agg(roles.alias("roles"))
+    listings = named_contacts(contacts).select("registrationid", "manager", F.when(~is_blank(role), role).alias("role"))
+    held = fan_out(listings.distinct(), materialize_as_table(join_on(registered, lots, ["bbl"])), ["registrationid"])
+    return held.groupBy("manager", *lots.columns).agg(F.sort_array(F.collect_set("role")).alias("roles"))
 
 
 def portfolio_sizes(portfolios: DataFrame) -> DataFrame:

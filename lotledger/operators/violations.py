@@ -4,7 +4,7 @@ Violations are always summed per lot before they meet managers. So each manager
 few rows, however many violations the lot has.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.keys import lot_key
@@ -73,6 +73,21 @@ def sightings(violations: DataFrame) -> DataFrame:
     return violations.where(F.col("inspected_on").isNotNull()).select("bbl", "inspected_on", "violationid").distinct()
 
 
+def _week(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7)
+
+
+def seen_after(events: DataFrame, seen: DataFrame, window_days: int) -> DataFrame:
+    """Each event on a lot with the `sightings` there that are 1 to `window_days` `days_after` its `changed_on`.
+
+    `events` are read more than once, so they should be materialized.
+    """
+    weeks = F.sequence(_week(F.date_add("changed_on", 1)), _week(F.date_add("changed_on", window_days)))
+    weekly = seen.withColumn("week", _week(F.col("inspected_on"))), events.withColumn("week", F.explode(weeks))
+    met = fan_out(*weekly, ["bbl", "week"]).withColumn("days_after", F.datediff("inspected_on", "changed_on"))
+    return met.where(F.col("days_after").between(1, window_days)).drop("week")
+
+
 def _daily(seen: DataFrame) -> DataFrame:
     """The `count` of `sightings` per lot, day, and the day on which the same violation is `seen_again`, if any.
 
