@@ -60,7 +60,8 @@ class HistoryStore:
             return
         touched = valid.select("contact_id").distinct()
         originals = join_on(raw_contacts, touched, ["contact_id"], "left_semi")
-        self.versions.upsert(changes.history(originals, self.events.read(only=touched)), scope=touched)
+        versions = changes.history(originals, self.events.read(only=touched))
+        self.versions.upsert(versions, replacing=self.versions.read(only=touched))
 
     def read(self) -> DataFrame:
         return self.versions.read()

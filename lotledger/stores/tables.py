@@ -3,35 +3,64 @@
 A commit is a folder, and it counts once Spark has put its success marker there. So a stop in the
 middle of a write leaves the old table, and a micro-batch that is replayed under the same number is
 not applied twice. Finished commits are never changed. A table has one writer at a time.
+
+Every so many commits are merged into one folder, every so many of those again, and so on. So the
+folders to read, and the times a row is rewritten, grow only with the logarithm of the commits.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.relational import join_on, keep_latest, literal_table, union_all
-from lotledger.sources.files import exists, list_entries
+from lotledger.sources.files import exists, list_names
+
+MERGE_EVERY = 8
+# A filter lists at most this many values.
+MAX_LISTED = 1000
+
+_CHANGES, _SNAPSHOT, _MERGED = "changes", "snapshot", "since"
+
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+def among(keys: DataFrame, name: str) -> Column:
+    """A filter that Parquet can skip data by, and that all values of a column pass: their list, or else their range."""
+    values = [value for (value,) in keys.select(name).distinct().take(MAX_LISTED + 1)]
+    if len(values) <= MAX_LISTED:
+        return F.col(name).isin(values)
+    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
 
 
 class StoredTable:
-    """A table that is appended to or replaced. It consists of its last snapshot and all later commits."""
+    """A table that is appended to or replaced. It consists of its last snapshot and all later commits.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    Rows are stored in the order of `sort_by`, so a filter on those columns skips most of a large table.
+    `condense` may thin out the rows of commits that are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        sort_by: Sequence[str] = (),
+        merge_every: int = MERGE_EVERY,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self.sort_by, self.merge_every, self._condense = sort_by, merge_every, condense
 
-    def commits(self, before: int | None = None) -> dict[int, str]:
-        """The folders that make up the table, by commit number; as it was before a commit, if one is given."""
+    def commits(self, before: int | None = None, since: int = 0) -> dict[int, str]:
+        """The fewest folders that hold the commits from `since` up to `before`, each by the last of its numbers."""
         live = {}
-        for folder in reversed(list_entries(self.spark, self.path)):
-            number, kind = folder.name.split("-")
-            if (before is None or int(number) < before) and exists(self.spark, f"{folder.path}/_SUCCESS"):
-                live[int(number)] = folder.path
-                if kind == _SNAPSHOT:
-                    break
+        for name in reversed(list_names(self.spark, self.path)):
+            last, _, kind = name.partition("-")
+            if not last.isdigit() or (before is not None and int(last) >= before):
+                continue
+            first = int(kind.removeprefix(_MERGED)) if kind.startswith(_MERGED) else int(last)
+            if first >= since and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                live[int(last)], before = f"{self.path}/{name}", 0 if kind == _SNAPSHOT else first
         return live
 
     def next_commit(self) -> int:
@@ -39,32 +68,46 @@ class StoredTable:
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The table's rows, or just those written by the commits from `since` up to `before`."""
-        folders = [path for number, path in self.commits(before).items() if number >= since]
-        if not folders:
+        if not (folders := self.commits(before, since).values()):
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        self._write(rows, commit_no, _CHANGES)
+        if (number := self._commit(rows, commit_no, _CHANGES)) is None:
+            return
+        span = 1
+        while (number + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        first = number + 1 - span
+        if span > 1 and not any(folder.endswith(_SNAPSHOT) for folder in self.commits(since=first).values()):
+            merged = self._condense(self.read(since=first))
+            merged = merged.repartitionByRange(*self.sort_by) if self.sort_by else merged
+            self._write(merged, number, f"{_MERGED}{first}")
 
     def replace(self, rows: DataFrame, commit_no: int | None = None) -> None:
-        self._write(rows, commit_no, _SNAPSHOT)
+        self._commit(rows, commit_no, _SNAPSHOT)
 
-    def _write(self, rows: DataFrame, commit_no: int | None, kind: str) -> None:
+    def _commit(self, rows: DataFrame, commit_no: int | None, kind: str) -> int | None:
+        """The number under which `rows` were written; None if that commit was made before."""
         first_free = self.next_commit()
         number = first_free if commit_no is None else commit_no
-        if number >= first_free:
-            writer = rows.to(StructType.fromDDL(self.schema)).write.mode("overwrite")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{number:012d}-{kind}")
+        if number < first_free:
+            return None
+        self._write(rows, number, kind)
+        return number
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        writer = (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.mode("overwrite")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:012d}-{kind}")
 
 
 class KeyedTable:
     """A table with one row per `key`, where a commit holds only the rows that it changes.
 
     Of a key's rows the last in the order of `newest` counts, and then the last written. If `newest`
-    is given, the table is thus the same however rows are batched, ordered or repeated. Reading
-    merges the commits; once there are `max_commits` of them the next is written as a snapshot.
+    is given, the table is thus the same however rows are batched, ordered or repeated.
     """
 
     def __init__(
@@ -74,42 +117,42 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest: Sequence[str] = (),
-        max_commits: int = 32,
+        sort_by: Sequence[str] = (),
+        merge_every: int = MERGE_EVERY,
     ):
-        self.key, self.newest, self.max_commits = key, newest, max_commits
+        self.key, self.newest = key, newest
         self._columns = StructType.fromDDL(schema).names
-        self._log = StoredTable(spark, path, f"{schema}, _commit bigint, _removed boolean")
+        logged = f"{schema}, _commit bigint, _removed boolean"
+        self._log = StoredTable(spark, path, logged, sort_by, merge_every, condense=self._merge)
 
     def next_commit(self) -> int:
         return self._log.next_commit()
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those that agree with one of its rows on some key columns."""
+    def read(self, before: int | None = None, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; with `only`, just those that agree with one of its rows on some key columns.
+
+        `where`, a condition on key columns, is applied while the files are read.
+        """
         versions = self._log.read(before)
+        if where is not None:
+            versions = versions.where(where)
         if only is not None:
             versions = join_on(versions, only, only.columns, "left_semi")
         if len(self._log.commits(before)) > 1:
             versions = self._merge(versions)
         return versions.where(~F.col("_removed")).select(*self._columns)
 
-    def upsert(self, rows: DataFrame, commit_no: int | None = None, scope: DataFrame | None = None) -> None:
-        """Insert or update `rows`. Stored rows within `scope` (see `only`) that are not among them are removed."""
+    def upsert(self, rows: DataFrame, commit_no: int | None = None, replacing: DataFrame | None = None) -> None:
+        """Insert or update `rows`. The stored rows in `replacing` that are not among them are removed."""
         number = self.next_commit() if commit_no is None else commit_no
         rows = rows.select(*self._columns)
         changes = keep_latest(rows, self.key, self.newest) if self.newest else rows
         changes = changes.withColumn("_removed", F.lit(False))
-        earlier = self._log.commits(number)
-        if scope is not None and earlier:
-            stale = self.read(number, scope).select(*self.key, F.lit(True).alias("_removed"))
+        if replacing is not None and self._log.commits(number):
+            stale = replacing.select(*self.key, F.lit(True).alias("_removed"))
             both = union_all([changes, stale]).withColumn("_kept", ~F.col("_removed"))
             changes = keep_latest(both, self.key, ["_kept"]).drop("_kept")
-        changes = changes.withColumn("_commit", F.lit(number).cast("bigint"))
-
-        if len(earlier) < self.max_commits:
-            self._log.append(changes, number)
-        else:
-            merged = self._merge(self._log.read(number).unionByName(changes))
-            self._log.replace(merged.where(~F.col("_removed")), number)
+        self._log.append(changes.withColumn("_commit", F.lit(number).cast("bigint")), number)
 
     def _merge(self, versions: DataFrame) -> DataFrame:
         return keep_latest(versions, self.key, [*self.newest, "_commit"])

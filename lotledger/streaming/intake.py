@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.layouts import FILE_NAMES, REQUIRED_FILE_NAMES, VIOLATIONS
 from lotledger.operators.deliveries import file_digests, latest_of_file, missing_files
 from lotledger.operators.relational import join_on
-from lotledger.stores.tables import KeyedTable, StoredTable
+from lotledger.stores.tables import KeyedTable, StoredTable, among
 from lotledger.streaming.runner import for_each_batch
 from lotledger.workspace import materialize
 
@@ -44,19 +44,24 @@ def track_deliveries(file_stream: DataFrame, state_dir: str, every: str | None =
 
     Texts are reduced to digests on arrival. A batch revisits the deliveries that it adds files to,
     and those with the content that these had before or have now, since their original may change.
+    Statuses are kept in order of delivery and again in order of content, so it can look both up.
     """
-    spark = file_stream.sparkSession
-    files = StoredTable(spark, f"{state_dir}/files", FILE_SCHEMA)
-    status = KeyedTable(spark, f"{state_dir}/status", STATUS_SCHEMA, ["delivery_id"])
+    spark, by_delivery, by_content = file_stream.sparkSession, ["delivery_id"], ["content", "delivery_id"]
+    files = StoredTable(spark, f"{state_dir}/files", FILE_SCHEMA, sort_by=by_delivery)
+    status = KeyedTable(spark, f"{state_dir}/status", STATUS_SCHEMA, by_delivery, sort_by=by_delivery)
+    ready = KeyedTable(spark, f"{state_dir}/ready", STATUS_SCHEMA, by_content, sort_by=by_content)
 
     def update(batch: DataFrame, batch_no: int) -> None:
         files.append(batch, batch_no)
-        arrived = files.read(since=batch_no).select("delivery_id").distinct()
-        changed = materialize(_describe(join_on(files.read(), arrived, ["delivery_id"], "left_semi")))
-        known = status.read(before=batch_no).drop("copy_of")
-        contents = changed.unionByName(known.join(arrived, "delivery_id", "left_semi")).select("content").dropna()
-        peers = join_on(known.join(arrived, "delivery_id", "left_anti"), contents.distinct(), ["content"], "left_semi")
-        status.upsert(_mark_copies(changed.unionByName(peers)), batch_no)
+        arrived = files.read(since=batch_no).select(*by_delivery).distinct()
+        has_arrived = among(arrived, "delivery_id")
+        changed = materialize(_describe(join_on(files.read().where(has_arrived), arrived, by_delivery, "left_semi")))
+        outdated = materialize(status.read(batch_no, arrived, has_arrived).dropna(subset=["content"]))
+        contents = changed.select("content").dropna().union(outdated.select("content")).distinct()
+        peers = ready.read(batch_no, contents, among(contents, "content")).join(arrived, by_delivery, "left_anti")
+        marked = materialize(_mark_copies(changed.unionByName(peers.drop("copy_of"))))
+        ready.upsert(marked.dropna(subset=["content"]), batch_no, replacing=outdated)
+        status.upsert(marked, batch_no)
 
     for_each_batch(file_digests(file_stream), update, state_dir, every)
     return status.read().drop("content")

@@ -1,6 +1,6 @@
 """Manager scores and portfolios that follow the streams of violations and of contact changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import normalize_name
@@ -8,17 +8,20 @@ from lotledger.operators import changes, portfolios, scoring
 from lotledger.operators.buildings import count_violations
 from lotledger.operators.conform import prepare_contacts, prepare_violations
 from lotledger.operators.holdings import pooled
-from lotledger.operators.relational import join_on
+from lotledger.operators.relational import fan_out, join_on, union_all
 from lotledger.operators.rollup import roll_up
-from lotledger.operators.violations import sightings
+from lotledger.operators.violations import seen_after, sightings
 from lotledger.policy import DEFAULT_POLICY, Policy
 from lotledger.stores.contacts import ContactStore
 from lotledger.stores.ranking import SCORES_SCHEMA
-from lotledger.stores.tables import KeyedTable, StoredTable
-from lotledger.streaming.runner import for_each_batch, start
-from lotledger.workspace import materialize
+from lotledger.stores.tables import KeyedTable, StoredTable, among
+from lotledger.streaming.runner import for_each_batch
+from lotledger.streaming.violations import sighting_table
+from lotledger.workspace import materialize, materialize_as_table
 
 PORTFOLIO_SCHEMA = "manager string, lots bigint, target_lots bigint, target_units double"
+CHANGE_SCHEMA = "update_id bigint, contact_id bigint, bbl string, changed_on date"
+MATCH_SCHEMA = "update_id bigint, bbl string, violationid bigint, days_after int, contact_id bigint"
 
 
 def keep_scores_current(
@@ -80,16 +83,13 @@ def keep_portfolios_current(
         valid = batch.where(changes.is_valid_update())
         replaced = contacts.winners.read(before=batch_no, only=valid.select("contact_id").distinct())
         touched = materialize(changes.touched_managers(contacts.loaded.read(), valid.unionByName(replaced)))
-        table.upsert(sizes(changes.contacts_of(contacts.read(), touched)), batch_no, scope=touched)
+        resized = sizes(changes.contacts_of(contacts.read(), touched))
+        table.upsert(resized, batch_no, replacing=table.read(before=batch_no, only=touched))
 
     for_each_batch(update_stream, apply, state_dir, every)
     return table.read() if table.next_commit() else sizes(contacts.read())
 
 
-def _week(day: Column) -> Column:
-    return F.floor(F.unix_date(day) / 7)
-
-
 def match_violations_to_changes(
     update_stream: DataFrame,
     violation_stream: DataFrame,
@@ -100,39 +100,34 @@ def match_violations_to_changes(
 ) -> DataFrame:
     """Append, once each, the violations inspected up to `window_days` after an agent record on their lot changed.
 
-    A first, stateless stream finds the lots of each change; adaptive execution can split a hot
-    registration there. A second joins the two streams, on lot and week so that a hot lot's state is
-    spread over many keys. Both write through Spark's file sink, which commits each batch exactly once.
+    Spark's own join of two streams cannot split a hot lot. So both are freed of repeats and stored in
+    order of their days, and each batch joins its new rows of either with the nearby days of the other.
+    That join is on lot and week, and salted where one week of a lot is still crowded.
     """
-    spark = update_stream.sparkSession
-    changes_dir, matches_dir = f"{state_dir}/changes", f"{state_dir}/matches"
+    spark, registered = update_stream.sparkSession, materialize_as_table(registered_lots)
+    seen = sighting_table(spark, state_dir)
+    changed = StoredTable(spark, f"{state_dir}/changes", CHANGE_SCHEMA, sort_by=["changed_on", "bbl"])
+    matches = StoredTable(spark, f"{state_dir}/matches", MATCH_SCHEMA)
+
+    def near(stored: DataFrame, day: str, new: DataFrame, new_day: str, direction: int) -> DataFrame:
+        steps = F.explode(F.sequence(F.lit(direction), F.lit(direction * window_days))).alias("step")
+        days = new.select(new_day).distinct().select("*", steps).select(F.date_add(new_day, "step").alias(day))
+        return stored.where(among(days, day))
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        rows, is_change = materialize(batch), F.col("changed_on").isNotNull()
+        seen.append(rows.where(~is_change), batch_no)
+        changed.append(fan_out(rows.where(is_change).drop("bbl"), registered, ["registrationid"]), batch_no)
+        new_seen, new_changes = seen.read(since=batch_no), changed.read(since=batch_no)
+        sides = [(new_changes, near(seen.read(), "inspected_on", new_changes, "changed_on", 1))]
+        if batch_no:
+            sides.append((near(changed.read(before=batch_no), "changed_on", new_seen, "inspected_on", -1), new_seen))
+        matches.append(union_all([seen_after(*side, window_days) for side in sides]), batch_no)
 
     upserts = update_stream.where(changes.is_valid_update() & (F.col("change_kind") == changes.UPSERT))
-    on_lots = join_on(portfolios.agents(upserts), registered_lots, ["registrationid"]).select(
-        "update_id", "contact_id", "bbl", F.col("changed_at").cast("date").alias("changed_on")
+    agent_changes = portfolios.agents(upserts).select(
+        "update_id", "contact_id", "registrationid", F.col("changed_at").cast("date").alias("changed_on")
     )
-    locating = start(
-        spark, on_lots.writeStream.format("parquet").option("path", changes_dir), f"{state_dir}/locating", every
-    )
-    try:
-        if every is None:
-            locating.awaitTermination()
-        weeks = F.sequence(_week(F.date_add("changed_on", 1)), _week(F.date_add("changed_on", window_days)))
-        changed = spark.readStream.schema(on_lots.schema).parquet(changes_dir).distinct()
-        seen = sightings(prepare_violations(violation_stream)).withColumn("week", _week(F.col("inspected_on")))
-        matches = (
-            changed.withColumn("week", F.explode(weeks))
-            .join(seen, ["bbl", "week"])
-            .withColumn("days_after", F.datediff("inspected_on", "changed_on"))
-            .where(F.col("days_after").between(1, window_days))
-            .select("update_id", "bbl", "violationid", "days_after", "contact_id")
-        )
-        writer = matches.writeStream.format("parquet").option("path", matches_dir)
-        matching = start(spark, writer, f"{state_dir}/matching", every)
-        while not matching.awaitTermination(timeout=5):
-            if error := locating.exception():
-                matching.stop()
-                raise error
-    finally:
-        locating.stop()
-    return spark.read.schema(matches.schema).parquet(matches_dir)
+    events = union_all([agent_changes.distinct(), sightings(prepare_violations(violation_stream))])
+    for_each_batch(events, update, state_dir, every)
+    return matches.read()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.keys import lot_key
@@ -80,30 +80,63 @@ def count_weekly(
     return table.read()
 
 
+def sighting_table(spark: SparkSession, state_dir: str) -> StoredTable:
+    """The sightings so far, in the order of their days, so that a batch reads just the days that it affects."""
+    return StoredTable(spark, f"{state_dir}/sightings", SIGHTING_SCHEMA, sort_by=["inspected_on", "bbl"])
+
+
+def _spans(new: DataFrame, reach_days: int) -> DataFrame:
+    """Per lot, the days `since` and `until` which its new sightings reach."""
+    since, until = F.date_sub(F.min("inspected_on"), reach_days), F.date_add(F.max("inspected_on"), reach_days)
+    return new.groupBy("bbl").agg(since.alias("since"), until.alias("until"))
+
+
+def _overall(spans: DataFrame) -> list[Column]:
+    """The first and last day of any span, as constants that a scan can skip data by."""
+    ends = spans.agg(F.unix_date(F.min("since")), F.unix_date(F.max("until"))).first()
+    return [F.date_from_unix_date(F.lit(end).cast("int")) for end in ends]
+
+
+def _within(seen: DataFrame, spans: DataFrame) -> DataFrame:
+    day = F.col("inspected_on")
+    of_lots = join_on(seen.where(day.between(*_overall(spans))), spans, ["bbl"])
+    return of_lots.where(day.between(F.col("since"), F.col("until"))).select(*seen.columns)
+
+
 def _follow_lots(
-    prepared: DataFrame, derive: Callable[[DataFrame], DataFrame], table: KeyedTable, state_dir: str, every: str | None
-) -> DataFrame:
-    """Store new sightings, and replace the rows of each lot that has one by what `derive` makes of all of its own."""
-    seen = StoredTable(prepared.sparkSession, f"{state_dir}/sightings", SIGHTING_SCHEMA)
+    prepared: DataFrame, update: Callable[[DataFrame, DataFrame | None, int], None], state_dir: str, every: str | None
+) -> None:
+    """Store the new sightings of each batch, and pass them to `update` with the earlier ones, if there are any."""
+    seen = sighting_table(prepared.sparkSession, state_dir)
 
-    def update(batch: DataFrame, batch_no: int) -> None:
+    def store_and_update(batch: DataFrame, batch_no: int) -> None:
         # A replayed batch is not written again, but must still be computed for the stream's state to advance.
         seen.append(materialize(batch), batch_no)
-        new = seen.read(since=batch_no)
-        touched = new.select("bbl").distinct()
-        earlier = join_on(seen.read(before=batch_no), touched, ["bbl"], "left_semi")
-        table.upsert(derive(new.unionByName(earlier)), batch_no, scope=touched)
+        update(seen.read(since=batch_no), seen.read(before=batch_no) if batch_no else None, batch_no)
 
-    for_each_batch(violations.sightings(prepared), update, state_dir, every)
-    return table.read()
+    for_each_batch(violations.sightings(prepared), store_and_update, state_dir, every)
 
 
 def track_episodes(stream: DataFrame, state_dir: str, every: str | None = None, max_gap_days: int = 30) -> DataFrame:
-    """Keep each lot's episodes of inspections. A late row may join two, and the later is then removed."""
-    table = KeyedTable(stream.sparkSession, f"{state_dir}/episodes", EPISODE_SCHEMA, ["bbl", "first_day"])
-    return _follow_lots(
-        prepare_violations(stream), lambda seen: violations.episodes(seen, max_gap_days), table, state_dir, every
-    )
+    """Keep each lot's episodes of inspections. A batch works out anew just those that its days are close to."""
+    key = ["last_day", "bbl", "first_day"]
+    table = KeyedTable(stream.sparkSession, f"{state_dir}/episodes", EPISODE_SCHEMA, key, sort_by=key)
+
+    def overlaps(since: Column, until: Column) -> Column:
+        return (F.col("last_day") >= since) & (F.col("first_day") <= until)
+
+    def update(new: DataFrame, earlier: DataFrame | None, batch_no: int) -> None:
+        reached = None
+        if earlier is not None:
+            spans = _spans(new, max_gap_days)
+            stored = table.read(before=batch_no, where=overlaps(*_overall(spans)))
+            reached = materialize(join_on(stored, spans, ["bbl"]).where(overlaps(F.col("since"), F.col("until"))))
+            covered = reached.groupBy("bbl").agg(F.min("first_day").alias("since"), F.max("last_day").alias("until"))
+            new = new.unionByName(_within(earlier, covered))
+        table.upsert(violations.episodes(new, max_gap_days), batch_no, replacing=reached)
+
+    _follow_lots(prepare_violations(stream), update, state_dir, every)
+    return table.read()
 
 
 def raise_alerts(
@@ -114,13 +147,23 @@ def raise_alerts(
     min_violations: int = 3,
     window_days: int = 30,
 ) -> DataFrame:
-    """Keep one alert per target lot and inspection day that ends a window with enough severe violations."""
+    """Keep one alert per target lot and inspection day that ends a window with enough severe violations.
+
+    Counts only ever rise, so a batch writes the windows that its days fall into and never reads the alerts.
+    """
     table = KeyedTable(stream.sparkSession, f"{state_dir}/alerts", ALERT_SCHEMA, ["bbl", "alert_on"])
     targets = materialize(current_lots.where("is_target").select("bbl", "zipcode"))
 
-    def alerts(seen: DataFrame) -> DataFrame:
-        days = violations.trailing_counts(seen, window_days).where(F.col("violations") >= min_violations)
-        return days.join(targets, "bbl").withColumnsRenamed({"inspected_on": "alert_on", "violations": "severe_count"})
+    def update(new: DataFrame, earlier: DataFrame | None, batch_no: int) -> None:
+        if earlier is None:
+            days = violations.trailing_counts(new, window_days)
+        else:
+            spans = _spans(new, window_days)
+            counted = violations.trailing_counts(new.unionByName(_within(earlier, spans)), window_days)
+            days = join_on(counted, spans, ["bbl"]).where(F.col("inspected_on") >= F.date_add("since", window_days))
+        alerts = days.where(F.col("violations") >= min_violations).join(targets, "bbl")
+        table.upsert(alerts.withColumnsRenamed({"inspected_on": "alert_on", "violations": "severe_count"}), batch_no)
 
     severe = stream.where(normalize_code("violation_class") == violations.CLASSES[-1])
-    return _follow_lots(prepare_violations(severe), alerts, table, state_dir, every)
+    _follow_lots(prepare_violations(severe), update, state_dir, every)
+    return table.read()

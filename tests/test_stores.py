@@ -1,12 +1,14 @@
 """Stored tables and the batch jobs that keep them: batching, order, reruns and stops must not matter."""
 
 import random
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lotledger.__main__ import main
 from lotledger.operators.relational import literal_table
 from lotledger.plans import deliveries, history, markets, quality, sql
 from lotledger.plans.housing import Housing
@@ -43,20 +45,32 @@ def test_a_failed_write_leaves_the_old_table_and_a_replay_adds_nothing(spark, tm
     assert bag(table.read(before=1)) == [(0,), (1,)] and bag(table.read(since=1)) == [(2,)]
 
 
-def test_the_newest_version_wins_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], newest=["version"], max_commits=2)
+def test_the_newest_version_wins_across_merged_commits(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], newest=["version"], merge_every=2)
     for batch in ([(1, 5, None), (1, 2, "old")], [(2, 1, "b")], [(1, 4, "late")], [(2, 3, "c"), (1, None, "undated")]):
         table.upsert(literal_table(spark, batch, SCHEMA))
     assert bag(table.read()) == bag([(1, 5, None), (2, 3, "c")])
-    assert [folder.name for folder in tmp_path.glob("*-snapshot")] == ["000000000002-snapshot"]
+    assert spark.read.parquet(str(tmp_path / "000000000003-since0")).count() == 2
+
+
+def test_the_folders_to_read_stay_few_and_every_commit_stays_readable(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", sort_by=["id"], merge_every=3)
+    for number in range(14):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert list(table.commits()) == [13, 12, 11, 8]
+    assert sorted(row.id for row in table.read().collect()) == list(range(14))
+    assert sorted(row.id for row in table.read(before=8, since=2).collect()) == list(range(2, 8))
+    table.replace(spark.range(1), 16)
+    table.append(spark.range(1, 2))
+    assert bag(table.read()) == [(0,), (1,)]
 
 
-def test_rows_within_the_scope_are_removed_unless_written_again(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "version"], max_commits=2)
+def test_replaced_rows_are_removed_unless_written_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "version"], merge_every=2)
     first_id = literal_table(spark, [(1,)], "id int")
     table.upsert(literal_table(spark, [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], SCHEMA))
     for batch in ([(1, 1, "d")], [], [(1, 2, "e")]):
-        table.upsert(literal_table(spark, batch, SCHEMA), scope=first_id)
+        table.upsert(literal_table(spark, batch, SCHEMA), replacing=table.read(only=first_id))
         assert bag(table.read()) == bag([*batch, (2, 1, "c")])
 
 
@@ -89,7 +103,7 @@ def test_a_refreshed_ranking_equals_a_full_run_and_stays_so(spark, dirty_dir, tm
     data = Housing(spark, dirty_dir)
     contacts, updates = data.raw("contacts"), data.raw("contact_updates")
     store = RankingStore(spark, str(tmp_path))
-    store.load(contacts, data.weights())
+    store.load(contacts, data.weights(), data.feed_version())
     store.refresh(contacts, updates.where("update_id < 500"))
     assert not store.refresh(contacts, updates).isEmpty()
     assert history.refresh_manager_scores(spark, dirty_dir, str(tmp_path)).isEmpty()
@@ -99,6 +113,21 @@ def test_a_refreshed_ranking_equals_a_full_run_and_stays_so(spark, dirty_dir, tm
     assert_matches_sql(stored, sql.expand(f"{full_run} FROM $report_scores"), dirty_dir)
 
 
+def test_a_refresh_after_the_violations_changed_equals_a_fresh_run(spark, dirty_dir, tmp_path):
+    folder, state = shutil.copytree(dirty_dir, tmp_path / "data"), str(tmp_path / "state")
+    history.refresh_manager_scores(spark, str(folder), state)
+    before = bag(RankingStore(spark, state).ranking.read())
+    write_table(folder, "violations", [], "part-1")
+    moved = history.refresh_manager_scores(spark, str(folder), state)
+    assert_matches_sql(moved, sql.statement("refresh_manager_scores"), folder)
+
+    stored = RankingStore(spark, state).ranking.read()
+    full_run = f"WITH merged AS $merge_contact_updates, contacts AS (FROM merged) SELECT {', '.join(stored.columns)}"
+    assert_matches_sql(stored, sql.expand(f"{full_run} FROM $report_scores"), folder)
+    assert bag(stored) != before
+    assert not RankingStore(spark, state, Policy(unit_min=1)).is_loaded(Housing(spark, str(folder)).feed_version())
+
+
 def test_lot_files_merge_in_any_order(spark, dirty_dir, tmp_path):
     for number, files in enumerate(shuffled_batches(table_rows(dirty_dir, "feed_files"), 2)):
         write_table(tmp_path / str(number), "feed_files", files)
@@ -152,6 +181,19 @@ def test_one_zip_of_the_portfolio_table_can_be_replaced(spark, dirty_dir, tmp_pa
     assert_matches_sql(after, sql.statement("manager_lots"), dirty_dir)
 
 
+def test_malformed_zips_can_be_replaced_alone_from_the_command_line(spark, tmp_path):
+    zips = ["10021", "00000", "10021-1234", "../x y=", "z" * 300, "-0001"]
+    keys = [{"row_no": lot, "bbl": f"100001000{lot}", "boro": "1", "block": "1", "lot": str(lot)} for lot in range(6)]
+    write_table(tmp_path, "tax_lots", [{**key, "zipcode": zipcode} for key, zipcode in zip(keys, zips)])
+    write_table(tmp_path, "registrations", [{**key, "registration_id": "1"} for key in keys])
+    write_table(tmp_path, "violations", [])
+    for name, options in (("Old", []), ("New", ["--only", *zips[1:4]])):
+        write_table(tmp_path, "contacts", [{"row_no": 1, "registrationid": "1", "agent_name": name}])
+        main(["manager_lots", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path / "out"), *options])
+    found = dict(spark.read.parquet(str(tmp_path / "out/result")).select("zipcode", "manager").collect())
+    assert found == dict(zip(zips, ["Old", "New", "New", "New", "Old", "Old"]))
+
+
 def test_a_new_export_replaces_every_tier(spark, dirty_dir, tmp_path):
     markets.manager_dossiers(spark, dirty_dir, str(tmp_path))
     written = {(path.parent.name, path.suffix) for path in files_in(tmp_path)}

@@ -1,10 +1,14 @@
 """Streams end at the same tables however their rows are batched, ordered or interrupted."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -28,6 +32,21 @@ STREAMED_TABLES = {
 }
 
 
+@contextmanager
+def unreadable_rows(folder: Path):
+    """For a while, blank out all but the footers of a folder's Parquet files. The damage is made up for the test."""
+    contents = {path: path.read_bytes() for path in folder.rglob("part-*.parquet")}
+    for path, content in contents.items():
+        with pq.ParquetFile(path) as file:
+            groups = [file.metadata.row_group(group) for group in range(file.num_row_groups)]
+            size = sum(group.column(n).total_compressed_size for group in groups for n in range(group.num_columns))
+        path.write_bytes(content[:4] + bytes(size) + content[4 + size :])
+        path.with_name(f".{path.name}.crc").unlink()
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def stop_after_writing(patch) -> None:
     """Make streams fail once a batch's tables are written, so that Spark replays that batch on restart."""
 
@@ -103,3 +122,27 @@ def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, dirty_dir, tmp_p
             query.stop()
     assert still_running
     assert_matches_sql(result.result(), sql.statement(name), dirty_dir)
+
+
+@pytest.mark.parametrize("name", ["stream_inspection_episodes", "stream_lot_alerts", "stream_violations_after_change"])
+def test_a_batch_of_recent_days_does_not_read_the_old_ones(spark, dirty_dir, tmp_path, name):
+    data, state = shutil.copytree(dirty_dir, tmp_path / "data"), tmp_path / "state"
+    getattr(streams, name)(spark, str(data), str(state))
+    for table, day in (("violations", "inspected_on"), ("contact_updates", "changed_at")):
+        dated = [row for row in table_rows(dirty_dir, table) if row[day]]
+        later = [{**row, day: row[day] + timedelta(9000), "update_id": -row.get("update_id", 0) - 1} for row in dated]
+        write_table(data, table, later, "later")
+
+    with unreadable_rows(state):
+        result = getattr(streams, name)(spark, str(data), str(state))
+    assert_matches_sql(result, sql.statement(name), data)
+
+
+def test_a_new_delivery_does_not_read_the_files_and_statuses_of_old_ones(spark, dirty_dir, tmp_path):
+    data, state = shutil.copytree(dirty_dir, tmp_path / "data"), tmp_path / "state"
+    streams.stream_file_intake(spark, str(data), str(state))
+    new = {**table_rows(dirty_dir, "feed_files")[0], "file_id": 10**9, "delivery_id": 10**9}
+    write_table(data, "feed_files", [new], "later")
+    with unreadable_rows(state):
+        result = streams.stream_file_intake(spark, str(data), str(state))
+    assert_matches_sql(result, sql.statement("stream_file_intake"), data)
