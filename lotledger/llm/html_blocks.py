@@ -26,6 +26,8 @@ _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names like these tell what an element comes with or is filed under, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|type|with)[-_]\S*")
+# No character has such a number, and Python refuses to parse one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -130,7 +132,7 @@ class _BlockReader(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space made single blanks."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -52,6 +52,7 @@ class _Page(random.Random):
         self._nesting = self.choice([0.05, 0.2, 0.5])
         self._tagged, self._named = self.choice([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0.5, 0.5), (0, 0)])
         self._is_marked = 1 in (self._tagged, self._named)
+        self._is_table = not self._tagged and self.flip(0.25)
 
         def some(*parts: str) -> str:
             return "".join(self.part(name) for name in self.sample(parts, len(parts)) if self.random() < 0.55)
@@ -62,7 +63,8 @@ class _Page(random.Random):
             tag = "main" if self.flip(self._tagged) else "div"
             middle = self.element(tag, middle, self.choice(["content", "main", ""]))
         body = some("header", "menu", "notice", "advert") + middle + some("footer", "footer", "notice")
-        self.html = self.wrapped(article if self.flip(0.12) else body)
+        body = article if self.flip(0.12) else body
+        self.html = self.wrapped(f"<table><tr>{body}</table>" if self._is_table else body)
         if self.flip(0.9):
             self.html = f"<html><head><title>{self.prose(2, 8)}</title></head><body>{self.html}</body></html>"
 
@@ -84,11 +86,13 @@ class _Page(random.Random):
             return f"<table><tr><td>{content}</td></tr></table>"
         return self.wrapped(self.element("div", content)) if self.flip(self._nesting) else content
 
-    def marked(self, part: str, content: str, always: bool = False) -> str:
+    def marked(self, part: str, content: str, inside_article: bool = False) -> str:
         tags, names = (values.split() for values in PARTS[part])
         is_tagged = bool(tags) and self.flip(self._tagged)
-        is_named = self.flip(self._named) or (not is_tagged and (always or self._tagged == 1))
+        is_named = self.flip(self._named) or (not is_tagged and (inside_article or self._tagged == 1))
         tag = self.choice(tags if is_tagged else ["div", "div", "div", "section"])
+        if self._is_table and not inside_article:
+            return "<tr>" * self.flip(0.6) + self.element("td", content, self.choice(names) * is_named)
         return self.element(tag, self.wrapped(content), self.choice(names) * is_named)
 
     def says(self, part: str, most_words: int) -> str:
@@ -113,7 +117,7 @@ class _Page(random.Random):
         author = f"<div>{self.prose(1, 2)} {self.choice(PHRASES['comments'].split('|')[4:])}</div>" * self.flip(0.6)
         return self.element(tag, f"{author}<p>{self.prose(4, 90)}</p>", name)
 
-    def part(self, part: str, always_marked: bool = False) -> str:
+    def part(self, part: str, inside_article: bool = False) -> str:
         if part in ("menu", "sharing"):
             content = self.links(part, 2)
         elif part == "header":
@@ -130,7 +134,7 @@ class _Page(random.Random):
             content = "".join(self.element(tag, self.says(part, 12)) for tag in tags)
         else:
             content = self.choice([self.says(part, 60), self.line(part, 60)]) + self.links(part, 3) * self.flip(0.3)
-        return self.marked(part, content, always_marked)
+        return self.marked(part, content, inside_article)
 
     def main(self, tag: str, fewest: int, most: int) -> str:
         # Where the markup says what the article is, a line belongs to it even if it sounds like a footer or advert.
@@ -162,7 +166,8 @@ class _Page(random.Random):
         title = self.main(self.choice(["h1", "h1", "h1", "h2"]), 1, 14) if self.flip(0.85) else ""
         if title and self._is_marked and self.flip(0.3):
             name = f"{self.choice(['article', 'entry', 'post'])}-{self.choice(['header', 'head', 'title'])}"
-            title = self.choice([self.element("div", title, name), self.element("header", title, name * self.flip(0.5))])
+            holder, name = self.choice([("div", name), ("header", name), ("header", "")])
+            title = self.element(holder, title, name)
         tag, shortest = self.choice(["p"] * 6 + ["div"]), self.choice([1, 8]) if self._tagged + self._named else 8
         count = round(30 ** self.random()) - 1
         passages = [self.main(tag, shortest, 150), *(self.passage(tag, shortest) for _ in range(count))]

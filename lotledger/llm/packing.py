@@ -7,13 +7,12 @@ nothing from other tasks: there is no shuffle.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +22,7 @@ from lotledger.llm.frames import named
 from lotledger.llm.tokens import ID_TYPE, Encoder
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
-# A sequence id is the number of its task, followed by this many bits for its number there.
+# A sequence id is the number of its partition, followed by this many bits for its number there.
 _SEQUENCE_BITS = 33
 _TOKENS_PER_BATCH = 2**20
 
@@ -108,7 +107,10 @@ def pack_documents(
                     start += length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = enumerate(harmonic_bins(cut(batches), capacity), TaskContext.get().partitionId() << _SEQUENCE_BITS)
+        if (first := next(batches, None)) is None:
+            return
+        first_id = first["partition"][0].as_py() << _SEQUENCE_BITS
+        bins = enumerate(harmonic_bins(cut(chain([first], batches)), capacity), first_id)
         for some in batched(bins, _TOKENS_PER_BATCH // capacity + 1):
             rows = []
             for sequence_id, pieces in some:
@@ -118,7 +120,8 @@ def pack_documents(
                     offset += piece.length
             yield pa.record_batch([list(values) for values in zip(*rows)], schema=arrow_schema)
 
-    return texts.sortWithinPartitions("id", "text").mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    in_order = texts.sortWithinPartitions("id", "text").withColumn("partition", F.spark_partition_id())
+    return in_order.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
 
 
 def join_pieces(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -115,6 +115,17 @@ def _split_level(points: DataFrame, axes: int, leaves: dict[int, int]) -> DataFr
     return moved.select(*points.columns)
 
 
+def _part_repeats(points: DataFrame, most_bytes: float) -> DataFrame:
+    """Give new ties to rows that share one and have more than `most_bytes` together."""
+    sizes = points.groupBy("tie").agg(F.sum("size").alias("bytes"), F.count("*").alias("repeats"))
+    heavy = sizes.where((F.col("bytes") > most_bytes) & (F.col("repeats") > 1))
+    if heavy.isEmpty():
+        return points
+    own = F.when(F.isnotnull("repeats"), F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_TIES)))
+    parted = join_on(points, heavy, ["tie"], "left").withColumn("tie", F.coalesce(own, "tie"))
+    return stage(parted.select(*points.columns))
+
+
 def assign_shards(
     rows: DataFrame,
     size: Column,
@@ -132,7 +143,7 @@ def assign_shards(
     proportion instead of in half. A shard misses its share by at most the size of the largest row or group.
 
     Rows with an equal `group` move as one, unless they fill more than half a shard: then they are dealt
-    by id. Rows that repeat both group and id always stay together, each in a slot of its own. Ties in a
+    by id, and repeated rows that fill as much by their position. Every row gets a slot of its own. Ties in a
     dimension are broken by a hash. A null or negative size counts as 0, a number that is null or not finite
     as the lowest, and a null id, group or category as a value like any other. Too few rows leave shards empty.
     """
@@ -153,10 +164,12 @@ def assign_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"There can be 1 to {MAX_SHARDS} shards, not {shards}")
 
-    tie = F.when(F.col("bytes") > total / shards / 2, F.xxhash64("group", "id")).otherwise(F.col("group"))
+    half_a_shard = total / shards / 2
+    tie = F.when(F.col("bytes") > half_a_shard, F.xxhash64("group", "id")).otherwise(F.col("group"))
     corner = F.array(*(_scaled(F.col("lows")[axis], lows[axis], highs[axis]) for axis in range(axes)))
     grouped = join_on(measured, measured.groupBy("group").agg(*_box(axes)), ["group"])
     points = stage(grouped.select("row", "id", "size", F.pmod(tie, F.lit(_TIES)).alias("tie"), corner.alias("point")))
+    points = _part_repeats(points, half_a_shard)
 
     # All points start in shard 0. As a bare literal it would turn the joins on it into nested loops.
     points, leaves = points.withColumn("shard", F.when(F.col("tie").isNotNull(), 0)), {0: shards}

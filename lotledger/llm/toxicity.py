@@ -198,7 +198,7 @@ def train_chain(
     counts as false. A text that comes several times counts once, with every category that any label gives it.
     """
     spark, key = docs.sparkSession, named(id_column)
-    text = F.coalesce(named(text_column), F.lit(""))
+    text = F.coalesce(F.make_valid_utf8(named(text_column)), F.lit(""))
     picks = [
         labels.where(key.isNotNull() & (is_flagged == side)).orderBy(F.xxhash64(key)).limit(bound.rows // 2)
         for side in (False, True)
@@ -245,4 +245,4 @@ def with_toxicity(
         chances = np.concatenate([chain.predict(run) for run in runs(texts)])
         return pa.StructArray.from_arrays([*chances.T, chances[:, -1] > threshold], [*names, "rejected"])
 
-    return add_fields(docs, toxicity(named(text_column)))
+    return add_fields(docs, toxicity(F.make_valid_utf8(named(text_column))))

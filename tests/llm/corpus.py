@@ -12,7 +12,7 @@ from lotledger.operators.relational import literal_table
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = "row id node cell block size group point tie key unit copies weight lot f rank _own_0 odd.`name".split()
+CLASHING_NAMES = "row id node cell block size group point tie key unit copies weight lot rank _own_0 odd.`name".split()
 
 
 def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:

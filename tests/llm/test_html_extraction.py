@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from lotledger.llm.html_blocks import page_blocks
@@ -29,6 +29,8 @@ LAYOUTS = [
     </div><form><label>Get our letter</label><input></form><div class="site-footer">Made in town since 1901</div>""",
     f"""<div><ul><li><a href=/>Home</a><li><a href=/a>Town</a><li><a href=/b>Weather</a></ul></div>
     <div><h1>Harbour</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>Copyright 2021. All rights reserved.</div>""",
+    f"""<table><tr><td><a href=/>Home</a><br><a href=/a>Town</a><td><h1>Harbour</h1><p>{FIRST}<p>{SECOND}
+    <tr><td colspan=2>&copy; 1999 The Daily Tide</table>""",
 ]
 
 
@@ -47,7 +49,8 @@ def test_blocks_of_untidy_markup(page, blocks):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!&#;-[\"= a\x00\x1c", "<p>", "</p>", "<a", "<svg>", "</svg>", "<li>", "<![", "9"])))
+@example(["&#", "9" * 5000])
+@given(st.lists(st.sampled_from([*"<>/!&#;-[\"= a9\x00\x1c", "<p>", "</p>", "<a", "<svg>", "</svg>", "<li>", "<!["])))
 def test_no_markup_makes_extraction_fail(fragments):
     (text,) = starter_labeller().main_texts(["".join(fragments)])
     assert text == " ".join(text.split())
@@ -94,7 +97,7 @@ def test_sample_pages_give_their_article_and_odd_ones_a_defined_text(spark):
     rows = [(row["html"], article(row["html"])) for row in table_rows(sample_dir("sf0.01"), "pages")]
     long_page = f"<nav><a href=/>Home</a></nav><article>{f'<p>{FIRST}' * 8000}</article><footer>End</footer>"
     deep_page = f"<article>{'<div>' * 20_000}<p>{FIRST}</article>"
-    rows += [(None, ""), ("", ""), ("<script>x", ""), rows[0], *((page, article(page)) for page in (long_page, deep_page))]
+    rows += [(None, ""), ("", ""), ("<script>x", ""), rows[0], (long_page, article(long_page)), (deep_page, FIRST)]
     pages = with_clashes(literal_table(spark, rows, "html string, expected string"), "text")
     found = with_main_text(pages, starter_labeller()).collect()
     assert [row.text for row in found] == [expected for _, expected in rows] and all(map(keeps_clashes, found))

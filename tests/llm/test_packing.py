@@ -91,3 +91,9 @@ def test_a_task_packs_its_rows_alike_in_whatever_order_they_come(spark):
     tables = (spark.createDataFrame(order, "doc_id long, text string").coalesce(1) for order in (rows, rows[::-1], []))
     one, other, nothing = (pack_documents(table, tokenizer_path()).collect() for table in tables)
     assert one == other and nothing == []
+
+
+def test_sequence_ids_stay_distinct_when_one_task_runs_several_partitions(spark):
+    docs = documents(spark, ((doc_id, "word " * doc_id) for doc_id in range(60)))
+    starts = pack_documents(docs, tokenizer_path()).coalesce(1).where("offset = 0").select("sequence_id").collect()
+    assert len(set(starts)) == len(starts) >= 3

@@ -21,9 +21,9 @@ def folder(tmp_path_factory) -> str:
     vectors = table_rows(sample, "embeddings")[:20]
     added = {
         "documents": [{"doc_id": -1}, {"doc_id": -2, "text": "", "source": "a"}, {"doc_id": -3, "text": "Two words"}],
-        "pages": [{"page_id": -1}, {"page_id": -2, "url": "x://WWW.example.com/en/"}, {"page_id": -3, "url": "x://com"}],
+        "pages": [{"page_id": -1, "url": url} for url in (None, "x://WWW.example.com/en/", "x://com")],
         "embeddings": [
-            {**row, "vec_id": 1000 * step + row["vec_id"], "embedding": [value + step / 60 for value in row["embedding"]]}
+            {**row, "vec_id": 1000 * step + row["vec_id"], "embedding": [x + step / 60 for x in row["embedding"]]}
             for row in vectors
             for step in (1, 2)
         ],

@@ -64,6 +64,11 @@ def test_ties_odd_rows_and_a_hot_group_stay_balanced_under_any_partitioning(spar
     assert all([row.doc_id for row in again[shard]] == [row.doc_id for row in shards[shard]] for shard in shards)
 
 
+def test_one_row_repeated_very_often_is_dealt_out(spark):
+    shards = by_shard(place(spark, [(1, 5, 0.0, 0.0, "")] * 90, shards=3))
+    assert [len(shards[shard]) for shard in range(3)] == [30] * 3
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_fewer_rows_than_shards(spark, count):
     placed = place(spark, [(1, 5, 0.0, 0.0, "")] * count, shards=3).collect()

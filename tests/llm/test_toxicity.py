@@ -14,12 +14,12 @@ from tests.llm.corpus import documents, keeps_clashes, odd_texts, prose, with_cl
 from tests.support import plan_of, sample_dir
 
 LABELS = "doc_id long, insult boolean, threat boolean"
-CATEGORIES = ("insult", "threat", "toxic")
 
 
 def train(docs, labels, **options):
     insult, threat = F.col("insult"), F.col("threat")
-    return train_chain(docs, labels, insult | threat, dict(zip(CATEGORIES, (insult, threat, insult | threat))), **options)
+    categories = {"insult": insult, "threat": threat, "toxic": insult | threat}
+    return train_chain(docs, labels, categories["toxic"], categories, **options)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +31,8 @@ def labelled(spark):
         rows.append((doc_id, " ".join(words)))
         labels.append((doc_id, insult, threat))
     labels += [labels[5], (900, False, False), (3, None, None)]
-    return with_clashes(documents(spark, rows + rows[:20]), "insult"), with_clashes(literal_table(spark, labels, LABELS))
+    docs = with_clashes(documents(spark, rows + rows[:20]), "insult")
+    return docs, with_clashes(literal_table(spark, labels, LABELS))
 
 
 @pytest.fixture(scope="module")

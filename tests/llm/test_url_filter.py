@@ -29,7 +29,7 @@ def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
 
 
 def verdicts(spark, urls, index, **options) -> Counter:
-    pages = with_clashes(literal_table(spark, [(url,) for url in urls], "url string"), "host", "rule", "place", "blocks")
+    pages = with_clashes(literal_table(spark, zip(urls), "url string"), "host", "rule", "place", "blocks")
     judged = judge_urls(pages.repartition(2), index, **options).collect()
     assert all(map(keeps_clashes, judged))
     return Counter((row.url, row.host, row.path, row.rule, row.verdict) for row in judged)
