@@ -44,8 +44,8 @@ def test_portfolios(rows, largest_share):
 
 def test_turnover(rows, largest_share):
     successor = rows.withColumns({"registrationid": F.lit("next"), "manager": F.lit("new")})
-    dated = (table.withColumn("registered_on", F.lit(date(2020 + n, 1, 1))) for n, table in enumerate([rows, successor]))
-    changes = periods.agent_turnover(rows.union(successor), relational.union_all(list(dated)))
+    both, day = rows.union(successor), F.when(F.col("manager") == "new", date(2021, 1, 1)).otherwise(date(2020, 1, 1))
+    changes = periods.agent_turnover(both, both.withColumn("registered_on", day))
     assert changes.groupBy(F.size("lost")).count().collect() == [(COUNT, COUNT)] and largest_share() < 0.4
 
 

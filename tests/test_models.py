@@ -158,7 +158,7 @@ def test_an_estimate_may_be_as_large_as_its_building(spark):
 @pytest.mark.parametrize("crowd", [0, 3 * identities.BLOCK_SIZE])
 def test_names_that_do_not_lead_their_office_and_short_names_are_compared(spark, crowd):
     office = ("1 Elm St", "212-555-0101")
-    names = ["Alder Realty"] * 3 + ["Quillharbor Estates", "Quill Harborgroup", *(f"Firm{n} X{n}" for n in range(crowd))]
+    names = ["Alder Realty"] * 3 + ["Quillharbor Estates", "Quill Harborgroup", *(f"Firm {n}" for n in range(crowd))]
     rows = [*((name, *office) for name in names), ("Al Wu", "", ""), ("Al Woo", "", "")]
     contacts = literal_table(spark, rows, "managing_agent string, mailing_address string, phone string")
     mentions = identities._mentions(contacts.withColumns({"row_no": F.lit(0), "contact_id": F.lit(0)}))

@@ -1,6 +1,7 @@
 """The properties of plans that decide whether they hold up on a cluster."""
 
 import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lotledger import workspace
 from lotledger.__main__ import JOBS
+from lotledger.operators import deliveries
 from lotledger.operators.holdings import weigh_registrations
+from lotledger.operators.markets import weights_on
 from lotledger.plans import sql
 from lotledger.plans.housing import Housing
 from tests.support import MANY_PARTITIONS, assert_matches_sql, final_plan, plan_of, sample_dir
@@ -93,3 +96,19 @@ def test_only_a_table_that_was_materialized_here_can_be_released(spark):
     assert folder.exists()
     workspace.release(table)
     assert not folder.exists()
+
+
+def test_registrations_are_shuffled_once_and_years_are_expanded_after_all_joins(spark, configure):
+    configure(MANY_PARTITIONS)
+    data = Housing(spark, sample_dir("sf0.001"))
+    yearly = plan_of(weights_on([date(2021, 12, 31)], data.registrations, data.targets, data.violations))
+    assert yearly.index("Generate posexplode") < yearly.index("Exchange")
+    for plan in (weights_plan(data), yearly):
+        down_to_registrations = plan[plan.index("SortMergeJoin") : plan.index("FileScan")]
+        assert (down_to_registrations.count("Exchange"), plan.count("Exchange")) == (1, 6)
+
+
+def test_delivered_records_learn_their_roles_with_one_shuffle_and_no_join(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialize_as_table", lambda rows: rows)
+    plan = plan_of(Housing(spark, sample_dir("sf0.001")).deliveries._records)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
