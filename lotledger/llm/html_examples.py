@@ -138,8 +138,8 @@ class _Page(random.Random):
 
     def main(self, tag: str, fewest: int, most: int) -> str:
         # Where the markup says what the article is, a line belongs to it even if it sounds like a footer or advert.
-        is_phrase = self._is_marked and self.flip(0.08)
-        words = (self.says(self.choice(list(PHRASES)), most) if is_phrase else self.prose(fewest, most)).split()
+        is_phrase, part = self._is_marked and self.flip(0.25), self.choice([*PHRASES, "footer", "footer"])
+        words = (self.says(part, most) if is_phrase else self.prose(fewest, most)).split()
         self.main_blocks.append(html.unescape(" ".join(words)))
         if len(words) > 5 and self.flip(0.25):
             start = self.randrange(len(words) - 2)
@@ -194,5 +194,5 @@ def made_up_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 
 @cache
 def starter_labeller() -> BlockLabeller:
-    """A labeller trained on made-up pages. That takes some seconds, once per process."""
-    return fit_labeller(made_up_pages(3000), steps=500)
+    """A labeller trained on made-up pages. That takes 10 to 30 seconds, once per process."""
+    return fit_labeller(made_up_pages(6000), steps=600)

@@ -63,10 +63,13 @@ class _Pages(NamedTuple):
         blocks = list(chain.from_iterable(pages))
         path_buckets = np.fromiter(chain.from_iterable(block.path for block in blocks), np.int64)
         paths = _Bags(path_buckets, bounds_of([len(block.path) for block in blocks]))
-        found = spaced_words(pa.array([block.text for block in blocks], pa.large_string()))
-        words = _Bags((found.hashes() % WORD_BUCKETS).astype(np.int64), found.bounds)
+        word_buckets, counts = [np.empty(0, np.int32)], []
+        for found in map(spaced_words, runs(pa.array([block.text for block in blocks], pa.large_string()))):
+            word_buckets.append((found.hashes() % WORD_BUCKETS).astype(np.int32))
+            counts += np.diff(found.bounds).tolist()
+        words = _Bags(np.concatenate(word_buckets), bounds_of(counts))
         link_share, left, entered = np.reshape([block[2:] for block in blocks], (-1, 3)).T
-        length = np.log(np.diff(found.bounds).clip(max=200)) / 2 - 1
+        length = np.log(np.diff(words.bounds).clip(max=200)) / 2 - 1
         measures = np.column_stack([length, 2 * link_share, left.clip(max=4) - 1, entered.clip(max=4) - 1])
         return cls(paths, words, measures.astype(np.float32), bounds_of(list(map(len, pages))))
 
