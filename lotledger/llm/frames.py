@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.workspace import materialize_as_table
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 def named(name: str) -> Column:
@@ -27,6 +28,16 @@ def add_fields(rows: DataFrame, values: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of `rows` hand texts to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, and by default a batch may have 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    return rows
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back. Spark then frees the shuffles that led to them.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotledger.llm.frames import named
+from lotledger.llm.frames import in_small_batches, named
 from lotledger.llm.tokens import ID_TYPE, Encoder
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
@@ -120,8 +120,9 @@ def pack_documents(
                     offset += piece.length
             yield pa.record_batch([list(values) for values in zip(*rows)], schema=arrow_schema)
 
-    in_order = texts.sortWithinPartitions("id", "text").withColumn("partition", F.spark_partition_id())
-    return in_order.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    in_order = in_small_batches(texts).sortWithinPartitions("id", "text")
+    packed = in_order.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
+    return packed.withColumnRenamed("id", id_column)
 
 
 def join_pieces(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lotledger.llm.frames import in_small_batches
 from lotledger.llm.words import GOLDEN, runs, scramble, spaced_words
 
 # A sketch travels in this many strips, so that many tasks add it up.
@@ -82,8 +83,11 @@ def count_levels(texts: DataFrame, words: int, orders: int, sketch_bits: int) ->
             sums[row["strip"]] = sums.get(row["strip"], 0) + _unpacked(row["counts"], row["width"], strip_cells)
         yield _packed(sums)
 
-    totals = np.zeros((_STRIPS, strip_cells), np.float32)
-    strips = texts.select("text").mapInArrow(count, schema).repartition("strip").mapInArrow(add_up, schema)
-    for strip, width, blob in strips.collect():
-        totals[strip] = _unpacked(blob, width, strip_cells)
-    return (np.log2(1 + totals - totals.min()) * (2**_COUNT_BITS // 64)).astype(np.uint16).reshape(orders, cells)
+    counted = in_small_batches(texts).select("text").mapInArrow(count, schema)
+    strips = counted.repartition("strip").mapInArrow(add_up, schema).collect()
+    # In a large corpus all cells are high, and only what they have above the lowest tells them apart.
+    lowest = min((_unpacked(blob, width, strip_cells).min() for _, width, blob in strips), default=0)
+    levels = np.zeros((_STRIPS, strip_cells), np.uint16)
+    for strip, width, blob in strips:
+        levels[strip] = np.log2(1 + _unpacked(blob, width, strip_cells) - lowest) * (2**_COUNT_BITS // 64)
+    return levels.reshape(orders, cells)

@@ -5,12 +5,13 @@ of the categories before it. In training those probabilities come from models th
 so a later model learns how far they can be trusted on new text.
 
 Words can only count against a text, never for it, and no padding takes more than half of a word's weight
-away. The chain is fitted on a bounded sample of the labelled rows, and then scores all documents where they
-lie, without a shuffle.
+away. One task fits the chain on a bounded sample of the labelled rows. It then scores all documents where
+they lie, without a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import add_fields, named, stage
+from lotledger.llm.frames import add_fields, in_small_batches, named, stage
 from lotledger.llm.words import plain_words, runs
 from lotledger.operators.relational import literal_table
 
@@ -38,11 +39,12 @@ FULL_SHARE = 0.01
 _LEAST_EVIDENCE = 15.0
 _L1_PENALTY, _L2_PENALTY = 0.3, 0.02
 _MAX_STEPS, _SETTLED_STEP = 120, 0.01
+_LINK_TYPES = {"vocabulary": "array<long>", "term_weights": "array<double>", "other_weights": "array<double>"}
 
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most labelled documents and bytes of their text that training collects, half of each for flagged ones."""
+    """The most labelled documents and bytes of their text that training uses, half of each for flagged ones."""
 
     rows: int = 10_000
     text_bytes: int = 2**24
@@ -153,16 +155,24 @@ def _sample_cells(texts: pa.Array, has_category: np.ndarray) -> tuple[np.ndarray
         found = _terms(run, vocabulary)
         parts.append((found.rows + done, np.searchsorted(vocabulary, found.terms).astype(np.int32), found.values))
         done += len(run)
-    return vocabulary, _Cells(*map(np.concatenate, zip(*parts))) if parts else _terms(texts)
+    return vocabulary, _Cells(*map(np.concatenate, zip(*parts)))
 
 
-def _fit_chain(sample: pa.Table, weights: np.ndarray, categories: Sequence[str], folds: int) -> ClassifierChain:
-    truths = [sample[f"label_{number}"].to_numpy() for number in range(len(categories))]
-    vocabulary, cells = _sample_cells(sample["text"].combine_chunks(), np.any(truths, axis=0))
+def _fit_chain(batches: Iterator[pa.RecordBatch], labelled: Sequence[int], folds: int) -> Iterator[pa.RecordBatch]:
+    """From the sample to one row per link. `labelled` has the numbers of unflagged and flagged rows it stands for."""
+    if not (parts := list(batches)):
+        return
+    sample = pa.Table.from_batches(parts).sort_by("lot")
+    sides = sample["is_flagged"].to_numpy().astype(int)
+    weights = (labelled / np.maximum(np.bincount(sides, minlength=2), 1))[sides]
+    weights /= weights.min()
+    truths = np.array(sample["truths"].to_pylist()).T
+    vocabulary, cells = _sample_cells(sample["text"].combine_chunks(), truths.any(axis=0))
+
     inputs, fold, links = np.ones((len(sample), 1)), sample["lot"].to_numpy() % folds, []
     for labels in truths:
         links.append(_fit_link(cells, len(vocabulary), inputs, labels, weights))
-        if len(links) < len(categories):
+        if len(links) < len(truths):
             unseen = np.zeros(len(sample))
             for held_out in range(folds):
                 link = _fit_link(cells, len(vocabulary), inputs, labels, weights * (fold != held_out))
@@ -170,8 +180,8 @@ def _fit_chain(sample: pa.Table, weights: np.ndarray, categories: Sequence[str],
             inputs = np.column_stack([inputs, unseen])
 
     used = np.flatnonzero(sum(link.term_weights for link in links))
-    links = tuple(_Link(link.term_weights[used], link.other_weights) for link in links)
-    return ClassifierChain(tuple(categories), vocabulary[used], links)
+    for link in links:
+        yield pa.record_batch([[vocabulary[used]], [link.term_weights[used]], [link.other_weights]], list(_LINK_TYPES))
 
 
 def insult_categories(is_toxic: Column, text: Column) -> dict[str, Column]:
@@ -209,10 +219,7 @@ def train_chain(
         docs.select(key, text.alias(text_column))
         .join(picked, id_column)
         .groupBy(named(text_column).alias("text"))
-        .agg(
-            F.bool_or(is_flagged).alias("is_flagged"),
-            *(F.bool_or(truth).alias(f"label_{number}") for number, truth in enumerate(truths)),
-        )
+        .agg(F.bool_or(is_flagged).alias("is_flagged"), F.array(*map(F.bool_or, truths)).alias("truths"))
         .withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
     )
 
@@ -222,12 +229,13 @@ def train_chain(
             room[side] -= size
             lots.append((lot,))
     chosen = examples.join(F.broadcast(literal_table(spark, lots, "lot long")), "lot")
-    sample = chosen.toArrow().sort_by("lot")
 
-    sides = sample["is_flagged"].to_numpy().astype(int)
-    labelled = np.array(labels.agg(F.count_if(~is_flagged), F.count_if(is_flagged)).first())
-    weights = (labelled / np.maximum(np.bincount(sides, minlength=2), 1))[sides]
-    return _fit_chain(sample, weights / weights.min(initial=np.inf), list(categories), folds)
+    labelled = tuple(labels.agg(F.count_if(~is_flagged), F.count_if(is_flagged)).first())
+    fit, schema = partial(_fit_chain, labelled=labelled, folds=folds), ", ".join(map(" ".join, _LINK_TYPES.items()))
+    untrained = [([], [], [0.0] * (1 + earlier)) for earlier in range(len(categories))]
+    fitted = chosen.coalesce(1).mapInArrow(fit, schema).collect() or untrained
+    links = tuple(_Link(np.array(by_term), np.array(by_other)) for _, by_term, by_other in fitted)
+    return ClassifierChain(tuple(categories), np.array(fitted[0][0], np.int64), links)
 
 
 def with_toxicity(
@@ -245,4 +253,4 @@ def with_toxicity(
         chances = np.concatenate([chain.predict(run) for run in runs(texts)])
         return pa.StructArray.from_arrays([*chances.T, chances[:, -1] > threshold], [*names, "rejected"])
 
-    return add_fields(docs, toxicity(F.make_valid_utf8(named(text_column))))
+    return add_fields(in_small_batches(docs), toxicity(F.make_valid_utf8(named(text_column))))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def test_the_last_model_leans_on_the_earlier_ones(chain):
     assert (chain.links[-1].other_weights[-2:] > 1).all()
 
 
-def test_later_models_learn_from_predictions_of_models_that_did_not_see_the_row(labelled, monkeypatch):
+def test_later_models_learn_from_predictions_of_models_that_did_not_see_the_row(monkeypatch):
     fits, fit_link = [], toxicity._fit_link
 
     def recording(cells, count, others, labels, weights):
@@ -60,10 +61,17 @@ def test_later_models_learn_from_predictions_of_models_that_did_not_see_the_row(
         return link
 
     monkeypatch.setattr(toxicity, "_fit_link", recording)
-    train(*labelled, bound=SampleBound(rows=120), folds=3)
-    fed = fits[4][0][:, -1]
-    assert len(fed) <= 120 and (sum(weights == 0 for _, weights, _ in fits[1:4]) == 1).all()
-    assert np.array_equal(fed, sum(predicted * (weights == 0) for _, weights, predicted in fits[1:4]))
+    flags = [lot % 4 == 0 for lot in range(100)]
+    texts = ["idiot" * flag for flag in flags]
+    sample = {"lot": range(100), "text": texts, "is_flagged": flags, "truths": list(zip(flags, flags))}
+    assert len(list(toxicity._fit_chain([pa.record_batch(sample)], (75, 25), folds=3))) == 2
+    assert (sum(weights == 0 for _, weights, _ in fits[1:4]) == 1).all()
+    assert np.array_equal(fits[4][0][:, -1], sum(predicted * (weights == 0) for _, weights, predicted in fits[1:4]))
+
+
+@pytest.mark.parametrize("bound", [SampleBound(rows=4), SampleBound(text_bytes=300)])
+def test_a_tiny_sample_shows_no_word_to_be_telling(labelled, bound):
+    assert not len(train(*labelled, bound=bound).vocabulary)
 
 
 def test_odd_texts_pass_and_abuse_at_the_end_of_a_long_one_counts(spark, chain):
