@@ -14,7 +14,7 @@ from lotledger.llm.jaccard import JaccardJoin, JoinSettings
 from lotledger.llm.mixing import Mix, cyclic_weights
 from lotledger.llm.packing import pack_documents
 from lotledger.llm.secret_examples import made_up_findings
-from lotledger.llm.secrets import scan_secrets, train_forest
+from lotledger.llm.secret_scan import scan_secrets, train_forest
 from lotledger.llm.sharding import assign_shards
 from lotledger.llm.toxicity import insult_categories, train_chain, with_toxicity
 from lotledger.llm.url_filter import ALLOW, BLOCK, build_index, judge_urls

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lotledger.llm import queries
 from lotledger.llm.frames import stage
-from lotledger.llm.secrets import REDACTION
+from lotledger.llm.secret_scan import REDACTION
 from tests.llm.corpus import documents, keeps_clashes, odd_texts, prose, with_clashes, words_of
 
 SECRET = "5be81c0f93a74d26e0c1b7f4a8d39e62107cfd4b"
