@@ -19,7 +19,7 @@ from lotledger.operators.buildings import count_violations, target_lots
 from lotledger.operators.relational import join_on
 from lotledger.operators.rollup import roll_up
 from lotledger.policy import DEFAULT_POLICY, Policy
-from lotledger.workspace import materialize_as_table
+from lotledger.workspace import materialize, materialize_as_table
 
 FILE_COLUMNS = ("file_id", "delivery_id", "file_name", "received_at")
 _ROLES = tuple(dict.fromkeys(role for feed in FEEDS for role in feed.roles))
@@ -69,24 +69,28 @@ class Deliveries:
     def _records(self) -> DataFrame:
         """Every record with its `fields` and a column per role. Number 0 is the header, and null for an empty file.
 
-        Headers are matched to roles on the file's own row, so records need no join to learn theirs.
+        Headers are matched to roles on the file's own row, so records need no join to learn theirs. The first row
+        of each file keeps what was found there as its `layout`.
         """
         csv_files = self.feed_files.where(F.col("file_name").endswith(".csv"))
-        text = csv_text.without_byte_order_mark(F.col("file_text"))
+        text, wanted = csv_text.without_byte_order_mark(F.col("file_text")), _roles_of(F.col("file_name"))
         headers = csv_text.header_names(csv_text.split_fields(csv_text.first_record(text)))
-        roles = F.transform_values(_roles_of(F.col("file_name")), lambda _, role: _positions(role, F.col("headers")))
+        roles = F.transform_values(wanted, lambda _, role: _positions(role, F.col("headers")))
         # Exploding a single value keeps the optimizer from working the headers out again for every role.
         files = csv_files.withColumn("headers", F.explode(F.array(headers))).withColumn("roles", roles)
         texts = F.posexplode_outer(csv_text.split_records(text)).alias("record_no", "record")
-        records = files.select(*FILE_COLUMNS, "roles", texts).repartition("file_id", "record_no")
+        missing = F.map_filter(wanted, lambda name, role: role["required"] & F.col("roles")[name].isNull())
+        layout = F.struct("headers", "roles", F.map_keys(missing).alias("missing_roles"))
+        records = files.select(*FILE_COLUMNS, "headers", "roles", texts)
+        records = records.withColumn("layout", F.when(F.col("record_no") > 0, None).otherwise(layout))
 
         values = F.transform_values(
             "roles", lambda _, places: F.transform(places, lambda place: csv_text.value_at("fields", place))
         )
-        parsed = records.withColumn("fields", csv_text.split_fields(F.col("record"))).withColumn("values", values)
-        return materialize_as_table(
-            parsed.select(
-                *(*FILE_COLUMNS, "record_no", "fields"),
+        split = records.repartition("file_id", "record_no").withColumn("fields", csv_text.split_fields(F.col("record")))
+        return materialize(
+            split.withColumn("values", values).select(
+                *(*FILE_COLUMNS, "record_no", "fields", "layout"),
                 csv_text.ends_in_quotes(F.col("record")).alias("unclosed"),
                 *(_role_value(role).alias(role.name) for role in _ROLES),
             )
@@ -95,15 +99,10 @@ class Deliveries:
     @cached_property
     def files(self) -> DataFrame:
         """Per CSV file: its `headers`, its read `problem`, the positions of its `roles`, and `missing_roles`."""
-        header = F.max(F.when(F.col("record_no") == 0, F.col("fields")))
-        problem = csv_text.read_problem(F.array_size(header), F.max(F.array_size("fields")), F.max("unclosed"))
-        shapes = self._records.groupBy(*FILE_COLUMNS).agg(
-            csv_text.header_names(header).alias("headers"), problem.alias("problem")
-        )
-        layout = _roles_of(F.col("file_name"))
-        roles = F.transform_values(layout, lambda _, role: _positions(role, F.col("headers")))
-        missing = F.map_filter(layout, lambda name, role: role["required"] & F.col("roles")[name].isNull())
-        return materialize_as_table(shapes.withColumn("roles", roles).withColumn("missing_roles", F.map_keys(missing)))
+        layout = F.any_value("layout", True)
+        problem = csv_text.read_problem(F.array_size(layout.headers), F.max(F.array_size("fields")), F.max("unclosed"))
+        shapes = self._records.groupBy(*FILE_COLUMNS).agg(layout.alias("layout"), problem.alias("problem"))
+        return materialize(shapes.select(*FILE_COLUMNS, "layout.*", "problem"))
 
     @property
     def readable_files(self) -> DataFrame:
@@ -130,10 +129,14 @@ class Deliveries:
         header = F.array_join(F.transform("places", lambda place: F.get("headers", place)), "+")
         return roles.select("file_id", "role", header.alias("header"))
 
+    @cached_property
+    def _unusable_ids(self) -> DataFrame:
+        return self.unusable_files().select("file_id")
+
     def raw_feed(self, feed: Feed) -> DataFrame:
         """The records of one feed's usable files, with a column per role and `row_no` as their order."""
         rows = self._records.where((F.col("file_name") == feed.file_name) & (F.col("record_no") > 0))
-        usable = join_on(rows, self.unusable_files().select("file_id"), ["file_id"], "left_anti")
+        usable = rows.join(self._unusable_ids, "file_id", "left_anti")
         row_no = F.col("record_no").cast("bigint").alias("row_no")
         return usable.select(*FILE_COLUMNS, row_no, *(role.name for role in feed.roles))
 

@@ -13,6 +13,7 @@ from lotledger.operators.holdings import Holdings, Markets, pooled
 from lotledger.operators.relational import join_on, literal_table
 from lotledger.plans.housing import Housing
 from lotledger.policy import DEFAULT_POLICY, Policy
+from lotledger.session import shuffle_partitions
 from lotledger.sources.reports import replace_partitions
 from lotledger.workspace import job_dir, materialize, materialize_as_table, run_together
 
@@ -43,8 +44,9 @@ def manager_lots(
     rows = with_violation_count(data.portfolios(*scoring.SCORED_FACTS, "is_target"), data.violation_counts)
     rows = rows.withColumn("zip_folder", zip_folder)
     folder = job_dir(spark, "portfolios", output_dir)
-    stored = replace_partitions(rows.hint("rebalance", "zip_folder"), f"{folder}/manager_lots", "zip_folder", only)
-    return stored.drop("zip_folder")
+    # Ranges keep a small ZIP in one file and share a large one among several writers.
+    by_zip = rows.repartitionByRange(shuffle_partitions(spark), "zip_folder", "bbl", "manager")
+    return replace_partitions(by_zip, f"{folder}/manager_lots", "zip_folder", only).drop("zip_folder")
 
 
 def manager_scores_deduplicated(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

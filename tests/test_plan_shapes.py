@@ -109,6 +109,6 @@ def test_registrations_are_shuffled_once_and_years_are_expanded_after_all_joins(
 
 
 def test_delivered_records_learn_their_roles_with_one_shuffle_and_no_join(spark, monkeypatch):
-    monkeypatch.setattr(deliveries, "materialize_as_table", lambda rows: rows)
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: rows)
     plan = plan_of(Housing(spark, sample_dir("sf0.001")).deliveries._records)
     assert plan.count("Exchange") == 1 and "Join" not in plan
