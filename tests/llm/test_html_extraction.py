@@ -1,6 +1,7 @@
 """The pages and reader comments in this file are made up for the tests."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -12,7 +13,7 @@ from lotledger.llm.html_blocks import page_blocks
 from lotledger.llm.html_examples import made_up_pages, starter_labeller
 from lotledger.llm.html_extraction import BlockLabeller, _Pages, fit_labeller, train_labeller, with_main_text
 from lotledger.operators.relational import literal_table
-from tests.llm.corpus import keeps_clashes, with_clashes
+from tests.llm.corpus import keeps_clashes, prose, with_clashes
 from tests.support import sample_dir, table_rows
 
 FIRST = "The council met on Tuesday to decide what should become of the old harbour, and talked until late."
@@ -105,7 +106,9 @@ def test_sample_pages_give_their_article_and_odd_ones_a_defined_text(spark):
 
 
 def test_training_from_a_table_of_labelled_pages(spark):
-    labelled = literal_table(spark, [*made_up_pages(60), (None, None)], "html string, main_blocks array<string>")
+    texts = [prose(random.Random(words), words) for words in range(1, 61)]
+    site = [(f"<nav><a href=/>{text[:9]}</a></nav><article><p>{text}</article><footer>End", [text]) for text in texts]
+    labelled = literal_table(spark, [*site, (None, None)], "html string, main_blocks array<string>")
     labeller = train_labeller(labelled, max_pages=40, steps=60)
     assert labeller.main_texts([f"<nav><a href=/>Home</a></nav><article><p>{FIRST}</p></article>"]) == [FIRST]
     with pytest.raises(ValueError):
