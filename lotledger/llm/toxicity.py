@@ -5,8 +5,11 @@ of the categories before it. In training those probabilities come from models th
 so a later model learns how far they can be trusted on new text.
 
 Words can only count against a text, never for it, and no padding takes more than half of a word's weight
-away. One task fits the chain on a bounded sample of the labelled rows. It then scores all documents where
-they lie, without a shuffle.
+away. Weights are drawn towards what each word says on its own (after Wang and Manning, 2012): words of abuse
+tend to come together, and would otherwise share one weight that none of them reaches alone.
+
+One task fits the chain on a bounded sample of the labelled rows. It then scores all documents where they lie,
+without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
@@ -37,7 +40,8 @@ FULL_SHARE = 0.01
 
 # A term gets a weight if it is more frequent in a category with this G statistic, about p < 0.0001.
 _LEAST_EVIDENCE = 15.0
-_L1_PENALTY, _L2_PENALTY = 0.3, 0.02
+# How strongly a term's weight is drawn towards its log ratio, that of a weak term towards 0, and any other to 0.
+_RATIO_PULL, _WEAK_TERM_PULL, _OTHER_PULL = 0.3, 2.7, 0.02
 _MAX_STEPS, _SETTLED_STEP = 120, 0.01
 _LINK_TYPES = {"vocabulary": "array<long>", "term_weights": "array<double>", "other_weights": "array<double>"}
 
@@ -116,22 +120,30 @@ def _is_telling(with_term: np.ndarray, flagged_with_term: np.ndarray, count: int
     return (evidence >= _LEAST_EVIDENCE) & (flagged_with_term * count > flagged * with_term)
 
 
+def _log_ratios(with_term: np.ndarray, flagged_with_term: np.ndarray, count: int, flagged: int) -> np.ndarray:
+    """The logarithm of how much more often flagged texts hold each term than others do; smoothed, and above 0."""
+    in_others = (with_term - flagged_with_term + 0.5) / (count - flagged + 1)
+    return np.log((flagged_with_term + 0.5) / (flagged + 1) / in_others).clip(0.1)
+
+
 def _fit_link(cells: _Cells, term_count: int, others: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> _Link:
     """Penalized logistic regression by resilient propagation. Rows of weight 0 do not even help to pick terms."""
     is_used = weights > 0
     with_term, flagged_with_term = (
         np.bincount(cells.terms[chosen[cells.rows]], minlength=term_count) for chosen in (is_used, is_used & labels)
     )
-    is_telling = _is_telling(with_term, flagged_with_term, is_used.sum(), (is_used & labels).sum())
-    kept, count = is_telling[cells.terms], is_telling.sum()
+    tallies = with_term, flagged_with_term, is_used.sum(), (is_used & labels).sum()
+    is_telling = _is_telling(*tallies)
+    kept, count, ratios = is_telling[cells.terms], is_telling.sum(), _log_ratios(*tallies)[is_telling]
     cells = _Cells(cells.rows[kept], (np.cumsum(is_telling) - 1)[cells.terms[kept]], cells.values[kept])
 
     values = np.zeros(count + others.shape[1])
     steps, last_sign = np.full(len(values), 0.1), np.zeros(len(values))
     for _ in range(_MAX_STEPS):
         errors = weights * (_Link(values[:count], values[count:]).predict(cells, others) - labels)
-        by_terms = np.bincount(cells.terms, errors[cells.rows] * cells.values, count) + _L1_PENALTY
-        sign = np.sign(np.concatenate([by_terms, errors @ others]) + _L2_PENALTY * values)
+        by_terms = np.bincount(cells.terms, errors[cells.rows] * cells.values, count)
+        by_terms = by_terms + _RATIO_PULL * (values[:count] - ratios) + _WEAK_TERM_PULL / ratios**2
+        sign = np.sign(np.concatenate([by_terms, errors @ others + _OTHER_PULL * values[count:]]))
         sign[:count][(values[:count] == 0) & (sign[:count] > 0)] = 0
         if not (steps[sign != 0] > _SETTLED_STEP).any():
             break

@@ -88,6 +88,14 @@ def test_without_labels_nothing_is_rejected(spark):
     assert with_toxicity(documents(spark, []), untrained).collect() == []
 
 
+def test_each_learned_insult_is_enough_on_its_own(spark):
+    docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    learned = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+    added = documents(spark, [(-1, f"{word} {prose(random.Random(0), 60)}") for word in [*learned, "friend"]])
+    rejected = queries.score_toxicity(docs.unionByName(added), labels).where("doc_id = -1 AND rejected")
+    assert sorted(row.text.split()[0] for row in rejected.collect()) == learned
+
+
 def test_held_out_labels_of_the_sample_corpus(spark):
     docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 4 == 0
