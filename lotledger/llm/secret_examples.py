@@ -17,7 +17,10 @@ FINDINGS_SCHEMA = "before string, value string, after string, path string, is_se
 
 _HEX, _ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
 # How a name and its value stand in settings, code and prose.
-_ASSIGNMENTS = (('{} = "', '"'), ("{} = '", "'"), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = ", ""))
+_ASSIGNMENTS = (
+    ('{} = "', '"'), ("{} = '", "'"), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = ", ""),
+    ("<{}>", "</"), ("--{} ", ""),
+)
 _MENTIONS = (("{} ", ""), ("{} is ", "."))
 
 
@@ -96,7 +99,8 @@ class _Findings(random.Random):
     def finding(self) -> dict:
         is_sample, bare = self.random() < 0.06, self.choice([("", ""), ('"', '"'), ('= "', '"'), ("(", ")")])
         as_secret, as_public = self.named(terms.SECRET_WORDS), self.named(terms.PUBLIC_WORDS)
-        assigned = self.choice([*[self.named(terms.SECRET_WORDS, _ASSIGNMENTS)] * 4, ("db://app:", "@host/main")])
+        places = [self.named(terms.SECRET_WORDS, _ASSIGNMENTS), ("db://app:", "@host/main"), ("password is ", "")]
+        (assigned,) = self.choices(places, [16, 4, 1])
         cases = [
             (True, self.random_string, as_secret),
             (True, self.random_string, self.choice([as_secret, bare])),

@@ -45,11 +45,23 @@ _LONG_TOKEN = (
 _SECRET_NAME = rf"(?i:{_TOKEN}{{0,64}}?{_any_of(terms.SECRET_WORDS)}[\w-]{{0,24}}+)"
 _ASSIGNMENT = rf"{_SECRET_NAME}[\"']?[ \t]{{0,8}}(?::=|=>|[:=])[ \t]{{0,8}}"
 _LEAD = rf"(?={_TOKEN}++[\"']?[ \t]{{0,8}}+[:=])(?://[\w.~%-]{{0,64}}+:(?=[^\s/@]{{1,128}}+@)|{_ASSIGNMENT}[\"']?)"
+# A value ends at its quote, at the host of a URL, at the bracket of a call, or else at a separator.
 _VALUE = (
-    r"(?:(?<=\")[^\"\n]{4,256}+(?=\")|(?<=')[^'\n]{4,256}+(?=')|(?<=:)[^\s/@]{1,128}+(?=@)|[^\s\"'`,;]{4,}+)"
+    r"(?:(?<=\")[^\"\n]{4,256}+(?=\")|(?<=')[^'\n]{4,256}+(?=')|(?<=:)[^\s/@]{1,128}+(?=@)"
+    r"|[^\s\"'`,;()]{4,}+(?=\)++(?![^\s,;:.]))|[^\s\"'`,;]{4,}+)"
 )
 _SCHEME = r"(?i:(?:bearer|basic|token) )?+"
-CANDIDATE = rf"(?<!{_TOKEN})(?:{_KEY_BLOCK}|{_LEAD}{_SCHEME}(?!-----BEGIN){_VALUE}|{_LONG_TOKEN})"
+_URL_PARAMETER = rf"(?<=[?&]){_SECRET_NAME}=[^\s\"'`&#<>()]++"
+_XML_ELEMENT = rf"(?<=<){_SECRET_NAME}>[^\s<]{{4,}}+(?=</)"
+_OPTION = rf"(?=--\w){_SECRET_NAME} (?!-)[\"']?{_VALUE}"
+# In a sentence, only a value with a digit is more than the next word.
+_SENTENCE = r"(?i:pass(?:word|phrase) is )(?=[^\s\d]{0,64}+\d)[^\s\"'`,;]{3,128}[^\s\"'`,;.)]"
+_FORMS = (
+    _KEY_BLOCK, _URL_PARAMETER, f"{_LEAD}{_SCHEME}(?!-----BEGIN){_VALUE}", _XML_ELEMENT, _OPTION, _SENTENCE, _LONG_TOKEN
+)
+CANDIDATE = f"(?<!{_TOKEN})(?:{'|'.join(_FORMS)})"
+# The part of a candidate that comes before its value.
+_ANNOUNCEMENT = rf"^(?://[\w.~%-]*+:|(?:{_ASSIGNMENT}|{_SECRET_NAME}(?i:>| is | ))[\"']?){_SCHEME}(?=.)"
 
 
 @dataclass(frozen=True)
@@ -142,7 +154,7 @@ def _candidates(matches: Column, gaps: Column, path: Column) -> Column:
     """For each match its `value`, the text `before` it back to the last one, and its `features`."""
 
     def describe(match: Column, index: Column) -> Column:
-        lead = F.regexp_extract(match, rf"^(?://[\w.~%-]*+:|{_ASSIGNMENT}[\"']?){_SCHEME}(?=.)", 0)
+        lead = F.regexp_extract(match, _ANNOUNCEMENT, 0)
         before, value = F.concat(gaps[index], lead), F.substr(match, F.length(lead) + 1)
         return _let(
             F.struct(before.alias("before"), value.alias("value")),
