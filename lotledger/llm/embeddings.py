@@ -4,6 +4,9 @@ Between unit vectors a cosine bound is a distance bound. A hash projects the uni
 direction, shifts it at random and rounds down; a table's bucket is several such hashes. Vectors that share
 a bucket in any table are candidates. Only bucket keys and numbers are shuffled for all tables; a vector
 follows only to the few cells in which it has company, and links are counted there without being listed.
+
+A crowded cell has a core: the vectors within half the linking angle of its centre. By the triangle inequality
+they all link, so they are counted and not compared, and a tight family of any size takes linear work.
 """
 
 import math
@@ -28,6 +31,8 @@ _WIDTH_PER_RADIUS = 5
 # A vector is to meet about this many unrelated ones per table.
 _STRANGERS_PER_TABLE = 0.002
 _ROWS_PER_STEP = 1024
+# Rounding cannot put a vector into a core if it clears the cosine by this margin and has a length in this range.
+_CORE_MARGIN, _CORE_LENGTHS = 1e-9, (1e-100, 1e100)
 
 
 def _collision_chance(distance: float, width: float) -> float:
@@ -95,14 +100,15 @@ def _link_tile(tile: pa.Table, second: int, tables: HashTables, threshold: float
     """For each linked `node` of a tile, its `links` there and an edge `a`, `b` that connects it.
 
     A pair may meet in several cells. It counts in the one that holds its bucket of the first table they agree on.
+    Pairs of one `core` count in none.
     """
     vectors = _matrix(tile["vector"].combine_chunks())
     keys, norms = tables.buckets(vectors), np.linalg.norm(vectors, axis=1)
     in_cell, here = np.zeros(keys.shape, bool), tile["tables"].combine_chunks()
     in_cell[pc.list_parent_indices(here).to_numpy(), here.flatten().to_numpy()] = True
 
-    rows = np.arange(len(tile))
-    one, other = np.nonzero(rows[: second or None, None] < rows[second:])
+    rows, cores, first = np.arange(len(tile)), tile["core"].to_numpy(), slice(second or None)
+    one, other = np.nonzero((rows[first, None] < rows[second:]) & (cores[first, None] != cores[second:]))
     other, candidates = other + second, np.zeros((len(tile), len(tile)), bool)
     for table in range(tables.tables):
         if not len(one):
@@ -112,7 +118,7 @@ def _link_tile(tile: pa.Table, second: int, tables: HashTables, threshold: float
         one, other = one[~agree], other[~agree]
 
     one, other = np.nonzero(candidates)
-    cosines = (vectors[: second or None] @ vectors[second:].T)[one, other - second] / (norms[one] * norms[other])
+    cosines = (vectors[first] @ vectors[second:].T)[one, other - second] / (norms[one] * norms[other])
     one, other = one[cosines >= threshold], other[cosines >= threshold]
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = (np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))).astype(np.int64)
@@ -120,6 +126,47 @@ def _link_tile(tile: pa.Table, second: int, tables: HashTables, threshold: float
     return pa.table({"node": tile["node"], "links": links, "a": roots, "b": ids}).filter(links > 0)
 
 
+def _dot(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda mine, theirs: mine.cast("double") * theirs)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _cores(members: DataFrame, vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """The `core` of each `node` that has one: its most crowded cell, if it lies close to the centre of that."""
+    crowded = members.groupBy("cell").count().where(F.col("count") > block_rows)
+    fullest = F.max_by("cell", F.struct("count", "cell")).alias("core")
+    homes = stage(join_on(members, crowded, ["cell"]).groupBy("node").agg(fullest))
+    if homes.isEmpty():
+        return homes
+    measured = join_on(vectors, homes, ["node"]).withColumn("length", F.sqrt(_dot("vector", "vector")))
+    housed = stage(measured).where(F.col("length").between(*_CORE_LENGTHS))
+
+    parts = housed.select("core", "length", F.posexplode("vector").alias("axis", "value"))
+    sums = parts.groupBy("core", "axis").agg(F.sum(F.col("value") / F.col("length")).alias("value"))
+    centres = sums.groupBy("core").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    least = (math.cos(math.acos(threshold) / 2) + _CORE_MARGIN) * F.sqrt(_dot("centre", "centre"))
+    centred = join_on(housed, centres.withColumn("least", least), ["core"])
+    return stage(centred.where(_dot("vector", "centre") > F.col("least") * F.col("length")).select("node", "core"))
+
+
+def _link_cores(cores: DataFrame, vectors: DataFrame) -> DataFrame:
+    """What `_link_tile` would give for all pairs within each core."""
+    inside = join_on(cores, vectors.drop("vector"), ["node"])
+    totals = inside.groupBy("core").agg(F.sum("copies").alias("total"), F.min("id").alias("a"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return join_on(inside, totals, ["core"]).select("node", links, "a", F.col("id").alias("b"))
+
+
+def _blocks_around_cores(members: DataFrame, cores: DataFrame, block_rows: int) -> DataFrame:
+    """The members in blocks, with each cell's largest core settled. Any vector outside the cores is one of its own."""
+    marked = join_on(members, cores, ["node"], "left")
+    sizes = marked.where(F.col("core").isNotNull()).groupBy("cell", "core").count()
+    largest = sizes.groupBy("cell").agg(F.max_by("core", F.struct("count", "core")).alias("largest"))
+    loaded = join_on(marked, largest, ["cell"], "left").withColumn("load", F.lit(1 / block_rows))
+    blocked = in_blocks(loaded, is_settled=F.coalesce(F.col("core") == F.col("largest"), F.lit(False)))
+    return blocked.withColumn("core", F.coalesce("core", -1 - F.col("node"))).drop("largest")
+
+
 def _links(distinct: DataFrame, tables: HashTables, threshold: float, block_rows: int) -> DataFrame:
     hashed = distinct.select("node", "scope", F.posexplode(_buckets(F.col("vector"), tables)).alias("table", "key"))
     postings = stage(hashed.select("node", "scope", "table", "key"))
@@ -128,10 +175,12 @@ def _links(distinct: DataFrame, tables: HashTables, threshold: float, block_rows
     in_company = join_on(postings, buckets.where(F.col("fill") > 1), bucket)
     members = stage(in_company.groupBy("cell", "node").agg(F.collect_list("table").alias("tables")))
 
-    blocked = in_blocks(members.withColumn("load", F.lit(1 / block_rows)))
-    loaded = join_on(blocked, distinct.select("node", "id", "copies", "vector"), ["node"])
-    link = partial(_link_tile, tables=tables, threshold=threshold)
-    return compare_tiles(loaded, every_block(), link, "node long, links long, a long, b long")
+    vectors = distinct.select("node", "id", "copies", "vector")
+    cores = _cores(members, vectors, threshold, block_rows)
+    blocked = _blocks_around_cores(members, cores, block_rows).where(F.col("open_blocks") > 0)
+    link, schema = partial(_link_tile, tables=tables, threshold=threshold), "node long, links long, a long, b long"
+    compared = compare_tiles(join_on(blocked, vectors, ["node"]), every_block(), link, schema)
+    return compared.union(stage(_link_cores(cores, vectors)))
 
 
 def near_duplicate_vectors(

@@ -3,7 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lotledger.llm import embeddings
 from lotledger.llm.embeddings import HashTables, near_duplicate_vectors
 from lotledger.operators.relational import literal_table
 from tests.llm.corpus import smallest_reachable, with_clashes
@@ -16,10 +18,12 @@ def results(spark, rows, **options) -> Counter:
     return Counter(map(tuple, near_duplicate_vectors(vectors, within="label", **options).collect()))
 
 
-def test_links_and_components_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("noise", [(0.14, 0.14), (0.02, 0.22)], ids=["at the threshold", "core and fringe"])
+def test_links_and_components_equal_those_of_comparing_all_pairs(spark, noise):
     chance = np.random.default_rng(0)
     sizes = [150, 20, 5, 3, 2, 2, *[1] * 60]
-    vectors = np.vstack([chance.normal(size=32) + 0.14 * chance.normal(size=(size, 32)) for size in sizes])
+    spreads = [np.linspace(*noise, size)[:, None] for size in sizes]
+    vectors = np.vstack([chance.normal(size=32) + spread * chance.normal(size=(len(spread), 32)) for spread in spreads])
     vectors = chance.permutation(np.vstack([vectors, vectors[:10], 3 * vectors[170:175]]))
     labels = (chance.random(len(vectors)) < 0.2).astype(int)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -32,13 +36,29 @@ def test_links_and_components_equal_those_of_comparing_all_pairs(spark):
     assert 1000 < linked.sum() < 150 * 149
 
 
-def test_odd_vectors(spark):
+def test_a_tight_family_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    dealt, compare_tiles = [], embeddings.compare_tiles
+
+    def counting(members, partners, *rest):
+        dealt.append(members.select(F.explode(partners)).count())
+        return compare_tiles(members, partners, *rest)
+
+    monkeypatch.setattr(embeddings, "compare_tiles", counting)
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=32) + 0.03 * chance.normal(size=(5000, 32))
+    found = results(spark, [(row, vector, 1) for row, vector in enumerate(vectors.tolist())], block_rows=32)
+    assert found == Counter((row, 4999, 0, row == 0) for row in range(5000))
+    assert dealt == [0]
+
+
+@pytest.mark.parametrize("block_rows", [1, 512])
+def test_odd_vectors(spark, block_rows):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(row, vector, 1) for row, vector in enumerate(useless * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]
     linked = [(30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1), (32, [1e-300, 2e-300], 1)]
     expected = [(row, 0, row, True) for row, *_ in rows] + [(row, 3, 30, row == 30) for row, *_ in linked]
-    assert results(spark, rows + linked) == Counter(expected)
+    assert results(spark, rows + linked, block_rows=block_rows) == Counter(expected)
 
 
 def test_no_vectors(spark):
