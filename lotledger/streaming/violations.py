@@ -1,6 +1,9 @@
 """Tables that follow the stream of raw violation rows. Each job returns its table as stored."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,10 @@ ALERT_SCHEMA = "bbl string, alert_on date, zipcode string, severe_count bigint"
 # Rows that agree in these columns are copies of each other.
 ROW_IDENTITY = ["violationid", "received_at"]
 
+# A scan is given at most this many ranges of days. Beyond that, it also reads the shortest gaps between them.
+MAX_RANGES = 32
+_DAY, _EPISODE = ("inspected_on", "inspected_on"), ("first_day", "last_day")
+
 
 def keep_current_states(stream: DataFrame, state_dir: str, every: str | None = None) -> DataFrame:
     """Upsert each batch into a table with the newest state of every violation."""
@@ -86,21 +93,36 @@ def sighting_table(spark: SparkSession, state_dir: str) -> StoredTable:
 
 
 def _spans(new: DataFrame, reach_days: int) -> DataFrame:
-    """Per lot, the days `since` and `until` which its new sightings reach."""
+    """The days `since` and `until` which new sightings reach: per lot and month, so that a late row stands apart."""
     since, until = F.date_sub(F.min("inspected_on"), reach_days), F.date_add(F.max("inspected_on"), reach_days)
-    return new.groupBy("bbl").agg(since.alias("since"), until.alias("until"))
+    per_month = new.groupBy("bbl", F.trunc("inspected_on", "month").alias("month"))
+    return per_month.agg(since.alias("since"), until.alias("until")).drop("month")
+
+
+def _overlaps(period: tuple[str, str], since: Column, until: Column) -> Column:
+    return (F.col(period[1]) >= since) & (F.col(period[0]) <= until)
 
 
-def _overall(spans: DataFrame) -> list[Column]:
-    """The first and last day of any span, as constants that a scan can skip data by."""
-    ends = spans.agg(F.unix_date(F.min("since")), F.unix_date(F.max("until"))).first()
-    return [F.date_from_unix_date(F.lit(end).cast("int")) for end in ends]
+def _near_any(spans: DataFrame, period: tuple[str, str]) -> Column:
+    """A filter that a scan can skip data by, and that every `period` passes which overlaps a span of any lot."""
+    ends = F.unix_date(F.min("since")), F.unix_date(F.max("until"))
+    if not (months := sorted(spans.groupBy(F.unix_date(F.trunc("since", "month"))).agg(*ends).collect())):
+        return F.lit(False)
+    _, firsts, lasts = zip(*months)
+    gaps = [(last, first) for last, first in zip(accumulate(lasts, max), firsts[1:]) if last < first]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    days = [F.date_from_unix_date(F.lit(day)) for day in sorted(sum(widest, (firsts[0], max(lasts))))]
+    return reduce(or_, (_overlaps(period, since, until) for since, until in zip(days[::2], days[1::2])))
+
+
+def _touching(rows: DataFrame, spans: DataFrame, period: tuple[str, str] = _DAY) -> DataFrame:
+    """The rows whose `period` overlaps a span of their own lot."""
+    touches = F.col("bbl").eqNullSafe(F.col("lot")) & _overlaps(period, F.col("since"), F.col("until"))
+    return rows.join(spans.select(F.col("bbl").alias("lot"), "since", "until"), touches, "left_semi")
 
 
 def _within(seen: DataFrame, spans: DataFrame) -> DataFrame:
-    day = F.col("inspected_on")
-    of_lots = join_on(seen.where(day.between(*_overall(spans))), spans, ["bbl"])
-    return of_lots.where(day.between(F.col("since"), F.col("until"))).select(*seen.columns)
+    return _touching(seen.where(_near_any(spans, _DAY)), spans)
 
 
 def _follow_lots(
@@ -122,16 +144,13 @@ def track_episodes(stream: DataFrame, state_dir: str, every: str | None = None,
     key = ["last_day", "bbl", "first_day"]
     table = KeyedTable(stream.sparkSession, f"{state_dir}/episodes", EPISODE_SCHEMA, key, sort_by=key)
 
-    def overlaps(since: Column, until: Column) -> Column:
-        return (F.col("last_day") >= since) & (F.col("first_day") <= until)
-
     def update(new: DataFrame, earlier: DataFrame | None, batch_no: int) -> None:
         reached = None
         if earlier is not None:
             spans = _spans(new, max_gap_days)
-            stored = table.read(before=batch_no, where=overlaps(*_overall(spans)))
-            reached = materialize(join_on(stored, spans, ["bbl"]).where(overlaps(F.col("since"), F.col("until"))))
-            covered = reached.groupBy("bbl").agg(F.min("first_day").alias("since"), F.max("last_day").alias("until"))
+            stored = table.read(before=batch_no, where=_near_any(spans, _EPISODE))
+            reached = materialize(_touching(stored, spans, _EPISODE))
+            covered = reached.select("bbl", *_EPISODE).toDF("bbl", "since", "until")
             new = new.unionByName(_within(earlier, covered))
         table.upsert(violations.episodes(new, max_gap_days), batch_no, replacing=reached)
 
@@ -160,7 +179,7 @@ def raise_alerts(
         else:
             spans = _spans(new, window_days)
             counted = violations.trailing_counts(new.unionByName(_within(earlier, spans)), window_days)
-            days = join_on(counted, spans, ["bbl"]).where(F.col("inspected_on") >= F.date_add("since", window_days))
+            days = _touching(counted, spans.withColumn("since", F.date_add("since", window_days)))
         alerts = days.where(F.col("violations") >= min_violations).join(targets, "bbl")
         table.upsert(alerts.withColumnsRenamed({"inspected_on": "alert_on", "violations": "severe_count"}), batch_no)
 

@@ -138,6 +138,20 @@ def test_a_batch_of_recent_days_does_not_read_the_old_ones(spark, dirty_dir, tmp
     assert_matches_sql(result, sql.statement(name), data)
 
 
+@pytest.mark.parametrize("name", ["stream_inspection_episodes", "stream_lot_alerts"])
+def test_very_late_rows_in_a_batch_do_not_make_it_read_the_years_between(spark, dirty_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(violations, "MAX_RANGES", 2)
+    data, state = shutil.copytree(dirty_dir, tmp_path / "data"), tmp_path / "state"
+    getattr(streams, name)(spark, str(data), str(state))
+    dated = [row for row in table_rows(dirty_dir, "violations") if row["inspected_on"]]
+    moved = [{**row, "inspected_on": row["inspected_on"] + timedelta(days)} for row in dated for days in (-9000, 9000)]
+    write_table(data, "violations", moved, "late-and-recent")
+
+    with unreadable_rows(state):
+        result = getattr(streams, name)(spark, str(data), str(state))
+    assert_matches_sql(result, sql.statement(name), data)
+
+
 def test_a_new_delivery_does_not_read_the_files_and_statuses_of_old_ones(spark, dirty_dir, tmp_path):
     data, state = shutil.copytree(dirty_dir, tmp_path / "data"), tmp_path / "state"
     streams.stream_file_intake(spark, str(data), str(state))
