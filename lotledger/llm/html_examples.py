@@ -53,6 +53,8 @@ class _Page(random.Random):
         self._tagged, self._named = self.choice([(1, 0), (1, 0.5), (0.5, 1), (0, 1), (0, 1), (0.5, 0.5), (0, 0)])
         self._is_marked = 1 in (self._tagged, self._named)
         self._is_table = not self._tagged and self.flip(0.25)
+        # Some frameworks put the whole page into one form, which then holds no other.
+        self._is_form = self.flip(0.07)
 
         def some(*parts: str) -> str:
             return "".join(self.part(name) for name in self.sample(parts, len(parts)) if self.random() < 0.55)
@@ -62,9 +64,13 @@ class _Page(random.Random):
         if self.flip(0.5):
             tag = "main" if self.flip(self._tagged) else "div"
             middle = self.element(tag, middle, self.choice(["content", "main", ""]))
+        if self._tagged == 1 and self.flip(0.1):
+            middle = self.element("div", middle, f"content-sidebar-{self.choice(['wrap', 'wrapper', 'layout'])}")
         body = some("header", "menu", "notice", "advert") + middle + some("footer", "footer", "notice")
         body = article if self.flip(0.12) else body
         self.html = self.wrapped(f"<table><tr>{body}</table>" if self._is_table else body)
+        if self._is_form and article:
+            self.html = self.element("form", self.html, "form" * self.flip(0.5))
         if self.flip(0.9):
             self.html = f"<html><head><title>{self.prose(2, 8)}</title></head><body>{self.html}</body></html>"
 
@@ -91,9 +97,17 @@ class _Page(random.Random):
         is_tagged = bool(tags) and self.flip(self._tagged)
         is_named = self.flip(self._named) or (not is_tagged and (inside_article or self._tagged == 1))
         tag = self.choice(tags if is_tagged else ["div", "div", "div", "section"])
+        name = self.choice(names) * is_named
+        if part not in ("article", "header") and (is_named or is_tagged):
+            content = self.element("div", content, self.compound(name)) if self.flip(0.25) else content
+            name = self.compound(name) if self.flip(0.25) else name
         if self._is_table and not inside_article:
-            return "<tr>" * self.flip(0.6) + self.element("td", content, self.choice(names) * is_named)
-        return self.element(tag, self.wrapped(content), self.choice(names) * is_named)
+            return "<tr>" * self.flip(0.6) + self.element("td", content, name)
+        return self.element(tag, self.wrapped(content), name)
+
+    def compound(self, name: str) -> str:
+        """Other parts borrow the names of an article, as in `comment-body` or `related-story`."""
+        return f"{name}-{self.choice(PARTS['article'][1].split())}"
 
     def says(self, part: str, most_words: int) -> str:
         phrase, more = self.choice(PHRASES.get(part, PHRASES["menu"]).split("|")), self.prose(1, most_words)
@@ -102,7 +116,7 @@ class _Page(random.Random):
     def links(self, part: str, most_words: int) -> str:
         links = [f'<a href="/">{self.says(part, most_words)}</a>' for _ in range(self.randint(1, 7))]
         if self.flip(0.6):
-            return self.element("ul", "".join(f"<li>{link}</li>" for link in links))
+            return self.element(self.choice(["ul", "ul", "ol"]), "".join(f"<li>{link}</li>" for link in links))
         return self.element(self.choice(["div", "p"]), self.choice([" ", " | ", "<br>"]).join(links))
 
     def line(self, part: str, most_words: int) -> str:
@@ -115,9 +129,15 @@ class _Page(random.Random):
 
     def comment(self, tag: str, name: str) -> str:
         author = f"<div>{self.prose(1, 2)} {self.choice(PHRASES['comments'].split('|')[4:])}</div>" * self.flip(0.6)
-        return self.element(tag, f"{author}<p>{self.prose(4, 90)}</p>", name)
+        paragraphs = self.choices(["p", "blockquote", "pre", "dd"], [20, 2, 1, 1], k=self.choice([1, 1, 1, 2, 3]))
+        text = "".join(f"<{kind}>{self.prose(4, 90)}</{kind}>" for kind in paragraphs)
+        for holder in ("div", "article"):
+            text = self.element(holder, text, self.compound(name)) if name and self.flip(0.3) else text
+        return self.element(tag, author + text, name)
 
     def part(self, part: str, inside_article: bool = False) -> str:
+        if part == "form" and self._is_form:
+            return ""
         if part in ("menu", "sharing"):
             content = self.links(part, 2)
         elif part == "header":
@@ -128,7 +148,8 @@ class _Page(random.Random):
             content = self.heading(part) + "".join(self.choices(boxes, [5, 3, 1], k=self.randint(1, 2)))
         elif part == "comments":
             tag, name = self.choice(["div", "div", "li", "article"]), "comment" * self.flip(0.7 * self._named)
-            content = self.heading(part) + "".join(self.comment(tag, name) for _ in range(self.randint(1, 5)))
+            thread = "".join(self.comment(tag, name) for _ in range(self.randint(1, 5)))
+            content = self.heading(part) + (self.element(self.choice(["ul", "ol"]), thread) if tag == "li" else thread)
         elif part == "form":
             tags = (tag for tag in ("p", "label", "button") if self.flip(0.7))
             content = "".join(self.element(tag, self.says(part, 12)) for tag in tags)
@@ -194,5 +215,5 @@ def made_up_pages(count: int, seed: int = 0) -> list[tuple[str, list[str]]]:
 
 @cache
 def starter_labeller() -> BlockLabeller:
-    """A labeller trained on made-up pages. That takes 10 to 30 seconds, once per process."""
-    return fit_labeller(made_up_pages(6000), steps=600)
+    """A labeller trained on made-up pages. That takes 20 to 45 seconds, once per process."""
+    return fit_labeller(made_up_pages(10_000), steps=900)

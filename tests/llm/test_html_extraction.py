@@ -32,6 +32,11 @@ LAYOUTS = [
     <div><h1>Harbour</h1><p>{FIRST}</p><p>{SECOND}</p></div><div>Copyright 2021. All rights reserved.</div>""",
     f"""<table><tr><td><a href=/>Home</a><br><a href=/a>Town</a><td><h1>Harbour</h1><p>{FIRST}<p>{SECOND}
     <tr><td colspan=2>&copy; 1999 The Daily Tide</table>""",
+    f"""<form id="form1"><div class="nav"><a href=/>Home</a> <a href=/a>Town</a></div><article><h1>Harbour</h1>
+    <p>{FIRST}<p>{SECOND}</article><div class="footer">Made in town since 1901</div></form>""",
+    f"""<main><article><h1>Harbour</h1><p>{FIRST}<p>{SECOND}</article><ol class="comment-list"><li>
+    <article class="comment-body"><footer>Kim</footer><div class="comment-content">
+    <p>I used to play there as a child and I miss it a lot.</div></article></ol></main>""",
 ]
 
 
