@@ -12,13 +12,11 @@ from lotledger.functions.text import normalize_name
 from lotledger.graph.components import connected_components
 from lotledger.graph.typos import typo_pairs
 from lotledger.models.matching import pair_features, profile
-from lotledger.operators.relational import join_on, keep_latest, with_rank
+from lotledger.operators.relational import fan_out, join_on, keep_latest
 from lotledger.stores.tables import KeyedTable
 from lotledger.workspace import materialize, materialize_as_table
 
 IDENTITY_SCHEMA = "mention string, manager_id string, manager string"
-# All mentions of a block up to this size are scored against each other.
-BLOCK_SIZE = 16
 
 
 def _office() -> Column:
@@ -43,23 +41,18 @@ def _mentions(contacts: DataFrame) -> DataFrame:
 def _block_mates(named: DataFrame) -> DataFrame:
     """Each `mention` and `profile` with the later ones of its block, `mention_b` and `b`, by their commonest listings.
 
-    A crowded block is refined into overlapping runs of its names in alphabetical order. Names that are alike
-    in another way meet in the blocks of their shared words, or as typing errors.
+    The matcher is learned and may accept names on their office alone, so no likeness of names rules a pair out.
+    A crowded block is paired in full too, slice by slice in many tasks.
     """
     members = keep_latest(named, ["block", "mention"], ["count", "profile"]).drop("count")
-    sizes = members.groupBy("block").count().where(F.col("count") > 1)
-    members, is_crowded = materialize_as_table(join_on(members, sizes, ["block"])), F.col("count") > BLOCK_SIZE
-    runs = members.where(~is_crowded).withColumn("run", F.lit(0))
-    if not members.where(is_crowded).isEmpty():
-        half = F.floor(F.col("rank_no") / (BLOCK_SIZE // 2))
-        ranked = with_rank(members.where(is_crowded), ["mention"], by=["block"])
-        runs = runs.unionByName(ranked.withColumn("run", F.explode(F.array(half, half + 1))).drop("rank_no"))
-    others = runs.select("block", "run", F.col("mention").alias("mention_b"), F.col("profile").alias("b"))
-    return join_on(runs, others, ["block", "run"]).where("mention < mention_b")
+    shared = members.groupBy("block").count().where(F.col("count") > 1).select("block")
+    members = materialize_as_table(join_on(members, shared, ["block"]))
+    others = members.select("block", F.col("mention").alias("mention_b"), F.col("profile").alias("b"))
+    return fan_out(members, others, ["block"]).where("mention < mention_b")
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
-    """Pairs worth scoring, as `mention_a`, `a`, `mention_b` and `b`.
+    """Pairs worth scoring, as `mention_a`, `a`, `mention_b` and `b`. A pair may come more than once.
 
     Listings fall into blocks by their words, by office, and by address and any one word. Each is
     paired with its block's commonest listing, and the named mentions of a block with each other.
@@ -83,7 +76,8 @@ def _candidates(listings: DataFrame) -> DataFrame:
         typos = join_on(typos, names.toDF(f"key_{side}", f"mention_{side}", side), [f"key_{side}"])
     sides = ["mention_a", "a", "mention_b", "b"]
     in_blocks = with_leaders.unionByName(_block_mates(named), allowMissingColumns=True)
-    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b")).distinct()
+    # Repeats change no link, and removing them would shuffle all pairs of a crowded block.
+    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b"))
 
 
 def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFrame:
@@ -94,8 +88,10 @@ def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFr
     a, b = F.col("a"), F.col("b")
     # Judged pairs hold few look-alike names of different companies, so the matcher would not keep those apart.
     elsewhere = F.coalesce((a["address"] != b["address"]) & (a["phone"] != b["phone"]), F.lit(False))
-    pairs = _candidates(listings).where(~elsewhere).select("mention_a", "mention_b", pair_features().alias("features"))
-    matches = materialize(pairs).where(is_match)
+    # Exploding one value keeps the optimizer from copying the features into each term of the matcher.
+    features = F.explode(F.array(pair_features())).alias("features")
+    pairs = _candidates(listings).where(~elsewhere).select("mention_a", "mention_b", features)
+    matches = materialize(pairs.where(is_match).drop("features"))
     standings = mentions.select("mention", F.struct("located", "rows", "mention"))
     for side in "ab":
         matches = join_on(matches, standings.toDF(f"mention_{side}", side), [f"mention_{side}"])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.graph import partners
+from lotledger.models import identities
 from lotledger.operators import periods, portfolios, relational, violations
 
 COUNT = 120
@@ -25,7 +26,7 @@ def largest_share(monkeypatch):
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)
 
-    for module in (partners, periods, portfolios, violations):
+    for module in (identities, partners, periods, portfolios, violations):
         monkeypatch.setattr(module, "fan_out", fan_out)
     return measure
 
@@ -62,6 +63,13 @@ def test_partners_of_many_circles_on_two_crowded_lots(rows, largest_share):
     assert largest_share() < 0.4
 
 
+def test_all_names_of_a_crowded_block_meet(rows, largest_share):
+    listing = {"block": F.lit("hot"), "count": F.lit(1), "profile": F.struct("mention")}
+    pairs = identities._block_mates(rows.select(F.col("manager").alias("mention")).withColumns(listing))
+    assert pairs.count() == pairs.distinct().count() == COUNT * (COUNT - 1) // 2
+    assert largest_share() < 0.4
+
+
 def test_violations_and_changes_on_one_lot_in_one_week(rows, largest_share):
     lot = F.lit("hot").alias("bbl")
     changes = rows.select(F.col("id").alias("update_id"), lot, F.lit(date(2025, 1, 1)).alias("changed_on"))

@@ -14,6 +14,7 @@ from lotledger.models import descriptions, identities, lots, matching, segments
 from lotledger.operators.relational import literal_table
 from lotledger.plans import learning, quality
 from lotledger.plans.housing import Housing
+from lotledger.stores.tables import KeyedTable
 from tests.support import bag, query, sample_dir, table_rows, write_table
 
 
@@ -155,7 +156,7 @@ def test_an_estimate_may_be_as_large_as_its_building(spark):
     assert estimates.agg(F.max("estimated_units")).first()[0] == pytest.approx(2**20, rel=0.1)
 
 
-@pytest.mark.parametrize("crowd", [0, 3 * identities.BLOCK_SIZE])
+@pytest.mark.parametrize("crowd", [0, 48])
 def test_names_that_do_not_lead_their_office_and_short_names_are_compared(spark, crowd):
     office = ("1 Elm St", "212-555-0101")
     names = ["Alder Realty"] * 3 + ["Quillharbor Estates", "Quill Harborgroup", *(f"Firm {n}" for n in range(crowd))]
@@ -166,6 +167,18 @@ def test_names_that_do_not_lead_their_office_and_short_names_are_compared(spark,
     assert {("quillharborestates", "quillharborgroup"), ("alwoo", "alwu")} <= set(pairs)
 
 
+def test_variants_that_sort_far_apart_in_a_crowded_office_get_one_identity(spark, tmp_path):
+    crowd = [f"{name} {number}" for name in ("John Miller", "Mary Smith") for number in range(100, 140)]
+    names = ["John A Smith", "Smith, John", *crowd, *crowd]
+    rows = [(row_no, row_no, name, "1 Elm St", "212-555-0101") for row_no, name in enumerate(names)]
+    schema = "row_no long, contact_id long, managing_agent string, mailing_address string, phone string"
+    table = KeyedTable(spark, str(tmp_path / "identities"), identities.IDENTITY_SCHEMA, ["mention"])
+    shared_words = F.col("features")[1]
+    resolved = identities.resolve(literal_table(spark, rows, schema), shared_words, table, threshold=0.6)
+    identity = dict(resolved.select("row_no", "manager_id").collect())
+    assert identity[0] == identity[1] and len(set(identity.values())) == len(crowd) + 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "dirty"])
 def test_segments_are_tight(spark, dirty_dir, scale):
     folder = dirty_dir if scale == "dirty" else sample_dir(scale)
