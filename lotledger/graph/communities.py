@@ -4,6 +4,7 @@ Labels travel from managers to lots and back, so partnerships are never listed,
 that a path connects can end up together.
 """
 
+from fractions import Fraction
 from itertools import count
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ class _Grouping(NamedTuple):
 
     labels: DataFrame
     seats: DataFrame
-    modularity: float
+    modularity: Fraction
 
 
 def _measure(links: DataFrame, labels: DataFrame, total_strength: int) -> _Grouping:
@@ -31,7 +32,7 @@ def _measure(links: DataFrame, labels: DataFrame, total_strength: int) -> _Group
     present, volume = (F.col(name).cast("decimal(18)") for name in ("count", "volume"))
     sums = union_all([seats.groupBy("bbl", "community").count(), volumes])
     inside, squares = sums.agg(F.sum(present * (present - 1)), F.sum(volume * volume)).first()
-    return _Grouping(labels, seats, int(inside) / total_strength - int(squares) / total_strength**2)
+    return _Grouping(labels, seats, Fraction(int(inside) * total_strength - int(squares), total_strength**2))
 
 
 def _move(seats: DataFrame, total_strength: int, step: int) -> DataFrame:
@@ -53,7 +54,11 @@ def _move(seats: DataFrame, total_strength: int, step: int) -> DataFrame:
 
 
 def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_gain: float) -> DataFrame:
-    """The best labels found until a turn of both halves raises the modularity by no more than `least_gain`."""
+    """The best labels found until a turn of both halves gains no more than `least_gain` of one unit of strength.
+
+    That unit is the least that a manager with a partner has. Measured against the total strength, which a crowded
+    lot raises by the square of its crowd, the gains of all other circles together would look like none.
+    """
     best = current = _measure(links, labels, total_strength)
     records = [best.modularity]
     for step in count():
@@ -62,7 +67,7 @@ def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_g
         release(seats)
         best = max(best, current, key=lambda grouping: grouping.modularity)
         records.append(best.modularity)
-        if step >= 2 and records[-1] - records[-3] <= least_gain:
+        if step >= 2 and (records[-1] - records[-3]) * total_strength <= least_gain:
             return best.labels
 
 

@@ -208,6 +208,19 @@ def test_propagation_goes_on_until_the_modularity_stops_rising(spark, monkeypatc
     assert reached[3] + 0.05 < max(reached) <= max(reached[:-2]) + 0.05
 
 
+def test_circles_beside_a_hot_lot_go_on_merging(spark):
+    chance = random.Random(1)
+    circles = (chance.sample(range(lot % 4 * 12, lot % 4 * 12 + 12), 2) for lot in range(160))
+    held = [(f"m{manager}", f"lot{lot}") for lot, pair in enumerate(circles) for manager in pair]
+    crowd = [(f"h{manager}", "hot") for manager in range(2000)]
+    found = dict(communities.find_communities(members_of(spark, held + crowd)).drop("members").collect())
+
+    assert {found[manager] for manager, _ in crowd} == {"h0"}
+    for manager, shared in weights_of(held).items():
+        ties = Counter(found[partner] for partner in shared.elements())
+        assert ties[found[manager]] == max(ties.values())
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
