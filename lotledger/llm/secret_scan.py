@@ -55,7 +55,7 @@ _URL_PARAMETER = rf"(?<=[?&]){_SECRET_NAME}=[^\s\"'`&#<>()]++"
 _XML_ELEMENT = rf"(?<=<){_SECRET_NAME}>[^\s<]{{4,}}+(?=</)"
 _OPTION = rf"(?=--\w){_SECRET_NAME} (?!-)[\"']?{_VALUE}"
 # In a sentence, only a value with a digit is more than the next word.
-_SENTENCE = r"(?i:pass(?:word|phrase) is )(?=[^\s\d]{0,64}+\d)[^\s\"'`,;]{3,128}[^\s\"'`,;.)]"
+_SENTENCE = r"(?i:pass(?:word|phrase) is )(?=[^\s\d]*+\d)[^\s\"'`,;]{3,}[^\s\"'`,;.)]"
 _FORMS = (
     _KEY_BLOCK, _URL_PARAMETER, f"{_LEAD}{_SCHEME}(?!-----BEGIN){_VALUE}", _XML_ELEMENT, _OPTION, _SENTENCE, _LONG_TOKEN
 )
