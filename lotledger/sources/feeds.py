@@ -18,6 +18,8 @@ from lotledger.workspace import run_together
 
 RETRIES = 8
 RETRY_SECONDS = 3.0
+# The digest of a file takes a single task, so a large feed is landed as many files.
+ROWS_PER_PARQUET_PIECE = 250_000
 
 T = TypeVar("T")
 log = logging.getLogger(__name__)
@@ -105,7 +107,7 @@ def land_feed(
     if file_format == "csv":
         write_csv(kept, path)
     else:
-        kept.write.parquet(path, mode="overwrite")
+        kept.write.option("maxRecordsPerFile", ROWS_PER_PARQUET_PIECE).parquet(path, mode="overwrite")
 
     landed_rows = read_feed(spark, folder, feed, file_format).count()
     if landed_rows != (source_rows if row_cap is None else min(source_rows, row_cap)):

@@ -230,6 +230,19 @@ def test_landing_keeps_the_first_rows_intact_and_replaces_older_copies(spark, di
         assert bag(table_rows(tmp_path / "new", table)) == bag(table_rows(dirty_dir, table)[:cap])
 
 
+def test_a_large_feed_of_one_file_lands_in_order_as_pieces_that_are_hashed_apart(spark, tmp_path):
+    count, landed = 600_000, tmp_path / "landed"
+    pd.DataFrame({"id": range(count)}).to_parquet(tmp_path / "contacts.parquet")
+    reports.capped_ingest(spark, str(tmp_path), str(landed), sources=[layouts.CONTACTS])
+
+    pieces = sorted((landed / "contacts.parquet").glob("part-*"))
+    ids = [pd.read_parquet(piece).id for piece in pieces]
+    assert max(map(len, ids)) < count / 2 and pd.concat(ids).tolist() == list(range(count))
+    digests = "".join(hashlib.sha256(piece.read_bytes()).hexdigest() for piece in pieces)
+    notes = dict(reports.data_notes(spark, str(landed)).collect())
+    assert notes["sha256:contacts.parquet"] == hashlib.sha256(digests.encode()).hexdigest()
+
+
 def test_csv_sources_land_in_order_whole_or_with_a_warning(spark, tmp_path, caplog):
     source, capped = write_feeds(tmp_path / "in"), [replace(layouts.CONTACTS, row_cap=3)]
     reports.capped_ingest(spark, source, str(tmp_path / "cut"), sources=capped, input_format="csv")
