@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import normalize_name
 from lotledger.graph.components import connected_components
 from lotledger.graph.typos import typo_pairs
-from lotledger.models.matching import pair_features, profile
-from lotledger.operators.relational import fan_out, join_on, keep_latest
+from lotledger.models.matching import best_case_features, outline, pair_features, profile
+from lotledger.operators.relational import fan_out, join_on, keep_latest, spread, union_all, with_rank
 from lotledger.stores.tables import KeyedTable
 from lotledger.workspace import materialize, materialize_as_table
 
 IDENTITY_SCHEMA = "mention string, manager_id string, manager string"
 
+# Up to this many names in a block are scored without a look at their outlines.
+SMALL_BLOCK = 16
+# Outlines are quick to compare, so a crowded block is cut into few slices of this many names.
+OUTLINES_PER_SLICE = 2000
+
 
 def _office() -> Column:
     return F.concat("profile.phone", "profile.address")
@@ -38,49 +43,82 @@ def _mentions(contacts: DataFrame) -> DataFrame:
     return rows.select("row_no", "profile", spelling.alias("spelling"), mention.alias("mention"))
 
 
-def _block_mates(named: DataFrame) -> DataFrame:
-    """Each `mention` and `profile` with the later ones of its block, `mention_b` and `b`, by their commonest listings.
+def _followers(listings: DataFrame) -> DataFrame:
+    """Each `listing` in each `block` whose commonest named listing, `other`, is that of another `mention`."""
+    words = F.col("profile.words")
+    blocks = F.concat(
+        F.array(F.nullif(F.array_join(words, " "), F.lit("")), _office()),
+        F.transform(F.coalesce(words, F.array()), lambda word: F.concat("profile.address", F.lit(":"), word)),
+    )
+    hashed = (F.xxhash64(name).alias(name) for name in ("block", "mention"))
+    blocked = listings.withColumn("block", F.explode(F.array_compact(blocks)))
+    blocked = blocked.select(*hashed, "listing", F.isnotnull("profile.name").alias("named"))
+    leaders = blocked.where("named").groupBy("block").agg(
+        F.max("listing").alias("other"), F.max_by("mention", "listing").alias("leader")
+    )
+    # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
+    led = join_on(blocked, leaders.hint("merge"), ["block"])
+    return materialize_as_table(led.where("mention != leader").drop("leader"))
+
 
-    The matcher is learned and may accept names on their office alone, so no likeness of names rules a pair out.
-    A crowded block is paired in full too, slice by slice in many tasks.
-    """
-    members = keep_latest(named, ["block", "mention"], ["count", "profile"]).drop("count")
-    shared = members.groupBy("block").count().where(F.col("count") > 1).select("block")
-    members = materialize_as_table(join_on(members, shared, ["block"]))
+def _block_mates(members: DataFrame, **slicing: int) -> DataFrame:
+    """Each `mention` and `profile` with the later ones of its `block`, `mention_b` and `b`, in slices if crowded."""
     others = members.select("block", F.col("mention").alias("mention_b"), F.col("profile").alias("b"))
-    return fan_out(members, others, ["block"]).where("mention < mention_b")
+    return fan_out(members, others, ["block"], **slicing).where("mention < mention_b")
 
 
-def _candidates(listings: DataFrame) -> DataFrame:
-    """Pairs worth scoring, as `mention_a`, `a`, `mention_b` and `b`. A pair may come more than once.
+def _follower_pairs(followers: DataFrame, listings: DataFrame, matcher: Column | None, threshold: float) -> DataFrame:
+    """The named followers of a block in pairs of their commonest listings, `listing` and `other`.
+
+    In a crowded block, such as a mail drop, all pairs meet as outlines, slice by slice in many tasks. Those go on
+    that the `matcher` would accept in the best case, so none is lost that it accepts in fact.
+    """
+    members = followers.where("named").groupBy("block", "mention").agg(F.max("listing").alias("listing"))
+    sizes = members.groupBy("block").count().where(F.col("count") > 1)
+    members = materialize_as_table(join_on(members.drop("mention"), sizes, ["block"]))
+    small = members.where(F.col("count") <= SMALL_BLOCK).select("block", "listing")
+    pairs = small.join(small.toDF("block", "other"), "block")
+
+    crowded = members.where(F.col("count") > SMALL_BLOCK)
+    if not crowded.isEmpty():
+        crowded = spread(join_on(crowded.select("block", "listing"), listings, ["listing"]), "listing")
+        outlines = crowded.select("block", "listing", outline(F.col("profile"))).toDF("block", "mention", "profile")
+        met = _block_mates(materialize_as_table(outlines), slice_rows=OUTLINES_PER_SLICE)
+        met = met.withColumnsRenamed({"mention": "listing", "profile": "a", "mention_b": "other"})
+        if matcher is not None:
+            met = met.withColumn("features", best_case_features(met.sparkSession, matcher)).where(matcher >= threshold)
+        pairs = pairs.union(met.select(*pairs.columns))
+    return pairs.where("listing < other")
+
+
+def _typo_mates(listings: DataFrame) -> DataFrame:
+    """Full names within two typing errors, as `listing` and `other`: their commonest, with an office if any has."""
+    usual = F.coalesce(F.max(F.when(_office().isNotNull(), F.col("listing"))), F.max("listing")).alias("listing")
+    names = materialize_as_table(listings.where(_is_full_name()).groupBy(F.col("profile.name").alias("key")).agg(usual))
+    typos = join_on(typo_pairs(names), names.toDF("key_a", "listing"), ["key_a"])
+    return join_on(typos, names.toDF("key_b", "other"), ["key_b"])
+
+
+def _candidates(listings: DataFrame, matcher: Column | None = None, threshold: float = 0.5) -> DataFrame:
+    """Pairs worth scoring, once each, as `mention_a`, `a`, `mention_b` and `b`.
 
     Listings fall into blocks by their words, by office, and by address and any one word. Each is
     paired with its block's commonest listing, and the named mentions of a block with each other.
-    Names within two typing errors are paired too, each under its commonest listing.
+    Names within two typing errors are paired too, each under its commonest listing. Until the pairs
+    are known, a listing travels as a number, which is the higher the commoner it is.
     """
-    words = F.col("profile.words")
-    blocks = F.concat(
-        F.array(F.nullif(F.array_join(words, " "), F.lit("")), _office()),
-        F.transform(F.coalesce(words, F.array()), lambda word: F.concat("profile.address", F.lit(":"), word)),
-    )
-    blocked = listings.withColumn("block", F.explode(F.array_compact(blocks)))
-    named = blocked.where(F.isnotnull("profile.name"))
-    leaders = keep_latest(named, ["block"], ["count", "profile"]).select("block", "mention", "profile")
-    with_leaders = join_on(blocked, leaders.toDF("block", "mention_b", "b"), ["block"]).where("mention != mention_b")
-
-    located = listings.where(_is_full_name()).withColumn("located", _office().isNotNull())
-    usual = keep_latest(located, ["mention"], ["located", "count", "profile"])
-    names = materialize(usual.select(F.col("profile.name").alias("key"), "mention", "profile"))
-    typos = typo_pairs(names)
+    listings = with_rank(listings, ["count", "profile", "mention"], name="listing").drop("count")
+    followers = _followers(listings)
+    found = followers, _follower_pairs(followers, listings, matcher, threshold), _typo_mates(listings)
+    ends = F.least("listing", "other").alias("listing_a"), F.greatest("listing", "other").alias("listing_b")
+    pairs = materialize_as_table(union_all([part.select(*ends) for part in found]).distinct())
     for side in "ab":
-        typos = join_on(typos, names.toDF(f"key_{side}", f"mention_{side}", side), [f"key_{side}"])
-    sides = ["mention_a", "a", "mention_b", "b"]
-    in_blocks = with_leaders.unionByName(_block_mates(named), allowMissingColumns=True)
-    # Repeats change no link, and removing them would shuffle all pairs of a crowded block.
-    return typos.select(*sides).union(in_blocks.select("mention", "profile", "mention_b", "b"))
+        profiles = listings.select("listing", "mention", "profile").toDF(f"listing_{side}", f"mention_{side}", side)
+        pairs = join_on(pairs, profiles, [f"listing_{side}"])
+    return pairs.select("mention_a", "a", "mention_b", "b")
 
 
-def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFrame:
+def _links(listings: DataFrame, mentions: DataFrame, matcher: Column, threshold: float) -> DataFrame:
     """Edges `a`, `b` from each mention to the best-established one that it matches, if that outranks it.
 
     One edge per mention keeps a vague name from bridging two companies that it both resembles.
@@ -88,10 +126,10 @@ def _links(listings: DataFrame, mentions: DataFrame, is_match: Column) -> DataFr
     a, b = F.col("a"), F.col("b")
     # Judged pairs hold few look-alike names of different companies, so the matcher would not keep those apart.
     elsewhere = F.coalesce((a["address"] != b["address"]) & (a["phone"] != b["phone"]), F.lit(False))
+    pairs = _candidates(listings, matcher, threshold).where(~elsewhere).withColumn("features", pair_features())
     # Exploding one value keeps the optimizer from copying the features into each term of the matcher.
-    features = F.explode(F.array(pair_features())).alias("features")
-    pairs = _candidates(listings).where(~elsewhere).select("mention_a", "mention_b", features)
-    matches = materialize(pairs.where(is_match).drop("features"))
+    pairs = pairs.select("mention_a", "mention_b", F.explode(F.array("features")).alias("features"))
+    matches = materialize_as_table(pairs.where(matcher >= threshold).drop("features"))
     standings = mentions.select("mention", F.struct("located", "rows", "mention"))
     for side in "ab":
         matches = join_on(matches, standings.toDF(f"mention_{side}", side), [f"mention_{side}"])
@@ -108,7 +146,10 @@ def _inherit(groups: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def resolve(contacts: DataFrame, match_probability: Column, table: KeyedTable, threshold: float = 0.5) -> DataFrame:
-    """Every contact's `row_no` with its `manager_id` and that manager's commonest spelling; recorded in `table`."""
+    """Every contact's `row_no` with its `manager_id` and that manager's commonest spelling; recorded in `table`.
+
+    `match_probability` must rise with a weighted sum of the `features`, as that of `fit_matcher` does.
+    """
     rows = _mentions(contacts)
     listings = materialize(rows.groupBy("mention", "profile").count())
     spellings = rows.groupBy("mention", "spelling").agg(F.count("*").alias("rows"), F.count(_office()).alias("located"))
@@ -119,7 +160,7 @@ def resolve(contacts: DataFrame, match_probability: Column, table: KeyedTable, t
             F.max(F.when(F.isnotnull("spelling"), F.struct("rows", "spelling"))).alias("usual"),
         )
     )
-    links = _links(listings, mentions, match_probability >= threshold)
+    links = _links(listings, mentions, match_probability, threshold)
     groups = mentions.join(connected_components(links).toDF("mention", "component"), "mention", "left")
     groups = materialize(groups.withColumn("component", F.coalesce("component", "mention")))
 

@@ -1,17 +1,20 @@
 """Whether two contact rows name the same manager, learned from pairs that people have judged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import address_key, is_blank, jaccard, name_key, normalize_name, phone_key, trigrams
 from lotledger.models import training
 from lotledger.models.training import Predictions
-from lotledger.operators.relational import join_on
+from lotledger.operators.relational import join_on, literal_table
 from lotledger.workspace import materialize
 
 # Endings that say what kind of company it is, not which.
 LEGAL_FORMS = ("co", "corp", "corporation", "inc", "llc", "llp", "lp", "ltd")
 
+# How many 64-bit numbers stand for a name's trigrams and for its words in an outline.
+OUTLINE_WIDTHS = {"grams": 8, "words": 2}
+
 
 def profile() -> Column:
     """What a prepared contact is compared by. Each part is null where the row does not tell."""
@@ -25,19 +28,72 @@ def profile() -> Column:
     )
 
 
+def _digits(name: Column) -> Column:
+    return F.regexp_replace(name, "[^0-9]+", "")
+
+
+def _features(names: list[Column], nameless: Column, address_likeness: Column, same_phone: Column) -> Column:
+    office = [address_likeness, 1 - address_likeness, same_phone, ~same_phone]
+    return training.feature_array([*names, nameless, *office, *(F.when(nameless, sign) for sign in office)])
+
+
 def pair_features() -> Column:
     """How alike the profiles `a` and `b` are. Swapping the two changes nothing."""
     a, b = F.col("a"), F.col("b")
     name_likeness = jaccard(trigrams(a["name"]), trigrams(b["name"]))
     address_likeness = jaccard(trigrams(a["address"]), trigrams(b["address"]))
-    same_phone = a["phone"] == b["phone"]
-    office = [address_likeness, 1 - address_likeness, same_phone, ~same_phone]
-    nameless = a["name"].isNull() | b["name"].isNull()
-    numbers = [F.regexp_replace(side["name"], "[^0-9]+", "") for side in (a, b)]
     words = a["words"], b["words"]
     shortened = F.array_size(F.array_intersect(*words)) == F.nullifzero(F.least(*map(F.array_size, words)))
-    names = [name_likeness, jaccard(*words), shortened, a["name"] == b["name"], numbers[0] != numbers[1]]
-    return training.feature_array([*names, nameless, *office, *(F.when(nameless, sign) for sign in office)])
+    other_digits = _digits(a["name"]) != _digits(b["name"])
+    names = [name_likeness, jaccard(*words), shortened, a["name"] == b["name"], other_digits]
+    return _features(names, a["name"].isNull() | b["name"].isNull(), address_likeness, a["phone"] == b["phone"])
+
+
+def outline(named: Column) -> Column:
+    """A profile that has a name, as a few numbers. Each trigram and each word of the name flips one bit."""
+    name, one = named["name"], F.lit(1).cast("bigint")
+
+    def flipped(values: Column, index: int, width: int) -> Column:
+        own = F.filter(F.transform(values, lambda value: F.xxhash64(value)), lambda code: F.pmod(code, width) == index)
+        bits = F.transform(own, lambda code: F.call_function("shiftleft", one, F.shiftright(code, 58).cast("int")))
+        return F.reduce(bits, one - 1, lambda so_far, bit: so_far.bitwiseXOR(bit))
+
+    texts = {"name": name, "digits": _digits(name), "address": named["address"], "phone": named["phone"]}
+    fields = [F.when(text.isNotNull(), F.xxhash64(text)).alias(part) for part, text in texts.items()]
+    for part, values in {"grams": trigrams(name), "words": named["words"]}.items():
+        width = OUTLINE_WIDTHS[part]
+        fields.append(F.array_size(values).alias(part))
+        fields.extend(flipped(values, index, width).alias(f"{part}{index}") for index in range(width))
+    return F.struct(*fields, (F.length(named["address"]) >= 3).alias("has_address_grams"))
+
+
+def best_case_features(spark: SparkSession, match_probability: Column) -> Column:
+    """Features for the outlines `a` and `b` that the matcher rates at least as high as those of their profiles.
+
+    Every bit in which two outlines differ proves a trigram or word that only one name has, which bounds their
+    likeness. The matcher must rise with a weighted sum of its features, as those of `fit_matcher` do. It is asked
+    once which end of each likeness it favors, so this holds too for one that accepts names on their office alone.
+    """
+    a, b, no = F.col("a"), F.col("b"), F.lit(False)
+    bounded = ("grams", "words", "shortened", "address")
+    *names, address = ((F.col("raised") == part).cast("double") for part in bounded)
+    trials = literal_table(spark, zip(("nothing", *bounded)), "raised string")
+    trials = trials.withColumn("features", _features([*names, no, no], no, address, no))
+    rating = dict(trials.select("raised", match_probability).collect())
+    favored = {part: float(rating[part] >= rating["nothing"]) for part in bounded}
+
+    def differing(part: str) -> Column:
+        numbers = (f"{part}{index}" for index in range(OUTLINE_WIDTHS[part]))
+        return sum(F.bit_count(a[number].bitwiseXOR(b[number])) for number in numbers)
+
+    def likeness(part: str) -> Column:
+        return F.try_divide(a[part] + b[part] - differing(part), a[part] + b[part] + differing(part)) * favored[part]
+
+    shortened = F.when(differing("words") <= F.abs(a["words"] - b["words"]), favored["shortened"])
+    names = [likeness("grams"), likeness("words"), shortened, a["name"] == b["name"], a["digits"] != b["digits"]]
+    address = F.when(a["address"] == b["address"], 1.0).when(a["address"] != b["address"], favored["address"])
+    comparable = a["has_address_grams"] | b["has_address_grams"]
+    return _features(names, no, F.when(comparable, address), a["phone"] == b["phone"])
 
 
 def labeled_pairs(reviews: DataFrame, contacts: DataFrame) -> DataFrame:

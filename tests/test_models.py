@@ -15,6 +15,7 @@ from lotledger.operators.relational import literal_table
 from lotledger.plans import learning, quality
 from lotledger.plans.housing import Housing
 from lotledger.stores.tables import KeyedTable
+from lotledger.workspace import materialize
 from tests.support import bag, query, sample_dir, table_rows, write_table
 
 
@@ -179,6 +180,43 @@ def test_variants_that_sort_far_apart_in_a_crowded_office_get_one_identity(spark
     assert identity[0] == identity[1] and len(set(identity.values())) == len(crowd) + 1
 
 
+def test_unlike_names_at_a_mail_drop_are_not_scored_pair_by_pair(spark, tmp_path, monkeypatch):
+    chance, scored, candidates = random.Random(0), [], identities._candidates
+
+    def recording(*arguments):
+        scored.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(identities, "_candidates", recording)
+    owners = ["".join(chance.choices(ascii_lowercase, k=16)) for _ in range(150)]
+    names = [f"{owner} {ending}" for owner in owners for ending in ("Realty", "Realty Group")]
+    rows = [(row_no, row_no, name, "1 Elm St", None) for row_no, name in enumerate(names)]
+    schema = "row_no long, contact_id long, managing_agent string, mailing_address string, phone string"
+    table = KeyedTable(spark, str(tmp_path / "identities"), identities.IDENTITY_SCHEMA, ["mention"])
+    resolved = identities.resolve(literal_table(spark, rows, schema), F.col("features")[0], table)
+    groups = resolved.groupBy("manager_id").agg(F.min("row_no"), F.max("row_no")).drop("manager_id")
+    assert bag(groups) == bag((row_no, row_no + 1) for row_no in range(0, len(names), 2))
+    assert scored[0] <= 5 * len(names)
+
+
+def test_outlines_never_rate_a_pair_below_its_profiles_whatever_the_matcher_favors(spark):
+    chance = random.Random(0)
+    long_name = " ".join("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(170))
+    names = ["Al", "LLC", "Alder", "Alder Realty", "Alder Realty LP", "Realty, Alder", "7 Alder Realty", "Birch Realty"]
+    names += [long_name, long_name[7:]]
+    offices = product([None, "7", "1 Elm St", "1 Elm Street"], [None, "212-555-0101", "212-555-0199"])
+    rows = [(name, *office) for office in offices for name in chance.sample(names, 3)]
+    contacts = literal_table(spark, rows, "managing_agent string, mailing_address string, phone string")
+    profiles = materialize(contacts.select(matching.profile().alias("a")))
+    outlined = materialize(profiles.withColumn("outline_a", matching.outline(F.col("a"))))
+    pairs = outlined.crossJoin(outlined.toDF("b", "outline_b"))
+    pairs = materialize(pairs.select("outline_a", "outline_b", matching.pair_features()).toDF("a", "b", "features"))
+    for signs in ([1] * 14, [-1] * 14, [1, -1] * 7, [-1, 1] * 7, [0] * 6 + [1, -1] * 4):
+        matcher = sum(F.col("features")[index] * sign * chance.random() for index, sign in enumerate(signs))
+        rated = pairs.withColumn("actual", matcher).withColumn("features", matching.best_case_features(spark, matcher))
+        assert rated.agg(F.min(matcher - F.col("actual"))).first()[0] == pytest.approx(0)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "dirty"])
 def test_segments_are_tight(spark, dirty_dir, scale):
     folder = dirty_dir if scale == "dirty" else sample_dir(scale)
