@@ -30,7 +30,7 @@ def _band_buckets(gram_hashes: Column, bands: int, rows_per_band: int) -> Column
 
 
 def _item(gram_hashes: Column) -> Column:
-    """A `text` with its number of grams, and 128 bits of which each gram has flipped one."""
+    """A text's `id` with its number of grams, and 128 bits of which each gram has flipped one."""
 
     def word(parity: int) -> Column:
         own = F.filter(gram_hashes, lambda value: value.bitwiseAND(1) == parity)
@@ -38,7 +38,7 @@ def _item(gram_hashes: Column) -> Column:
         bits = F.transform(own, lambda value: F.call_function("shiftleft", one, F.shiftright(value, 58).cast("int")))
         return F.reduce(bits, one - 1, lambda flipped, bit: flipped.bitwiseXOR(bit))
 
-    return F.struct(F.array_size(gram_hashes).alias("size"), "text", word(0).alias("even"), word(1).alias("odd"))
+    return F.struct(F.array_size(gram_hashes).alias("size"), "id", word(0).alias("even"), word(1).alias("odd"))
 
 
 def _plausible(met: DataFrame, threshold: float) -> DataFrame:
@@ -46,27 +46,30 @@ def _plausible(met: DataFrame, threshold: float) -> DataFrame:
     smaller, larger = F.col("smaller"), F.col("larger")
     differing = sum(F.bit_count(smaller[word].bitwiseXOR(larger[word])) for word in ("even", "odd"))
     allowed = (smaller["size"] + larger["size"]) * ((1 - threshold) / (1 + threshold)) + ROUNDING_SLACK
-    texts = smaller["text"], larger["text"]
     kept = met.where((differing <= allowed) & (smaller < larger))
-    return kept.select(F.least(*texts).alias("text_a"), F.greatest(*texts).alias("text_b"))
+    return kept.select(smaller["id"].alias("smaller"), larger["id"].alias("larger"))
 
 
-def _meet_on_rare_grams(entries: DataFrame, threshold: float) -> DataFrame:
+def _meet_on_rare_grams(entries: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The items of one `bucket` that share a rare gram early enough to reach `threshold`; no pair is lost.
 
     This is the prefix filter of Xiao, Wang, Lin and Yu (PPJoin, 2008). Boilerplate that crowds a
     bucket is common there, and so comes too late in the order to be joined on.
     """
-    size, text = F.col("item.size"), F.col("item.text")
-    grams = entries.select(text).distinct().withColumn("gram", F.explode(trigrams("text")))
-    by_rarity = join_on(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("text").agg(
+    size = F.col("item.size")
+    items = entries.groupBy("item").agg(F.collect_list("bucket").alias("buckets"))
+    items = materialize(items.join(texts.hint("merge"), F.col("item.id") == F.col("id")))
+    grams = items.select("id", F.explode(trigrams("text")).alias("gram"))
+    counts = materialize_as_table(grams.groupBy("gram").count())
+    by_rarity = join_on(grams, counts, ["gram"], "left").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams")
     )
-    ordered = materialize(entries.withColumn("text", text).join(by_rarity.hint("merge"), "text"))
+    ordered = materialize(items.drop("text").join(by_rarity.hint("merge"), "id"))
 
     def prefixes(overlap_share: float, name: str) -> DataFrame:
         length = size - F.ceil(size * overlap_share - ROUNDING_SLACK).cast("int") + 1
-        return ordered.select("bucket", F.explode(F.slice("grams", 1, length)).alias("gram"), F.col("item").alias(name))
+        rare = ordered.select("item", "buckets", F.explode(F.slice("grams", 1, length)).alias("gram"))
+        return rare.select(F.explode("buckets").alias("bucket"), "gram", F.col("item").alias(name))
 
     larger, smaller = prefixes(threshold, "larger"), prefixes(2 * threshold / (1 + threshold), "smaller")
     return join_on(larger, smaller.hint("merge"), ["bucket", "gram"])
@@ -79,21 +82,28 @@ def near_copies(
 
     MinHash bands propose the pairs and every one is then measured exactly. A pair with similarity s
     is found with probability 1 - (1 - s ** rows_per_band) ** bands: by default 98% at 0.7, more above.
+    A text goes into its buckets as a few numbers, however long it is, and is looked up to be measured.
     """
-    usable = spread(texts.where(F.length("text") >= 3), "text")
+    usable = spread(texts.select("text").where(F.length("text") >= 3), "text").distinct()
     hashed = usable.withColumn("hashes", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
     buckets = _band_buckets(F.col("hashes"), bands, rows_per_band)
-    items = materialize(hashed.select(_item(F.col("hashes")).alias("item"), buckets.alias("buckets")))
-    entries = items.select("item", F.explode("buckets").alias("bucket"))
-    sizes = materialize_as_table(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    numbered = hashed.withColumn("id", F.monotonically_increasing_id())
+    items = materialize(numbered.select("id", "text", _item(F.col("hashes")).alias("item"), buckets.alias("buckets")))
+    by_id, entries = items.select("id", "text"), items.select("item", F.explode("buckets").alias("bucket"))
+    crowded = materialize_as_table(entries.groupBy("bucket").count().where(F.col("count") > bucket_size).drop("count"))
 
-    small = join_on(entries, sizes.where(F.col("count") <= bucket_size), ["bucket"], "left_semi")
+    # Both sides are the same rows, so Spark shuffles them once.
+    small = join_on(entries, crowded, ["bucket"], "left_anti")
     met = small.toDF("smaller", "bucket").join(small.toDF("larger", "bucket").hint("merge"), "bucket")
     pairs = _plausible(met, threshold)
-    crowded = sizes.where(F.col("count") > bucket_size)
     if not crowded.isEmpty():
-        met = _meet_on_rare_grams(join_on(entries, crowded, ["bucket"], "left_semi"), threshold)
+        met = _meet_on_rare_grams(join_on(entries, crowded, ["bucket"], "left_semi"), by_id, threshold)
         pairs = pairs.union(_plausible(met, threshold))
-    # Without the checkpoint Spark would measure a pair once for every band in which it met.
-    measured = materialize(pairs.distinct().withColumn("similarity", jaccard(trigrams("text_a"), trigrams("text_b"))))
+    pairs = materialize_as_table(pairs.distinct())
+    for side in ("smaller", "larger"):
+        pairs = join_on(pairs, by_id.toDF(side, f"{side}_text"), [side])
+    both = "smaller_text", "larger_text"
+    similarity = jaccard(*map(trigrams, both)).alias("similarity")
+    # Without the checkpoint Spark would measure a pair again for the filter.
+    measured = materialize(pairs.select(F.least(*both).alias("text_a"), F.greatest(*both).alias("text_b"), similarity))
     return measured.where(F.col("similarity") >= threshold)

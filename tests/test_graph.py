@@ -307,6 +307,21 @@ def test_crowded_address_buckets_lose_nothing(spark):
     assert bag(refined) == bag(similarity.near_copies(table, bucket_size=len(texts)))
 
 
+def test_addresses_go_into_their_buckets_without_their_text(spark, monkeypatch):
+    chance, carried, plausible = random.Random(0), [], similarity._plausible
+
+    def recording(met, threshold):
+        carried.append(met.select("smaller", "larger").schema.simpleString())
+        return plausible(met, threshold)
+
+    monkeypatch.setattr(similarity, "_plausible", recording)
+    addresses = ["".join(chance.choices("aeklmnorst ", k=200)) for _ in range(10)]
+    texts = [mistype(chance, address, edits) for address in addresses for edits in (0, 0, 1, 2)]
+    found = similarity.near_copies(literal_table(spark, zip(texts), "text string"), bucket_size=2)
+    assert_nearly_all_copies(found, texts)
+    assert len(carried) == 2 and not any("string" in schema for schema in carried)
+
+
 def test_similar_addresses(spark, folder):
     written = query(folder, "SELECT mailing_address FROM $prepare_contacts WHERE lower(mailing_address) NOT IN $blanks")
     assert_nearly_all_copies(
