@@ -1,56 +1,108 @@
 """Circles of managers that mostly work with each other, by label propagation guided by modularity.
 
 Labels travel from managers to lots and back, so partnerships are never listed, and only managers
-that a path connects can end up together.
+that a path connects can end up together. After the first steps few managers move, so a step asks only
+those whose choice could have changed, and updates only what their moves touch.
 """
 
 from fractions import Fraction
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.graph.partners import strengths
-from lotledger.operators.relational import join_on, union_all
+from lotledger.operators.relational import join_on, union_all, with_rank
 from lotledger.workspace import materialize_as_table, release
 
 
 class _Grouping(NamedTuple):
-    """`seats` has each manager on each shared lot, with its community and that community's `volume`."""
+    """Each manager's community, how many of a community are `present` on each lot, and its `volume`.
+
+    In `labels`, at least `inside` of a manager's strength lies within its community. It is `stirred` if a
+    community on one of its lots has gained or lost a member since its last turn.
+    """
 
     labels: DataFrame
-    seats: DataFrame
+    presence: DataFrame
+    volumes: DataFrame
+    largest_volume: int
     modularity: Fraction
 
 
-def _measure(links: DataFrame, labels: DataFrame, total_strength: int) -> _Grouping:
+def _measure(labels: DataFrame, presence: DataFrame, volumes: DataFrame, total_strength: int) -> _Grouping:
     """Sums are whole numbers, so the modularity does not depend on how the rows are partitioned."""
-    labels = materialize_as_table(labels)
-    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    seats = materialize_as_table(join_on(links, join_on(labels, volumes, ["community"]), ["manager"]))
-    present, volume = (F.col(name).cast("decimal(18)") for name in ("count", "volume"))
-    sums = union_all([seats.groupBy("bbl", "community").count(), volumes])
-    inside, squares = sums.agg(F.sum(present * (present - 1)), F.sum(volume * volume)).first()
-    return _Grouping(labels, seats, Fraction(int(inside) * total_strength - int(squares), total_strength**2))
+    present, volume = (F.col(name).cast("decimal(18)") for name in ("present", "volume"))
+    sums = union_all([presence, volumes]).agg(F.sum(present * (present - 1)), F.sum(volume * volume), F.max("volume"))
+    inside, squares, largest = sums.first()
+    modularity = Fraction(int(inside) * total_strength - int(squares), total_strength**2)
+    return _Grouping(labels, presence, volumes, largest, modularity)
+
 
+def _undecided(grouping: _Grouping, total_strength: int) -> DataFrame:
+    """The managers that might move. Any other has seen no change, or gains more by staying than lies outside."""
+    strength, inside = F.col("strength"), F.col("inside")
+    staying = inside - strength / total_strength * grouping.largest_volume
+    return grouping.labels.where(F.col("stirred") & (staying <= strength - inside))
 
-def _move(seats: DataFrame, total_strength: int, step: int) -> DataFrame:
-    """Let managers choose between their own community and those that lead on their lots, by modularity gain."""
-    presence = seats.groupBy("bbl", "community").agg(F.count("*").alias("present"), F.max("volume").alias("volume"))
-    leaders = presence.groupBy("bbl").agg(F.max(F.struct("present", "volume", "community")).alias("leader"))
+
+def _choose(links: DataFrame, managers: DataFrame, grouping: _Grouping, total_strength: int) -> DataFrame:
+    """Let `managers` choose between their own community and those that lead on their lots, by modularity gain."""
+    managers = materialize_as_table(managers.select("manager", "strength", "community"))
+    seats = materialize_as_table(links.join(managers, "manager"))
+    presence = grouping.presence.join(seats, "lot", "left_semi")
+    presence = materialize_as_table(presence.join(grouping.volumes, "community"))
+    leaders = presence.groupBy("lot").agg(F.max(F.struct("present", "volume", "community")).alias("leader"))
 
     strength = F.col("strength")
-    stay = join_on(seats, presence.drop("volume"), ["bbl", "community"]).withColumns(
-        {"present": F.col("present") - 1, "volume": F.col("volume") - strength}
+    stay = seats.join(presence, ["lot", "community"]).withColumns(
+        {"present": F.col("present") - 1, "volume": F.col("volume") - strength, "own": F.col("community")}
     )
+    leave = join_on(seats.withColumnRenamed("community", "own"), leaders.select("lot", "leader.*"), ["lot"])
+    options = union_all([stay, leave.where("community != own")]).groupBy("manager", strength, "own", "community")
+    gain = F.sum("present") - strength / total_strength * F.max("volume")
+    gains = options.agg(gain.alias("gain"), F.sum("present").alias("ties"))
+    best = F.max(F.struct("gain", F.col("community").alias("chosen"), "ties")).alias("best")
+    choices = gains.groupBy("manager", strength, "own").agg(best)
+    choices = materialize_as_table(choices.select("manager", strength, "own", "best.chosen", "best.ties"))
+    release(managers, seats, presence)
+    return choices
+
+
+def _move(links: DataFrame, grouping: _Grouping, total_strength: int, step: int) -> _Grouping:
+    """The grouping one step later. Each change is stored first, so that Spark sees how small it is when it joins."""
     # If all moved at once, partners could swap places for ever. After the first step they take turns.
-    has_turn = F.lit(True) if step == 0 else F.pmod(F.xxhash64("manager"), F.lit(2)) == step % 2
-    leave = join_on(seats.where(has_turn), leaders, ["bbl"]).where(F.col("leader.community") != F.col("community"))
-
-    options = union_all([stay, leave.select("manager", strength, "leader.*")]).groupBy("manager", strength, "community")
-    gains = options.agg((F.sum("present") - strength / total_strength * F.max("volume")).alias("gain"))
-    return gains.groupBy("manager", strength).agg(F.max(F.struct("gain", "community"))["community"].alias("community"))
+    has_turn = F.lit(True) if step == 0 else F.col("turn") == step % 2
+    choices = _choose(links, _undecided(grouping, total_strength).where(has_turn), grouping, total_strength)
+    moves = choices.where("chosen != own")
+    moved_seats = materialize_as_table(links.join(moves, "manager").select("lot", "own", "chosen"))
+
+    def shifted(totals: DataFrame, moved: DataFrame, amount: Column) -> DataFrame:
+        *keys, name = totals.columns
+        ends = {"own": -amount, "chosen": amount}
+        changes = (moved.withColumns({"community": F.col(end), name: change}) for end, change in ends.items())
+        return union_all([totals, *changes]).groupBy(*keys).agg(F.sum(name).alias(name)).where(F.col(name) > 0)
+
+    touched, untouched = (grouping.presence.join(moved_seats, "lot", how) for how in ("left_semi", "left_anti"))
+    presence = materialize_as_table(untouched.unionByName(shifted(touched, moved_seats, F.lit(1))))
+    volumes = materialize_as_table(shifted(grouping.volumes, moves, F.col("strength")))
+
+    changed = moves.select(F.explode(F.array("own", "chosen")).alias("community")).distinct()
+    news = union_all([presence.join(changed, "community", "left_semi"), moved_seats])
+    lots = materialize_as_table(news.groupBy("lot").agg(F.count("chosen").alias("movers")))
+    reached = materialize_as_table(links.join(lots, "lot").groupBy("manager").agg(F.sum("movers").alias("movers")))
+    labels = grouping.labels.join(choices.drop("strength"), "manager", "left").join(reached, "manager", "left")
+    labels = labels.withColumns(
+        {
+            "community": F.coalesce("chosen", "community"),
+            "inside": F.coalesce("ties", "inside") - F.coalesce("movers", F.lit(0)),
+            "stirred": F.isnotnull("movers") | (F.col("stirred") & ~has_turn),
+        }
+    )
+    labels = materialize_as_table(labels.select(*grouping.labels.columns))
+    release(choices, moved_seats, lots, reached)
+    return _measure(labels, presence, volumes, total_strength)
 
 
 def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_gain: float) -> DataFrame:
@@ -59,13 +111,15 @@ def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_g
     That unit is the least that a manager with a partner has. Measured against the total strength, which a crowded
     lot raises by the square of its crowd, the gains of all other circles together would look like none.
     """
-    best = current = _measure(links, labels, total_strength)
+    presence = links.select("lot", F.col("manager").alias("community"), F.lit(1).alias("present"))
+    volumes = labels.select("community", F.col("strength").alias("volume"))
+    best = current = _measure(*map(materialize_as_table, (labels, presence, volumes)), total_strength)
     records = [best.modularity]
     for step in count():
-        seats = current.seats
-        current = _measure(links, _move(seats, total_strength, step), total_strength)
-        release(seats)
+        earlier, stored_labels = current, {best.labels, current.labels}
+        current = _move(links, earlier, total_strength, step)
         best = max(best, current, key=lambda grouping: grouping.modularity)
+        release(earlier.presence, earlier.volumes, *(stored_labels - {best.labels}))
         records.append(best.modularity)
         if step >= 2 and (records[-1] - records[-3]) * total_strength <= least_gain:
             return best.labels
@@ -73,11 +127,20 @@ def _propagate(links: DataFrame, labels: DataFrame, total_strength: int, least_g
 
 def find_communities(members: DataFrame, least_gain: float = 1e-3) -> DataFrame:
     """Every `manager` with its `community`, named after the smallest of its `members`. Deterministic."""
-    links = members.where(F.col("crowd") > 1).select("manager", "bbl")
-    everyone = strengths(members).select("manager", "strength", F.col("manager").alias("community"))
-    labels = everyone.where(F.col("strength") > 0)
+    # Managers and lots travel as numbers. Those of the managers keep the order of the names, which breaks ties.
+    everyone = with_rank(strengths(members).select("manager", "strength"), ["manager"], name="number")
+    number, turn = F.col("number"), F.pmod(F.xxhash64("manager"), F.lit(2)).alias("turn")
+    labels = everyone.withColumn("community", number)
     if total_strength := members.agg(F.sum(F.col("crowd") - 1)).first()[0]:
-        labels = _propagate(links, labels, total_strength, least_gain)
-    labels = labels.unionByName(everyone.where(F.col("strength") == 0))
+        shared = members.where(F.col("crowd") > 1)
+        lots = materialize_as_table(shared.select("bbl").distinct().withColumn("lot", F.monotonically_increasing_id()))
+        links = join_on(join_on(shared, lots, ["bbl"]), everyone, ["manager"])
+        links = materialize_as_table(links.select(number.alias("manager"), "lot"))
+        alone = labels.where(F.col("strength") > 0).select(number.alias("manager"), "strength", "community", turn)
+        alone = alone.withColumns({"inside": F.lit(0), "stirred": F.lit(True)})
+        found = _propagate(links, alone, total_strength, least_gain).select("manager", "community")
+        release(lots, links)
+        labels = everyone.join(found.toDF("number", "community"), "number", "left")
+        labels = labels.withColumn("community", F.coalesce("community", number))
     names = labels.groupBy("community").agg(F.min("manager").alias("name"), F.count("*").alias("members"))
     return join_on(labels, names, ["community"]).select("manager", F.col("name").alias("community"), "members")

@@ -221,6 +221,47 @@ def test_circles_beside_a_hot_lot_go_on_merging(spark):
         assert ties[found[manager]] == max(ties.values())
 
 
+def ask_everyone(held, community: dict[str, str], asked) -> dict[str, str]:
+    """One step of propagation, in which each of the `asked` managers weighs all its lots anew."""
+    crowds, strength, volume = defaultdict(list), Counter(), Counter()
+    for manager, bbl in held:
+        crowds[bbl].append(manager)
+    for manager, bbl in held:
+        strength[manager] += len(crowds[bbl]) - 1
+        volume[community[manager]] += len(crowds[bbl]) - 1
+    ties = defaultdict(Counter)
+    for manager, bbl in held:
+        present, own = Counter(map(community.get, crowds[bbl])), community[manager]
+        leader = max(present, key=lambda label: (present[label], volume[label], label))
+        ties[manager].update({leader: present[leader], own: present[own] - 1})
+
+    def choice(manager: str) -> str:
+        share, others = strength[manager] / strength.total(), volume - Counter({community[manager]: strength[manager]})
+        return max((tied - share * others[label], label) for label, tied in ties[manager].items())[1]
+
+    return {**community, **{manager: choice(manager) for manager in asked}}
+
+
+def test_settled_managers_are_not_asked_again_and_no_move_is_missed(spark, monkeypatch):
+    chance, asked, steps, choose = random.Random(2), [], [], communities._choose
+    circles = (chance.sample(range(lot % 4 * 10, lot % 4 * 10 + 14), 2 + lot % 3) for lot in range(70))
+    held = [(f"m{manager}", f"lot{lot}") for lot, crowd in enumerate(circles) for manager in crowd]
+    held += [(f"couple{manager}", f"house{manager // 2}") for manager in range(400)]
+    names = sorted({manager for manager, _ in held})
+
+    def recording(links, managers, grouping, total_strength):
+        asked.append(managers.count())
+        steps.append({names[row.manager - 1]: names[row.community - 1] for row in grouping.labels.collect()})
+        return choose(links, managers, grouping, total_strength)
+
+    monkeypatch.setattr(communities, "_choose", recording)
+    communities.find_communities(members_of(spark, held))
+    hashes = literal_table(spark, zip(names), "manager string").select("manager", F.xxhash64("manager")).collect()
+    for step, (before, after) in enumerate(pairwise(steps)):
+        assert after == ask_everyone(held, before, [name for name, code in hashes if step == 0 or code % 2 == step % 2])
+    assert asked[0] == len(names) and max(asked[4:]) <= len(names) / 20
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
