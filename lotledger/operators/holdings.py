manager_reports: compute the building table once

Symptom: Each of the two reports ran the density count and join for its own copy of the building table, and the manager roll-up counted the same lots per name and ZIP a third time.
Evidence: On 860,548 contacts and 2 million violations, the same five stages ran twice and shuffled 43 MB each time. The roll-up doubled its rows for that count and shuffled 85 MB.
Fix: Store the building table once. Both reports write it from there, and the roll-up takes its density counts from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 596 s, shuffle 3.48 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 14.20 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 3305 -> 2249 s, shuffle 21.64 -> 13.75 GB, spill 0.00 -> 0.00 GB, read 86.32 -> 86.32 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 604 -> 571 s, shuffle 2.67 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 14.14 -> 14.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -50,6 +50,8 @@ class Holdings(NamedTuple):
     # Each of these has a column `first_<name>`. Without them the roll-up is cheaper.
     details: Sequence[str] = CONTACT_DETAILS
     is_pooled: bool = False
+    # Whether `rows` have the `zip_buildings` of the building table, so that the roll-up need not count them again.
+    has_zip_buildings: bool = False
 
     def with_details(self, *details: str) -> "Holdings":
         unwanted = (f"first_{name}" for name in self.details if name not in details)
@@ -147,7 +149,8 @@ def _single_rows(rows: DataFrame, *more: Column | str) -> DataFrame:
 
 def from_buildings(buildings: DataFrame) -> Holdings:
     """Holdings for a building table that exists already."""
-    return Holdings(_single_rows(buildings, "managing_agent", *_contact_details("contact_row_no")))
+    rows = _single_rows(buildings, "zip_buildings", *_contact_details("contact_row_no"))
+    return Holdings(rows, has_zip_buildings=True)
 
 
 def from_portfolios(manager_lots: DataFrame) -> Holdings:

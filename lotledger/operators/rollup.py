@@ -24,37 +24,41 @@ METHOD_NOTE = (
 )
 
 
-def _count_lots(holdings: Holdings, manager: list[str], partials: list[Column]) -> DataFrame:
-    """The distinct `lots` and the `partials` of each manager, overall and per spelling and ZIP.
+def _count_lots(holdings: Holdings, manager: list[str], firsts: list[Column]) -> DataFrame:
+    """Each manager's `SUMS`, `firsts` and `zips`, and its distinct lots: overall, and the most per spelling and ZIP.
 
-    Grouping sets give both counts in one pass. Each step aggregates before it shuffles, so a huge
-    portfolio is no burden.
+    Grouping sets give both counts in one pass, unless the second is known already. Each step aggregates
+    before it shuffles, so a huge portfolio is no burden.
     """
-    place = [*manager, "managing_agent", "zipcode"]
-    if not holdings.is_pooled:
-        per_lot = holdings.rows.groupingSets([[*manager, "bbl"], [*place, "bbl"]], *place, "bbl").agg(*partials)
-        return per_lot.groupBy(*place).agg(F.count("*").alias("lots"), *partials)
-
-    lot, whole_pool = ["pool", "bbl"], F.max("pool_lots")
-    per_lot = holdings.rows.groupingSets([manager + lot, place + lot], *place, *lot)
-    per_pool = per_lot.agg(whole_pool.alias("pool_lots"), *partials).groupBy(*place, "pool")
-    counted = per_pool.agg(F.coalesce(whole_pool, F.count("*")).alias("lots"), *partials)
-    return counted.groupBy(*place).agg(F.sum("lots").alias("lots"), *partials)
-
+    partials = [*(F.sum(name).alias(name) for name in SUMS), *firsts]
+    zips = F.sort_array(F.collect_set("zipcode")).alias("zips")
+    if holdings.has_zip_buildings:
+        lots = F.count_distinct("bbl").alias("building_count"), F.max("zip_buildings").alias("zip_buildings")
+        return holdings.rows.groupBy(*manager).agg(*partials, *lots, zips)
 
-def roll_up(holdings: Holdings, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`."""
-    details = {f"first_{name}": name for name in holdings.details}
-    firsts = [F.min(first).alias(first) for first in details]
-    manager, overall = [*by, "manager"], F.col("managing_agent").isNull()
-    counts = _count_lots(holdings, manager, [*(F.sum(name).alias(name) for name in SUMS), *firsts])
-    totals = counts.groupBy(*manager).agg(
+    place, overall = [*manager, "managing_agent", "zipcode"], F.col("managing_agent").isNull()
+    if holdings.is_pooled:
+        lot, whole_pool = ["pool", "bbl"], F.max("pool_lots")
+        per_lot = holdings.rows.groupingSets([manager + lot, place + lot], *place, *lot)
+        per_pool = per_lot.agg(whole_pool.alias("pool_lots"), *partials).groupBy(*place, "pool")
+        counted = per_pool.agg(F.coalesce(whole_pool, F.count("*")).alias("lots"), *partials)
+        counts = counted.groupBy(*place).agg(F.sum("lots").alias("lots"), *partials)
+    else:
+        per_lot = holdings.rows.groupingSets([[*manager, "bbl"], [*place, "bbl"]], *place, "bbl").agg(*partials)
+        counts = per_lot.groupBy(*place).agg(F.count("*").alias("lots"), *partials)
+    return counts.groupBy(*manager).agg(
         *(F.sum(F.when(overall, F.col(name))).alias(name) for name in SUMS),
         *firsts,
         F.max(F.when(overall, F.col("lots"))).alias("building_count"),
         F.max(F.when(~overall, F.col("lots"))).alias("zip_buildings"),
-        F.sort_array(F.collect_set("zipcode")).alias("zips"),
+        zips,
     )
+
+
+def roll_up(holdings: Holdings, by: Sequence[str] = (), policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per market and manager: `MANAGER_COLUMNS`, `building_rows`, `mean_units` and the largest `zip_buildings`."""
+    details = {f"first_{name}": name for name in holdings.details}
+    totals = _count_lots(holdings, [*by, "manager"], [F.min(first).alias(first) for first in details])
     neighborhoods = F.transform("zips", lambda zipcode: rules.neighborhood_of(zipcode, policy))
     described = totals.withColumn("mean_units", F.col("total_units") / F.col("building_rows")).withColumns(
         {

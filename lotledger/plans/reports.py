@@ -87,10 +87,12 @@ def _write_reports(
 
     def rankings() -> list[DataFrame]:
         matched = buildings.matched_rows(contacts, registrations, lots, counts, policy)
-        scored = scoring.score(rollup.roll_up(holdings.from_buildings(matched), policy=policy), policy=policy)
+        # Both reports and the roll-up read this table.
+        table = materialize(buildings.building_table(matched, policy))
+        scored = scoring.score(rollup.roll_up(holdings.from_buildings(table), policy=policy), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
         orders = [partial(rollup.rank_by_portfolio, unscored), partial(scoring.rank_by_score, scored)]
-        return [*run_together(spark, orders), buildings.building_table(matched, policy)]
+        return [*run_together(spark, orders), table]
 
     notes_table, log_table, data_tables = run_together(spark, [notes, run_log, rankings])
     tables = reports.report_tables(notes_table, log_table, *data_tables)

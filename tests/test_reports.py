@@ -14,9 +14,10 @@ from lotledger.operators.audit import KeyMismatchError
 from lotledger.operators.conform import MissingColumnError
 from lotledger.plans import ranking, reports
 from lotledger.sources import feeds
+from lotledger.sources import reports as report_files
 from lotledger.sources.csv_files import UnreadableFileError
 from lotledger.sources.reports import MANAGER_HEADERS
-from tests.support import bag, sample_dir, table_rows
+from tests.support import assert_matches_sql, bag, plan_of, query, sample_dir, table_rows
 
 LOTS = """ BBL ,ZipCode,UnitsRes,YearBuilt,LandUse
 1000010001.0,10021,60,1920,04
@@ -147,6 +148,28 @@ def test_both_reports_hold_the_same_buildings(written):
     ]
 
 
+def test_the_building_table_is_computed_before_the_two_reports_write_it(spark, tmp_path, monkeypatch):
+    plans, replace_tables = [], report_files.replace_tables
+
+    def recording(tables, *target):
+        plans.extend(map(plan_of, tables.values()))
+        return replace_tables(tables, *target)
+
+    monkeypatch.setattr(report_files, "replace_tables", recording)
+    reports.manager_reports(spark, write_feeds(tmp_path / "in"), str(tmp_path))
+    assert len(plans) == 8 and not any("Exchange" in plan for plan in plans)
+
+
+def test_missing_ids_missing_names_and_repeated_rows_reach_both_reports(spark, dirty_dir, tmp_path):
+    scored = reports.manager_reports(spark, dirty_dir, str(tmp_path), input_format="parquet")
+    assert_matches_sql(scored, "SELECT * FROM $manager_scores", dirty_dir)
+    expected = query(dirty_dir, "SELECT contact_row_no, lot_row_no, zip_buildings, manager FROM $building_table")
+    for table in ("unscored/Raw_Buildings", "scored/Raw_Buildings_Scored"):
+        rows = spark.read.parquet(str(tmp_path / table))
+        found = rows.select("contact_row_no", "lot_row_no", "_zip_buildings_for_manager", "managing_agent_norm")
+        assert bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize(
     "violations", [None, "violationid,bbl\n", "id,site\n1,1000010001\n"], ids=["absent", "bare", "keyless"]
 )

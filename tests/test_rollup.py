@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lotledger.operators import holdings, markets
 from lotledger.operators.rollup import MANAGER_COLUMNS, roll_up
 from lotledger.plans.housing import Housing
-from tests.support import assert_matches_sql, bag, table_rows, write_table
+from lotledger.workspace import materialize
+from tests.support import assert_matches_sql, bag, plan_of, table_rows, write_table
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,13 @@ def test_pooled_lots_count_exactly_once(spark, wide_dir, wide_lots):
     assert_matches_sql(roll_up(held).select(*MANAGER_COLUMNS), expected, wide_dir)
 
 
+def test_a_building_table_is_rolled_up_without_counting_its_density_again(spark, wide_dir):
+    managers = roll_up(holdings.from_buildings(materialize(Housing(spark, wide_dir).buildings)))
+    assert plan_of(managers).count("Exchange") == 2 and "Expand" not in plan_of(managers)
+    expected = "SELECT * EXCLUDE (rank_no) FROM $manager_rollup"
+    assert_matches_sql(managers.select(*MANAGER_COLUMNS), expected, wide_dir)
+
+
 def test_pools_stay_within_their_markets(spark, wide_dir):
     data, by = Housing(spark, wide_dir), holdings.Markets(contacts=["role"], targets=markets.RANGE_COLUMNS)
     contacts = markets.with_role(data.contacts)
