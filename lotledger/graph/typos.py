similar_manager_names: shuffle each name to fewer buckets

Symptom: The typo join shuffled 25 times the size of the contacts table.
Evidence: On 860,548 contacts, each name went to 33 buckets as a probe and again to 6 of them to be stored, 314 of 500 MB in all. Every pass also shuffled all names by length and back by name.
Fix: Send a name once to each of 24 buckets; the other 9 only found pairs that these find too. Stored names meet within their bucket instead of probing it, and a filter on the few name lengths replaces the join. The pairs are the same, also for resolve_managers, which shares this join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 621 -> 495 s, shuffle 6.74 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 244 -> 252 MB; at 6 GB of input CPU 3436 -> 2421 s, shuffle 47.19 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.08 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 578 -> 459 s, shuffle 5.99 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 244 -> 252 MB.

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.relational import fan_out, join_on, spread, union_all
@@ -17,13 +17,16 @@ def _cut(items: DataFrame, stored_only: bool = False) -> DataFrame:
     """Take each possible pair of segments out of each `text`, and refine its `bucket` by what remains.
 
     `size` is the length of the texts stored in the bucket, which fixes where segments lie. An item
-    that is longer, or whose middle is shifted by an insertion or deletion, only probes its bucket.
-    The two segments become the item's new text.
+    that is longer, or whose middle is shifted by an insertion, only probes its bucket. The two segments
+    become the item's new text.
+
+    Segments that lie apart need only cover one edit each, since neighboring ones cover two edits in one
+    segment. And the first of the two is never a deletion: seen from the other text, that is an insertion.
     """
     ways = [
         f"named_struct('first', {first}, 'second', {second}, 'shift', {shift})"
         for first, second in combinations(range(SEGMENTS), 2)
-        for shift in ((0,) if stored_only or second == first + 1 else range(-1, MAX_EDITS + 1))
+        for shift in ((0,) if stored_only or second == first + 1 else (0, 1))
     ]
     text, size, shift, extra = F.col("text"), F.col("size"), F.col("shift"), F.col("extra")
 
@@ -40,8 +43,8 @@ def _cut(items: DataFrame, stored_only: bool = False) -> DataFrame:
     taken_out = F.concat(between(head_end, middle_start), between(middle_end, tail_start))
 
     cuts = items.withColumn("extra", F.length(text) - size).select("*", F.inline(F.expr(f"array({', '.join(ways)})")))
-    within_edits = F.abs(shift) + F.abs(extra - shift) <= MAX_EDITS
-    return cuts.where(within_edits & (head_end <= middle_start) & (middle_end <= tail_start)).select(
+    within_edits = (second == first + 1) | (F.abs(extra - shift) <= 1)
+    return cuts.where(within_edits & (middle_end <= tail_start)).select(
         "key",
         (F.col("is_stored") & (shift == 0)).alias("is_stored"),
         F.xxhash64("bucket", size, first, second, *remains).alias("bucket"),
@@ -72,6 +75,19 @@ def _trim(items: DataFrame) -> DataFrame:
     return join_on(trimmed, merged, ["bucket"]).withColumn("bucket", F.col("merged")).select(*items.columns).distinct()
 
 
+def _meet(probes: DataFrame, stored: DataFrame) -> list[DataFrame]:
+    """Each `key` with the `other` keys stored in its bucket, which must be few.
+
+    Stored keys meet each other where they lie instead of probing, so the window and the join share one shuffle of them.
+    """
+    others = stored.select(F.col("key").alias("other"), "bucket")
+    earlier = Window.partitionBy("bucket").orderBy("other").rowsBetween(Window.unboundedPreceding, -1)
+    mates = others.withColumn("keys", F.collect_list("other").over(earlier))
+    # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
+    probed = probes.where(~F.col("is_stored")).join(others.hint("merge"), "bucket")
+    return [mates.select(F.explode("keys").alias("key"), "other"), probed.select("key", "other")]
+
+
 def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """Every pair `key_a` < `key_b` of distinct `key` values within an edit `distance` of two. Exact.
 
@@ -83,30 +99,26 @@ def typo_pairs(keys: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     key = F.col("key")
     sizes = F.sequence(F.greatest(F.length(key) - MAX_EDITS, F.lit(0)), F.length(key))
     names = materialize(spread(keys.select(key), "key"))
-    lengths = names.select(F.length(key).alias("size")).distinct()
-    items = join_on(names.withColumn("size", F.explode(sizes)), lengths, ["size"], "left_semi")
+    lengths = [length for (length,) in names.select(F.length(key)).distinct().collect()]
+    items = names.withColumn("size", F.explode(sizes)).where(F.col("size").isin(lengths))
     items = items.withColumns({"text": key, "bucket": F.lit(0), "is_stored": F.col("size") == F.length(key)})
 
     candidates = []
     while True:
-        items = spread(items, "key")
         probes, stored = _cut(items), _cut(items.where("is_stored"), stored_only=True)
         counts = stored.groupBy("bucket").count()
         crowded = materialize_as_table(counts.where(F.col("count") > bucket_size).select("bucket"))
-        settled = join_on(stored.select("bucket", key.alias("other")), crowded, ["bucket"], "left_anti")
-        # Spark's size estimates overlook the explode, so left to itself it might broadcast a large side.
-        candidates.append(join_on(probes, settled.hint("merge"), ["bucket"]).select(key, "other"))
+        candidates += _meet(probes, join_on(stored, crowded, ["bucket"], "left_anti"))
         if crowded.isEmpty():
             break
         items = materialize_as_table(_trim(materialize(join_on(probes, crowded, ["bucket"], "left_semi"))))
         # Stored texts this short are all within two edits of each other, so nothing is left to refine.
-        close, items = items.where(F.col("size") <= MAX_EDITS), items.where(F.col("size") > MAX_EDITS)
+        is_close = F.col("size") <= MAX_EDITS
+        close, items = items.where(is_close), spread(items.where(~is_close), "key")
         if not close.isEmpty():
             others = close.where("is_stored").select("bucket", key.alias("other"))
             candidates.append(fan_out(close, others, ["bucket"]).select(key, "other"))
 
-    pairs = union_all(candidates).where(key != F.col("other")).select(
-        F.least(key, "other").alias("key_a"), F.greatest(key, "other").alias("key_b")
-    )
+    pairs = union_all(candidates).select(F.least(key, "other").alias("key_a"), F.greatest(key, "other").alias("key_b"))
     distance = F.levenshtein("key_a", "key_b", MAX_EDITS)
     return pairs.where(distance > 0).distinct().withColumn("distance", distance)

@@ -5,6 +5,7 @@ The names and addresses, and the typing errors in them, are made up for the test
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -17,7 +18,7 @@ from lotledger.graph.components import connected_components
 from lotledger.operators.outreach import greedy_cover
 from lotledger.operators.relational import literal_table
 from lotledger.plans import markets, networks, sql
-from tests.support import MANY_PARTITIONS, bag, connect, query, sample_dir
+from tests.support import MANY_PARTITIONS, bag, connect, final_plan, query, sample_dir
 
 
 @pytest.fixture(params=["dirty", "sample"])
@@ -298,6 +299,35 @@ def test_every_typo_pair_is_found(spark, bucket_size):
     assert bag(found) == bag(close_pairs(keys))
 
 
+@pytest.mark.parametrize("bucket_size", [2, 64])
+def test_two_edits_of_any_kind_are_found_at_any_two_places(spark, bucket_size):
+    def edited(text: str, letter: str) -> set[str]:
+        cuts = [(text[:place], text[place + skip :]) for place in range(len(text) + 1) for skip in (0, 1)]
+        return {head + middle + tail for head, tail in cuts for middle in ("", letter)}
+
+    keys = {twice for stem in ("ab", "cdefghijk") for once in edited(stem, "x") for twice in edited(once, "y")}
+    found = typos.typo_pairs(literal_table(spark, zip(keys), "key string"), bucket_size)
+    assert bag(found) == bag(close_pairs(keys))
+
+
+@pytest.mark.parametrize("keys", [[], [None], [None, "", "a", "ab", "ab", "ba", "abcdefgh", "abcdefgh", "bcdefgha"]])
+def test_missing_empty_and_repeated_keys_give_each_pair_once(spark, keys):
+    found = typos.typo_pairs(literal_table(spark, zip(keys), "key string"))
+    assert bag(found) == bag(close_pairs(set(keys) - {None}))
+
+
+def test_a_name_is_sent_to_few_buckets(spark):
+    sizes = [("abcdefghijkl", 0, "abcdefghijkl", size, size == 12) for size in (10, 11, 12)]
+    items = literal_table(spark, sizes, "key string, bucket int, text string, size int, is_stored boolean")
+    assert typos._cut(items).count() == 24
+
+
+def test_names_are_shuffled_only_to_their_buckets_and_stored_ones_once(spark):
+    keys = literal_table(spark, zip(["abcdefgh", "abcdefghi", "abcxefgh"]), "key string")
+    plan = final_plan(typos.typo_pairs(keys)).partition("Initial Plan")[0]
+    assert re.findall(r"- Exchange hashpartitioning\((\w+)", plan) == ["key_a", "bucket", "bucket"]
+
+
 def test_names_that_differ_only_at_their_end_are_refined_once(spark, monkeypatch):
     chance, sizes, trim = random.Random(0), [], typos._trim
 
