@@ -55,16 +55,30 @@ def registration_reach(registrations: DataFrame, lots: DataFrame, policy: Policy
 
 
 def stage_counts(
-    contacts: DataFrame, registrations: DataFrame, lots: DataFrame, policy: Policy = DEFAULT_POLICY
+    contacts: DataFrame,
+    registrations: DataFrame,
+    lots: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    managers: int | None = None,
 ) -> DataFrame:
-    """The `row_count` of each of `STAGE_METRICS`: after either join, after the filters, and of managers."""
-    reached = join_on(contacts, registration_reach(registrations, lots, policy), ["registrationid"], "left")
-    kept_name = F.when(F.col("target_rows") > 0, normalize_name("managing_agent"))
+    """The `row_count` of each of `STAGE_METRICS`: after either join, after the filters, and of managers.
+
+    If the caller knows the number of `managers`, no names are needed, and contacts are shuffled only as counts per id.
+    """
+    reach, listed = registration_reach(registrations, lots, policy), F.col("contact_rows")
+    listings = contacts.select("registrationid", "managing_agent", F.lit(1).alias("contact_rows"))
+    if managers is None:
+        reached = join_on(listings, reach, ["registrationid"], "left")
+        manager_count = F.count_distinct(F.when(F.col("target_rows") > 0, normalize_name("managing_agent")))
+    else:
+        sums = (F.sum(name).alias(name) for name in ("contact_rows", "keyed_rows", "lot_rows", "target_rows"))
+        reached = union_all([listings, reach]).groupBy("registrationid").agg(*sums)
+        manager_count = F.lit(managers).cast("bigint")
     counts = (
-        _total(F.coalesce("keyed_rows", F.lit(1))),
-        _total(F.col("lot_rows")),
-        _total(F.col("target_rows")),
-        F.count_distinct(kept_name),
+        _total(listed * F.coalesce("keyed_rows", F.lit(1))),
+        _total(listed * F.col("lot_rows")),
+        _total(listed * F.col("target_rows")),
+        manager_count,
     )
     totals = reached.agg(*(count.alias(name) for count, name in zip(counts, STAGE_METRICS)))
     return totals.unpivot([], list(STAGE_METRICS), "metric", "row_count")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger import layouts
@@ -59,6 +59,13 @@ def _few_lines(rows: DataFrame) -> DataFrame:
     return literal_table(rows.sparkSession, rows.collect(), rows.schema.toDDL())
 
 
+def _store_feed(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """A cleaned feed, materialized, and its number of raw rows: the sum of `weight`, taken while it is stored."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.sum(weight).alias("rows")))
+    return stored, seen.get["rows"] or 0
+
+
 def _write_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None, policy: Policy, input_format: str, output_format: str
 ) -> dict[str, DataFrame]:
@@ -70,32 +77,34 @@ def _write_reports(
         "tax_lots": conform.clean_lots(raw["tax_lots"]).select("row_no", *buildings.LOT_COLUMNS),
         "violations": buildings.count_violations(conform.clean_feed(raw["violations"], layouts.VIOLATIONS)),
     }
-    parsed = dict(zip(cleaned, run_together(spark, [partial(materialize, rows) for rows in cleaned.values()])))
-    contacts, *keyed = parsed.values()
+    weights = {table: F.col("violation_count") if table == "violations" else F.lit(1) for table in cleaned}
+    stores = [partial(_store_feed, rows, weights[table]) for table, rows in cleaned.items()]
+    (contacts, *keyed), sizes = zip(*run_together(spark, stores))
     registrations, lots, counts = map(conform.drop_keyless, keyed)
+    for feed, rows in zip(layouts.FEEDS, sizes):
+        if rows == feed.row_cap:
+            log.warning("%s has exactly the %d rows of its landing cap, so it was probably cut", feed.table, rows)
 
     def notes() -> DataFrame:
         return _few_lines(data_notes(spark, data_dir, policy, input_format))
 
-    def run_log() -> DataFrame:
-        inputs = audit.input_counts(parsed, violations="violation_count")
-        table = _few_lines(inputs.union(audit.stage_counts(contacts, registrations, lots, policy)))
-        for feed, (_, rows) in zip(layouts.FEEDS, table.collect()):
-            if rows == feed.row_cap:
-                log.warning("%s has exactly the %d rows of its landing cap, so it was probably cut", feed.table, rows)
-        return table
+    def run_log(managers: int) -> DataFrame:
+        totals = [literal_table(spark, [(rows,)], "rows bigint").coalesce(1) for rows in sizes]
+        inputs = audit.input_counts(dict(zip(cleaned, totals)), **dict.fromkeys(cleaned, "rows"))
+        return _few_lines(inputs.union(audit.stage_counts(contacts, registrations, lots, policy, managers)))
 
-    def rankings() -> list[DataFrame]:
+    def log_and_rankings() -> list[DataFrame]:
         matched = buildings.matched_rows(contacts, registrations, lots, counts, policy)
         # Both reports and the roll-up read this table.
         table = materialize(buildings.building_table(matched, policy))
-        scored = scoring.score(rollup.roll_up(holdings.from_buildings(table), policy=policy), policy=policy)
+        managers, seen = rollup.roll_up(holdings.from_buildings(table), policy=policy), Observation()
+        scored = scoring.score(managers.observe(seen, F.count("*").alias("rows")), policy=policy)
         unscored = scored.select(*rollup.MANAGER_COLUMNS)
         orders = [partial(rollup.rank_by_portfolio, unscored), partial(scoring.rank_by_score, scored)]
-        return [*run_together(spark, orders), table]
+        return [*run_together(spark, [partial(run_log, seen.get["rows"]), *orders]), table]
 
-    notes_table, log_table, data_tables = run_together(spark, [notes, run_log, rankings])
-    tables = reports.report_tables(notes_table, log_table, *data_tables)
+    notes_table, data_tables = run_together(spark, [notes, log_and_rankings])
+    tables = reports.report_tables(notes_table, *data_tables)
     return reports.replace_tables(tables, job_dir(spark, "reports", output_dir), output_format)
 
 

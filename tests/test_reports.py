@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -160,6 +161,29 @@ def test_the_building_table_is_computed_before_the_two_reports_write_it(spark, t
     assert len(plans) == 8 and not any("Exchange" in plan for plan in plans)
 
 
+def test_the_log_reads_each_required_feed_once_and_no_names(spark, tmp_path, monkeypatch):
+    tables, few_lines = [], reports._few_lines
+    monkeypatch.setattr(reports, "_few_lines", lambda rows: tables.append(rows) or few_lines(rows))
+    reports.manager_reports(spark, write_feeds(tmp_path / "in", violations=None), str(tmp_path))
+    (plan,) = (plan_of(rows).partition("Initial Plan")[0] for rows in tables if "metric" in rows.columns)
+    assert plan.count("Scan ExistingRDD") == 3 and "distinct" not in plan
+    assert not re.search(r"Join .*registrationid", plan), "contacts of a hot id must be counted before any shuffle"
+    assert read_report(tmp_path, "scored/Run_Log")["Value"].tolist() == [23, 20, 20, 0, 23, 20, 16, 5]
+
+
+def test_the_log_counts_keyless_and_repeated_rows(spark, dirty_dir, tmp_path):
+    reports.manager_reports(spark, dirty_dir, str(tmp_path), input_format="parquet")
+    assert bag(read_report(tmp_path, "scored/Run_Log").values.tolist()) == bag(query(dirty_dir, "FROM $run_log"))
+
+
+def test_the_log_of_an_empty_market_has_zeros_and_a_feed_at_its_cap_is_noted(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(layouts, "FEEDS", [replace(feed, row_cap=23) for feed in layouts.FEEDS])
+    folder = write_feeds(tmp_path / "in", tax_lots="bbl,zip,unitsres\n1000010001,99999,60\n", violations="bbl\n")
+    reports.manager_reports(spark, folder, str(tmp_path))
+    assert read_report(tmp_path, "scored/Run_Log")["Value"].tolist() == [23, 20, 1, 0, 23, 1, 0, 0]
+    assert caplog.text.count("landing cap") == 1 and "contacts has exactly the 23 rows" in caplog.text
+
+
 def test_missing_ids_missing_names_and_repeated_rows_reach_both_reports(spark, dirty_dir, tmp_path):
     scored = reports.manager_reports(spark, dirty_dir, str(tmp_path), input_format="parquet")
     assert_matches_sql(scored, "SELECT * FROM $manager_scores", dirty_dir)
